@@ -1,0 +1,49 @@
+"""How much work the training jobs put into their models."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from matchcast.ml.learners import Learner
+
+
+@dataclass(frozen=True)
+class Budget:
+    """Scales models and searches down from their presets. It never reduces the data that they see."""
+
+    tree_share: float = 1.0
+    min_trees: int = 1
+    pass_share: float = 1.0
+    max_candidates: int | None = None
+
+    def fitted_to(self, learner: Learner) -> Learner:
+        """The learner with as many trees or passes as this budget allows."""
+        settings = learner.settings
+        smaller = {
+            name: max(min(self.min_trees, settings[name]), round(settings[name] * self.tree_share))
+            for name in ("trees", "rounds")
+            if name in settings
+        }
+        if "passes" in settings:
+            smaller["passes"] = max(1, round(settings["passes"] * self.pass_share))
+        return learner.using(**smaller)
+
+    def fitted_to_all(self, learners: Mapping[str, Learner]) -> dict[str, Learner]:
+        """:meth:`fitted_to` for each of several named learners."""
+        return {name: self.fitted_to(learner) for name, learner in learners.items()}
+
+    def candidates(self, wanted: int, searches: int = 1) -> int:
+        """How many of the wanted candidates each of a job's searches may try; always enough for a choice."""
+        if self.max_candidates is None:
+            return wanted
+        return min(wanted, max(2, self.max_candidates // searches))
+
+
+# The presets as they stand: hundreds of trees per model and thousands of fits per search.
+FULL = Budget()
+
+# Every step of every job, in seconds to a minute on a small league.
+QUICK = Budget(tree_share=0.02, min_trees=10, pass_share=0.015, max_candidates=4)
+
+BUDGETS = {"full": FULL, "quick": QUICK}

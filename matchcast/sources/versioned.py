@@ -1,0 +1,120 @@
+"""Parquet tables that change over time, for merges and streaming sinks.
+
+Each write goes to a new folder and counts once its marker file exists. A stopped write is
+therefore invisible, and writing a version again, as a restarted stream does, adds no row twice.
+A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from matchcast.sources import files
+
+
+class VersionedTable:
+    """A table made of numbered versions, each of which adds rows or replaces them all."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.partition_by = partition_by
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return bool(self._commits())
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows as the given version, by default the next one."""
+        self._commit(rows, version, "append")
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, version, "replace")
+
+    def read(self) -> DataFrame:
+        """The rows of the table as of now."""
+        return self._scan(self._live_folders()).select(*self.columns)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._scan([self._folder(version, self._commits()[version])]).select(*self.columns)
+
+    def _commits(self) -> dict[int, str]:
+        markers = (name.split("-", 1) for name in files.file_names(self.spark, f"{self.path}/_commits"))
+        return dict(sorted((int(version), write) for version, write in markers))
+
+    def _live_folders(self) -> list[str]:
+        folders: list[str] = []
+        for version, write in self._commits().items():
+            if write.startswith("replace"):
+                folders = []
+            folders.append(self._folder(version, write))
+        return folders
+
+    def _folder(self, version: int, write: str) -> str:
+        return f"{self.path}/version={version}/write={write}"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version bigint, write string")
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        if version is None:
+            version = max(self._commits(), default=-1) + 1
+        write = f"{kind}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(self._folder(version, write))
+        files.write_text(self.spark, f"{self.path}/_commits/{version}-{write}", "")
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key. An upsert writes only the changed rows.
+
+    Of several rows for a key, readers see the one with the highest ``newest_by``, or none if that
+    one meets ``deleted_when``. Every ``compact_every`` upserts the table is written out whole,
+    which bounds the cost of reading it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        newest_by: str = "version",
+        deleted_when: str = "false",
+        compact_every: int = 32,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = keys
+        self.newest_by = newest_by
+        self.deleted_when = deleted_when
+        self.compact_every = compact_every
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert, overwrite or delete rows, at most one per key."""
+        folders = self._live_folders()
+        if len(folders) < self.compact_every:
+            self.append(rows, version)
+            return
+        incoming = rows.select(*self.columns, F.lit(max(self._commits()) + 1).alias("version"))
+        self.replace(self._newest(self._scan(folders).drop("write").unionByName(incoming)), version)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        folders = self._live_folders()
+        rows = self._scan(folders)
+        current = self._newest(rows) if len(folders) > 1 else rows
+        return current.where(f"NOT ({self.deleted_when})").select(*self.columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self.columns if name not in self.keys])
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, self.newest_by).alias("newest"))
+        return newest.select(*self.keys, "newest.*")
