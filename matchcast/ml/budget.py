@@ -10,24 +10,27 @@ from matchcast.ml.learners import Learner
 
 @dataclass(frozen=True)
 class Budget:
-    """Scales models and searches down from their presets. It never reduces the data that they see."""
+    """Scales models and searches down from their presets. It never reduces the data that they see.
+
+    The shares apply to a forest's trees, a booster's rounds and a network's passes, none of which
+    is cut to fewer than ``floor``. ``max_candidates`` limits a job's random and adaptive searches,
+    and ``small_grids`` gives the tuned suite, which runs eighteen searches, two candidates in each.
+    """
 
     tree_share: float = 1.0
-    min_trees: int = 1
+    round_share: float = 1.0
     pass_share: float = 1.0
+    floor: int = 10
     max_candidates: int | None = None
+    small_grids: bool = False
 
     def fitted_to(self, learner: Learner) -> Learner:
-        """The learner with as many trees or passes as this budget allows."""
-        settings = learner.settings
-        smaller = {
-            name: max(min(self.min_trees, settings[name]), round(settings[name] * self.tree_share))
-            for name in ("trees", "rounds")
-            if name in settings
-        }
-        if "passes" in settings:
-            smaller["passes"] = max(1, round(settings["passes"] * self.pass_share))
-        return learner.using(**smaller)
+        """The learner with as many trees, rounds or passes as this budget allows."""
+        shares = {"trees": self.tree_share, "rounds": self.round_share, "passes": self.pass_share}
+        sizes = {name: size for name, size in learner.settings.items() if name in shares}
+        return learner.using(
+            **{name: max(min(self.floor, size), round(size * shares[name])) for name, size in sizes.items()}
+        )
 
     def fitted_to_all(self, learners: Mapping[str, Learner]) -> dict[str, Learner]:
         """:meth:`fitted_to` for each of several named learners."""
@@ -43,7 +46,7 @@ class Budget:
 # The presets as they stand: hundreds of trees per model and thousands of fits per search.
 FULL = Budget()
 
-# Every step of every job, in seconds to a minute on a small league.
-QUICK = Budget(tree_share=0.02, min_trees=10, pass_share=0.015, max_candidates=4)
+# Every step of every job, in seconds to a minute on a few leagues.
+QUICK = Budget(tree_share=0.04, round_share=0.012, pass_share=0.015, max_candidates=4, small_grids=True)
 
 BUDGETS = {"full": FULL, "quick": QUICK}

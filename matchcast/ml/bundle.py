@@ -16,7 +16,7 @@ from pyspark.ml import Model, classification, regression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.ml.forecasters import Average, Calibrated, Classifier, Constant, Forecaster, Stack, all_stages, score
+from matchcast.ml.forecasters import Average, Forecaster, all_stages, score
 from matchcast.ml.scaling import Scaler
 from matchcast.operators.splits import GENDER_SEGMENTS, SEGMENTS
 from matchcast.runtime import map_concurrently, union_all
@@ -73,7 +73,7 @@ class Bundle:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the bundle at ``path``."""
-        stages = [stage for models in self.segments.values() for stage in all_stages(models.models)]
+        stages = [stage.model for models in self.segments.values() for stage in all_stages(models.models)]
         manifest = {"stages": {stage.uid: type(stage).__name__ for stage in stages}, "bundle": self}
 
         def write(folder: str) -> None:
@@ -98,7 +98,7 @@ def _by_name(kinds: Sequence[type]) -> dict[str, type]:
     return {kind.__name__: kind for kind in kinds}
 
 
-_PART_TYPES = _by_name([Bundle, ModelSet, Scaler, Constant, Classifier, Calibrated, Average, Stack])
+_PART_TYPES = _by_name([Bundle, ModelSet, Scaler, *Forecaster.__subclasses__()])
 _STAGE_TYPES = _by_name(
     [
         classification.LogisticRegressionModel,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
-from matchcast.ml.forecasters import Average, Calibrated, Classifier, Forecaster, score
+from matchcast.ml.forecasters import Average, Calibrated, Forecaster, score
 from matchcast.ml.learners import Learner
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.blends import member_names
@@ -26,10 +26,8 @@ def fit_isotonic(rates: DataFrame) -> IsotonicRegressionModel:
     return IsotonicRegression(featuresCol="pred", labelCol="win_rate", weightCol="games").fit(rates)
 
 
-def calibrate_on(model: Forecaster, validation: DataFrame) -> Forecaster:
-    """Calibrate a fitted classifier on labelled rows, at least one, that it has not been trained on."""
-    if not isinstance(model, Classifier):
-        return model
+def calibrate_on(model: Forecaster, validation: DataFrame) -> Calibrated:
+    """Calibrate a fitted model on labelled rows, at least one, that it has not been trained on."""
     return Calibrated(model, fit_isotonic(win_rates(score(validation, {"pred": model}))))
 
 

@@ -6,81 +6,123 @@ expression over their outputs. Scoring is therefore a single projection that nev
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.functions import double
 from matchcast.functions.probability import weighted_mean, weighted_sum
 
 
-class Forecaster(Protocol):
+@dataclass(frozen=True)
+class Stage:
+    """A Spark ML model that adds a column named by its uid. It reads ``features``, or else ``input``."""
+
+    model: Model
+    input: Callable[[], Column] | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if self.input:
+            rows = rows.withColumn(self.model.getFeaturesCol(), self.input())
+        return self.model.transform(rows)
+
+
+class Forecaster:
     """Gives the chance that team 1 wins, from the vector ``features``."""
 
-    def stages(self) -> list[Model]:
-        """The Spark ML models to apply, in order."""
+    def stages(self) -> list[Stage]:
+        """The stages to apply, in order."""
+        return []
 
     def chance(self) -> Column:
         """The chance, in terms of the stages' output columns."""
+        raise NotImplementedError
+
+    def weights(self, features: Sequence[str]) -> dict[str, float]:
+        """How much each input matters, possibly with a sign; empty if the model has no such notion."""
+        return {}
 
 
 @dataclass
-class Constant:
+class Constant(Forecaster):
     """The same chance for every game: all that examples with a single label can teach."""
 
     value: float
 
-    def stages(self) -> list[Model]:
-        return []
-
     def chance(self) -> Column:
         return F.lit(self.value)
 
 
 @dataclass
-class Classifier:
-    """One fitted Spark ML classifier."""
+class Linear(Forecaster):
+    """A logistic model."""
+
+    coefficients: list[float]
+    intercept: float
+
+    def chance(self) -> Column:
+        terms = [f"{double(weight)} * feature_values[{at}]" for at, weight in enumerate(self.coefficients)]
+        return F.expr(f"1 / (1 + exp(-({' + '.join([*terms, double(self.intercept)])})))")
+
+    def chance_from(self, inputs: Sequence[Column | str]) -> Column:
+        """The chance for inputs that are columns of their own."""
+        return 1.0 / (1.0 + F.exp(-(weighted_sum(inputs, self.coefficients) + self.intercept)))
+
+    def weights(self, features: Sequence[str]) -> dict[str, float]:
+        return dict(zip(features, self.coefficients))
+
+
+@dataclass
+class Classifier(Forecaster):
+    """Fitted Spark ML trees or a network. Trees weigh a feature by its share of their impurity reduction."""
 
     model: Model
 
     def __post_init__(self):
         self.model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(self.model.uid)
 
-    def stages(self) -> list[Model]:
-        return [self.model]
+    def stages(self) -> list[Stage]:
+        return [Stage(self.model)]
 
     def chance(self) -> Column:
         return vector_to_array(F.col(self.model.uid))[1]
 
+    def weights(self, features: Sequence[str]) -> dict[str, float]:
+        shares = getattr(self.model, "featureImportances", None)
+        return {} if shares is None else dict(zip(features, shares.toArray().tolist()))
+
 
 @dataclass
-class Calibrated:
-    """A classifier whose chance passes through an isotonic map."""
+class Calibrated(Forecaster):
+    """A forecaster whose chance passes through an isotonic map."""
 
-    base: Classifier
+    base: Forecaster
     isotonic: Model
 
     def __post_init__(self):
-        self.isotonic.setFeaturesCol(self.base.model.uid).setFeatureIndex(1).setPredictionCol(self.isotonic.uid)
+        self.isotonic.setFeaturesCol(f"{self.isotonic.uid}_input").setPredictionCol(self.isotonic.uid)
 
-    def stages(self) -> list[Model]:
-        return [*self.base.stages(), self.isotonic]
+    def stages(self) -> list[Stage]:
+        return [*self.base.stages(), Stage(self.isotonic, self.base.chance)]
 
     def chance(self) -> Column:
-        return F.least(self.isotonic.uid, F.lit(1.0))
+        return F.expr(f"least({self.isotonic.uid}, 1D)")
+
+    def weights(self, features: Sequence[str]) -> dict[str, float]:
+        return self.base.weights(features)
 
 
 @dataclass
-class Average:
+class Average(Forecaster):
     """The plain mean of the members' chances."""
 
     members: dict[str, Forecaster]
 
-    def stages(self) -> list[Model]:
+    def stages(self) -> list[Stage]:
         return all_stages(self.members)
 
     def chance(self) -> Column:
@@ -88,51 +130,36 @@ class Average:
 
 
 @dataclass
-class Stack:
-    """A logistic meta-model over the members' chances."""
+class Stack(Forecaster):
+    """A logistic meta-model whose inputs are the members' chances."""
 
     members: dict[str, Forecaster]
-    coefficients: list[float]
-    intercept: float
+    meta: Linear
 
-    def stages(self) -> list[Model]:
+    def stages(self) -> list[Stage]:
         return all_stages(self.members)
 
     def chance(self) -> Column:
-        return self.combine([member.chance() for member in self.members.values()])
+        return self.meta.chance_from([member.chance() for member in self.members.values()])
 
-    def combine(self, chances: Sequence[Column | str]) -> Column:
-        """The meta-model's chance, given the members' chances in order."""
-        return 1.0 / (1.0 + F.exp(-(weighted_sum(chances, self.coefficients) + self.intercept)))
+    def weights(self, features: Sequence[str]) -> dict[str, float]:
+        return self.meta.weights(list(self.members))
 
 
-def all_stages(forecasters: Mapping[str, Forecaster]) -> list[Model]:
+def all_stages(forecasters: Mapping[str, Forecaster]) -> list[Stage]:
     """The stages of several forecasters in a workable order, those that they share only once."""
-    return list({stage.uid: stage for member in forecasters.values() for stage in member.stages()}.values())
+    return list({stage.model.uid: stage for member in forecasters.values() for stage in member.stages()}.values())
 
 
 def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
     """Add each forecaster's chance, under its name, to rows that have ``features``."""
-    scored = rows
+    scored = rows.withColumn("feature_values", vector_to_array(F.col("features")))
     for stage in all_stages(forecasters):
-        scored = stage.transform(scored)
+        scored = stage.apply(scored)
     return scored.select(*rows.columns, *[member.chance().alias(name) for name, member in forecasters.items()])
 
 
-def importances(forecaster: Forecaster, features: list[str]) -> list[tuple[str, float]]:
-    """A forecaster's inputs with their importance, greatest first; empty where it has no such notion.
-
-    That is the absolute coefficient of a logistic model, the share of the impurity reduction of
-    trees, and for a stack the absolute meta-coefficient of each member.
-    """
-    if isinstance(forecaster, Calibrated):
-        return importances(forecaster.base, features)
-    if isinstance(forecaster, Stack):
-        weights = zip(forecaster.members, forecaster.coefficients)
-    elif isinstance(forecaster, Classifier) and hasattr(type(forecaster.model), "coefficients"):
-        weights = zip(features, forecaster.model.coefficients.toArray())
-    elif isinstance(forecaster, Classifier) and hasattr(type(forecaster.model), "featureImportances"):
-        weights = zip(features, forecaster.model.featureImportances.toArray())
-    else:
-        return []
-    return sorted(((name, abs(float(weight))) for name, weight in weights), key=lambda item: (-item[1], item[0]))
+def importances(forecaster: Forecaster, features: Sequence[str]) -> list[tuple[str, float]]:
+    """A forecaster's inputs with their absolute weights, greatest first."""
+    sizes = [(name, abs(weight)) for name, weight in forecaster.weights(features).items()]
+    return sorted(sizes, key=lambda item: (-item[1], item[0]))

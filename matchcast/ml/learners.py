@@ -7,16 +7,11 @@ import threading
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 
 from matchcast.functions.probability import COIN_FLIP
 from matchcast.ml.forecasters import Classifier, Constant, Forecaster
+from matchcast.ml.logistic import fit_logistic
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.splits import RANDOM_SEED
 
@@ -40,7 +35,7 @@ _BOOSTED = {
 
 # Every setting of each family, with its default.
 FAMILIES = {
-    "logistic": {"c": 0.1, "penalty": "l2", "l1_share": 0.5, "balanced": False, "intercept": True, "tolerance": 1e-12},
+    "logistic": {"c": 0.1, "penalty": "l2", "l1_share": 0.5, "balanced": False},
     "forest": {"trees": 300, "max_depth": 20, "min_leaf": 2, "feature_subset": "sqrt", "seed": RANDOM_SEED},
     "boosted": _BOOSTED,
     "boosted_sampled": {**_BOOSTED, "feature_share": 0.8},
@@ -53,9 +48,9 @@ PENALTIES = ("l2", "l1", "mixed", "none")
 # The column type of each setting in a search report.
 SETTING_TYPES = {
     **dict.fromkeys(["trees", "rounds", "max_depth", "leaves", "min_leaf", "passes", "seed"], "int"),
-    **dict.fromkeys(["c", "l1_share", "tolerance", "rate", "min_gain", "row_share", "feature_share"], "double"),
+    **dict.fromkeys(["c", "l1_share", "rate", "min_gain", "row_share", "feature_share"], "double"),
     **dict.fromkeys(["penalty", "feature_subset"], "string"),
-    **dict.fromkeys(["balanced", "intercept"], "boolean"),
+    "balanced": "boolean",
     "hidden_layers": "array<int>",
 }
 
@@ -87,33 +82,15 @@ class Learner:
         """A copy with some settings changed."""
         return Learner(self.family, **{**self.settings, **settings})
 
-    def fit(self, train: TrainingSet) -> Classifier | Constant:
+    def fit(self, train: TrainingSet) -> Forecaster:
         """Fit on all rows of ``train``. Without both labels there is nothing to learn but a constant."""
         if not train.has_both_labels:
             return Constant(train.positives / train.size if train.size else COIN_FLIP)
-        rows = train.rows
-        if self.settings.get("balanced"):
-            class_rows = F.when(F.col("label") == 1, train.positives).otherwise(train.size - train.positives)
-            rows = rows.withColumn("weight", train.size / 2 / class_rows)
         with _fit_slots:
-            return Classifier(self._estimator(train).fit(rows))
-
-    def _estimator(self, train: TrainingSet) -> Estimator:
-        build = {"logistic": _logistic, "forest": _forest, "neural": _neural}.get(self.family, _boosted)
-        return build(train, **self.settings)
-
-
-def _logistic(train, c, penalty, l1_share, balanced, intercept, tolerance) -> Estimator:
-    """``c`` weighs the summed loss against the penalty, whereas Spark weighs the penalty against the mean loss."""
-    estimator = LogisticRegression(
-        regParam=0.0 if penalty == "none" else 1.0 / (c * train.size),
-        elasticNetParam={"l1": 1.0, "mixed": l1_share}.get(penalty, 0.0),
-        fitIntercept=intercept,
-        standardization=False,
-        maxIter=1000,
-        tol=tolerance,
-    )
-    return estimator.setWeightCol("weight") if balanced else estimator
+            if self.family == "logistic":
+                return fit_logistic(train, **self.settings)
+            estimator = {"forest": _forest, "neural": _neural}.get(self.family, _boosted)
+            return Classifier(estimator(train, **self.settings).fit(train.rows))
 
 
 def _forest(train, trees, max_depth, min_leaf, feature_subset, seed) -> Estimator:

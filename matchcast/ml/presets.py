@@ -45,6 +45,12 @@ SUITE_GRIDS = {
     "boosted_leafy": {**_SUITE_BOOSTING, "max_depth": [3, 5, 8, None], "leaves": _LEAVES},
     "boosted_smooth": {**_SUITE_BOOSTING, "min_leaf": [10, 30, 50, 100]},
 }
+_SMALL_BOOSTING = {"rounds": [4], "rate": [0.2], "max_depth": [2, 3]}
+SMALL_SUITE_GRIDS = {
+    "logistic": {"c": [0.01, 0.1]},
+    "forest": {"trees": [10], "max_depth": [4, 6]},
+    **dict.fromkeys(["boosted", "boosted_sampled", "boosted_leafy", "boosted_smooth"], _SMALL_BOOSTING),
+}
 
 # Grids of the model comparison, searched by Brier score.
 _EXPERIMENT_BOOSTING = {
