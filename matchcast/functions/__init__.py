@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,8 @@ def as_column(value: Column | str) -> Column:
 def double(value: float) -> str:
     """The SQL literal of exactly this double. A plain ``0.5`` would be a decimal in Spark SQL."""
     return f"({float(value)!r}D)"
+
+
+def doubles(values: Iterable[float]) -> str:
+    """The SQL literal of an array of doubles."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

@@ -1,7 +1,7 @@
 """Fitted models with everything needed to score with them later: scalers, feature order and settings.
 
-A saved bundle is a folder with one Spark ML model per stage and a JSON manifest of how they fit
-together. The manifest is written last, so a bundle that has one is complete.
+A saved bundle is a folder with the Spark ML classifiers and a JSON manifest that holds the rest and
+says how it all fits together. The manifest is written last, so a bundle that has one is complete.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from dataclasses import dataclass, field, is_dataclass
 from itertools import starmap
 from typing import Any
 
-from pyspark.ml import Model, classification, regression
+from pyspark.ml import Model, classification
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.ml.forecasters import Average, Forecaster, all_stages, score
+from matchcast.ml.forecasters import Average, Forecaster, Isotonic, all_classifiers, score
 from matchcast.ml.scaling import Scaler
 from matchcast.operators.splits import GENDER_SEGMENTS, SEGMENTS
 from matchcast.runtime import map_concurrently, union_all
@@ -59,7 +59,7 @@ class Bundle:
                     scored = self.segments[segment].score(scored, f"{segment}_")
             return finish(scored, gender, scored.columns[len(rows.columns) :])
 
-        return union_all(map(score_gender, GENDER_SEGMENTS))
+        return union_all(map_concurrently(rows.sparkSession, score_gender, GENDER_SEGMENTS))
 
     def score_by_segment(self, rows: DataFrame) -> DataFrame:
         """Each row once per ``segment`` that applies to it, with the mean of that segment's models as ``pred``."""
@@ -73,7 +73,7 @@ class Bundle:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the bundle at ``path``."""
-        stages = [stage.model for models in self.segments.values() for stage in all_stages(models.models)]
+        stages = [stage for models in self.segments.values() for stage in all_classifiers(models.models)]
         manifest = {"stages": {stage.uid: type(stage).__name__ for stage in stages}, "bundle": self}
 
         def write(folder: str) -> None:
@@ -98,14 +98,13 @@ def _by_name(kinds: Sequence[type]) -> dict[str, type]:
     return {kind.__name__: kind for kind in kinds}
 
 
-_PART_TYPES = _by_name([Bundle, ModelSet, Scaler, *Forecaster.__subclasses__()])
+_PART_TYPES = _by_name([Bundle, ModelSet, Scaler, Isotonic, *Forecaster.__subclasses__()])
 _STAGE_TYPES = _by_name(
     [
         classification.LogisticRegressionModel,
         classification.RandomForestClassificationModel,
         classification.GBTClassificationModel,
         classification.MultilayerPerceptronClassificationModel,
-        regression.IsotonicRegressionModel,
     ]
 )
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
-from matchcast.ml.forecasters import Average, Calibrated, Forecaster, score
+from matchcast.ml.forecasters import Average, Calibrated, Forecaster, Isotonic, score
 from matchcast.ml.learners import Learner
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.blends import member_names
@@ -21,9 +21,10 @@ def win_rates(scored: DataFrame, *by: str) -> DataFrame:
     return scored.groupBy(*by, "pred").agg(*named(win_rate="avg(label)", games="double(count(*))"))
 
 
-def fit_isotonic(rates: DataFrame) -> IsotonicRegressionModel:
+def fit_isotonic(rates: DataFrame) -> Isotonic:
     """The least-squares map for :func:`win_rates`: linear between the forecasts seen and constant beyond."""
-    return IsotonicRegression(featuresCol="pred", labelCol="win_rate", weightCol="games").fit(rates)
+    model = IsotonicRegression(featuresCol="pred", labelCol="win_rate", weightCol="games").fit(rates)
+    return Isotonic(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
 
 
 def calibrate_on(model: Forecaster, validation: DataFrame) -> Calibrated:
@@ -56,8 +57,5 @@ def calibrate_forecasts(forecasts: DataFrame, validation: DataFrame) -> DataFram
     maps = map_concurrently(
         forecasts.sparkSession, lambda name: fit_isotonic(rates.where(F.col("model_name") == name)), names
     )
-    mapped = forecasts
-    for isotonic in maps:
-        mapped = isotonic.setPredictionCol(isotonic.uid).transform(mapped)
-    own = [F.when(F.col("model_name") == name, F.col(isotonic.uid)) for name, isotonic in zip(names, maps)]
-    return mapped.select(*forecasts.columns, F.least(F.coalesce(*own, "pred"), F.lit(1.0)).alias("calibrated"))
+    own = [F.when(F.col("model_name") == name, F.expr(isotonic.of("pred"))) for name, isotonic in zip(names, maps)]
+    return forecasts.withColumn("calibrated", F.coalesce(*own, "pred"))

@@ -1,46 +1,34 @@
 """Fitted models.
 
-However it is composed, a forecaster comes down to a flat list of Spark ML stages and one column
-expression over their outputs. Scoring is therefore a single projection that never leaves the JVM.
+However it is composed, a forecaster comes down to some Spark ML classifiers and one SQL expression
+over their outputs. Scoring therefore needs no shuffle and never leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+import numpy as np
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions import double
-from matchcast.functions.probability import weighted_mean, weighted_sum
+from matchcast.functions import double, doubles
 
 
-@dataclass(frozen=True)
-class Stage:
-    """A Spark ML model that adds a column named by its uid. It reads ``features``, or else ``input``."""
-
-    model: Model
-    input: Callable[[], Column] | None = None
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        if self.input:
-            rows = rows.withColumn(self.model.getFeaturesCol(), self.input())
-        return self.model.transform(rows)
-
-
-class Forecaster:
+class Forecaster(ABC):
     """Gives the chance that team 1 wins, from the vector ``features``."""
 
-    def stages(self) -> list[Stage]:
-        """The stages to apply, in order."""
-        return []
+    @abstractmethod
+    def chance(self) -> str:
+        """SQL for the chance, in terms of the array ``feature_values`` and a column named by each classifier's uid."""
 
-    def chance(self) -> Column:
-        """The chance, in terms of the stages' output columns."""
-        raise NotImplementedError
+    def classifiers(self) -> list[Model]:
+        """The Spark ML models whose chances this one needs."""
+        return []
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         """How much each input matters, possibly with a sign; empty if the model has no such notion."""
@@ -53,8 +41,8 @@ class Constant(Forecaster):
 
     value: float
 
-    def chance(self) -> Column:
-        return F.lit(self.value)
+    def chance(self) -> str:
+        return double(self.value)
 
 
 @dataclass
@@ -64,17 +52,20 @@ class Linear(Forecaster):
     coefficients: list[float]
     intercept: float
 
-    def chance(self) -> Column:
-        terms = [f"{double(weight)} * feature_values[{at}]" for at, weight in enumerate(self.coefficients)]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([*terms, double(self.intercept)])})))")
+    def chance(self) -> str:
+        return self._of_array("feature_values")
 
-    def chance_from(self, inputs: Sequence[Column | str]) -> Column:
-        """The chance for inputs that are columns of their own."""
-        return 1.0 / (1.0 + F.exp(-(weighted_sum(inputs, self.coefficients) + self.intercept)))
+    def chance_from(self, inputs: Sequence[str]) -> str:
+        """SQL for the chance where each input is an expression of its own."""
+        return self._of_array(f"array({', '.join(inputs)})")
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return dict(zip(features, self.coefficients))
 
+    def _of_array(self, inputs: str) -> str:
+        terms = f"zip_with({inputs}, {doubles(self.coefficients)}, (input, weight) -> input * weight)"
+        return f"(1 / (1 + exp(-aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term))))"
+
 
 @dataclass
 class Classifier(Forecaster):
@@ -85,32 +76,46 @@ class Classifier(Forecaster):
     def __post_init__(self):
         self.model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(self.model.uid)
 
-    def stages(self) -> list[Stage]:
-        return [Stage(self.model)]
+    def chance(self) -> str:
+        return self.model.uid
 
-    def chance(self) -> Column:
-        return vector_to_array(F.col(self.model.uid))[1]
+    def classifiers(self) -> list[Model]:
+        return [self.model]
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         shares = getattr(self.model, "featureImportances", None)
         return {} if shares is None else dict(zip(features, shares.toArray().tolist()))
 
 
+@dataclass
+class Isotonic:
+    """A non-decreasing map of chances: linear between its ``knots`` and constant beyond them."""
+
+    knots: list[float]
+    rates: list[float]
+
+    def of(self, chance: str) -> str:
+        """SQL for the mapped chance. It finds the last knot at or below the chance by binary search."""
+        knots, rates = doubles(self.knots), doubles(self.rates)
+        widths, rises = doubles([*np.diff(self.knots), 1.0]), doubles([*np.diff(self.rates), 0.0])
+        steps = ", ".join(str(2**power) for power in reversed(range(len(self.knots).bit_length())))
+        search = f"(at, step) -> if(get({knots}, at + step) <= raw, at + step, at)"
+        interpolate = f"at -> {rates}[at] + greatest(raw - {knots}[at], 0D) / {widths}[at] * {rises}[at]"
+        return f"least(transform(array({chance}), raw -> aggregate(array({steps}), 0, {search}, {interpolate}))[0], 1D)"
+
+
 @dataclass
 class Calibrated(Forecaster):
     """A forecaster whose chance passes through an isotonic map."""
 
     base: Forecaster
-    isotonic: Model
+    isotonic: Isotonic
 
-    def __post_init__(self):
-        self.isotonic.setFeaturesCol(f"{self.isotonic.uid}_input").setPredictionCol(self.isotonic.uid)
-
-    def stages(self) -> list[Stage]:
-        return [*self.base.stages(), Stage(self.isotonic, self.base.chance)]
+    def chance(self) -> str:
+        return self.isotonic.of(self.base.chance())
 
-    def chance(self) -> Column:
-        return F.expr(f"least({self.isotonic.uid}, 1D)")
+    def classifiers(self) -> list[Model]:
+        return self.base.classifiers()
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return self.base.weights(features)
@@ -122,11 +127,12 @@ class Average(Forecaster):
 
     members: dict[str, Forecaster]
 
-    def stages(self) -> list[Stage]:
-        return all_stages(self.members)
+    def chance(self) -> str:
+        total = " + ".join(member.chance() for member in self.members.values())
+        return f"least(({total}) / {len(self.members)}, 1D)"
 
-    def chance(self) -> Column:
-        return weighted_mean([member.chance() for member in self.members.values()], [1.0] * len(self.members))
+    def classifiers(self) -> list[Model]:
+        return all_classifiers(self.members)
 
 
 @dataclass
@@ -136,27 +142,37 @@ class Stack(Forecaster):
     members: dict[str, Forecaster]
     meta: Linear
 
-    def stages(self) -> list[Stage]:
-        return all_stages(self.members)
-
-    def chance(self) -> Column:
+    def chance(self) -> str:
         return self.meta.chance_from([member.chance() for member in self.members.values()])
 
+    def classifiers(self) -> list[Model]:
+        return all_classifiers(self.members)
+
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return self.meta.weights(list(self.members))
 
 
-def all_stages(forecasters: Mapping[str, Forecaster]) -> list[Stage]:
-    """The stages of several forecasters in a workable order, those that they share only once."""
-    return list({stage.model.uid: stage for member in forecasters.values() for stage in member.stages()}.values())
+def all_classifiers(forecasters: Mapping[str, Forecaster]) -> list[Model]:
+    """The Spark ML models of several forecasters, those that they share only once."""
+    return list({model.uid: model for member in forecasters.values() for model in member.classifiers()}.values())
 
 
 def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
     """Add each forecaster's chance, under its name, to rows that have ``features``."""
-    scored = rows.withColumn("feature_values", vector_to_array(F.col("features")))
-    for stage in all_stages(forecasters):
-        scored = stage.apply(scored)
-    return scored.select(*rows.columns, *[member.chance().alias(name) for name, member in forecasters.items()])
+    scored = rows.withColumn("feature_values", vector_to_array("features"))
+    if classifiers := all_classifiers(forecasters):
+        names = [model.uid for model in classifiers]
+        outputs = F.array(*map(vector_to_array, names))
+        # Reading all outputs in one ``transform`` keeps Spark from fusing dozens of models into a single
+        # generated method, which the JVM would find too long to compile.
+        scored = (
+            PipelineModel(classifiers)
+            .transform(scored)
+            .withColumn("outputs", outputs)
+            .selectExpr(*scored.columns, "transform(outputs, output -> output[1]) AS chances")
+            .selectExpr("*", *[f"chances[{at}] AS {name}" for at, name in enumerate(names)])
+        )
+    return scored.selectExpr(*rows.columns, *[f"{member.chance()} AS `{name}`" for name, member in forecasters.items()])
 
 
 def importances(forecaster: Forecaster, features: Sequence[str]) -> list[tuple[str, float]]:

@@ -18,6 +18,10 @@ from matchcast.operators.splits import RANDOM_SEED
 # The deepest tree that Spark grows; it stands in for "unlimited".
 MAX_DEPTH = 30
 
+# A deep tree would grow with the data until no process could hold it. Leaves are therefore kept large
+# enough for a tree to have at most this many, which changes nothing on up to as many rows.
+MAX_LEAVES = 25_000
+
 # Fits are submitted from nested thread pools. This bounds how many hold cached data at once.
 _fit_slots = threading.BoundedSemaphore(16)
 
@@ -95,11 +99,7 @@ class Learner:
 
 def _forest(train, trees, max_depth, min_leaf, feature_subset, seed) -> Estimator:
     return RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=min(max_depth or MAX_DEPTH, MAX_DEPTH),
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=feature_subset,
-        seed=seed,
+        numTrees=trees, featureSubsetStrategy=feature_subset, seed=seed, **_tree_shape(max_depth, min_leaf)
     )
 
 
@@ -109,15 +109,25 @@ def _boosted(train, rounds, rate, max_depth, leaves, min_leaf, min_gain, row_sha
     return GBTClassifier(
         maxIter=rounds,
         stepSize=rate,
-        maxDepth=min(max_depth or MAX_DEPTH, leaf_depth, MAX_DEPTH),
-        minInstancesPerNode=min_leaf,
         minInfoGain=min_gain / train.size,
         subsamplingRate=row_share,
         featureSubsetStrategy="all" if feature_share >= 1 else str(feature_share),
         seed=seed,
+        **_tree_shape(min(max_depth or MAX_DEPTH, leaf_depth), min_leaf),
     )
 
 
+def _tree_shape(max_depth: int | None, min_leaf: int) -> dict[str, Any]:
+    depth = min(max_depth or MAX_DEPTH, MAX_DEPTH)
+    return {
+        "maxDepth": depth,
+        "minInstancesPerNode": min_leaf,
+        "minWeightFractionPerNode": 1 / MAX_LEAVES if 2**depth > MAX_LEAVES else 0.0,
+        # Otherwise the trees grown so far travel with every task of every level.
+        "cacheNodeIds": depth > 10,
+    }
+
+
 def _neural(train, hidden_layers, passes, seed) -> Estimator:
     layers = [len(train.scaler.features), *hidden_layers, 2]
     return MultilayerPerceptronClassifier(layers=layers, maxIter=passes, seed=seed)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import double, named
+from matchcast.runtime import broadcast_if_small
 
 
 def moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +29,7 @@ def moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
 def standardize(rows: DataFrame, group_moments: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``z_<feature>`` by the :func:`moments` of each row's group; null where the group has none."""
     scores = [f"({name} - mean_{name}) / scale_{name} AS z_{name}" for name in features]
-    return rows.join(group_moments, list(by), "left").selectExpr(*rows.columns, *scores)
+    return rows.join(broadcast_if_small(group_moments), list(by), "left").selectExpr(*rows.columns, *scores)
 
 
 def with_vector(rows: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -45,16 +48,31 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
-        """Measure the features in one pass."""
-        found = moments(rows, features).first()
-        means = [found[f"mean_{name}"] or 0.0 for name in features]
-        return cls(list(features), means, [found[f"scale_{name}"] for name in features])
+        """Measure the features in one pass. Without rows, the scaler changes nothing."""
+        measures = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
+        vectors = with_vector(rows, [f"double({name})" for name in features])
+        summary = vectors.groupBy(F.lit("all")).agg(measures.alias("found")).select("found.*").first()
+        if summary is None:
+            return cls.identity(features)
+        count, (mean, sample_variance, low, high) = summary[0], [vector.toArray() for vector in summary[1:]]
+        deviation = np.sqrt(sample_variance * (count - 1) / count)
+        return cls(list(features), np.where(low < high, mean, low).tolist(), np.where(low < high, deviation, 1).tolist())
+
+    @classmethod
+    def identity(cls, features: Sequence[str]) -> Scaler:
+        """The scaler that takes the features as they are."""
+        return cls(list(features), [0.0] * len(features), [1.0] * len(features))
+
+    def select(self, features: Sequence[str]) -> Scaler:
+        """The scaler of some of the features, in the given order."""
+        places = [self.features.index(name) for name in features]
+        return Scaler(list(features), [self.means[at] for at in places], [self.scales[at] for at in places])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the standardised vector ``features``. Columns are matched by name; an absent one counts as 0."""
         present = set(rows.columns)
         values = [
-            f"({name if name in present else 0} - {double(mean)}) / {double(scale)}"
+            f"({name if name in present else 0} - {double(mean)}) * {double(1 / scale)}"
             for name, mean, scale in zip(self.features, self.means, self.scales)
         ]
         return with_vector(rows, values)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +45,9 @@ class TrainingSet:
 
         The stored layout depends only on the games, which makes seeded fits repeatable.
         """
-        unscaled = Scaler(list(features), [0.0] * len(features), [1.0] * len(features))
         scaler, labels = run_concurrently(
             examples.sparkSession,
-            lambda: Scaler.fit(examples, features) if standardize else unscaled,
+            lambda: Scaler.fit(examples, features) if standardize else Scaler.identity(features),
             examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
         )
         vectors = scaler.transform(examples).select("game_id", "label", "features")
@@ -89,6 +89,13 @@ class TrainingSet:
         others = {other: labels for other, labels in self.fold_labels.items() if other != fold}
         return TrainingSet(self.rows.where(f"fold != {fold}"), self.scaler, others)
 
+    def select(self, features: Sequence[str]) -> TrainingSet:
+        """The same rows with only some of the features."""
+        places = [self.scaler.features.index(name) for name in features]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=places)
+        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
+        return TrainingSet(rows, self.scaler.select(features), self.fold_labels)
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """How many partitions an iterative fit of this many rows should have."""

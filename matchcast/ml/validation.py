@@ -1,6 +1,6 @@
 """Cross-validation and out-of-fold forecasts.
 
-All fits are submitted side by side, and all of them are then measured by one aggregation.
+All fits are submitted side by side, and those of each fold are then measured by one aggregation.
 """
 
 from __future__ import annotations
@@ -56,10 +56,9 @@ def fit_all(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, Fore
 
 def fit_folds(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, FoldModels]:
     """Fit every recipe once per fold, on the other folds."""
-    if len(train.folds) < 2:
-        raise ValueError("Cross-validation needs a training set with at least two folds")
+    _require_folds(train)
     fitted = map_concurrently(train.spark, lambda fold: fit_all(train.without(fold), recipes), train.folds)
-    return {name: {fold: models[name] for fold, models in zip(train.folds, fitted)} for name in recipes}
+    return _by_recipe(train, fitted)
 
 
 def out_of_fold(train: TrainingSet, fold_models: Mapping[str, FoldModels]) -> DataFrame:
@@ -80,20 +79,29 @@ def cross_validate(
     train: TrainingSet, recipes: Mapping[str, Recipe], metrics: Sequence[str], train_scores: bool = False
 ) -> dict[str, Validation]:
     """Validate every recipe on the same folds. With ``train_scores``, measure each fit on its own rows too."""
-    fold_models = fit_folds(train, recipes)
+    _require_folds(train)
 
-    def scored_by_fit(fold: int) -> DataFrame:
-        rows = train.rows if train_scores else train.fold(fold)
-        scored = score(rows, {name: models[fold] for name, models in fold_models.items()})
-        return scored.withColumns({"left_out": F.lit(fold), "is_test": F.expr(f"fold = {fold}")})
+    def fit_and_measure(fold: int) -> tuple[dict[str, Forecaster], dict[tuple[str, bool], dict]]:
+        models = fit_all(train.without(fold), recipes)
+        rows = (train.rows if train_scores else train.fold(fold)).selectExpr("*", f"fold = {fold} AS is_test")
+        scored = by_model(score(rows, models), list(models), ["label", "is_test"])
+        summary = evaluate(scored, ["model_name", "is_test"], metrics).collect()
+        return models, {(row.model_name, row.is_test): row.asDict() for row in summary}
 
-    scored = union_all(map_concurrently(train.spark, scored_by_fit, train.folds))
-    keys = ["model_name", "left_out", "is_test"]
-    summary = evaluate(by_model(scored, list(recipes), ["label", "left_out", "is_test"]), keys, metrics)
-    measured = {row[: len(keys)]: row.asDict() for row in summary.collect()}
+    fitted, measured = zip(*map_concurrently(train.spark, fit_and_measure, train.folds))
 
     def scores(name: str, is_test: bool) -> dict[str, FoldScores]:
-        folds = [measured.get((name, fold, is_test), {}) for fold in train.folds]
+        folds = [summary.get((name, is_test), {}) for summary in measured]
         return {metric: FoldScores([fold.get(metric) for fold in folds]) for metric in metrics}
 
+    fold_models = _by_recipe(train, fitted)
     return {name: Validation(fold_models[name], scores(name, True), scores(name, False)) for name in recipes}
+
+
+def _require_folds(train: TrainingSet) -> None:
+    if len(train.folds) < 2:
+        raise ValueError("Cross-validation needs a training set with at least two folds")
+
+
+def _by_recipe(train: TrainingSet, fitted: Sequence[Mapping[str, Forecaster]]) -> dict[str, FoldModels]:
+    return {name: {fold: models[name] for fold, models in zip(train.folds, fitted)} for name in fitted[0]}

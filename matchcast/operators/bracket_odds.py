@@ -12,7 +12,10 @@ from pyspark import cloudpickle
 # Tasks receive this code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ODDS_SCHEMA = "league_id bigint, season int, slot_code string, team_id bigint, reach_prob double, win_prob double"
+ODDS_SCHEMA = (
+    "league_id bigint, season int, slot_code string, games_to_final int, "
+    "team_id bigint, reach_prob double, win_prob double"
+)
 
 
 def slot_odds(bracket: tuple, sides: pa.Table, forecasts: pa.Table) -> pa.Table:
@@ -32,6 +35,9 @@ def slot_odds(bracket: tuple, sides: pa.Table, forecasts: pa.Table) -> pa.Table:
         sides_of.setdefault(side["slot_code"], []).append(side)
     feeders = {slot: {side["feeder"] for side in pair} - {None} for slot, pair in sides_of.items()}
     slots = list(TopologicalSorter(feeders).static_order())
+    games_to_final = dict.fromkeys(slots, 0)
+    for slot in reversed(slots):
+        games_to_final.update(dict.fromkeys(feeders[slot], games_to_final[slot] + 1))
 
     row_of = {slot: row for row, slot in enumerate(slots)}
     possible = np.zeros((len(slots), len(teams)), dtype=bool)
@@ -55,6 +61,7 @@ def slot_odds(bracket: tuple, sides: pa.Table, forecasts: pa.Table) -> pa.Table:
             "league_id": pa.repeat(bracket[0], len(rows)),
             "season": pa.repeat(bracket[1], len(rows)),
             "slot_code": pa.array(slots, pa.string()).take(rows),
+            "games_to_final": pa.array(games_to_final.values(), pa.int32()).take(rows),
             "team_id": teams[columns],
             "reach_prob": reach[possible],
             "win_prob": win[possible],

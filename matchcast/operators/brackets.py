@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.functions.matchup_ids import matchup_id
 from matchcast.functions.probability import favourite_tier
 from matchcast.operators.bracket_odds import ODDS_SCHEMA, slot_odds
-from matchcast.operators.games import LEAGUE_SEASON, PAIR, as_side
-from matchcast.operators.submissions import with_forecast
-from matchcast.runtime import task_count
+from matchcast.operators.games import LEAGUE_SEASON, PAIR, TEAM_SEASON, as_side
+from matchcast.operators.submissions import exact_pairs, with_forecast
+from matchcast.runtime import materialize, task_count
 
 SLOT = [*LEAGUE_SEASON, "slot_code"]
 
+# The stages of a tournament, each with the number of games that its teams must win to play the final.
+STAGES = {"last_64": 5, "last_32": 4, "last_16": 3, "quarter_final": 2, "semi_final": 1, "final": 0}
+
 
 def slot_sides(slots: DataFrame, seeds: DataFrame) -> DataFrame:
     """Both sides of every slot. A side is the winner of a ``feeder`` slot, or else a ``team_id``, or empty.
@@ -54,18 +57,35 @@ def opening_games(slots: DataFrame, seeds: DataFrame, forecasts: DataFrame, team
 def advancement_odds(slots: DataFrame, seeds: DataFrame, forecasts: DataFrame) -> DataFrame:
     """For every slot and team that can get there, the exact chances of reaching it and of winning it.
 
-    Any two teams of a bracket can meet in exactly one slot, so Spark looks up the forecast of each
-    such meeting; the brackets are then solved in parallel. An unopposed side has a bye.
+    Each forecast is joined to the bracket that holds both of its teams, and the brackets are then
+    solved in parallel. A meeting without a forecast is a coin flip, and an unopposed side has a bye.
     """
-    sides = slot_sides(slots, seeds).drop("side").repartition(task_count(slots.sparkSession), *LEAGUE_SEASON)
+    sides = materialize(slot_sides(slots, seeds).drop("side"))
     field = sides.where("team_id IS NOT NULL").select(*LEAGUE_SEASON, "team_id")
     meetings = (
-        as_side(field, "team1", LEAGUE_SEASON)
-        .join(as_side(field, "team2", LEAGUE_SEASON), LEAGUE_SEASON)
-        .where("team1_id < team2_id")
-        .withColumn("matchup_id", matchup_id("season"))
-        .join(forecasts, "matchup_id")
+        exact_pairs(forecasts)
+        .join(as_side(field, "team1", LEAGUE_SEASON), ["season", "team1_id"])
+        .join(as_side(field, "team2", LEAGUE_SEASON), [*LEAGUE_SEASON, "team2_id"], "left_semi")
         .select(*[F.col(name).alias(name) for name in LEAGUE_SEASON], *PAIR, "pred")
     )
-    brackets = sides.groupBy(*LEAGUE_SEASON).cogroup(meetings.groupBy(*LEAGUE_SEASON))
-    return brackets.applyInArrow(slot_odds, ODDS_SCHEMA)
+
+    def by_bracket(rows: DataFrame) -> GroupedData:
+        return rows.repartition(task_count(rows.sparkSession), *LEAGUE_SEASON).groupBy(*LEAGUE_SEASON)
+
+    return by_bracket(sides).cogroup(by_bracket(meetings)).applyInArrow(slot_odds, ODDS_SCHEMA)
+
+
+def title_odds(odds: DataFrame, teams: DataFrame) -> DataFrame:
+    """From :func:`advancement_odds`: each team's chance of reaching every stage, placed by its title odds.
+
+    A team that enters its bracket after a stage, by a bye or because the field is small, is sure of that stage.
+    """
+    stages = {
+        stage: f"coalesce(max(if(games_to_final = {distance}, reach_prob, NULL)), 1D)"
+        for stage, distance in STAGES.items()
+    }
+    entrants = odds.groupBy(*TEAM_SEASON).agg(*named(**stages, champion="min_by(win_prob, games_to_final)"))
+    favourite_first = "PARTITION BY league_id, season ORDER BY round(champion, 12) DESC, team_id"
+    return entrants.join(teams.select("team_id", "team_name"), "team_id", "left").selectExpr(
+        *TEAM_SEASON, "team_name", *STAGES, "champion", f"row_number() OVER ({favourite_first}) AS place"
+    )

@@ -21,13 +21,14 @@ from matchcast.operators.games import (
     SIDES,
     TEAM_SEASON,
     canonical_matchups,
-    in_seasons_of,
     join_sides,
+    league_seasons,
     with_is_men,
 )
 from matchcast.operators.pairs import DIVISION, league_pairs
 from matchcast.operators.records import season_stats
 from matchcast.operators.seeds import parse_seeds
+from matchcast.operators.skew import Groups
 from matchcast.runtime import materialize
 
 EXAMPLE_KEYS = ["game_id", *LEAGUE_SEASON, *PAIR, "label"]
@@ -71,7 +72,6 @@ CAREER_FEATURES = [f"{stat}_diff" for stat in _CAREER_STATS]
 
 def basic_examples(results: DataFrame, tourney: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
     """Basic features of the tournament games between listed teams, in seasons with regular results."""
-    results = in_seasons_of(results, tourney)
     stats = profiles.for_listed_teams(season_stats(results).select(*TEAM_SEASON, *BASIC_STATS), results, teams)
     seeded = stats.join(_seeds_as(seeds, "seed_line"), TEAM_SEASON, "left").fillna({"seed": WORST_SEED})
     games = join_sides(canonical_matchups(tourney), seeded, LEAGUE_SEASON, "inner")
@@ -96,9 +96,9 @@ def basic_pairs(results: DataFrame, teams: DataFrame, seeds: DataFrame | None =
     return _with_gaps(league_pairs(materialize(entrants)), _BASIC_GAPS).select(*DIVISION, *PAIR, *BASIC_FEATURES)
 
 
-def advanced_profiles(results: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
+def advanced_profiles(seasons: Groups, seeds: DataFrame, teams: DataFrame) -> DataFrame:
     """The statistics and seed of each team and season that the advanced features are made of."""
-    stats = profiles.team_season_stats(results, teams)
+    stats = profiles.team_season_stats(seasons, teams)
     return stats.join(_seeds_as(seeds, "seed_value"), TEAM_SEASON, "full").select(*TEAM_SEASON, *ADVANCED_DEFAULTS)
 
 
@@ -109,8 +109,8 @@ def advanced_games(tourney: DataFrame, team_profiles: DataFrame) -> DataFrame:
 
 
 def advanced_examples(results: DataFrame, tourney: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
-    """:func:`advanced_games` straight from the input tables."""
-    team_profiles = advanced_profiles(in_seasons_of(results, tourney), seeds, teams)
+    """:func:`advanced_games` straight from the input tables. A large league without a tournament costs no work."""
+    team_profiles = advanced_profiles(league_seasons(results).needed_by(tourney), seeds, teams)
     return advanced_games(tourney, materialize(team_profiles))
 
 

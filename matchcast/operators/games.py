@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from matchcast.operators.skew import LARGE_GROUP_ROWS, Groups
+
 LEAGUE_SEASON = ["league_id", "season"]
 TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
 PAIR = ["team1_id", "team2_id"]
@@ -61,9 +63,9 @@ def with_is_men(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "int(gender <=> 'M') AS is_men")
 
 
-def in_seasons_of(results: DataFrame, tourney: DataFrame) -> DataFrame:
-    """The results of league seasons that have a tournament. This spares an open circuit, the largest league."""
-    return results.join(tourney.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi")
+def league_seasons(results: DataFrame, large_games: int = LARGE_GROUP_ROWS) -> Groups:
+    """Results by league and season, the unit within which games are ordered, with the large seasons marked."""
+    return Groups.measure(results, LEAGUE_SEASON, large_games)
 
 
 def as_side(teams: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:

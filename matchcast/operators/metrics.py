@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.functions import double, named
+from matchcast.functions import double, doubles, named
 from matchcast.functions.probability import is_probability
 from matchcast.operators.ordering import running_totals
+from matchcast.runtime import broadcast_if_small
 
 BY_MODEL = ("model_name",)
 
@@ -94,9 +95,9 @@ def approx_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL, quantiles: int =
     Each label's forecasts are replaced by evenly spaced quantiles from a mergeable sketch. That
     moves its distribution function by at most half a step plus the sketch's error of a quarter step.
     """
-    shares = ", ".join(double((step + 0.5) / quantiles) for step in range(quantiles))
+    shares = doubles((step + 0.5) / quantiles for step in range(quantiles))
     sketches = scored.groupBy(*by, "label").agg(
-        *named(games="count(*)", cuts=f"percentile_approx(pred, array({shares}), {4 * quantiles})")
+        *named(games="count(*)", cuts=f"percentile_approx(pred, {shares}, {4 * quantiles})")
     )
     stand_ins = sketches.selectExpr(*by, "label", "games", "explode(cuts) AS pred")
     ascending = Window.partitionBy(*by).orderBy("pred")
@@ -150,7 +151,7 @@ def prediction_histogram(scored: DataFrame, by: Sequence[str] = BY_MODEL, bins:
     padding = "if(min(pred) = max(pred), 0.5D, 0D)"
     ranges = subsets.groupBy(*keys).agg(*named(low=f"min(pred) - {padding}", high=f"max(pred) + {padding}"))
     filled = (
-        subsets.join(ranges, keys)
+        subsets.join(broadcast_if_small(ranges), keys)
         .groupBy(*keys, "low", "high", *named(bin=f"int(least({bins - 1}, {bins} * (pred - low) / (high - low)))"))
         .count()
         .groupBy(*keys, "low", "high")

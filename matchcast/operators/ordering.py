@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from matchcast.functions import named
 from matchcast.runtime import materialize
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def running_totals(
     rows: DataFrame,
@@ -24,9 +27,12 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each amount, ``<amount>_before`` over the group's earlier rows and ``<amount>_total`` over all.
 
-    ``keys`` name the group and are not null. ``slice_by`` names a column that never falls along
-    ``order``, such as the day of a game. Without one, the slices are ranges of equal size that
-    Spark finds by sampling, so they are balanced however the values are distributed.
+    ``keys`` name the group and are not null. The slices are ranges of equal size that Spark finds
+    by sampling, so they are balanced however the values are distributed. Only a group that is cut
+    needs totals from other slices, which bounds their broadcast at two rows per cut.
+
+    For a fixed number of groups, ``slice_by`` can name ready-made slices instead: a column that
+    never falls along ``order`` and has a few values per task.
     """
     if slice_by is None:
         # Sampling may cut elsewhere next time, so the slices are stored before they are read twice.
@@ -34,22 +40,28 @@ def running_totals(
         return running_totals(sliced, keys, order, amounts, "_slice").drop("_slice")
 
     slice_keys = [*keys, slice_by]
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(*so_far)
-    slices_so_far = Window.partitionBy(*keys).orderBy(slice_by).rowsBetween(*so_far)
-    all_slices = slices_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    slice_totals = rows.groupBy(*slice_keys).agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
-    offsets = slice_totals.select(
-        *slice_keys,
-        *[(F.sum(amount).over(slices_so_far) - F.col(amount)).alias(f"_{amount}_offset") for amount in amounts],
-        *[F.sum(amount).over(all_slices).alias(f"{amount}_total") for amount in amounts],
+    in_group = Window.partitionBy(*keys).orderBy(slice_by)
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+
+    def sums(window, prefix: str) -> list[Column]:
+        frames = {"so_far": window.rowsBetween(*_SO_FAR), "all": window.rowsBetween(*_ALL)}
+        return [F.sum(name).over(frames[frame]).alias(f"{prefix}_{frame}_{name}") for name in amounts for frame in frames]
+
+    slice_totals = rows.groupBy(*slice_keys).agg(*named(**{name: f"sum({name})" for name in amounts}))
+    cut_groups = (
+        slice_totals.select("*", *sums(in_group, "_group"), F.count("*").over(in_group.rowsBetween(*_ALL)).alias("_parts"))
+        .where("_parts > 1")
+        .selectExpr(
+            *slice_keys,
+            *[f"_group_so_far_{name} - {name} AS _offset_{name}" for name in amounts],
+            *[f"_group_all_{name}" for name in amounts],
+        )
     )
-    local = rows.withColumns({f"_{amount}_local": F.sum(amount).over(in_slice) for amount in amounts})
-    return local.join(offsets, slice_keys).selectExpr(
+    local = rows.select("*", *sums(in_slice, "_local"))
+    return local.join(F.broadcast(cut_groups), slice_keys, "left").selectExpr(
         *rows.columns,
-        *[f"_{amount}_offset + _{amount}_local - {amount} AS {amount}_before" for amount in amounts],
-        *[f"{amount}_total" for amount in amounts],
+        *[f"coalesce(_offset_{name}, 0) + _local_so_far_{name} - {name} AS {name}_before" for name in amounts],
+        *[f"coalesce(_group_all_{name}, _local_all_{name}) AS {name}_total" for name in amounts],
     )
 
 

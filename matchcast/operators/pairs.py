@@ -14,7 +14,7 @@ FORECAST_YEAR = 2025
 DIVISION = ["league_id", "gender"]
 
 # About this many teams of a division are matched against the whole division under one join key.
-STRIPE_TEAMS = 32
+STRIPE_TEAMS = 16
 
 # Head-to-head values of a pair that never met.
 NEVER_MET = {"h2h_games": 0, "h2h_win_pct": 0.5, "h2h_margin": 0.0, "h2h_day_gap": 999, "h2h_last_winner": 0}
@@ -53,18 +53,22 @@ def with_head_to_head(pairs: DataFrame, results: DataFrame, chronological: bool
 
     The last meeting is the one played latest within its season, or with ``chronological`` the most recent.
     """
-    recency = "season, day_num" if chronological else "day_num, season"
+    major, minor = ("season", "day_num") if chronological else ("day_num", "season")
+    # Both make up one number, which lets Spark aggregate by hashing instead of sorting all games.
+    moment = f"shiftleft(bigint({major}), 32) + ({minor} + {2**31})"
+    last_day = f"(last & {2**32 - 1}) - {2**31}" if chronological else "shiftright(last, 32)"
     meetings = canonical_matchups(results).groupBy(*PAIR)
     history = meetings.agg(
         *named(
             h2h_games="count(*)",
             h2h_win_pct="avg(label)",
             h2h_margin="avg((2 * label - 1) * (bigint(w_score) - l_score))",
-            last=f"max(struct({recency}, w_team_id))",
+            last=f"max({moment})",
+            last_lost=f"max(if(label = 0, {moment}, NULL))",
         )
     ).selectExpr(
-        "* EXCEPT (last)",
-        f"{LAST_REGULAR_DAY} - last.day_num AS h2h_day_gap",
-        "if(last.w_team_id = team1_id, 1, -1) AS h2h_last_winner",
+        "*",
+        f"{LAST_REGULAR_DAY} - int({last_day}) AS h2h_day_gap",
+        "if(last_lost = last, -1, 1) AS h2h_last_winner",
     )
     return pairs.join(history, PAIR, "left").fillna(NEVER_MET).select(*pairs.columns, *NEVER_MET)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions import double, named
+from matchcast.functions import double, doubles, named
 from matchcast.functions.seeds import MIDDLE_SEED
-from matchcast.operators import schedule
 from matchcast.operators.elo import elo_ratings
 from matchcast.operators.elo_fold import START_RATING
 from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON
+from matchcast.operators.ordering import running_totals
 from matchcast.operators.records import PER_GAME, season_stats
+from matchcast.operators.schedule import season_form
+from matchcast.operators.skew import LARGE_GROUP_ROWS, Groups
+from matchcast.runtime import materialize
 
 SEASON_COLUMNS = [
     *["games", "wins", "win_streak", "win_pct", "ppg", "opp_ppg", "margin_pg", "margin_std"],
@@ -25,12 +29,7 @@ SEASON_COLUMNS = [
 BLANK_PROFILE = {"win_pct": 0.5, "ppg": 70, "opp_ppg": 70, "margin_pg": 0, "margin_std": 10, "neutral_win_pct": 0.5}
 
 PERCENTILE_METRICS = ["win_pct", "ppg", "margin_pg", "off_eff", "def_eff", "neutral_win_pct", "sos"]
-
-
-def schedule_adjusted_stats(results: DataFrame) -> DataFrame:
-    """:func:`.records.season_stats` with strength of schedule and the efficiencies adjusted for it."""
-    strength = schedule.schedule_strength(schedule.pregame_records(results))
-    return schedule.adjust_for_schedule(season_stats(results).join(strength, TEAM_SEASON))
+_PEERS = [*LEAGUE_SEASON, "metric"]
 
 
 def for_listed_teams(stats: DataFrame, results: DataFrame, teams: DataFrame) -> DataFrame:
@@ -47,16 +46,10 @@ def for_listed_teams(stats: DataFrame, results: DataFrame, teams: DataFrame) ->
     )
 
 
-def team_season_stats(results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every season statistic, for every listed team and season of its league."""
-    form = schedule.recent_form(schedule.pregame_records(results)).drop("games")
-    stats = (
-        schedule_adjusted_stats(results)
-        .join(form, TEAM_SEASON)
-        .join(elo_ratings(results).drop("games"), TEAM_SEASON)
-        .select(*TEAM_SEASON, *SEASON_COLUMNS)
-    )
-    return for_listed_teams(stats, results, teams)
+def team_season_stats(seasons: Groups, teams: DataFrame) -> DataFrame:
+    """From :func:`.games.league_seasons`: every statistic, for every listed team and season of its league."""
+    stats = season_form(seasons).join(elo_ratings(seasons).drop("games"), TEAM_SEASON)
+    return for_listed_teams(stats.select(*TEAM_SEASON, *SEASON_COLUMNS), seasons.rows, teams)
 
 
 def latest_seasons(results: DataFrame) -> DataFrame:
@@ -91,17 +84,27 @@ def imputed_profiles(results: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def team_percentiles(results: DataFrame, teams: DataFrame) -> DataFrame:
+def team_percentiles(seasons: Groups, teams: DataFrame, large_league: int = LARGE_GROUP_ROWS) -> DataFrame:
     """The share of a league's listed teams at or below each team on each metric; reversed for defence.
 
-    Values are compared at nine decimals, so that the order of a sum cannot break a tie.
+    Values are compared at nine decimals, so that the order of a sum cannot break a tie. A league
+    of more than ``large_league`` teams is ranked in slices instead of by one window.
     """
-    stats = schedule_adjusted_stats(results).select(*TEAM_SEASON, *PERCENTILE_METRICS)
-    values = for_listed_teams(stats, results, teams).unpivot(TEAM_SEASON, PERCENTILE_METRICS, "metric", "metric_value")
-    share = "cume_dist() OVER (PARTITION BY league_id, season, metric ORDER BY round(metric_value, 9))"
-    return values.selectExpr("*", f"{share} AS share").selectExpr(
-        *values.columns, "if(metric = 'def_eff', 1 - share, share) AS percentile"
-    )
+    stats = for_listed_teams(season_form(seasons).select(*TEAM_SEASON, *PERCENTILE_METRICS), seasons.rows, teams)
+    values = stats.unpivot(TEAM_SEASON, PERCENTILE_METRICS, "metric", "metric_value")
+    levels = values.selectExpr("*", "round(metric_value, 9) AS level")
+    ordinary, large = replace(Groups.measure(teams, ["league_id"], large_league), rows=levels).split()
+    shares = ordinary.selectExpr("*", f"cume_dist() OVER (PARTITION BY {', '.join(_PEERS)} ORDER BY level) AS share")
+    if large is not None:
+        shares = shares.unionByName(_shares_in_slices(materialize(large)))
+    return shares.selectExpr(*values.columns, "if(metric = 'def_eff', 1 - share, share) AS percentile")
+
+
+def _shares_in_slices(levels: DataFrame) -> DataFrame:
+    tied = levels.groupBy(*_PEERS, "level").agg(*named(teams="count(*)"))
+    counted = running_totals(tied, _PEERS, ["level"], ["teams"])
+    shares = counted.selectExpr(*_PEERS, "level", "(teams_before + teams) / teams_total AS share")
+    return levels.join(shares, [*_PEERS, "level"])
 
 
 def approx_stat_quantiles(
@@ -114,9 +117,9 @@ def approx_stat_quantiles(
     """
     records = season_stats(results, [*TEAM_SEASON, "gender"])
     values = records.unpivot(["gender", "season"], list(PER_GAME), "metric", "value")
-    shares = ", ".join(double(percent / 100) for percent in percents)
+    shares = doubles(percent / 100 for percent in percents)
     sketched = values.groupBy("gender", "season", "metric").agg(
-        *named(records="count(*)", cuts=f"percentile_approx(value, array({shares}), {accuracy})")
+        *named(records="count(*)", cuts=f"percentile_approx(value, {shares}, {accuracy})")
     )
     return sketched.selectExpr("*", "posexplode(cuts) AS (at, cut_value)").selectExpr(
         "gender", "season", "metric", f"array({', '.join(map(str, percents))})[at] AS pct", "records", "cut_value"

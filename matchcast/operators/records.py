@@ -17,13 +17,6 @@ from matchcast.sources.schemas import BOX_COLUMNS
 POSSESSIONS = 35
 
 VENUES = {"home": "H", "away": "A", "neutral": "N"}
-TOTALS = {
-    "games": "count(*)",
-    "wins": "sum(win)",
-    "losses": "count(*) - sum(win)",
-    "points_for": "sum(points_for)",
-    "points_against": "sum(points_against)",
-}
 PER_GAME = {
     "win_pct": "wins / games",
     "ppg": "points_for / games",
@@ -32,24 +25,47 @@ PER_GAME = {
 }
 
 
-def season_stats(results: DataFrame, keys: Sequence[str] = TEAM_SEASON, possessions: float = POSSESSIONS) -> DataFrame:
-    """Record, scoring, volatility, venue splits and efficiency of every team with a game.
+def record_totals(weight: str = "1L") -> dict[str, str]:
+    """The aggregates of a team's record over its sides of games, each of which counts ``weight`` times."""
+    return {
+        "games": f"sum({weight})",
+        "wins": f"sum({weight} * win)",
+        "losses": f"sum({weight}) - sum({weight} * win)",
+        "points_for": f"sum({weight} * points_for)",
+        "points_against": f"sum({weight} * points_against)",
+    }
 
-    Select what you need: Spark drops the other aggregates and the columns that they would read.
-    """
-    venue_counts = {}
+
+def season_totals(weight: str = "1L") -> dict[str, str]:
+    """:func:`record_totals` with those by venue and the sum of squared margins."""
+    margin = "(double(points_for) - points_against)"
+    totals = {**record_totals(weight), "margin_squares": f"sum({weight} * {margin} * {margin})"}
     for venue, code in VENUES.items():
-        venue_counts[f"{venue}_games"] = f"count_if(venue = '{code}')"
-        venue_counts[f"{venue}_wins"] = f"count_if(venue = '{code}' AND win = 1)"
-    totals = team_games(results).groupBy(*keys).agg(*named(**TOTALS, **venue_counts, margin_std="stddev_pop(margin)"))
-    return totals.selectExpr(
-        "*",
+        totals[f"{venue}_games"] = f"sum(if(venue = '{code}', {weight}, 0))"
+        totals[f"{venue}_wins"] = f"sum(if(venue = '{code}', {weight} * win, 0))"
+    return totals
+
+
+def with_rates(totals: DataFrame, possessions: float = POSSESSIONS) -> DataFrame:
+    """Add per-game means, the volatility of margins, win rates by venue and efficiencies to :func:`season_totals`."""
+    rates = totals.selectExpr(
+        "* EXCEPT (margin_squares)",
         "points_for - points_against AS margin_total",
+        "sqrt(greatest(0D, games * margin_squares - pow(points_for - points_against, 2))) / games AS margin_std",
         *[f"{formula} AS {name}" for name, formula in PER_GAME.items()],
         *[f"{venue}_wins / greatest(1, {venue}_games) AS {venue}_win_pct" for venue in VENUES],
         f"100 * points_for / ({double(possessions)} * games) AS off_eff",
         f"100 * points_against / ({double(possessions)} * games) AS def_eff",
-    ).selectExpr("*", "off_eff - def_eff AS net_eff")
+    )
+    return rates.selectExpr("*", "off_eff - def_eff AS net_eff")
+
+
+def season_stats(results: DataFrame, keys: Sequence[str] = TEAM_SEASON, possessions: float = POSSESSIONS) -> DataFrame:
+    """Record, scoring, volatility, venue splits and efficiency of every team with a game.
+
+    Select what you need: Spark drops the other aggregates and the columns that they would read.
+    """
+    return with_rates(team_games(results).groupBy(*keys).agg(*named(**season_totals())), possessions)
 
 
 def box_score_efficiency(box_scores: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.ordering import row_numbers
+from matchcast.runtime import task_count
 
 RANDOM_SEED = 42
 FOLDS = 5
@@ -46,14 +47,15 @@ def with_split(examples: DataFrame, held_out: Column) -> DataFrame:
     return examples.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
-def with_folds(examples: DataFrame, folds: int = FOLDS, seed: int = RANDOM_SEED, slice_bits: int = 12) -> DataFrame:
+def with_folds(examples: DataFrame, folds: int = FOLDS, seed: int = RANDOM_SEED) -> DataFrame:
     """Add ``fold``, from 0: each label's games are shuffled and dealt out in turn, like cards.
 
-    The shuffle is a sort by hash. The hash's leading bits cut it into even slices for parallel
-    numbering; how many there are has no effect on the result.
+    The shuffle is a sort by hash. The hash's leading bits cut it into even piles, a few per task,
+    for parallel numbering; how many there are has no effect on the result.
     """
+    pile_bits = task_count(examples.sparkSession).bit_length() + 3
     shuffled = examples.selectExpr("*", f"xxhash64('folds {int(seed)}', game_id) AS _draw").selectExpr(
-        "*", f"shiftright(_draw, {64 - slice_bits}) AS _pile"
+        "*", f"shiftright(_draw, {64 - pile_bits}) AS _pile"
     )
     dealt = row_numbers(shuffled, ["label"], ["_draw", "game_id"], "_card", slice_by="_pile")
     return dealt.selectExpr(*examples.columns, f"int((_card - 1) % {folds}) AS fold")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.ml.scaling import moments, standardize
 from matchcast.operators import conferences, features, pairs, seeds, splits
-from matchcast.operators.games import PAIR, canonical_matchups
+from matchcast.operators.games import PAIR, canonical_matchups, league_seasons
 from matchcast.operators.profiles import in_newest_season
 from matchcast.runtime import output_folder
 from matchcast.sources import sinks
@@ -63,7 +63,7 @@ def scoring_features(spark: SparkSession, data_dir: str, year: int = pairs.FOREC
         spark, data_dir, "regular_results", "tourney_seeds", "teams", "team_conferences"
     )
     newest = in_newest_season(results)
-    profiles = features.advanced_profiles(results.where(newest), seeding.where(newest), teams)
+    profiles = features.advanced_profiles(league_seasons(results.where(newest)), seeding.where(newest), teams)
     entrants = conferences.with_conference(teams, results, team_conferences)
     matchups = features.advanced_pairs(entrants, profiles, keep=list(conferences.UNKNOWN_CONFERENCE))
     described = pairs.with_matchup_id(conferences.compare_conferences(matchups), year).select(

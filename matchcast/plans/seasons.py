@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import conferences, elo, games, profiles, records, schedule
 from matchcast.operators.games import TEAM_SEASON
+from matchcast.operators.skew import Groups
 from matchcast.sources.tables import read_table, read_tables
 
 
@@ -13,6 +14,10 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "regular_results")
 
 
+def _seasons(spark: SparkSession, data_dir: str) -> Groups:
+    return games.league_seasons(_results(spark, data_dir))
+
+
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result as two rows, one from each team's point of view."""
     return games.team_games(_results(spark, data_dir)).select(
@@ -24,7 +29,7 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season record, scoring averages and volatility of margins."""
     stats = records.season_stats(_results(spark, data_dir))
-    return stats.select(*TEAM_SEASON, *records.TOTALS, "margin_total", *records.PER_GAME, "margin_std")
+    return stats.select(*TEAM_SEASON, *records.record_totals(), "margin_total", *records.PER_GAME, "margin_std")
 
 
 def venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,40 +41,40 @@ def venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's closing win streak and its win rate over the last ten games of a season."""
-    return schedule.recent_form(schedule.pregame_records(_results(spark, data_dir)))
+    form = schedule.season_form(_seasons(spark, data_dir))
+    return form.select(*TEAM_SEASON, "games", "win_streak", "recent_games", "recent_form")
 
 
 def adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strength of schedule from opponents' records before each game, with raw and adjusted efficiency."""
-    return profiles.schedule_adjusted_stats(_results(spark, data_dir)).select(
+    return schedule.season_form(_seasons(spark, data_dir)).select(
         *TEAM_SEASON, "games", "sos", "off_eff", "def_eff", "net_eff", "adj_off_eff", "adj_def_eff", "adj_net_eff"
     )
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's end-of-season momentum: recent wins and opponent-weighted margins."""
-    pregame = schedule.pregame_records(_results(spark, data_dir))
-    return schedule.momentum(schedule.opponents_faced(pregame, last_copies=schedule.RECENT_GAMES))
+    return schedule.momentum(_seasons(spark, data_dir))
 
 
 def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season as ordered lists: last ten results, all margins and all opponent strengths."""
-    return schedule.game_logs(schedule.opponents_faced(schedule.pregame_records(_results(spark, data_dir))))
+    return schedule.game_logs(_seasons(spark, data_dir))
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's end-of-season Elo rating, with late games and clear wins weighing more."""
-    return elo.elo_ratings(_results(spark, data_dir))
+    return elo.elo_ratings(_seasons(spark, data_dir))
 
 
 def elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both Elo ratings before every game, with the expected result and the points that changed hands."""
-    return elo.elo_history(_results(spark, data_dir))
+    return elo.elo_history(_seasons(spark, data_dir))
 
 
 def team_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full statistics table that feeds the models, for every listed team and season of its league."""
-    return profiles.team_season_stats(*read_tables(spark, data_dir, "regular_results", "teams"))
+    return profiles.team_season_stats(_seasons(spark, data_dir), read_table(spark, data_dir, "teams"))
 
 
 def imputed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def imputed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each team stands within its league and season on seven statistics."""
-    return profiles.team_percentiles(*read_tables(spark, data_dir, "regular_results", "teams"))
+    return profiles.team_percentiles(_seasons(spark, data_dir), read_table(spark, data_dir, "teams"))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,17 @@ def bracket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return brackets.opening_games(slots, seeds, _forecasts(spark, data_dir), teams)
 
 
+def _odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    slots, seeds = read_tables(spark, data_dir, "tourney_slots", "tourney_seeds")
+    return brackets.advancement_odds(slots, seeds, _forecasts(spark, data_dir))
+
+
 def advancement_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exact odds of every team reaching and winning each slot of its bracket, up to the final."""
-    slots, seeds = read_tables(spark, data_dir, "tourney_slots", "tourney_seeds")
-    odds = brackets.advancement_odds(slots, seeds, _forecasts(spark, data_dir))
+    odds = _odds(spark, data_dir).drop("games_to_final")
     return sinks.write_csv(odds, f"{output_folder(spark, 'odds', output_dir)}/advancement_odds")
+
+
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tournament's teams by name, with their chances from the last 64 to the title, the favourite first."""
+    return brackets.title_odds(_odds(spark, data_dir), read_table(spark, data_dir, "teams"))

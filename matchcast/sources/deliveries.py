@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchcast.functions import named
 from matchcast.functions.csv_fields import split_fields
 from matchcast.operators.ordering import row_numbers
+from matchcast.runtime import broadcast_if_small
 from matchcast.sources import files
 from matchcast.sources.layouts import (
     COLUMNS,
@@ -23,6 +24,7 @@ from matchcast.sources.layouts import (
     KEY_HEADERS,
     LAYOUTS,
     REQUIRED_FILES,
+    Layout,
     standard_name,
 )
 from matchcast.sources.schemas import SCHEMAS
@@ -33,6 +35,15 @@ LINE = [*FILE, "line_no"]
 # A folder of files is a single delivery.
 FOLDER_DROP_ID = 1
 
+_NUMBER = r"if(text RLIKE r'\A[0-9]{1,9}\z', int(text), NULL)"
+_REASON = """CASE
+    WHEN header_text IS NULL THEN 'no_header'
+    WHEN line_text = '' THEN 'empty'
+    WHEN line_text = header_text THEN 'repeated_header'
+    WHEN size(fields) != width THEN 'field_count'
+    WHEN exists(keys_at, at -> get(numbers, at) IS NULL) THEN 'bad_key'
+END"""
+
 
 def find_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """Paths of the files by standard name, from the ``raw`` subfolder or else the folder itself."""
@@ -78,56 +89,61 @@ def parse_lines(lines: DataFrame, families: Sequence[str]) -> DataFrame:
     """
     layouts = [LAYOUTS[family] for family in families]
     headers = list(dict.fromkeys(header for layout in layouts for header in layout.headers))
-    family_of = {name: layout.family for layout in layouts for name in layout.file_names}
-    split = lines.where(F.col("file_name").isin(*family_of)).withColumn("fields", split_fields("line_text"))
-
-    family_cases = " ".join(f"WHEN '{name}' THEN '{family}'" for name, family in family_of.items())
-    header_lines = split.where("line_no = 1").selectExpr("*", "transform(fields, field -> lower(field)) AS lowered")
-    positions = header_lines.selectExpr(
-        *FILE,
-        f"CASE file_name {family_cases} END AS family",
-        "line_text AS header_text",
-        "size(fields) AS width",
-        *[f"{_position(header)} AS at_{header}" for header in ["Gender", *headers]],
-    )
-    typed = (
-        split.where("line_no > 1")
+    wanted = lines.where(F.col("file_name").isin([name for layout in layouts for name in layout.file_names]))
+    positions = broadcast_if_small(_column_positions(wanted.where("line_no = 1"), layouts, headers))
+    # Spark pushes no filter through a generator, so each line is split once and not again for every condition.
+    split = (
+        wanted.where("line_no > 1")
         .join(positions, FILE, "left")
+        .withColumn("texts", split_fields("line_text"))
+        .selectExpr("*", f"inline(array(struct(texts AS fields, transform(texts, text -> {_NUMBER}) AS numbers)))")
+    )
+    return split.selectExpr(
+        *LINE,
+        "family",
+        "if(gender_at >= 0, nullif(get(fields, gender_at), ''), file_gender) AS gender",
+        *[_typed_field(header, f"get(columns_at, {index})") for index, header in enumerate(headers)],
+        f"{_REASON} AS reason",
+        f"if({_REASON} IS NULL, NULL, line_text) AS line_text",
+    )
+
+
+def _column_positions(header_lines: DataFrame, layouts: Sequence[Layout], headers: Sequence[str]) -> DataFrame:
+    """Per file: where its gender, its key columns and each of ``headers`` stand, from 0, or -1 if absent."""
+
+    def positions(wanted: str) -> str:
+        return f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+
+    family_of = ", ".join(f"'{name}', '{layout.family}'" for layout in layouts for name in layout.file_names)
+    keys_of = ", ".join(f"'{layout.family}', {_strings(layout.key_headers)}" for layout in layouts)
+    # Sources disagree on the case of game statistics, as in WAst and WAST.
+    spellings = ", ".join(f"'{header.lower()}', '{header}'" for header in DETAILED if header not in KEY_HEADERS)
+    return (
+        header_lines.withColumn("fields", split_fields("line_text"))
+        .selectExpr("*", f"map({family_of})[file_name] AS family")
+        .selectExpr("*", f"transform(fields, field -> coalesce(map({spellings})[lower(field)], field)) AS names")
         .selectExpr(
-            "*",
-            "if(at_Gender >= 0, nullif(get(fields, at_Gender), ''), regexp_substr(file_name, '^[MW]')) AS gender",
-            *[_typed_field(header) for header in headers],
+            *FILE,
+            "family",
+            "regexp_substr(file_name, '^[MW]') AS file_gender",
+            "line_text AS header_text",
+            "size(names) AS width",
+            "int(array_position(names, 'Gender')) - 1 AS gender_at",
+            f"{positions(f'map({keys_of})[family]')} AS keys_at",
+            f"{positions(_strings(headers))} AS columns_at",
         )
     )
-    key_cases = " ".join(
-        f"WHEN '{layout.family}' THEN {' OR '.join(f'{key} IS NULL' for key in layout.keys) or 'false'}"
-        for layout in layouts
-    )
-    reason = f"""CASE
-        WHEN header_text IS NULL THEN 'no_header'
-        WHEN line_text = '' THEN 'empty'
-        WHEN line_text = header_text THEN 'repeated_header'
-        WHEN size(fields) != width THEN 'field_count'
-        WHEN CASE family {key_cases} END THEN 'bad_key'
-    END AS reason"""
-    columns = [*LINE, "family", "gender", *[COLUMNS[header][0] for header in headers]]
-    judged = typed.selectExpr(*columns, reason, "line_text")
-    return judged.selectExpr(*columns, "reason", "if(reason IS NULL, NULL, line_text) AS line_text")
-
-
-def _position(header: str) -> str:
-    """Where a header stands, from 0, or -1. Sources disagree on the case of game statistics (``WAst``)."""
-    if header in DETAILED and header not in KEY_HEADERS:
-        return f"int(array_position(lowered, '{header.lower()}')) - 1"
-    return f"int(array_position(fields, '{header}')) - 1"
-
-
-def _typed_field(header: str) -> str:
+
+
+def _strings(names: Sequence[str]) -> str:
+    return f"cast(array({', '.join(map(repr, names))}) AS array<string>)"
+
+
+def _typed_field(header: str, position: str) -> str:
     name, kind = COLUMNS[header]
-    field = f"get(fields, at_{header})"
     if kind in ("int", "bigint"):
-        return rf"if({field} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({field} AS {kind}), NULL) AS {name}"
-    return f"try_cast(nullif({field}, '') AS {kind}) AS {name}"
+        return f"{kind}(get(numbers, {position})) AS {name}"
+    return f"try_cast(nullif(get(fields, {position}), '') AS {kind}) AS {name}"
 
 
 def loadable(parsed: DataFrame) -> DataFrame:

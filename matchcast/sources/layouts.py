@@ -78,8 +78,8 @@ class Layout:
         return [COLUMNS[header][0] for header in self.headers]
 
     @property
-    def keys(self) -> list[str]:
-        return [COLUMNS[header][0] for header in self.headers if header in KEY_HEADERS]
+    def key_headers(self) -> list[str]:
+        return [header for header in self.headers if header in KEY_HEADERS]
 
 
 LAYOUTS = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.operators.elo import elo_ratings
-from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, both_sides
+from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, both_sides, league_seasons
 from matchcast.runtime import materialize
 from matchcast.sources.versioned import KeyedTable, VersionedTable
 from matchcast.streaming.live_table import LiveTable
@@ -36,7 +36,8 @@ class LiveRatings(LiveTable):
         games = self.games.read().where(F.col("season").isin(seasons)).join(touched, LEAGUE_SEASON)
         # A team that has not played since before the earliest new game keeps its rating.
         affected = both_sides(games.where("day_num >= first_new_day")).groupBy(*TEAM_SEASON)
-        changed = elo_ratings(games).join(affected.agg(*named(last_day_num="max(day_num)")), TEAM_SEASON)
+        last_days = affected.agg(*named(last_day_num="max(day_num)"))
+        changed = elo_ratings(league_seasons(games)).join(last_days, TEAM_SEASON)
         self.ratings.upsert(changed, batch_id)
 
     def read(self) -> DataFrame:

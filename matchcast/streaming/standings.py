@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.functions import named
 from matchcast.operators.games import GAME_ORDER, LEAGUE_SEASON, TEAM_SEASON, both_sides, with_points
+from matchcast.operators.records import record_totals
 from matchcast.sources.versioned import KeyedTable
 from matchcast.streaming.live_table import LiveTable
 
@@ -29,23 +33,25 @@ class LiveStandings(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # Only a game's first report counts towards the totals, but every copy can move the time of the last report.
-        first_reports = stream.select(*GAME).dropDuplicates().selectExpr("*", "1 AS counts")
-        all_reports = stream.selectExpr(*GAME, "reported_at", "0 AS counts")
+        first_reports = _thin_copies(stream.select(*GAME)).dropDuplicates().selectExpr("*", "1L AS counts")
+        all_reports = stream.selectExpr(*GAME, "reported_at", "0L AS counts")
         sides = with_points(both_sides(all_reports.unionByName(first_reports, allowMissingColumns=True)))
-        return sides.groupBy(*TEAM_SEASON).agg(
-            *named(
-                games="sum(counts)",
-                wins="sum(counts * win)",
-                losses="sum(counts * (1 - win))",
-                points_for="sum(counts * points_for)",
-                points_against="sum(counts * points_against)",
-                win_pct="sum(counts * win) / sum(counts)",
-                last_reported_at="max(reported_at)",
-            )
-        )
+        totals = named(**record_totals(weight="counts"), last_reported_at="max(reported_at)")
+        return sides.groupBy(*TEAM_SEASON).agg(*totals).selectExpr("*", "wins / games AS win_pct")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.standings.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.standings.read()
+
+
+def _thin_copies(games: DataFrame) -> DataFrame:
+    """Merge the copies within each Arrow batch. Streaming deduplication would send them all to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return games.mapInArrow(distinct_rows, games.schema)
