@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.ml.scaling import moments, standardize
 from matchcast.operators import conferences, features, pairs, seeds, splits
-from matchcast.operators.games import PAIR, canonical_matchups, league_seasons
+from matchcast.operators.games import PAIR, canonical_matchups, league_seasons, with_is_men
 from matchcast.operators.profiles import in_newest_season
 from matchcast.runtime import output_folder
 from matchcast.sources import sinks
@@ -18,6 +18,12 @@ FEATURE_TABLES = ("regular_results", "tourney_results", "tourney_seeds", "teams"
 SEED_FEATURES = ["is_men", "team1_seed", "team2_seed", "seed_diff"]
 
 
+def labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tournament games with the lower id as team 1, the outcome as a label and the gender as a number."""
+    games = with_is_men(canonical_matchups(read_table(spark, data_dir, "tourney_results")))
+    return games.select(*features.EXAMPLE_KEYS, "is_men")
+
+
 def parse_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournament seed codes as numbers, with and without the play-in adjustment."""
     return seeds.parse_seeds(read_table(spark, data_dir, "tourney_seeds"))
@@ -39,6 +45,12 @@ def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.basic_examples(*read_tables(spark, data_dir, *FEATURE_TABLES))
 
 
+def basic_pair_features(spark: SparkSession, data_dir: str, year: int = pairs.FORECAST_YEAR) -> DataFrame:
+    """The 17 basic features of every possible pair, from its league's latest season: what the models score."""
+    matchups = features.basic_pairs(*read_tables(spark, data_dir, "regular_results", "teams"))
+    return pairs.with_matchup_id(matchups, year).select("league_id", *PAIR, "matchup_id", *features.BASIC_FEATURES)
+
+
 def advanced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rich training table: 49 rating, form, efficiency and interaction features for each tournament game."""
     return features.advanced_examples(*read_tables(spark, data_dir, *FEATURE_TABLES)).drop("is_men")
@@ -96,11 +108,6 @@ def scaled_season_split(
     )
 
 
-def labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tournament games with the lower id as team 1 and the outcome as a label."""
-    return canonical_matchups(read_table(spark, data_dir, "tourney_results"))
-
-
 def random_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = splits.RANDOM_SEED
 ) -> DataFrame:

@@ -62,6 +62,11 @@ def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.game_logs(_seasons(spark, data_dir))
 
 
+def opponents_faced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's games as rows, each with the opponent's win rate going into it: game logs of any length."""
+    return schedule.opponents_faced(_seasons(spark, data_dir))
+
+
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's end-of-season Elo rating, with late games and clear wins weighing more."""
     return elo.elo_ratings(_seasons(spark, data_dir))

@@ -1,4 +1,4 @@
--- uses: labelled_games, listed_seasons, season_record, venue_splits, parse_seeds
+-- uses: tourney_games, listed_seasons, season_record, venue_splits, parse_seeds
 WITH stats AS (
     SELECT league_id, season, team_id, coalesce(seed_line, 16)::DOUBLE AS seed,
            coalesce(win_pct, 0) AS win_pct, coalesce(ppg, 0) AS ppg,
@@ -19,6 +19,6 @@ SELECT game_id, g.league_id, g.season, team1_id, team2_id, label,
        a.neutral_win_pct AS team1_neutral_win_pct, b.neutral_win_pct AS team2_neutral_win_pct,
        a.margin_std AS team1_margin_std, b.margin_std AS team2_margin_std,
        is_men
-FROM labelled_games g
+FROM tourney_games g
 JOIN stats a ON a.league_id = g.league_id AND a.season = g.season AND a.team_id = team1_id
 JOIN stats b ON b.league_id = g.league_id AND b.season = g.season AND b.team_id = team2_id

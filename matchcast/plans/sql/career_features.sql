@@ -1,4 +1,4 @@
--- uses: labelled_games, tourney_sides, career_record, career_efficiency
+-- uses: tourney_games, tourney_sides, career_record, career_efficiency
 WITH earlier AS (
     SELECT now.team_id, now.season, count(DISTINCT past.season) AS appearances, sum(past.win) AS tourney_wins,
            count(DISTINCT past.season) FILTER (past.round_num >= 5) AS semifinals,
@@ -29,6 +29,6 @@ SELECT game_id, g.season, team1_id, team2_id, label,
        (coalesce(a.tourney_wins, 0) - coalesce(b.tourney_wins, 0))::DOUBLE AS tourney_wins_diff,
        (coalesce(a.semifinals, 0) - coalesce(b.semifinals, 0))::DOUBLE AS semifinals_diff,
        (coalesce(a.titles, 0) - coalesce(b.titles, 0))::DOUBLE AS titles_diff
-FROM labelled_games g
+FROM tourney_games g
 LEFT JOIN known a ON a.season = g.season AND a.team_id = team1_id
 LEFT JOIN known b ON b.season = g.season AND b.team_id = team2_id

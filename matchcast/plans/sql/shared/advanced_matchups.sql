@@ -1,7 +1,7 @@
 -- Advanced features of all tournament games, and (without a game id) of all pairs in the newest season.
--- uses: labelled_games, submission_template, team_season_stats, parse_seeds
+-- uses: tourney_games, submission_template, team_season_stats, parse_seeds
 WITH matchups AS (
-    SELECT game_id, league_id, season, team1_id, team2_id, label FROM labelled_games
+    SELECT game_id, league_id, season, team1_id, team2_id, label FROM tourney_games
     UNION ALL
     SELECT NULL, league_id, (SELECT max(season) FROM regular_results), team1_id, team2_id, NULL FROM submission_template
 ), stats AS (

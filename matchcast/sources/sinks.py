@@ -56,7 +56,8 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    # A bare empty field is null either way. Naming a non-character as null keeps a quoted one an empty string.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", nullValue="\uffff").csv(path)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
