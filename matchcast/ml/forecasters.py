@@ -158,7 +158,10 @@ def all_classifiers(forecasters: Mapping[str, Forecaster]) -> list[Model]:
 
 
 def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
-    """Add each forecaster's chance, under its name, to rows that have ``features``."""
+    """Add each forecaster's chance, under its name, to rows that have ``features``.
+
+    Spark ML models are not thread-safe: plan their scoring in one thread, and only then run it in several.
+    """
     scored = rows.withColumn("feature_values", vector_to_array("features"))
     if classifiers := all_classifiers(forecasters):
         names = [model.uid for model in classifiers]

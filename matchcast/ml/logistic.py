@@ -8,15 +8,20 @@ features are rotated, so the same model is fitted on their principal axes, in ab
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.ml.forecasters import Linear
 from matchcast.ml.training_set import TrainingSet
 
+_first_rotation = threading.Lock()
+_has_rotated = threading.Event()
+
 
 def fit_logistic(
     train: TrainingSet,
@@ -45,7 +50,7 @@ def fit_logistic(
         model = solver.setElasticNetParam(1.0 if penalty == "l1" else l1_share).setTol(1e-4).fit(rows)
         return Linear(model.coefficients.toArray().tolist(), model.intercept)
 
-    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(rows)
+    rotation = _fit_rotation(rows, width)
     varying = np.flatnonzero(rotation.explainedVariance.toArray() > 1e-12).tolist()
     if not varying:
         base_odds = weights[1] * class_rows[1] / (weights[0] * class_rows[0])
@@ -53,3 +58,18 @@ def fit_logistic(
     rotated = VectorSlicer(inputCol="rotated", outputCol="axes", indices=varying).transform(rotation.transform(rows))
     model = solver.setFeaturesCol("axes").fit(rotated)
     return Linear((rotation.pc.toArray()[:, varying] @ model.coefficients.toArray()).tolist(), model.intercept)
+
+
+def _fit_rotation(rows: DataFrame, width: int) -> PCAModel:
+    """The principal axes. The first of these fits runs alone.
+
+    The JVM's linear algebra measures its floating-point constants on first use. Two threads doing
+    that at once get them wrong for good, and decompositions then fail to converge.
+    """
+    estimator = PCA(k=width, inputCol="features", outputCol="rotated")
+    with _first_rotation:
+        if not _has_rotated.is_set():
+            rotation = estimator.fit(rows)
+            _has_rotated.set()
+            return rotation
+    return estimator.fit(rows)

@@ -1,12 +1,12 @@
 """The sequential step of Elo, which runs inside tasks on games that Spark has grouped and sorted.
 
-Games stream through in Arrow batches; only the ratings of the current group are held.
+Games stream through in Arrow batches; only the teams of the current group are held.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -19,21 +19,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 START_RATING = 1500.0
 
+# A team's rating, its number of games and the day of its last one.
+Standing = tuple[float, int, int]
+STANDING_SCHEMA = "team_id bigint, games bigint, last_day_num int, elo double"
+
 
 def closing_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Per group and team: the keys, ``team_id``, ``games`` and the ``elo`` after its last game."""
+    """Per group and team: the keys and the columns of ``STANDING_SCHEMA`` after its last game."""
     for group in _groups(batches, keys):
-        ratings: dict[int, float] = {}
-        played: Counter[int] = Counter()
+        standings: dict[int, Standing] = {}
         for games in group:
-            _play(games, ratings)
-            played.update(_values(games, "w_team_id") + _values(games, "l_team_id"))
+            _play(games, standings)
+        ratings, played, last_days = zip(*standings.values())
         yield pa.record_batch(
             {
-                **{key: pa.repeat(games[key][0], len(ratings)) for key in keys},
-                "team_id": pa.array(ratings.keys(), pa.int64()),
-                "games": pa.array([played[team] for team in ratings], pa.int64()),
-                "elo": pa.array(ratings.values(), pa.float64()),
+                **{key: pa.repeat(games[key][0], len(standings)) for key in keys},
+                "team_id": pa.array(standings.keys(), pa.int64()),
+                "games": pa.array(played, pa.int64()),
+                "last_day_num": pa.array(last_days, pa.int32()),
+                "elo": pa.array(ratings, pa.float64()),
             }
         )
 
@@ -41,41 +45,47 @@ def closing_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> I
 def pregame_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Every game with its ``game_no`` in the group and both ratings before it, ``w_elo`` and ``l_elo``."""
     for group in _groups(batches, keys):
-        ratings: dict[int, float] = {}
+        standings: dict[int, Standing] = {}
         played = 0
         for games in group:
-            winners, losers = _play(games, ratings)
+            before = np.array(_play(games, standings))
             yield (
                 games.append_column("game_no", pa.array(played + 1 + np.arange(len(games)), pa.int64()))
-                .append_column("w_elo", pa.array(winners, pa.float64()))
-                .append_column("l_elo", pa.array(losers, pa.float64()))
+                .append_column("w_elo", pa.array(before[0::2]))
+                .append_column("l_elo", pa.array(before[1::2]))
             )
             played += len(games)
 
 
-def _play(games: pa.RecordBatch, ratings: dict[int, float]) -> tuple[list[float], list[float]]:
-    """Apply the games to ``ratings`` and return the winners' and losers' ratings before each.
+def _play(games: pa.RecordBatch, standings: dict[int, Standing]) -> list[float]:
+    """Apply the games to ``standings`` and return the winner's and the loser's rating before each, in turn.
 
-    A team that is new to ``ratings`` starts from its ``w_start`` or ``l_start``, where games have those.
+    A team that is new to ``standings`` starts from its ``w_start`` or ``l_start``, where games have those.
     """
-    winners, losers = _values(games, "w_team_id"), _values(games, "l_team_id")
-    if "w_start" in games.schema.names:
-        for team, start in zip(winners + losers, _values(games, "w_start") + _values(games, "l_start")):
-            ratings.setdefault(team, start)
-    winners_before, losers_before = [], []
-    for winner, loser, stake in zip(winners, losers, _values(games, "stake")):
-        winner_rating, loser_rating = ratings.get(winner, START_RATING), ratings.get(loser, START_RATING)
-        gap = winner_rating - loser_rating
-        expected = 1.0 / (1.0 + 10.0 ** (-gap / 400.0))
-        change = stake * 2.2 / (2.2 + gap / 1000.0) * (1.0 - expected)
-        ratings[winner], ratings[loser] = winner_rating + change, loser_rating - change
-        winners_before.append(winner_rating)
-        losers_before.append(loser_rating)
-    return winners_before, losers_before
-
-
-def _values(games: pa.RecordBatch, name: str) -> list:
-    return games[name].to_numpy().tolist()
+    teams, sides, played = np.unique(_in_turn(games, "team_id"), return_inverse=True, return_counts=True)
+    last_sides = np.zeros(len(teams), dtype=int)
+    np.maximum.at(last_sides, sides, np.arange(len(sides)))
+    starts = _in_turn(games, "start")[last_sides] if "w_start" in games.schema.names else np.full(len(teams), START_RATING)
+    earlier = [standings.get(team, (start, 0, 0)) for team, start in zip(teams.tolist(), starts.tolist())]
+
+    ratings, before = [standing[0] for standing in earlier], []
+    # The chance of an upset is 1 / (1 + 10 ** (gap / 400)). Written with tanh, it cannot overflow.
+    tanh, steepness = math.tanh, math.log(10) / 800
+    for winner, loser, stake in zip(sides[0::2].tolist(), sides[1::2].tolist(), games["stake"].to_numpy().tolist()):
+        before += ratings[winner], ratings[loser]
+        gap = ratings[winner] - ratings[loser]
+        change = stake * 2.2 / (2.2 + gap / 1000.0) * (0.5 - 0.5 * tanh(gap * steepness))
+        ratings[winner] += change
+        ratings[loser] -= change
+
+    played += [standing[1] for standing in earlier]
+    last_days = games["day_num"].to_numpy()[last_sides // 2]
+    standings.update(zip(teams.tolist(), zip(ratings, played.tolist(), last_days.tolist())))
+    return before
+
+
+def _in_turn(games: pa.RecordBatch, name: str) -> np.ndarray:
+    return np.column_stack([games[f"{side}_{name}"].to_numpy() for side in "wl"]).ravel()
 
 
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:

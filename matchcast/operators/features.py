@@ -85,7 +85,7 @@ def basic_pairs(results: DataFrame, teams: DataFrame, seeds: DataFrame | None =
     unless ``seeds`` is given.
     """
     keys = ["league_id", "team_id"]
-    stats = season_stats(profiles.latest_snapshot(results), keys).select(*keys, *BASIC_STATS)
+    stats = season_stats(profiles.latest_snapshot(results).rows, keys).select(*keys, *BASIC_STATS)
     entrants = teams.select(*DIVISION, "team_id").join(stats, keys, "left").fillna(0.0, BASIC_STATS)
     if seeds is None:
         entrants = entrants.withColumn("seed", F.lit(MIDDLE_SEED))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchcast.operators.skew import LARGE_GROUP_ROWS, Groups
+from matchcast.operators.skew import Groups
 
 LEAGUE_SEASON = ["league_id", "season"]
 TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
@@ -17,6 +17,8 @@ SIDES = ("team1", "team2")
 GAME_ORDER = ["day_num", "w_team_id", "l_team_id", "w_score", "l_score"]
 LAST_REGULAR_DAY = 132
 
+_BOTH_TEAMS = "explode(array(team1_id, team2_id)) AS team_id"
+
 
 def both_sides(games: DataFrame) -> DataFrame:
     """Each game twice, once from each team's side, with ``win``, ``team_id`` and ``opponent_id`` added.
@@ -63,9 +65,9 @@ def with_is_men(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "int(gender <=> 'M') AS is_men")
 
 
-def league_seasons(results: DataFrame, large_games: int = LARGE_GROUP_ROWS) -> Groups:
+def league_seasons(results: DataFrame) -> Groups:
     """Results by league and season, the unit within which games are ordered, with the large seasons marked."""
-    return Groups.measure(results, LEAGUE_SEASON, large_games)
+    return Groups.measure(results, LEAGUE_SEASON)
 
 
 def as_side(teams: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
@@ -73,14 +75,25 @@ def as_side(teams: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFram
     return teams.toDF(*[name if name in shared else f"{side}_{name.removeprefix('team_')}" for name in teams.columns])
 
 
-def join_sides(matchups: DataFrame, teams: DataFrame, shared: Sequence[str] = (), how: str = "left") -> DataFrame:
-    """Look both teams up in a table with one row per ``shared`` key and ``team_id``."""
+def join_sides(
+    matchups: DataFrame,
+    teams: DataFrame,
+    shared: Sequence[str] = (),
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Look both teams up in a table with one row per ``shared`` key and ``team_id``, salting very busy teams.
+
+    If ``matchups`` are costly to compute, ``sized_by`` can name the rows that they come from to find those teams.
+    """
+    sides = (matchups if sized_by is None else sized_by).selectExpr(*shared, _BOTH_TEAMS)
+    busy = Groups.measure(sides, sides.columns).large
     for side in SIDES:
-        matchups = matchups.join(as_side(teams, side, shared), [*shared, f"{side}_id"], how)
+        matchups = Groups(matchups, [*shared, f"{side}_id"], busy).lookup(as_side(teams, side, shared), how)
     return matchups
 
 
 def participants(matchups: DataFrame) -> DataFrame:
     """The distinct teams of some matchups, with the number of ``mentions`` of each."""
-    teams = matchups.selectExpr("explode(array(team1_id, team2_id)) AS team_id")
+    teams = matchups.selectExpr(_BOTH_TEAMS)
     return teams.groupBy("team_id").count().toDF("team_id", "mentions")

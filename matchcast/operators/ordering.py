@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from matchcast.functions import named
 from matchcast.runtime import materialize
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
-
 
 def running_totals(
     rows: DataFrame,
@@ -34,34 +31,22 @@ def running_totals(
     For a fixed number of groups, ``slice_by`` can name ready-made slices instead: a column that
     never falls along ``order`` and has a few values per task.
     """
+    sliced = placed = rows
     if slice_by is None:
+        slice_by = "_slice"
         # Sampling may cut elsewhere next time, so the slices are stored before they are read twice.
-        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-        return running_totals(sliced, keys, order, amounts, "_slice").drop("_slice")
-
-    slice_keys = [*keys, slice_by]
-    in_group = Window.partitionBy(*keys).orderBy(slice_by)
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-
-    def sums(window, prefix: str) -> list[Column]:
-        frames = {"so_far": window.rowsBetween(*_SO_FAR), "all": window.rowsBetween(*_ALL)}
-        return [F.sum(name).over(frames[frame]).alias(f"{prefix}_{frame}_{name}") for name in amounts for frame in frames]
-
-    slice_totals = rows.groupBy(*slice_keys).agg(*named(**{name: f"sum({name})" for name in amounts}))
-    cut_groups = (
-        slice_totals.select("*", *sums(in_group, "_group"), F.count("*").over(in_group.rowsBetween(*_ALL)).alias("_parts"))
-        .where("_parts > 1")
-        .selectExpr(
-            *slice_keys,
-            *[f"_group_so_far_{name} - {name} AS _offset_{name}" for name in amounts],
-            *[f"_group_all_{name}" for name in amounts],
-        )
-    )
-    local = rows.select("*", *sums(in_slice, "_local"))
-    return local.join(F.broadcast(cut_groups), slice_keys, "left").selectExpr(
-        *rows.columns,
-        *[f"coalesce(_offset_{name}, 0) + _local_so_far_{name} - {name} AS {name}_before" for name in amounts],
-        *[f"coalesce(_group_all_{name}, _local_all_{name}) AS {name}_total" for name in amounts],
+        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(slice_by, F.spark_partition_id()))
+        slices = sliced.rdd.getNumPartitions()
+        if slices <= 1:
+            # Spark found so few rows that it made no cut.
+            return _by_window(sliced.drop(slice_by), keys, order, amounts)
+        placed = sliced.repartitionById(slices, slice_by)
+
+    local = _by_window(placed, [*keys, slice_by], order, amounts)
+    offsets = F.broadcast(_offsets(sliced, keys, amounts, slice_by))
+    added = [f"{name}_{kind}" for kind in ("before", "total") for name in amounts]
+    return local.join(offsets, [*keys, slice_by], "left").selectExpr(
+        *rows.columns, *[f"{name} + coalesce(_more_{name}, 0) AS {name}" for name in added]
     )
 
 
@@ -71,3 +56,26 @@ def row_numbers(
     """Number each group's rows from 1, without gaps, in the column ``name``."""
     counted = running_totals(rows.withColumn("_rows", F.lit(1)), keys, order, ["_rows"], slice_by)
     return counted.selectExpr(*rows.columns, f"_rows_before + 1 AS {name}")
+
+
+def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *[(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in amounts],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
+    )
+
+
+def _offsets(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str], slice_by: str) -> DataFrame:
+    """For the slices of the groups that are cut: how much of each amount lies in earlier and in all other slices."""
+    totals = sliced.groupBy(*keys, slice_by).agg(*named(_parts="1", **{name: f"sum({name})" for name in amounts}))
+    cut = _by_window(totals, keys, [slice_by], ["_parts", *amounts]).where("_parts_total > 1")
+    return cut.selectExpr(
+        *keys,
+        slice_by,
+        *[f"{name}_before AS _more_{name}_before" for name in amounts],
+        *[f"{name}_total - {name} AS _more_{name}_total" for name in amounts],
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from matchcast.functions import double, doubles, named
 from matchcast.functions.seeds import MIDDLE_SEED
 from matchcast.operators.elo import elo_ratings
 from matchcast.operators.elo_fold import START_RATING
-from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON
+from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.records import PER_GAME, season_stats
 from matchcast.operators.schedule import season_form
-from matchcast.operators.skew import LARGE_GROUP_ROWS, Groups
+from matchcast.operators.skew import Groups
 from matchcast.runtime import materialize
 
 SEASON_COLUMNS = [
@@ -57,9 +56,9 @@ def latest_seasons(results: DataFrame) -> DataFrame:
     return results.groupBy("league_id").agg(*named(season="max(season)"))
 
 
-def latest_snapshot(rows: DataFrame) -> DataFrame:
+def latest_snapshot(rows: DataFrame) -> Groups:
     """The rows, whether games or statistics, of each league's own latest season."""
-    return rows.join(latest_seasons(rows), LEAGUE_SEASON, "left_semi")
+    return league_seasons(rows).only(latest_seasons(rows))
 
 
 def in_newest_season(results: DataFrame) -> Column:
@@ -69,7 +68,7 @@ def in_newest_season(results: DataFrame) -> Column:
 
 def imputed_profiles(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's latest season. An idle team gets the means of its league's listed teams that played."""
-    stats = season_stats(latest_snapshot(results), ["league_id", "team_id"])
+    stats = season_stats(latest_snapshot(results).rows, ["league_id", "team_id"])
     listed = teams.select("league_id", "team_id").join(
         stats.select("league_id", "team_id", *BLANK_PROFILE), ["league_id", "team_id"], "left"
     )
@@ -84,16 +83,16 @@ def imputed_profiles(results: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def team_percentiles(seasons: Groups, teams: DataFrame, large_league: int = LARGE_GROUP_ROWS) -> DataFrame:
+def team_percentiles(seasons: Groups, teams: DataFrame) -> DataFrame:
     """The share of a league's listed teams at or below each team on each metric; reversed for defence.
 
     Values are compared at nine decimals, so that the order of a sum cannot break a tie. A league
-    of more than ``large_league`` teams is ranked in slices instead of by one window.
+    with very many teams is ranked in slices instead of by one window.
     """
     stats = for_listed_teams(season_form(seasons).select(*TEAM_SEASON, *PERCENTILE_METRICS), seasons.rows, teams)
     values = stats.unpivot(TEAM_SEASON, PERCENTILE_METRICS, "metric", "metric_value")
     levels = values.selectExpr("*", "round(metric_value, 9) AS level")
-    ordinary, large = replace(Groups.measure(teams, ["league_id"], large_league), rows=levels).split()
+    ordinary, large = Groups.measure(teams, ["league_id"]).with_rows(levels).split()
     shares = ordinary.selectExpr("*", f"cume_dist() OVER (PARTITION BY {', '.join(_PEERS)} ORDER BY level) AS share")
     if large is not None:
         shares = shares.unionByName(_shares_in_slices(materialize(large)))

@@ -1,6 +1,6 @@
-"""Finding the groups that are too large for one task, so that they can take a path of their own.
+"""Finding the groups that are too large for one task, so that they can be salted or take a path of their own.
 
-Both paths always give the same, exact result. Sizes only decide how the work is spread, which is
+Results are exact whichever path a group takes. Sizes only decide how the work is spread, which is
 why an estimate of them is enough.
 """
 
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.runtime import MAX_BROADCAST_ROWS, small_frame
+from matchcast.runtime import MAX_BROADCAST_ROWS, small_frame, task_count
 
-# One task sorts a group of this many rows in a few seconds.
+# The session setting above which a group is large. One task sorts the default in a few seconds.
+LARGE_GROUP_SETTING = "spark.matchcast.largeGroupRows"
 LARGE_GROUP_ROWS = 1_000_000
 
 # A group at the limit is judged by this many of its rows, which tells its size to about 5%.
@@ -30,11 +31,12 @@ class Groups:
     large: dict[tuple, float]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], large_rows: int = LARGE_GROUP_ROWS) -> Groups:
-        """Find the groups of more than ``large_rows`` rows, by one scan of the key columns.
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Find the large groups, by one scan of the key columns.
 
         The list is broadcast, so it has a bound. Any groups beyond it are smaller and take the plain path.
         """
+        large_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
         share = min(1.0, _ROWS_PER_ESTIMATE / max(large_rows, 1))
         counts = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
         largest = counts.where(F.col("count") > large_rows * share).orderBy(F.desc("count")).take(MAX_BROADCAST_ROWS)
@@ -50,6 +52,25 @@ class Groups:
             return self.rows, None
         return self._match(self.rows, large, "left_anti"), self._match(self.rows, large, "left_semi")
 
+    def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to a table with one row per key. Large groups are salted over all tasks."""
+        if not self.large:
+            return self.rows.join(table, self.keys, how)
+        salts = task_count(table.sparkSession)
+        marks = F.broadcast(self._listed(self.large).selectExpr("*", f"{salts} AS _salts"))
+        # The salt is the task that read the row. It tells exact copies apart and is the same after a retry.
+        salted = self.rows.join(marks, self.keys, "left").selectExpr(
+            *self.rows.columns, "spark_partition_id() % coalesce(_salts, 1) AS _salt"
+        )
+        repeated = table.join(marks, self.keys, "left").selectExpr(
+            *table.columns, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+        )
+        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+    def with_rows(self, rows: DataFrame) -> Groups:
+        """Other rows, whose large groups are taken to be the same."""
+        return Groups(rows, self.keys, self.large)
+
     def needed_by(self, others: DataFrame) -> Groups:
         """Leave out the large groups whose key does not occur in ``others``, and so spare their work."""
         if not self.large:
@@ -58,6 +79,13 @@ class Groups:
         needed = {key: self.large[key] for key in map(tuple, used)}
         return Groups(self._match(self.rows, self.large.keys() - needed.keys(), "left_anti"), self.keys, needed)
 
+    def only(self, table: DataFrame) -> Groups:
+        """Just the groups that occur in a table with one row per key."""
+        needed = self.needed_by(table)
+        return needed.with_rows(needed.lookup(table, "left_semi"))
+
     def _match(self, rows: DataFrame, groups: Iterable[tuple], how: str) -> DataFrame:
-        listed = small_frame(rows.sparkSession, groups, rows.select(*self.keys).schema.toDDL())
-        return rows.join(F.broadcast(listed), self.keys, how).select(*rows.columns)
+        return rows.join(F.broadcast(self._listed(groups)), self.keys, how).select(*rows.columns)
+
+    def _listed(self, groups: Iterable[tuple]) -> DataFrame:
+        return small_frame(self.rows.sparkSession, groups, self.rows.select(*self.keys).schema.toNullable().toDDL())

@@ -69,7 +69,7 @@ def opponents_faced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's end-of-season Elo rating, with late games and clear wins weighing more."""
-    return elo.elo_ratings(_seasons(spark, data_dir))
+    return elo.elo_ratings(_seasons(spark, data_dir)).drop("last_day_num")
 
 
 def elo_history(spark: SparkSession, data_dir: str) -> DataFrame:

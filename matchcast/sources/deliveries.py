@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchcast.functions import named
 from matchcast.functions.csv_fields import split_fields
 from matchcast.operators.ordering import row_numbers
-from matchcast.runtime import broadcast_if_small
+from matchcast.runtime import broadcast_if_small, materialize, spread
 from matchcast.sources import files
 from matchcast.sources.layouts import (
     COLUMNS,
@@ -77,7 +77,8 @@ def read_lines(spark: SparkSession, paths: dict[str, str], drop_id: int = FOLDER
         .replace(renames, subset=["file_name"])
     )
     numbered = row_numbers(lines, ["file_name"], ["position"], "line_no", slice_by="block")
-    return numbered.selectExpr(f"{int(drop_id)}L AS drop_id", "file_name", "int(line_no) AS line_no", "line_text")
+    columns = [f"{int(drop_id)}L AS drop_id", "file_name", "int(line_no) AS line_no", "line_text"]
+    return materialize(numbered.selectExpr(*columns))
 
 
 def parse_lines(lines: DataFrame, families: Sequence[str]) -> DataFrame:
@@ -93,7 +94,7 @@ def parse_lines(lines: DataFrame, families: Sequence[str]) -> DataFrame:
     positions = broadcast_if_small(_column_positions(wanted.where("line_no = 1"), layouts, headers))
     # Spark pushes no filter through a generator, so each line is split once and not again for every condition.
     split = (
-        wanted.where("line_no > 1")
+        spread(wanted.where("line_no > 1"))
         .join(positions, FILE, "left")
         .withColumn("texts", split_fields("line_text"))
         .selectExpr("*", f"inline(array(struct(texts AS fields, transform(texts, text -> {_NUMBER}) AS numbers)))")

@@ -7,8 +7,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used for whatever the session leaves unset. Counting the keys would cost an extra lookup for every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LiveTable(ABC):
@@ -44,13 +49,15 @@ class LiveTable(ABC):
             .foreachBatch(self.store)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        if self.spark.conf.get(STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        # A query takes a copy of the settings when it starts, so the session gets its own back at once.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
             return writer.start()
         finally:
-            self.spark.conf.unset(STATE_STORE)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input so far and return the table."""

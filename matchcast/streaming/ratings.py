@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.operators.elo import elo_ratings
-from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, both_sides, league_seasons
+from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons
 from matchcast.runtime import materialize
 from matchcast.sources.versioned import KeyedTable, VersionedTable
 from matchcast.streaming.live_table import LiveTable
@@ -33,12 +33,10 @@ class LiveRatings(LiveTable):
         self.games.append(batch, batch_id)
         touched = materialize(batch.groupBy(*LEAGUE_SEASON).agg(*named(first_new_day="min(day_num)")))
         seasons = [row.season for row in touched.select("season").distinct().collect()]
-        games = self.games.read().where(F.col("season").isin(seasons)).join(touched, LEAGUE_SEASON)
+        replayed = league_seasons(self.games.read().where(F.col("season").isin(seasons))).only(touched)
+        ratings = replayed.with_rows(elo_ratings(replayed)).lookup(touched)
         # A team that has not played since before the earliest new game keeps its rating.
-        affected = both_sides(games.where("day_num >= first_new_day")).groupBy(*TEAM_SEASON)
-        last_days = affected.agg(*named(last_day_num="max(day_num)"))
-        changed = elo_ratings(league_seasons(games)).join(last_days, TEAM_SEASON)
-        self.ratings.upsert(changed, batch_id)
+        self.ratings.upsert(ratings.where("last_day_num >= first_new_day"), batch_id)
 
     def read(self) -> DataFrame:
         return self.ratings.read()

@@ -8,33 +8,58 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchcast import runtime
-from matchcast.operators import elo, profiles, schedule
+from matchcast.cli import jobs
+from matchcast.operators import elo
 from matchcast.operators.games import PAIR, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.pairs import league_pairs
-from matchcast.operators.skew import Groups
+from matchcast.operators.skew import LARGE_GROUP_SETTING, Groups
 from matchcast.plans import evaluation, ingest
 from matchcast.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import frame, game, to_pandas, write_tables
 
+JOBS = jobs()
 
-@pytest.fixture(scope="module")
-def results(spark, awkward_dir):
-    return read_table(spark, str(awkward_dir), "regular_results")
+# One query for each place that treats large groups apart, with a limit that leaves some groups on either side.
+SPLIT_QUERIES = {
+    **dict.fromkeys(["team_season_stats", "momentum", "game_logs", "opponents_faced"], 110),
+    **dict.fromkeys(["imputed_profiles", "elo_forecast", "elo_backtest", "stream_elo"], 110),
+    **dict.fromkeys(["audit_results", "merge_result_updates", "refresh_standings", "conference_strength"], 30),
+    **dict.fromkeys(["career_features", "validate_submission", "named_predictions", "team_percentiles"], 8),
+    **dict.fromkeys(["seed_matchups", "basic_features"], 2),
+}
 
 
-@pytest.fixture(scope="module")
-def mixed_seasons(results):
-    seasons = league_seasons(results, large_games=110)
-    ordinary, large = seasons.split()
-    assert (900, 2024) in seasons.large and not ordinary.isEmpty() and not large.isEmpty()
-    return seasons
+@pytest.mark.parametrize("name, large_rows", SPLIT_QUERIES.items())
+def test_results_are_the_same_with_large_groups(spark, awkward_dir, configure, monkeypatch, name, large_rows):
+    configure({LARGE_GROUP_SETTING: str(large_rows), "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    measure, found = Groups.measure, []
 
+    def measure_and_note(rows, keys):
+        found.append(measure(rows, keys))
+        return found[-1]
 
-def test_a_sample_finds_the_large_groups(spark):
+    monkeypatch.setattr(Groups, "measure", measure_and_note)
+    assert_matches_sql(JOBS[name](spark, str(awkward_dir)), name, awkward_dir)
+    assert found[0].large
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_spreads_copies_of_one_row(spark, configure, many_partitions, how):
+    configure({LARGE_GROUP_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 9000, 1, 16).selectExpr("if(id % 3 < 2, id % 3, id) AS key")
+    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = Groups.measure(rows, ["key"]).lookup(table, how)
+    assert_same_rows(joined.toArrow(), rows.join(table, "key", how).toArrow())
+    copies = to_pandas(joined.withColumn("task", F.spark_partition_id())).query("key < 2")
+    assert copies.groupby("key").task.nunique().min() >= 3
+
+
+def test_a_sample_finds_the_large_groups(spark, configure):
+    configure({LARGE_GROUP_SETTING: "10000"})
     rows = spark.range(300_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id DIV 900 END AS key")
-    groups = Groups.measure(rows, ["key"], large_rows=10_000)
+    groups = Groups.measure(rows, ["key"])
     assert groups.large == pytest.approx({(-1,): 100_000, (-2,): 28_571}, rel=0.15)
     assert [part.count() for part in groups.split(above=50_000)] == [200_000, 100_000]
 
@@ -57,42 +82,27 @@ def test_running_totals_equal_those_of_a_window(spark, many_partitions):
 def test_running_totals_spread_a_single_group(spark, many_partitions):
     rows = spark.range(8000).selectExpr("id", "1 AS key", "1 AS amount")
     totals = running_totals(rows, ["key"], ["id"], ["amount"]).withColumn("task", F.spark_partition_id())
-    assert to_pandas(totals).task.value_counts().max() < 8000 / 2
-
-
-def test_season_form_in_slices(results, mixed_seasons, many_partitions):
-    in_place = schedule.season_form(league_seasons(results))
-    assert_same_rows(schedule.season_form(mixed_seasons).toArrow(), in_place.toArrow())
-
-
-@pytest.mark.parametrize("name", ["momentum", "game_logs", "opponents_faced"])
-def test_game_sequences_in_slices(awkward_dir, mixed_seasons, many_partitions, name):
-    assert_matches_sql(getattr(schedule, name)(mixed_seasons), name, awkward_dir)
-
-
-def test_percentiles_in_slices(spark, awkward_dir, results, many_partitions):
-    teams = read_table(spark, str(awkward_dir), "teams")
-    percentiles = profiles.team_percentiles(league_seasons(results), teams, large_league=5)
-    assert_matches_sql(percentiles, "team_percentiles", awkward_dir)
+    assert to_pandas(totals).task.value_counts().max() < 8000 / 4
 
 
 @pytest.mark.parametrize("name", ["elo_ratings", "elo_history"])
-def test_elo_across_arrow_batches(awkward_dir, results, configure, name):
+def test_elo_across_arrow_batches(spark, awkward_dir, configure, name):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    assert_matches_sql(getattr(elo, name)(league_seasons(results)), name, awkward_dir)
+    assert_matches_sql(JOBS[name](spark, str(awkward_dir)), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["elo_ratings", "elo_history"])
-def test_elo_played_day_by_day(spark, tmp_path, name):
+@pytest.mark.parametrize("rate, name", [(elo.elo_ratings, "stream_elo"), (elo.elo_history, "elo_history")])
+def test_elo_played_day_by_day(spark, tmp_path, configure, many_partitions, rate, name):
+    configure({LARGE_GROUP_SETTING: "10"})
     draw = random.Random(3)
     games = [game(1, 1, 70, 2, 60, league_id=901), *[game(2, 1, 70, 5, 69)] * 20]
     for season, day in [(2024, -1), (2024, 2), (2024, 9), (2025, 2), (2025, 9)] * 14:
         winner, loser = draw.sample(range(1, 40), 2)
         games.append(game(day, winner, draw.randint(60, 66), loser, 60, season=season))
     data_dir = write_tables(tmp_path, {"regular_results": games})
-    seasons = league_seasons(read_table(spark, str(data_dir), "regular_results"), large_games=10)
+    seasons = league_seasons(read_table(spark, str(data_dir), "regular_results"))
     assert len(seasons.large) == 2
-    assert_matches_sql(getattr(elo, name)(seasons, max_task_games=10), name, data_dir)
+    assert_matches_sql(rate(seasons, max_task_games=10), name, data_dir)
 
 
 def test_pairs_of_one_large_league_are_spread(spark):
