@@ -62,7 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, path, write = options.pop("job"), options.pop("save"), WRITERS[options.pop("format")]
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("matchcast").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if path:
         write(result, path.rstrip("/"))

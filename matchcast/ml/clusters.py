@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,18 +47,19 @@ def assign_clusters(styles: DataFrame, clusters: int = 5, seed: int = RANDOM_SEE
 
     def assigned(gender: str) -> DataFrame:
         own = F.col("gender") == gender
+        count = min(clusters, sizes[gender])
+        if count < 2:
+            return vectors.where(own).withColumn("cluster", F.lit(0))
         spread = points.where(own).repartition(partitions_for(spark, sizes[gender]), *COORDINATES)
-        model = _fit_kmeans(materialize(spread.sortWithinPartitions(*COORDINATES)), min(clusters, sizes[gender]), seed)
-        return vectors.where(own).withColumn("cluster", F.lit(0)) if model is None else model.transform(vectors.where(own))
+        model = _fit_kmeans(materialize(spread.sortWithinPartitions(*COORDINATES)), count, seed)
+        return model.transform(vectors.where(own))
 
     parts = map_concurrently(spark, assigned, sizes) or [vectors.withColumn("cluster", F.lit(0))]
     return union_all(parts).drop("features")
 
 
-def _fit_kmeans(points: DataFrame, clusters: int, seed: int):
+def _fit_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """k-means can end with an empty cluster. It then starts again, from distinct points drawn at random."""
-    if clusters < 2:
-        return None
     estimator = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=300, tol=1e-3)
     for start in range(_MAX_STARTS):
         model = estimator.setSeed(seed + start).setInitMode("random" if start else "k-means||").fit(points)

@@ -7,11 +7,12 @@ import threading
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from matchcast.functions.probability import COIN_FLIP
 from matchcast.ml.forecasters import Classifier, Constant, Forecaster
 from matchcast.ml.logistic import fit_logistic
+from matchcast.ml.network import fit_network
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.splits import RANDOM_SEED
 
@@ -93,7 +94,9 @@ class Learner:
         with _fit_slots:
             if self.family == "logistic":
                 return fit_logistic(train, **self.settings)
-            estimator = {"forest": _forest, "neural": _neural}.get(self.family, _boosted)
+            if self.family == "neural":
+                return fit_network(train, **self.settings)
+            estimator = _forest if self.family == "forest" else _boosted
             return Classifier(estimator(train, **self.settings).fit(train.rows))
 
 
@@ -104,11 +107,14 @@ def _forest(train, trees, max_depth, min_leaf, feature_subset, seed) -> Estimato
 
 
 def _boosted(train, rounds, rate, max_depth, leaves, min_leaf, min_gain, row_share, feature_share, seed) -> Estimator:
-    """Spark grows trees level by level, so a limit on leaves becomes the depth that allows as many."""
+    """Spark grows trees level by level, so a limit on leaves becomes the depth that allows as many.
+
+    Its steps move the log odds twice as far as the Newton steps that a learning rate usually refers to.
+    """
     leaf_depth = math.ceil(math.log2(leaves)) if leaves else MAX_DEPTH
     return GBTClassifier(
         maxIter=rounds,
-        stepSize=rate,
+        stepSize=rate / 2,
         minInfoGain=min_gain / train.size,
         subsamplingRate=row_share,
         featureSubsetStrategy="all" if feature_share >= 1 else str(feature_share),
@@ -126,8 +132,3 @@ def _tree_shape(max_depth: int | None, min_leaf: int) -> dict[str, Any]:
         # Otherwise the trees grown so far travel with every task of every level.
         "cacheNodeIds": depth > 10,
     }
-
-
-def _neural(train, hidden_layers, passes, seed) -> Estimator:
-    layers = [len(train.scaler.features), *hidden_layers, 2]
-    return MultilayerPerceptronClassifier(layers=layers, maxIter=passes, seed=seed)

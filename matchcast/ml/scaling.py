@@ -56,7 +56,8 @@ class Scaler:
             return cls.identity(features)
         count, (mean, sample_variance, low, high) = summary[0], [vector.toArray() for vector in summary[1:]]
         deviation = np.sqrt(sample_variance * (count - 1) / count)
-        return cls(list(features), np.where(low < high, mean, low).tolist(), np.where(low < high, deviation, 1).tolist())
+        varies = low < high
+        return cls(list(features), np.where(varies, mean, low).tolist(), np.where(varies, deviation, 1.0).tolist())
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> Scaler:

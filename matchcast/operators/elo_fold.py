@@ -65,7 +65,8 @@ def _play(games: pa.RecordBatch, standings: dict[int, Standing]) -> list[float]:
     teams, sides, played = np.unique(_in_turn(games, "team_id"), return_inverse=True, return_counts=True)
     last_sides = np.zeros(len(teams), dtype=int)
     np.maximum.at(last_sides, sides, np.arange(len(sides)))
-    starts = _in_turn(games, "start")[last_sides] if "w_start" in games.schema.names else np.full(len(teams), START_RATING)
+    has_starts = "w_start" in games.schema.names
+    starts = _in_turn(games, "start")[last_sides] if has_starts else np.full(len(teams), START_RATING)
     earlier = [standings.get(team, (start, 0, 0)) for team, start in zip(teams.tolist(), starts.tolist())]
 
     ratings, before = [standing[0] for standing in earlier], []

@@ -58,7 +58,9 @@ def row_numbers(
     return counted.selectExpr(*rows.columns, f"_rows_before + 1 AS {name}")
 
 
-def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+def _by_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

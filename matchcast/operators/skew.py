@@ -6,6 +6,7 @@ why an estimate of them is enough.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ LARGE_GROUP_ROWS = 1_000_000
 # A group at the limit is judged by this many of its rows, which tells its size to about 5%.
 _ROWS_PER_ESTIMATE = 400
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -40,6 +43,8 @@ class Groups:
         share = min(1.0, _ROWS_PER_ESTIMATE / max(large_rows, 1))
         counts = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
         largest = counts.where(F.col("count") > large_rows * share).orderBy(F.desc("count")).take(MAX_BROADCAST_ROWS)
+        if largest:
+            log.info("Found %d large groups by %s; the largest is %s", len(largest), keys, largest[0][:-1])
         return cls(rows, list(keys), {tuple(key): count / share for *key, count in largest})
 
     def split(self, above: float = 0) -> tuple[DataFrame, DataFrame | None]:

@@ -74,7 +74,8 @@ def blend_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
         "model_name string, games bigint, coefficient double, weight double, place int",
     )
     scores = metrics.evaluate(played.withColumn("pred", weighted_sum(columns, weights)), [], ["brier", "log_loss"])
-    sinks.write_summaries(spark, {"weights": summary, "blend_scores": scores}, output_folder(spark, "blend", output_dir))
+    folder = output_folder(spark, "blend", output_dir)
+    sinks.write_summaries(spark, {"weights": summary, "blend_scores": scores}, folder)
     return summary
 
 

@@ -7,6 +7,7 @@ never damages a good output. Nothing is deleted: replaced outputs are kept in ``
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -28,9 +29,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Have ``write`` produce the output that from now on stands at ``path``."""
+    log.info("Writing %s", path)
     if not files.exists(spark, path):
         write(path)
         return

@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from matchcast.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """A table made of numbered versions, each of which adds rows or replaces them all."""
@@ -72,6 +75,7 @@ class VersionedTable:
         write = f"{kind}-{uuid.uuid4().hex[:12]}"
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(self._folder(version, write))
         files.write_text(self.spark, f"{self.path}/_commits/{version}-{write}", "")
+        log.info("Committed version %d of %s", version, self.path)
 
 
 class KeyedTable(VersionedTable):

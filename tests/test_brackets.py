@@ -33,10 +33,11 @@ def test_odds_with_a_play_in_byes_and_missing_forecasts(spark, tmp_path):
 
 def test_title_odds_of_four_teams(spark, tmp_path):
     uploaded = {"1_2": 0.8, "3_4": 0.6, "1_3": 0.7, "1_4": 0.9, "2_3": 0.4}
+    slots = [("R5A", "W01", "W02"), ("R5B", "W03", "W04"), ("R6CH", "R5A", "R5B")]
     tables = {
         "teams": [(1, "Favourite", 1, "W")],
         "tourney_seeds": [(1, 2025, f"W0{team}", team) for team in (1, 2, 3, 4)],
-        "tourney_slots": [(1, 2025, "R5A", "W01", "W02"), (1, 2025, "R5B", "W03", "W04"), (1, 2025, "R6CH", "R5A", "R5B")],
+        "tourney_slots": [(1, 2025, *slot) for slot in slots],
         "submissions": [(f"2025_{pair}", chance, at(0)) for pair, chance in uploaded.items()],
     }
     odds = to_pandas(submissions.title_odds(spark, str(write_tables(tmp_path, tables))), "team_id")

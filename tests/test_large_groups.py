@@ -58,7 +58,7 @@ def test_a_lookup_spreads_copies_of_one_row(spark, configure, many_partitions, h
 
 def test_a_sample_finds_the_large_groups(spark, configure):
     configure({LARGE_GROUP_SETTING: "10000"})
-    rows = spark.range(300_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 7 = 0 THEN -2 ELSE id DIV 900 END AS key")
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, if(id % 7 = 0, -2, id DIV 900)) AS key")
     groups = Groups.measure(rows, ["key"])
     assert groups.large == pytest.approx({(-1,): 100_000, (-2,): 28_571}, rel=0.15)
     assert [part.count() for part in groups.split(above=50_000)] == [200_000, 100_000]

@@ -90,8 +90,8 @@ def test_without_both_labels_every_model_is_a_constant(examples, condition, chan
 
 
 def test_seeded_fits_do_not_depend_on_the_layout_of_the_input(train, examples):
-    other = TrainingSet.build(examples.repartition(3), FEATURES, folds=3)
-    assert chances(other, SMALL_MODELS["forest"], examples) == pytest.approx(chances(train, SMALL_MODELS["forest"], examples))
+    other, forest = TrainingSet.build(examples.repartition(3), FEATURES, folds=3), SMALL_MODELS["forest"]
+    assert chances(other, forest, examples) == pytest.approx(chances(train, forest, examples))
 
 
 def test_deep_trees_do_not_grow_with_the_data(train, monkeypatch):

@@ -22,13 +22,15 @@ def ids(rows):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " ", "  a ", "NA", "null", '"', '""', 'a,"b"', "\\", '\\"', "#", "a\nb", "a\rb", "\t", "Æ\U0001f3c0"]
+    texts = [None, "", " ", "  a ", "NA", "null", '"', '""', 'a,"b"', "\\", '\\"']
+    texts += ["#", "a\nb", "a\rb", "\t", "Æ\U0001f3c0"]
     rows = spark.createDataFrame([(text, number) for number, text in enumerate(texts)], "text string, number int")
     assert list(to_pandas(sinks.write_csv(rows, str(tmp_path / "texts")), "number").text) == texts
 
 
 def test_nested_values_become_json(spark, tmp_path):
-    assert sinks.write_csv(spark.sql("SELECT array('a', 'b') AS names"), str(tmp_path / "out")).first()[0] == '["a","b"]'
+    written = sinks.write_csv(spark.sql("SELECT array('a', 'b') AS names"), str(tmp_path / "out"))
+    assert written.first().names == '["a","b"]'
 
 
 def test_a_rerun_replaces_an_output_and_keeps_the_old_one(spark, tmp_path):
@@ -117,5 +119,6 @@ def test_ensemble_files_reproduce_the_blend(spark, small_dir, tmp_path):
     games = csv_rows(tmp_path / "predictions")
     assert len(games) == len(stored(small_dir, "tourney_results"))
     for row in games:
-        assert float(row["weighted_average"]) == pytest.approx(sum(float(row[name]) * weights[name] for name in weights))
+        blend = sum(float(row[name]) * weight for name, weight in weights.items())
+        assert float(row["weighted_average"]) == pytest.approx(blend)
     assert {row["method"] for row in csv_rows(tmp_path / "calibration")} >= {"weighted_average", "best_member"}

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from matchcast.ml import presets
-from matchcast.ml.budget import QUICK
+from matchcast.ml.budget import FULL, QUICK
 from matchcast.ml.bundle import MANIFEST, Bundle
 from matchcast.ml.learners import Learner
 from matchcast.operators.features import ADVANCED_FEATURES, CAREER_FEATURES
 from matchcast.operators.games import PAIR
 from matchcast.operators.splits import HOLDOUT_SEASONS
 from matchcast.plans import career_models, experiments, forecasts, training
+from matchcast.plans.matchups import FEATURE_TABLES
 from matchcast.plans.sql import statement
 from tests import brute_force
 from tests.comparison import run_sql
@@ -74,8 +75,9 @@ def test_boosted_variants(spark, data, held_out):
     assert found.pred.groupby("variant").sum().nunique() == 3 and found.rounds.min() >= 10
 
 
-def test_neural_net(spark, data, held_out):
-    assert_forecasts_well(to_pandas(training.fit_neural_net(spark, data), "game_id"), held_out)
+@pytest.mark.parametrize("budget", [QUICK, FULL], ids=["quick", "full"])
+def test_neural_net(spark, data, held_out, budget):
+    assert_forecasts_well(to_pandas(training.fit_neural_net(spark, data, budget=budget), "game_id"), held_out)
 
 
 def test_cross_validation(spark, data, examples):
@@ -103,7 +105,7 @@ def test_cross_calibration(spark, data, held_out):
 
 
 def test_held_out_outcomes_do_not_influence_forecasts(spark, small_dir, tmp_path):
-    tables = {name: stored(small_dir, name) for name in ("regular_results", "tourney_results", "tourney_seeds", "teams")}
+    tables = {name: stored(small_dir, name) for name in FEATURE_TABLES}
     for game in tables["tourney_results"]:
         if game["season"] in HOLDOUT_SEASONS:
             game["w_team_id"], game["l_team_id"] = game["l_team_id"], game["w_team_id"]
@@ -187,7 +189,8 @@ def test_forecast_of_all_pairs(spark, data, pairs, tmp_path):
     for gender, own in found.groupby("gender"):
         written = csv_rows(tmp_path / "submission_by_gender" / f"gender={gender}")
         assert {row["ID"]: float(row["Pred"]) for row in written} == dict(zip(own.matchup_id, own.pred))
-    sizes = {name: (len(own["models"]), len(own["scaler"]["features"])) for name, own in saved(tmp_path)["segments"].items()}
+    segments = saved(tmp_path)["segments"]
+    sizes = {name: (len(own["models"]), len(own["scaler"]["features"])) for name, own in segments.items()}
     assert sizes == {"all": (5, 17), "men": (5, 16), "women": (5, 16)}
 
 
@@ -224,10 +227,10 @@ def test_single_career_models_can_be_tuned(spark, small_dir, tmp_path, model_typ
     assert saved(tmp_path)["settings"][model_type] != repr(one_tree.fitted_to(Learner(model_type)))
 
 
-@pytest.mark.parametrize("options", [{"model_type": "logistic"}, {"tune": "grid"}, {"model_type": "forest", "tune": "?"}])
-def test_unknown_career_models_are_rejected(spark, data, options):
+@pytest.mark.parametrize("model_type, tune", [("logistic", None), ("ensemble", "grid"), ("forest", "by hand")])
+def test_unknown_career_models_are_rejected(spark, data, model_type, tune):
     with pytest.raises(ValueError):
-        career_models.train_model(spark, data, **options)
+        career_models.train_model(spark, data, model_type=model_type, tune=tune)
 
 
 def test_career_forecast(spark, data, pairs, tmp_path):

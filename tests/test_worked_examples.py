@@ -87,7 +87,8 @@ def test_rematch_on_an_earlier_day_of_a_later_season(spark, chronological, last_
 
 
 def test_pairs_can_use_the_latest_seeding(spark, results, teams):
-    seeds = frame(spark, "tourney_seeds", [(900, 2024, "W01", 1101), (900, 2024, "X11a", 1102), (900, 2023, "W02", 1103)])
+    seeding = [(900, 2024, "W01", 1101), (900, 2024, "X11a", 1102), (900, 2023, "W02", 1103)]
+    seeds = frame(spark, "tourney_seeds", seeding)
     gaps = to_pandas(features.basic_pairs(results, teams, seeds), *PAIR).seed_diff
     assert (gaps[1101, 1102], gaps[1101, 1103], gaps[1103, 1104]) == (-10, -15, 0)
 
@@ -99,7 +100,8 @@ def test_seed_codes(spark):
 
 
 def test_matchup_ids(spark):
-    assert applied(spark, lambda team: matchup_id(F.lit(2025), team, F.lit(10)), "int", [9, 11]) == ["2025_9_10", "2025_10_11"]
+    issued = applied(spark, lambda team: matchup_id(F.lit(2025), team, F.lit(10)), "int", [9, 11])
+    assert issued == ["2025_9_10", "2025_10_11"]
     assert applied(spark, parse_matchup_id, "string", ["2025_9_010", "2025_9"]) == [(2025, 9, 10), None]
     with pytest.raises(SparkRuntimeException, match="Malformed matchup id: 2025_9"):
         applied(spark, lambda text: parse_matchup_id(text, strict=True), "string", ["2025_9"])
