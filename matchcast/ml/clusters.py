@@ -15,8 +15,9 @@ from matchcast.ml.training_set import partitions_for
 from matchcast.operators.games import TEAM_SEASON
 from matchcast.operators.profiles import for_listed_teams, in_newest_season
 from matchcast.operators.records import season_stats
+from matchcast.operators.skew import join_summary
 from matchcast.operators.splits import RANDOM_SEED
-from matchcast.runtime import broadcast_if_small, map_concurrently, materialize, small_frame, union_all
+from matchcast.runtime import map_concurrently, materialize, small_frame, union_all
 
 STYLE_STATS = ["win_pct", "ppg", "opp_ppg", "margin_pg", "off_eff", "def_eff", "net_eff"]
 COORDINATES = [f"z_{name}" for name in STYLE_STATS]
@@ -88,7 +89,7 @@ def cluster_members(assigned: DataFrame) -> DataFrame:
         "gender", "cluster", "cluster_no", *[f"{name} AS centre_{name}" for name in COORDINATES]
     )
     squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in COORDINATES)
-    return assigned.join(broadcast_if_small(centres), ["gender", "cluster"]).selectExpr(
+    return join_summary(assigned, centres, ["gender", "cluster"]).selectExpr(
         *assigned.columns, "cluster_no", f"sqrt({squares}) AS distance"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import double, named
-from matchcast.runtime import broadcast_if_small
+from matchcast.operators.skew import join_summary
 
 
 def moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +29,7 @@ def moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
 def standardize(rows: DataFrame, group_moments: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``z_<feature>`` by the :func:`moments` of each row's group; null where the group has none."""
     scores = [f"({name} - mean_{name}) / scale_{name} AS z_{name}" for name in features]
-    return rows.join(broadcast_if_small(group_moments), list(by), "left").selectExpr(*rows.columns, *scores)
+    return join_summary(rows, group_moments, by, "left").selectExpr(*rows.columns, *scores)
 
 
 def with_vector(rows: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchcast.functions import double, doubles, named
 from matchcast.functions.probability import is_probability
 from matchcast.operators.ordering import running_totals
-from matchcast.runtime import broadcast_if_small
+from matchcast.operators.skew import join_summary
 
 BY_MODEL = ("model_name",)
 
@@ -151,7 +151,7 @@ def prediction_histogram(scored: DataFrame, by: Sequence[str] = BY_MODEL, bins:
     padding = "if(min(pred) = max(pred), 0.5D, 0D)"
     ranges = subsets.groupBy(*keys).agg(*named(low=f"min(pred) - {padding}", high=f"max(pred) + {padding}"))
     filled = (
-        subsets.join(broadcast_if_small(ranges), keys)
+        join_summary(subsets, ranges, keys)
         .groupBy(*keys, "low", "high", *named(bin=f"int(least({bins - 1}, {bins} * (pred - low) / (high - low)))"))
         .count()
         .groupBy(*keys, "low", "high")

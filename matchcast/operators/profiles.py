@@ -74,7 +74,8 @@ def imputed_profiles(results: DataFrame, teams: DataFrame) -> DataFrame:
     )
     means = listed.groupBy("league_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in BLANK_PROFILE}))
     leagues = means.join(latest_seasons(results), "league_id", "left")
-    return listed.join(leagues, "league_id", "left").selectExpr(
+    by_league = Groups.measure(teams, ["league_id"]).with_rows(listed)
+    return by_league.lookup(leagues, "left").selectExpr(
         "team_id",
         *LEAGUE_SEASON,
         "win_pct IS NULL AS imputed",

@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.runtime import MAX_BROADCAST_ROWS, small_frame, task_count
+from matchcast.runtime import small_frame, task_count
 
 # The session setting above which a group is large. One task sorts the default in a few seconds.
 LARGE_GROUP_SETTING = "spark.matchcast.largeGroupRows"
 LARGE_GROUP_ROWS = 1_000_000
 
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # A group at the limit is judged by this many of its rows, which tells its size to about 5%.
 _ROWS_PER_ESTIMATE = 400
 
@@ -94,3 +97,14 @@ class Groups:
 
     def _listed(self, groups: Iterable[tuple]) -> DataFrame:
         return small_frame(self.rows.sparkSession, groups, self.rows.select(*self.keys).schema.toNullable().toDDL())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a summary with one row per group: by broadcast if it proves small, and otherwise salted.
+
+    Spark cannot foresee that a summary of a huge table is tiny, and would start by shuffling the rows.
+    """
+    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return Groups.measure(rows, keys).lookup(summary, how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)

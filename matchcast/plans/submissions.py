@@ -1,4 +1,8 @@
-"""Checking uploaded pair forecasts and publishing them as files, tables and bracket odds."""
+"""Checking pair forecasts and publishing them as files, tables and bracket odds.
+
+The forecasts are the uploads in ``submissions``. Where a job takes ``forecast_files``, it can read
+``ID,Pred`` files instead, such as the output of a forecasting job.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,11 @@ from matchcast.operators.games import PAIR
 from matchcast.operators.pairs import DIVISION, FORECAST_YEAR, league_pairs, with_matchup_id
 from matchcast.runtime import materialize, output_folder
 from matchcast.sources import sinks
-from matchcast.sources.tables import read_table, read_tables
+from matchcast.sources.tables import read_submissions, read_table, read_tables
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return submissions.current_forecasts(read_table(spark, data_dir, "submissions"))
+def _forecasts(spark: SparkSession, data_dir: str, forecast_files: str | None) -> DataFrame:
+    return submissions.current_forecasts(read_submissions(spark, data_dir, forecast_files))
 
 
 def submission_template(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
@@ -24,73 +28,97 @@ def submission_template(spark: SparkSession, data_dir: str, year: int = FORECAST
     return with_matchup_id(pairs, year).withColumn("pred", F.lit(COIN_FLIP))
 
 
-def parse_matchup_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_matchup_ids(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
     """Uploaded matchup ids split into season and teams, with the malformed ones flagged."""
-    return submissions.parse_ids(read_table(spark, data_dir, "submissions"))
+    return submissions.parse_ids(read_submissions(spark, data_dir, forecast_files))
 
 
-def submission_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_teams(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
     """The distinct teams that uploaded matchup ids name, and whether each is known."""
-    return submissions.named_teams(*read_tables(spark, data_dir, "submissions", "teams"))
+    lines = read_submissions(spark, data_dir, forecast_files)
+    return submissions.named_teams(lines, read_table(spark, data_dir, "teams"))
 
 
-def validate_submission(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+def validate_submission(
+    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR, forecast_files: str | None = None
+) -> DataFrame:
     """Per league, whether the uploads give a valid probability for every required pair."""
-    return submissions.coverage(*read_tables(spark, data_dir, "teams", "submissions"), year)
+    lines = read_submissions(spark, data_dir, forecast_files)
+    return submissions.coverage(read_table(spark, data_dir, "teams"), lines, year)
 
 
 def write_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = FORECAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = FORECAST_YEAR,
+    forecast_files: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Write the final ``ID,Pred`` files, per gender and combined, with one line for each possible pair."""
-    forecasts = submissions.pair_forecasts(read_table(spark, data_dir, "teams"), _forecasts(spark, data_dir), year)
+    """Write the final ``ID,Pred`` files, per gender and combined, with one line for each possible pair.
+
+    They go to ``submission_by_gender`` and ``submission``, the latter on request as a ``single_file``.
+    """
+    teams = read_table(spark, data_dir, "teams")
+    forecasts = submissions.pair_forecasts(teams, _forecasts(spark, data_dir, forecast_files), year)
     folder = output_folder(spark, "submission", output_dir)
     written = sinks.write_forecasts_by_gender(forecasts, f"{folder}/submission_by_gender")
-    sinks.write_forecasts(written, f"{folder}/submission")
+    sinks.write_forecasts(written, f"{folder}/submission", single_file)
     return written
 
 
-def named_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish pair forecasts with both team names and both win probabilities, the surest first."""
-    placed = submissions.named_predictions(_forecasts(spark, data_dir), read_table(spark, data_dir, "teams"))
-    predictions = materialize(placed)
+def named_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forecast_files: str | None = None
+) -> DataFrame:
+    """Write pair forecasts with both names and both win probabilities to ``named_predictions``, the surest first."""
+    teams = read_table(spark, data_dir, "teams")
+    predictions = materialize(submissions.named_predictions(_forecasts(spark, data_dir, forecast_files), teams))
     folder = output_folder(spark, "predictions", output_dir)
     sinks.write_csv(predictions.orderBy("season", "place"), f"{folder}/named_predictions")
     return predictions
 
 
-def probability_matrix(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+def probability_matrix(
+    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR, forecast_files: str | None = None
+) -> DataFrame:
     """Each league's team-by-team matrix of win probabilities, in long form and numbered by name."""
-    return submissions.probability_matrix(read_table(spark, data_dir, "teams"), _forecasts(spark, data_dir), year)
+    teams = read_table(spark, data_dir, "teams")
+    return submissions.probability_matrix(teams, _forecasts(spark, data_dir, forecast_files), year)
 
 
-def team_outlook(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
+def team_outlook(
+    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR, forecast_files: str | None = None
+) -> DataFrame:
     """Each team's opponents from hardest to easiest, its mean win probability and a histogram of its chances."""
-    return submissions.team_outlook(read_table(spark, data_dir, "teams"), _forecasts(spark, data_dir), year)
+    teams = read_table(spark, data_dir, "teams")
+    return submissions.team_outlook(teams, _forecasts(spark, data_dir, forecast_files), year)
 
 
-def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded forecasts' Brier score on the tournament games actually played, per season."""
-    return submissions.score_by_season(read_table(spark, data_dir, "tourney_results"), _forecasts(spark, data_dir))
+def score_submission(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
+    """The forecasts' Brier score on the tournament games actually played, per season."""
+    tourney = read_table(spark, data_dir, "tourney_results")
+    return submissions.score_by_season(tourney, _forecasts(spark, data_dir, forecast_files))
 
 
-def bracket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def bracket_edges(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
     """Every bracket's opening pairings, with each side's win probability and favourite tier."""
     slots, seeds, teams = read_tables(spark, data_dir, "tourney_slots", "tourney_seeds", "teams")
-    return brackets.opening_games(slots, seeds, _forecasts(spark, data_dir), teams)
+    return brackets.opening_games(slots, seeds, _forecasts(spark, data_dir, forecast_files), teams)
 
 
-def _odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    slots, seeds = read_tables(spark, data_dir, "tourney_slots", "tourney_seeds")
-    return brackets.advancement_odds(slots, seeds, _forecasts(spark, data_dir))
-
-
-def advancement_odds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the exact odds of every team reaching and winning each slot of its bracket, up to the final."""
-    odds = _odds(spark, data_dir).drop("games_to_final")
+def advancement_odds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forecast_files: str | None = None
+) -> DataFrame:
+    """Write to ``advancement_odds`` every team's exact chances of reaching and winning each slot of its bracket."""
+    odds = _odds(spark, data_dir, forecast_files).drop("games_to_final")
     return sinks.write_csv(odds, f"{output_folder(spark, 'odds', output_dir)}/advancement_odds")
 
 
-def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_odds(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
     """Every tournament's teams by name, with their chances from the last 64 to the title, the favourite first."""
-    return brackets.title_odds(_odds(spark, data_dir), read_table(spark, data_dir, "teams"))
+    return brackets.title_odds(_odds(spark, data_dir, forecast_files), read_table(spark, data_dir, "teams"))
+
+
+def _odds(spark: SparkSession, data_dir: str, forecast_files: str | None) -> DataFrame:
+    slots, seeds = read_tables(spark, data_dir, "tourney_slots", "tourney_seeds")
+    return brackets.advancement_odds(slots, seeds, _forecasts(spark, data_dir, forecast_files))

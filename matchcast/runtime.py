@@ -13,7 +13,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,8 +28,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_THREADS = 16
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 _folder_lock = threading.Lock()
 
@@ -78,17 +75,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side now and broadcast it if it proves small; a larger one is left to a shuffle join.
-
-    Spark cannot foresee that an aggregate of a huge table is tiny, and would start by shuffling the other side.
-    """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from matchcast.functions import named
 from matchcast.functions.csv_fields import split_fields
 from matchcast.operators.ordering import row_numbers
-from matchcast.runtime import broadcast_if_small, materialize, spread
+from matchcast.operators.skew import join_summary
+from matchcast.runtime import materialize, spread
 from matchcast.sources import files
 from matchcast.sources.layouts import (
     COLUMNS,
@@ -59,15 +60,14 @@ def find_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, paths: dict[str, str], drop_id: int = FOLDER_DROP_ID) -> DataFrame:
     """The numbered lines of the expected files among :func:`find_files`, shaped like ``raw_lines``.
 
-    A file that cannot be read yields no lines instead of failing the job.
+    A file that cannot be opened yields no lines. An error later on fails the task, so no file is cut short.
     """
-    paths = {name: path for name, path in paths.items() if name in EXPECTED_FILES}
+    paths = {name: path for name, path in paths.items() if name in EXPECTED_FILES and files.is_readable(spark, path)}
     if not paths:
         return spark.createDataFrame([], SCHEMAS["raw_lines"])
     renames = {path.rsplit("/", 1)[-1]: name for name, path in paths.items()}
     lines = (
-        spark.read.option("ignoreCorruptFiles", "true")
-        .text(list(paths.values()))
+        spark.read.text(list(paths.values()))
         .selectExpr(
             "_metadata.file_name",
             "_metadata.file_block_start AS block",
@@ -91,11 +91,10 @@ def parse_lines(lines: DataFrame, families: Sequence[str]) -> DataFrame:
     layouts = [LAYOUTS[family] for family in families]
     headers = list(dict.fromkeys(header for layout in layouts for header in layout.headers))
     wanted = lines.where(F.col("file_name").isin([name for layout in layouts for name in layout.file_names]))
-    positions = broadcast_if_small(_column_positions(wanted.where("line_no = 1"), layouts, headers))
+    positions = _column_positions(wanted.where("line_no = 1"), layouts, headers)
     # Spark pushes no filter through a generator, so each line is split once and not again for every condition.
     split = (
-        spread(wanted.where("line_no > 1"))
-        .join(positions, FILE, "left")
+        join_summary(spread(wanted.where("line_no > 1")), positions, FILE, "left")
         .withColumn("texts", split_fields("line_text"))
         .selectExpr("*", f"inline(array(struct(texts AS fields, transform(texts, text -> {_NUMBER}) AS numbers)))")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether a file can be opened and its start be read."""
+    system, location = _locate(spark, path)
+    try:
+        with closing(system.open(location)) as stream:
+            stream.read()
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files directly in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -42,18 +56,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It must not exist yet."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

@@ -97,9 +97,13 @@ def write_json(spark: SparkSession, content: object, path: str) -> None:
     write_text(spark, json.dumps(content, indent=2) + "\n", path)
 
 
-def write_forecasts(forecasts: DataFrame, path: str) -> DataFrame:
-    """Publish pair forecasts as CSV with the header ``ID,Pred`` and return them as read back."""
-    return write_csv(forecasts.selectExpr("matchup_id AS ID", "pred AS Pred"), path).toDF("matchup_id", "pred")
+def write_forecasts(forecasts: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Publish pair forecasts as CSV with the header ``ID,Pred`` and return them as read back.
+
+    A ``single_file``, as an upload form may demand, is written by one task and suits a few leagues only.
+    """
+    lines = forecasts.selectExpr("matchup_id AS ID", "pred AS Pred")
+    return write_csv(lines.repartition(1) if single_file else lines, path).toDF("matchup_id", "pred")
 
 
 def write_forecasts_by_gender(forecasts: DataFrame, path: str) -> DataFrame:

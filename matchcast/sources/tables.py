@@ -6,10 +6,12 @@ instead hold one delivery of men's and women's CSV files, which is then read as
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from matchcast.runtime import small_frame
+from matchcast.runtime import materialize, small_frame
 from matchcast.sources import deliveries, files
 from matchcast.sources.layouts import LAYOUTS
 from matchcast.sources.schemas import SCHEMAS
@@ -36,6 +38,8 @@ _KEYS = {
 _NEVER_NULL = ["gender", "day_num", "w_score", "l_score", "slot_code", "strong_seed", "weak_seed"]
 _SIDED_NAMES = {"w_team_id": "team1_id", "l_team_id": "team2_id", "w_score": "team1_score", "l_score": "team2_score"}
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. Raises ``FileNotFoundError`` if it is there neither as Parquet nor as CSV."""
@@ -48,9 +52,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
     found = deliveries.find_files(spark, data_dir)
     needed = LAYOUTS[CSV_FAMILIES[name]].file_names
-    if missing := [file_name for file_name in needed if file_name not in found]:
-        raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor {' and '.join(missing)}")
-    return _from_csv(deliveries.read_lines(spark, {file_name: found[file_name] for file_name in needed}), name)
+    paths = {file: found[file] for file in needed if file in found and files.is_readable(spark, found[file])}
+    if missing := [file for file in needed if file not in paths]:
+        raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor a readable {' and '.join(missing)}")
+    return _from_csv(deliveries.read_lines(spark, paths), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,6 +63,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_submissions(spark: SparkSession, data_dir: str, forecast_files: str | None = None) -> DataFrame:
+    """The ``submissions`` table, or in its place an ``ID,Pred`` file or folder such as the forecasting jobs write."""
+    if forecast_files is None:
+        return read_table(spark, data_dir, "submissions")
+    lines = spark.read.csv(forecast_files, "ID string, Pred double", header=True, enforceSchema=False)
+    return lines.selectExpr("ID AS matchup_id", "Pred AS pred", "timestamp(NULL) AS uploaded_at")
+
+
 def read_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`.deliveries.inventory` of a data folder. That of a CSV folder also lists files without lines."""
     lines = read_table(spark, data_dir, "raw_lines")
@@ -82,12 +95,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def _from_csv(lines: DataFrame, name: str) -> DataFrame:
     family = CSV_FAMILIES[name]
-    records = deliveries.family_table(deliveries.parse_lines(lines, [family]), family)
+    parsed = materialize(deliveries.parse_lines(lines, [family]))
+    needed = [column for column in _NEVER_NULL if column in parsed.columns]
     records = (
-        records.dropna(subset=[column for column in _NEVER_NULL if column in records.columns])
+        deliveries.family_table(parsed, family)
+        .dropna(subset=needed)
         .selectExpr("*", "if(startswith(file_name, 'M'), 1L, 2L) AS league_id")
         .selectExpr("*", "shiftleft(league_id, 32) + line_no AS game_id")
     )
+    if skipped := parsed.count() - records.count():
+        log.warning("Skipped %d damaged or incomplete lines of the %s files", skipped, family)
     if name in _KEYS:
         records = deliveries.last_line_per_key(records, _KEYS[name])
     if name == "sided_games":

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from matchcast.functions.csv_fields import split_fields
 from matchcast.plans import forecasts, ingest, matchups
-from matchcast.sources import deliveries
+from matchcast.sources import deliveries, files
 from matchcast.sources.layouts import standard_name
 from matchcast.sources.tables import read_table
 from tests.comparison import assert_matches_sql
@@ -39,9 +39,9 @@ def csv_dir(tmp_path_factory, delivery_lines):
     return folder
 
 
-def write_files(folder, files, line_end="\n"):
+def write_files(folder, contents, line_end="\n"):
     folder.mkdir(exist_ok=True)
-    for name, lines in files.items():
+    for name, lines in contents.items():
         (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
     return str(folder)
 
@@ -63,8 +63,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark, tmp_path,
 
 
 def test_files_saved_by_a_spreadsheet(spark, tmp_path):
-    files = {"MTeams.csv": ["﻿TeamID,TeamName", "1,First", "1,Renamed"], "WTeams.csv": ["TeamName,TeamID", "W,2"]}
-    teams = read_table(spark, write_files(tmp_path, files, "\r\n"), "teams")
+    men, women = ["\ufeffTeamID,TeamName", "1,First", "1,Renamed"], ["TeamName,TeamID", "W,2"]
+    teams = read_table(spark, write_files(tmp_path, {"MTeams.csv": men, "WTeams.csv": women}, "\r\n"), "teams")
     assert sorted(map(tuple, teams.collect())) == [(1, "Renamed", 1, "M", None, None), (2, "W", 2, "W", None, None)]
 
 
@@ -98,6 +98,9 @@ def test_catalog_of_a_folder(spark, csv_dir, lines_dir):
 def test_unreadable_and_missing_files_are_reported(spark, tmp_path, caplog):
     folder = write_files(tmp_path / "in", {"MTeams.csv": ["TeamID", "1"], "WTeams.csv": [], "notes.txt": ["hello"]})
     (tmp_path / "in" / "MTourneySeeds.csv").write_bytes(b"\xff\xfe\x00\x81\n\x99\x00")
+    # This file no longer matches the checksum that was stored with it.
+    files.write_text(spark, f"{folder}/Cities.csv", "CityID\n1\n")
+    (tmp_path / "in" / "Cities.csv").write_text("CityID\n2\n")
     with caplog.at_level(logging.WARNING):
         catalog = to_pandas(ingest.check_raw_catalog(spark, folder, str(tmp_path / "out")), "file_name")
     assert catalog.row_count["MTeams.csv"] == 1 and not catalog.drop_ready.any()
@@ -105,15 +108,17 @@ def test_unreadable_and_missing_files_are_reported(spark, tmp_path, caplog):
         "MTeams.csv": "loaded",
         "WTeams.csv": "unreadable",
         "MTourneySeeds.csv": "unreadable",
+        "Cities.csv": "unreadable",
         "notes.txt": "skipped",
     }
     assert "MTourneyCompactResults.csv is missing" in caplog.text
 
 
-def test_features_straight_from_csv_files(spark, csv_dir):
+def test_features_straight_from_csv_files(spark, csv_dir, caplog):
     examples = to_pandas(matchups.basic_features(spark, str(csv_dir)), "game_id")
     assert set(zip(examples.league_id, examples.is_men)) == {(1, 1), (2, 0)}
     assert examples.notna().all(axis=None) and examples.team1_ppg.max() > 40
+    assert "damaged or incomplete lines" in caplog.text
 
 
 def test_the_main_job_needs_both_genders(spark, tmp_path):

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchcast import runtime
 from matchcast.cli import jobs
-from matchcast.operators import elo
+from matchcast.operators import elo, skew
 from matchcast.operators.games import PAIR, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.pairs import league_pairs
@@ -113,7 +112,7 @@ def test_pairs_of_one_large_league_are_spread(spark):
 
 
 @pytest.mark.parametrize("query", [ingest.combine_results, evaluation.prediction_histogram])
-def test_sides_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatch, configure, query):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 2)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_summaries_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatch, configure, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    configure({LARGE_GROUP_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(query(spark, str(awkward_dir)), query.__name__, awkward_dir)

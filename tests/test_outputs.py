@@ -97,6 +97,18 @@ def test_submission_files_hold_the_same_lines_after_a_rerun(spark, small_dir, tm
         assert lines(f"submission_by_gender/gender={gender}") == list(own.pred.items())
 
 
+def test_written_forecasts_can_stand_in_for_uploads(spark, small_dir, tmp_path):
+    data, own = str(small_dir), str(tmp_path / "own")
+    pairs = submissions.submission_template(spark, data)
+    forecast = sinks.write_forecasts_by_gender(pairs.withColumn("pred", pairs.team1_id / pairs.team2_id), own)
+    assert all(row.complete for row in submissions.validate_submission(spark, data, forecast_files=own).collect())
+
+    final = submissions.write_submission(spark, data, str(tmp_path), forecast_files=own, single_file=True)
+    assert to_pandas(final, "matchup_id").equals(to_pandas(forecast, "matchup_id"))
+    (single,) = (tmp_path / "submission").glob("*.csv")
+    assert len(single.read_text().splitlines()) == 1 + forecast.count()
+
+
 def test_named_predictions_are_written_in_order(spark, small_dir, tmp_path, many_partitions):
     returned = to_pandas(submissions.named_predictions(spark, str(small_dir), str(tmp_path)), "season", "place")
     written = csv_rows(tmp_path / "named_predictions")
