@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seeds that stand in for an unreadable code and for a field that is not seeded yet.
 WORST_SEED = 16
 MIDDLE_SEED = 8
 

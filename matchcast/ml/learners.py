@@ -79,6 +79,8 @@ class Learner:
             raise ValueError(f"Unknown penalty {settings['penalty']!r}; choose from {PENALTIES}")
         self.family = family
         self.settings = {**FAMILIES[family], **settings}
+        if "hidden_layers" in settings:
+            self.settings["hidden_layers"] = tuple(settings["hidden_layers"])
 
     def __repr__(self) -> str:
         return f"Learner({self.family!r}, {', '.join(f'{name}={value!r}' for name, value in self.settings.items())})"

@@ -38,8 +38,8 @@ def running_totals(
         sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(slice_by, F.spark_partition_id()))
         slices = sliced.rdd.getNumPartitions()
         if slices <= 1:
-            # Spark found so few rows that it made no cut.
-            return _by_window(sliced.drop(slice_by), keys, order, amounts)
+            # The rows are so few that Spark made no cut. Saying so spares the window its shuffle.
+            return _by_window(sliced.drop(slice_by).coalesce(1), keys, order, amounts)
         placed = sliced.repartitionById(slices, slice_by)
 
     local = _by_window(placed, [*keys, slice_by], order, amounts)

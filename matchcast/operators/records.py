@@ -16,7 +16,9 @@ from matchcast.sources.schemas import BOX_COLUMNS
 # Possessions per team and game, assumed where there is no box score.
 POSSESSIONS = 35
 
+# The code of each venue.
 VENUES = {"home": "H", "away": "A", "neutral": "N"}
+
 PER_GAME = {
     "win_pct": "wins / games",
     "ppg": "points_for / games",

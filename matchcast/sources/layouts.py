@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+# The headers of the box-score counts, each of which comes with W for the winner and L for the loser.
 _BOX_HEADERS = ["FGM", "FGA", "FGM3", "FGA3", "FTM", "FTA", "OR", "DR", "Ast", "TO", "Stl", "Blk", "PF"]
 _BOX_COLUMNS = {side + count: (f"{side}_{count}".lower(), "int") for side in "WL" for count in _BOX_HEADERS}
 
@@ -82,6 +83,7 @@ class Layout:
         return [header for header in self.headers if header in KEY_HEADERS]
 
 
+# Every family of files that a delivery may hold.
 LAYOUTS = {
     layout.family: layout
     for layout in [

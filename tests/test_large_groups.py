@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchcast.cli import jobs
-from matchcast.operators import elo, skew
+from matchcast.operators import elo, schedule, skew
 from matchcast.operators.games import PAIR, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.pairs import league_pairs
@@ -40,6 +40,7 @@ def test_results_are_the_same_with_large_groups(spark, awkward_dir, configure, m
         return found[-1]
 
     monkeypatch.setattr(Groups, "measure", measure_and_note)
+    monkeypatch.setattr(schedule, "COPIES_PER_RUN", 8)
     assert_matches_sql(JOBS[name](spark, str(awkward_dir)), name, awkward_dir)
     assert found[0].large
 

@@ -101,7 +101,7 @@ def test_deep_trees_do_not_grow_with_the_data(train, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "family, settings", [("oracle", {}), ("forest", {"solver": "fast"}), ("logistic", {"penalty": "l3"})]
+    "family, settings", [("magic", {}), ("forest", {"solver": "fast"}), ("logistic", {"penalty": "l3"})]
 )
 def test_unknown_families_and_settings_are_rejected(family, settings):
     with pytest.raises(ValueError):
@@ -163,6 +163,12 @@ def test_a_search_picks_the_best_of_its_trials(train, monkeypatch, metric, best)
     assert sorted(to_pandas(search.setting_effects()).best_place) == [1, 2, 3]
 
 
+def test_a_grid_read_from_json_may_hold_lists(train):
+    grid = {"hidden_layers": [[2], [2, 2], [2]]}
+    search = tuning.grid_search(train, Learner("neural", passes=2), grid, "brier")
+    assert [search.settings(trial)["hidden_layers"] for trial in search.trials] == [(2,), (2, 2)]
+
+
 def test_guided_trials_move_towards_good_settings(train, monkeypatch):
     # With the rate as a constant forecast, the best rate is known: the share of wins.
     monkeypatch.setattr(Learner, "fit", lambda learner, _: Constant(learner.settings["rate"]))
