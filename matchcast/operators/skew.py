@@ -37,12 +37,13 @@ class Groups:
     large: dict[tuple, float]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Find the large groups, by one scan of the key columns.
+    def measure(cls, rows: DataFrame, keys: Sequence[str], large_rows: int | None = None) -> Groups:
+        """Find the groups above ``large_rows`` or the session's limit, by one scan of the key columns.
 
         The list is broadcast, so it has a bound. Any groups beyond it are smaller and take the plain path.
         """
-        large_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+        limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
+        large_rows = limit if large_rows is None else min(limit, large_rows)
         share = min(1.0, _ROWS_PER_ESTIMATE / max(large_rows, 1))
         counts = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
         largest = counts.where(F.col("count") > large_rows * share).orderBy(F.desc("count")).take(MAX_BROADCAST_ROWS)
