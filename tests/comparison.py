@@ -9,16 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matchcast.plans import sql
-from matchcast.sources.schemas import SCHEMAS
 
 
 def run_sql(data_dir, text: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = data_dir / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in data_dir.glob("*.parquet"):
+            if path.stem in text:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(text).to_arrow_table()
 
 

@@ -55,13 +55,13 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def small_dir() -> Path:
     """Three leagues with about 250 tournament games."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> Path:
     """A dozen leagues with about 2,400 tournament games, enough to judge a model by."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +74,9 @@ def awkward_dir(tmp_path_factory, small_dir) -> Path:
 def empty_dir(tmp_path_factory) -> Path:
     """All tables, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_dir(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
