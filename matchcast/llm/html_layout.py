@@ -126,6 +126,7 @@ class _Flow:
                 placed.append((column, end, _Flow(shown, self.preformatted).lines_of([cell])))
                 column = end
             grid.append(placed)
+        self._end_line()
         self._add_lines(_aligned(grid))
 
     def _add_hanging(self, marker: str, lines: list[str]) -> None:

@@ -17,6 +17,7 @@ BLOCKS = HEADINGS | LISTS | frozenset(
     "header hgroup hr legend li listing main nav p pre search section summary table xmp".split()
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
 _TABLE_PARTS = CELLS | _ROW_GROUPS | {"caption", "tr"}
@@ -45,6 +46,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 
 
@@ -65,7 +67,7 @@ def parse(source: str) -> Element:
     source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, position = _Builder(), 0
     while markup := _MARKUP.search(source, position):
-        tree.add_text(html.unescape(source[position : markup.start()]))
+        tree.add_text(_unescape(source[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if not tag or tag in _IGNORED:
             continue
@@ -75,12 +77,17 @@ def parse(source: str) -> Element:
         tree.start(tag, markup["attributes"])
         if tag in _RAW_TEXT and tree.open[-1].tag == tag:
             text = source[position : _RAW_TEXT_ENDS[tag].search(source, position).start()]
-            tree.add_text(html.unescape(text) if tag == "textarea" else text)
+            tree.add_text(_unescape(text) if tag == "textarea" else text)
             position += len(text)
-    tree.add_text(html.unescape(source[position:]))
+    tree.add_text(_unescape(source[position:]))
     return tree.open[0]
 
 
+def _unescape(text: str) -> str:
+    """Resolve character references. Python refuses endless numbers, and eight digits already exceed Unicode."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Builder:
     """The stack of open elements, and what start and end tags do to it."""
 
@@ -124,8 +131,8 @@ class _Builder:
         elif tag in BLOCKS:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
         elif depth := self._find({tag}, () if tag == "template" else _SCOPE):
-            # Blocks that were left open inside an inline element go on after it.
-            inner = self.open[depth + 1 :] if tag not in _SCOPE else []
+            # Blocks that were left open inside a formatting element go on after it.
+            inner = self.open[depth + 1 :] if tag in _FORMATTING else []
             self.open[depth:] = [element for element in inner if element.tag in BLOCKS]
 
     def _find(self, tags, shields) -> int:

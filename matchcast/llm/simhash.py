@@ -26,8 +26,8 @@ def simhashes(lines: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     lengths = pc.utf8_length(lines).to_numpy()
     short, long = lengths <= MAX_SHORT_CHARS, lengths >= MIN_LONG_CHARS
     return [
-        (short, _vote(*_trigrams(lines.filter(short)), SHORT_BITS)),
-        (long, _vote(*_words(lines.filter(long)), LONG_BITS)),
+        (short, vote(*_trigrams(lines.filter(short)), SHORT_BITS)),
+        (long, vote(*_words(lines.filter(long)), LONG_BITS)),
     ]
 
 
@@ -53,7 +53,7 @@ def _following(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return shifted
 
 
-def _vote(features: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
+def vote(features: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
     """Let each line's distinct features vote. Eight bits are counted at a time, in the bytes of one integer."""
     if not len(counts):
         return np.empty((0, bits // 32), np.int32)

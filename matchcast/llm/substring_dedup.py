@@ -27,7 +27,7 @@ MIN_RUN_BYTES = 100
 
 # The hash has 16 bits and shifts by one per byte, so it forgets a byte after 16 more.
 _WINDOW = 16
-_GEAR = scramble(np.arange(256)).astype(np.uint16)
+GEAR = scramble(np.arange(256)).astype(np.uint16)
 # How far the end of a removal retreats to spare a word that it would cut.
 _LONGEST_WORD = 24
 _SPANS = "array<struct<start: int, end: int>>"
@@ -83,7 +83,7 @@ def chunk_cuts(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int = CHUNK_BY
     """The offsets that bound all chunks of texts that lie end to end, about ``chunk_bytes`` apart."""
     radius = chunk_bytes // 2
     # The recurrence hash = 2 * hash + gear[byte], unrolled by doubling the number of bytes that it covers.
-    rolled = _GEAR[data]
+    rolled = GEAR[data]
     for step in (1, 2, 4, 8):
         rolled[step:] += rolled[:-step] << step
     lowest, covered = rolled, 1

@@ -71,6 +71,8 @@ class Encoder:
         is_cut[1:-1] = is_break[1:] & translate(data[:-1], self.letters).view(bool)
         # No white space has its first byte in either range.
         visible = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE1))
+        # A text's last byte leads nothing, whatever text comes next.
+        visible[bounds[bounds < len(data)]] = False
         leads = is_break[:-1] & (data[:-1] <= ord(" ")) & visible[1:]
         is_cut[:-2] |= leads
         # A space joins the word after it, while a line feed stays apart.
