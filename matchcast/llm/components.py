@@ -57,7 +57,7 @@ def _roots(links: DataFrame, links_per_task: int, depth: int) -> tuple[DataFrame
     merged = links.repartitionByRange(tasks, "a", "b").mapInArrow(partial(_contract, depth), _ROOT_SCHEMA)
     # A node now has at most one row per task.
     drawn = F.min_by("root", F.xxhash64("root", F.lit(depth))).over(Window.partitionBy("node"))
-    merged = materialize(merged.withColumn("head", drawn))
+    merged = materialize(merged.withColumn("head", drawn).distinct())
     ties = merged.where("root != head").selectExpr("root AS a", "head AS b").distinct()
     above, rounds = _roots(ties, links_per_task, depth + 1)
     heads = lookup(merged.where("root = head").drop("root"), above.withColumnRenamed("node", "head"), ["head"], "left")
