@@ -96,8 +96,10 @@ def similar_documents(
     sketched = documents.texts(docs).mapInArrow(partial(_sketch, shingle_words, jaccard), _SKETCH_SCHEMA)
     sketched = materialize(sketched.withColumn("row", F.monotonically_increasing_id()))
 
-    # Equal sets enter the join as one node.
-    sets = materialize(with_group_totals(sketched.drop("slack", "bands"), ["digest"], node=F.min("row")))
+    # Equal sets enter the join as one node, but every empty set is a node of its own.
+    digest = "if(n_shingles > 0, digest, concat_ws(' ', doc_id, text_hash)) AS digest"
+    sets = sketched.selectExpr("row", *KEY, "n_shingles", digest)
+    sets = materialize(with_group_totals(sets, ["digest"], node=F.min("row")).drop("digest"))
     nodes = sets.where("row = node AND n_shingles > 0").select("node", *KEY)
     buckets = _candidates(sketched.selectExpr("row AS node", "slack", "bands").join(nodes, "node", "left_semi"))
 
