@@ -3,7 +3,8 @@
 Pieces are dealt out in order of length, so that partitions of bounded size all get the same mix, and each
 partition is packed by best-fit decreasing. Dual feasible functions give a lower bound on its number of
 sequences. A partition that meets the bound is certified optimal. The others keep their full sequences and
-exchange the rest, which are packed again in new company; a new packing is taken only if it is smaller.
+exchange the rest, so that the emptiest of all partitions meet and are packed again. A new packing is taken
+only if it is smaller.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from pyspark.sql import functions as F
 from matchcast.llm.arrays import offsets_of
 from matchcast.llm.documents import unwrapped
 from matchcast.llm.tokens import SEQUENCE_TOKENS
-from matchcast.operators.ordering import row_numbers
+from matchcast.operators.ordering import row_numbers, running_totals
 from matchcast.runtime import materialize, union_all
 
 PARTITION_PIECES = 50_000
 # The staircase functions that are tried have up to this many steps.
 MAX_STEPS = 20
 
-_PACKED_SCHEMA = "place long, length long, rank long, sequence_id long, offset long, certified boolean"
+_PLACED = ["place", "length", "rank", "sequence_id", "offset"]
+_PACKED_SCHEMA = ", ".join([*(f"{name} long" for name in [*_PLACED, "filled", "pieces"]), "certified boolean"])
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,7 @@ def pack(
     deal, finished = F.col("rank"), []
     while True:
         partitions = max(1, math.ceil(pooled_pieces / partition_pieces))
-        dealt = pool.repartitionById(partitions, F.pmod(deal, F.lit(partitions)).cast("int"))
+        dealt = pool.repartitionById(partitions, (deal % partitions).cast("int")).select(*_PLACED)
         packed = materialize(dealt.mapInArrow(partial(_repack, capacity), _PACKED_SCHEMA))
         before = pooled_sequences
         after, pooled_sequences, pooled_pieces = packed.selectExpr(
@@ -66,7 +68,7 @@ def pack(
         if not pooled_pieces or after == before:
             break
         finished.append(packed.where("certified"))
-        pool, deal = packed.where("NOT certified").drop("certified"), F.xxhash64("sequence_id", F.lit(len(finished)))
+        pool, deal = _emptiest_first(packed.where("NOT certified")), F.expr(f"pieces_before DIV {partition_pieces}")
 
     placed = stored.join(union_all([*finished, packed]), "place", "left")
     return unwrapped(placed, **{name: F.col(name) for name in ("sequence_id", "offset", "certified")})
@@ -120,6 +122,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return np.array(firsts, np.int64), np.array(offsets, np.int64)
 
 
+def _emptiest_first(packed: DataFrame) -> DataFrame:
+    """Add ``pieces_before``, the number of pieces in emptier sequences, which is the same for a whole sequence."""
+    counted_once = packed.withColumns({"pieces": F.expr("if(offset = 0, pieces, 0)"), "corpus": F.lit(0)})
+    return running_totals(counted_once, ["corpus"], ["filled", "sequence_id", F.desc("offset")], ["pieces"])
+
+
 def _repack(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack one partition anew, unless that saves no sequence, and hold the outcome against the bound."""
     if not (batches := list(batches)):
@@ -130,6 +138,6 @@ def _repack(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     if np.count_nonzero(offsets == 0) < np.count_nonzero(pieces["offset"] == 0):
         pieces.update(sequence_id=pieces["rank"][firsts], offset=offsets)
     numbers = np.unique(pieces["sequence_id"], return_inverse=True)[1]
-    filled = np.bincount(numbers, pieces["length"])
-    optimal = len(filled) == lower_bound(pieces["length"], capacity)
-    yield pa.record_batch({**pieces, "certified": (filled[numbers] == capacity) | optimal})
+    counts, filled = np.bincount(numbers), np.bincount(numbers, pieces["length"]).astype(np.int64)[numbers]
+    certified = (filled == capacity) | (len(counts) == lower_bound(pieces["length"], capacity))
+    yield pa.record_batch({**pieces, "filled": filled, "pieces": counts[numbers], "certified": certified})
