@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.functions import named
 from matchcast.llm.groups import crowded_groups, lookup, with_group_totals
 from matchcast.runtime import materialize
 
@@ -44,9 +45,9 @@ def judge_pages(
 ) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, with its host's ``trust`` and ``distrust``.
 
-    The longest rule that fits decides; in a tie, one that blocks. A host is seeded with the shares of its
-    pages that rules allow and block, and with 1 if ``listed_hosts``, a table of ``host`` and ``verdict`` of
-    any size, names it.
+    The longest rule that fits decides; in a tie, one that blocks. Next comes ``listed_hosts``, a table of
+    ``host`` and ``verdict`` of any size, and last the link graph. A host is seeded with the shares of its
+    pages that are allowed and blocked in those two ways, or if it is listed and has no page, with 1.
 
     A url that is null or lacks ``://`` has an empty host and path, takes no part in the graph and is allowed.
     Null html has no links. Every input row gives one row, repeated rows and null ids included. Other columns
@@ -55,22 +56,20 @@ def judge_pages(
     if any(rule.verdict not in ("allow", "block") or not rule.host for rule in rules):
         raise ValueError("A rule names a host, and its verdict is allow or block.")
     located = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
-    ruled = materialize(located.select("*", _deciding_rule(rules).alias("ruling")))
-
-    seeds = ruled.groupBy("host").agg(
-        F.expr("count_if(ruling.verdict = 'allow') / count(*) AS trust"),
-        F.expr("count_if(ruling.verdict = 'block') / count(*) AS distrust"),
-    )
+    ruled = materialize(located.select("*", _deciding_rule(rules).alias("ruling")).select(*located.columns, "ruling.*"))
+    known = ruled.select("host", "verdict")
     if listed_hosts is not None:
-        flags = [F.col("verdict").eqNullSafe(verdict).cast("double") for verdict in ("allow", "block")]
-        seeds = seeds.union(listed_hosts.select(_lower(F.col("host")), *flags))
-        seeds = seeds.groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
-    scores = propagate(host_links(pages), seeds.where("host != ''"), damping, tolerance)
+        listed = listed_hosts.where("verdict IN ('allow', 'block')").groupBy(_lower(F.col("host")).alias("host"))
+        listed = materialize(listed.agg(F.max("verdict").alias("listed")))
+        ruled = materialize(lookup(ruled, listed, ["host"], "left").withColumn("verdict", F.coalesce("verdict", "listed")))
+        known = ruled.select("host", "verdict").union(listed.join(ruled.select("host").distinct(), "host", "left_anti"))
 
+    shares = named(trust="count_if(verdict = 'allow') / count(*)", distrust="count_if(verdict = 'block') / count(*)")
+    scores = propagate(host_links(pages), known.where("host != ''").groupBy("host").agg(*shares), damping, tolerance)
     judged = lookup(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
-    verdict = F.coalesce("ruling.verdict", by_links).alias("verdict")
-    return judged.select("page_id", "host", "path", "ruling.rule", verdict, "trust", "distrust")
+    verdict = F.coalesce("verdict", by_links).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
 
 def host_links(pages: DataFrame) -> DataFrame:
