@@ -36,6 +36,9 @@ LINE = [*FILE, "line_no"]
 # A folder of files is a single delivery.
 FOLDER_DROP_ID = 1
 
+# The session setting that lists, with commas, the tags that publishers put after a file name's first letter.
+PUBLISHER_TAGS_SETTING = "spark.matchcast.publisherTags"
+
 _NUMBER = r"if(text RLIKE r'\A[0-9]{1,9}\z', int(text), NULL)"
 _REASON = """CASE
     WHEN header_text IS NULL THEN 'no_header'
@@ -47,13 +50,18 @@ END"""
 
 
 def find_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Paths of the files by standard name, from the ``raw`` subfolder or else the folder itself."""
+    """Paths of the files by standard name, from the ``raw`` subfolder or else the folder itself.
+
+    Names count exactly as they are, unless they hold a tag of ``PUBLISHER_TAGS_SETTING``. An untagged file wins.
+    """
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
     source = f"{folder}/raw" if files.is_folder(spark, f"{folder}/raw") else folder
+    tags = [tag.strip() for tag in spark.conf.get(PUBLISHER_TAGS_SETTING, "").split(",")]
     found: dict[str, str] = {}
     for name in sorted(files.file_names(spark, source), key=len):
-        found[name if standard_name(name) in found else standard_name(name)] = f"{source}/{name}"
+        standard = standard_name(name, tags)
+        found[name if standard in found else standard] = f"{source}/{name}"
     return found
 
 

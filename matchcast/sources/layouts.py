@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # The headers of the box-score counts, each of which comes with W for the winner and L for the loser.
@@ -123,9 +123,8 @@ EXPECTED_FILES = [name for layout in LAYOUTS.values() for name in layout.file_na
 # Analysis of a delivery cannot start without these.
 REQUIRED_FILES = ["MRegularSeasonDetailedResults.csv", "MTourneyCompactResults.csv", "MTourneySeeds.csv", "MTeams.csv"]
 
-_PUBLISHER_TAG = re.compile(r"^([MW])(?:[A-Z]+(?=Tourney)|[A-Za-z]+(?=Ordinals))")
 
-
-def standard_name(file_name: str) -> str:
-    """A file's name without its publisher's tag: ``MABCTourneySeeds.csv`` is ``MTourneySeeds.csv``."""
-    return _PUBLISHER_TAG.sub(r"\1", file_name)
+def standard_name(file_name: str, tags: Sequence[str] = ()) -> str:
+    """A file's name without a publisher's tag: with the tag ``ABC``, ``MABCTeams.csv`` is ``MTeams.csv``."""
+    untagged = (file_name[:1] + file_name[1:].removeprefix(tag) for tag in ["", *tags])
+    return next((name for name in untagged if name in EXPECTED_FILES), file_name)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchcast.runtime import materialize, small_frame
-from matchcast.sources import deliveries, files
+from matchcast.runtime import materialize, output_folder, small_frame
+from matchcast.sources import deliveries, files, sinks
 from matchcast.sources.layouts import LAYOUTS
 from matchcast.sources.schemas import SCHEMAS
 
@@ -104,9 +105,21 @@ def _from_csv(lines: DataFrame, name: str) -> DataFrame:
         .selectExpr("*", "shiftleft(league_id, 32) + line_no AS game_id")
     )
     if skipped := parsed.count() - records.count():
-        log.warning("Skipped %d damaged or incomplete lines of the %s files", skipped, family)
+        path = output_folder(lines.sparkSession, "quarantine")
+        faults = parsed.join(records, deliveries.LINE, "left_anti").select(*deliveries.LINE, "reason")
+        sinks.write_parquet(lines.join(faults.fillna({"reason": "missing_value"}), deliveries.LINE), path)
+        log.warning("Skipped %d damaged or incomplete lines of the %s files; they are in %s", skipped, family, path)
+    if name == "teams":
+        _require_distinct_ids(records)
     if name in _KEYS:
         records = deliveries.last_line_per_key(records, _KEYS[name])
     if name == "sided_games":
         records = records.withColumnsRenamed(_SIDED_NAMES)
     return records.to(StructType.fromDDL(SCHEMAS[name]))
+
+
+def _require_distinct_ids(teams: DataFrame) -> None:
+    """Matchup ids and lookups name a team by its id alone, so the two leagues must not share one."""
+    leagues = teams.groupBy("team_id").agg(F.count_distinct("league_id").alias("leagues"))
+    if shared := [row.team_id for row in leagues.where("leagues > 1").orderBy("team_id").take(5)]:
+        raise ValueError(f"The men's and the women's teams need different ids, but both files have {shared}")

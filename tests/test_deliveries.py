@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from matchcast.functions.csv_fields import split_fields
 from matchcast.plans import forecasts, ingest, matchups
 from matchcast.sources import deliveries, files
-from matchcast.sources.layouts import standard_name
 from matchcast.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.tables import csv_rows, stored, to_pandas, write_tables
@@ -68,9 +67,28 @@ def test_files_saved_by_a_spreadsheet(spark, tmp_path):
     assert sorted(map(tuple, teams.collect())) == [(1, "Renamed", 1, "M", None, None), (2, "W", 2, "W", None, None)]
 
 
-def test_a_publishers_tag_in_a_file_name_is_ignored():
-    assert standard_name("WABCTourneySeeds.csv") == "WTourneySeeds.csv"
-    assert standard_name("MSecondaryTourneyTeams.csv") == "MSecondaryTourneyTeams.csv"
+def test_names_match_exactly_unless_a_publishers_tag_is_given(spark, tmp_path, configure):
+    names = ["MOLDTourneySeeds.csv", "WABCTourneySeeds.csv", "MBACKUPTourneyCompactResults.csv", "mteams.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, ["Season,Seed,TeamID", "2024,W01,1"]))
+
+    def present():
+        return [row.file_name for row in ingest.check_raw_catalog(spark, folder).where("present").collect()]
+
+    assert present() == []
+    configure({deliveries.PUBLISHER_TAGS_SETTING: "XYZ, ABC"})
+    assert present() == ["WTourneySeeds.csv"]
+
+
+def test_a_team_id_in_both_genders_is_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {"MTeams.csv": ["TeamID", "1", "2"], "WTeams.csv": ["TeamID", "2", "3"]})
+    with pytest.raises(ValueError, match=r"both files have \[2\]"):
+        read_table(spark, folder, "teams")
+
+
+def test_lines_that_a_table_skips_are_kept_aside(spark, tmp_path, caplog):
+    read_table(spark, write_files(tmp_path, {"MTeams.csv": ["TeamID", "1", "NA"], "WTeams.csv": ["TeamID"]}), "teams")
+    (line,) = spark.read.parquet(caplog.records[-1].args[-1]).collect()
+    assert (line.file_name, line.line_no, line.line_text, line.reason) == ("MTeams.csv", 3, "NA", "bad_key")
 
 
 def test_preparation_from_a_folder_can_be_rerun(spark, csv_dir, lines_dir, tmp_path):
