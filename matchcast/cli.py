@@ -18,7 +18,6 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from matchcast import plans
-from matchcast.ml.budget import BUDGETS, Budget
 from matchcast.runtime import build_session
 from matchcast.sources import sinks
 
@@ -79,14 +78,6 @@ def _option(hint: Any) -> dict[str, Any]:
         return {**_option(get_args(hint)[0]), "nargs": "+"}
     if get_origin(hint) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
-    if hint is Budget:
-        return {"type": _budget, "metavar": "|".join(BUDGETS), "help": "size of models and searches (default: quick)"}
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": hint, "help": "default: %(default)s"}
-
-
-def _budget(name: str) -> Budget:
-    if name not in BUDGETS:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(BUDGETS)}")
-    return BUDGETS[name]

@@ -1,0 +1,41 @@
+"""The principal axes of a training set's features."""
+
+from __future__ import annotations
+
+import threading
+
+from pyspark.ml.feature import PCA, PCAModel
+from pyspark.sql import DataFrame
+
+_first_fit = threading.Lock()
+_has_fitted = threading.Event()
+
+
+class PrincipalAxes:
+    """Found on first use, and then shared by all folds and candidates. No label enters them."""
+
+    def __init__(self, rows: DataFrame, width: int):
+        self._rows, self._width = rows, width
+        self._lock = threading.Lock()
+        self._rotation: PCAModel | None = None
+
+    def rotation(self) -> PCAModel:
+        """A model of the caller's own that adds ``rotated`` to rows with ``features``."""
+        with self._lock:
+            if self._rotation is None:
+                self._rotation = self._fit()
+            return self._rotation.copy()
+
+    def _fit(self) -> PCAModel:
+        """The first of these fits runs alone.
+
+        The JVM's linear algebra measures its floating-point constants on first use. Two threads doing
+        that at once get them wrong for good, and decompositions then fail to converge.
+        """
+        estimator = PCA(k=self._width, inputCol="features", outputCol="rotated")
+        with _first_fit:
+            if not _has_fitted.is_set():
+                rotation = estimator.fit(self._rows)
+                _has_fitted.set()
+                return rotation
+        return estimator.fit(self._rows)

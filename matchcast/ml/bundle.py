@@ -89,9 +89,14 @@ class Bundle:
             raise FileNotFoundError(f"There is no saved model bundle at {path}; run the training job first")
         manifest = files.read_text(spark, f"{path}/{MANIFEST}")
         kinds = json.loads(manifest)["stages"]
+        if lost := [uid for uid in kinds if not files.exists(spark, f"{path}/stages/{uid}")]:
+            raise FileNotFoundError(f"The model bundle at {path} has lost the models {lost}")
         loaded = map_concurrently(spark, lambda uid: _STAGE_TYPES[kinds[uid]].load(f"{path}/stages/{uid}"), kinds)
         stages = dict(zip(kinds, loaded))
-        return json.loads(manifest, object_hook=lambda entry: _restore(entry, stages))["bundle"]
+        try:
+            return json.loads(manifest, object_hook=lambda entry: _restore(entry, stages))["bundle"]
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"The model bundle at {path} lacks a model or scaler: {error}") from error
 
 
 def _by_name(kinds: Sequence[type]) -> dict[str, type]:

@@ -22,9 +22,13 @@ def win_rates(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def fit_isotonic(rates: DataFrame) -> Isotonic:
-    """The least-squares map for :func:`win_rates`: linear between the forecasts seen and constant beyond."""
+    """The least-squares map for :func:`win_rates`: linear between the forecasts seen and constant beyond.
+
+    Without rows, the map changes nothing.
+    """
     model = IsotonicRegression(featuresCol="pred", labelCol="win_rate", weightCol="games").fit(rates)
-    return Isotonic(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
+    knots, values = model.boundaries.toArray().tolist(), model.predictions.toArray().tolist()
+    return Isotonic(knots or [0.0, 1.0], values or [0.0, 1.0])
 
 
 def calibrate_on(model: Forecaster, validation: DataFrame) -> Calibrated:

@@ -51,7 +51,7 @@ def assign_clusters(styles: DataFrame, clusters: int = 5, seed: int = RANDOM_SEE
         count = min(clusters, sizes[gender])
         if count < 2:
             return vectors.where(own).withColumn("cluster", F.lit(0))
-        spread = points.where(own).repartition(partitions_for(spark, sizes[gender]), *COORDINATES)
+        spread = points.where(own).repartition(partitions_for(sizes[gender]), *COORDINATES)
         model = _fit_kmeans(materialize(spread.sortWithinPartitions(*COORDINATES)), count, seed)
         return model.transform(vectors.where(own))
 

@@ -53,19 +53,16 @@ class Linear(Forecaster):
     intercept: float
 
     def chance(self) -> str:
-        return self._of_array("feature_values")
+        return self.chance_from([f"feature_values[{at}]" for at in range(len(self.coefficients))])
 
     def chance_from(self, inputs: Sequence[str]) -> str:
         """SQL for the chance where each input is an expression of its own."""
-        return self._of_array(f"array({', '.join(inputs)})")
+        terms = [f"{value} * {double(weight)}" for value, weight in zip(inputs, self.coefficients, strict=True)]
+        return f"(1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])}))))"
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return dict(zip(features, self.coefficients))
 
-    def _of_array(self, inputs: str) -> str:
-        terms = f"zip_with({inputs}, {doubles(self.coefficients)}, (input, weight) -> input * weight)"
-        return f"(1 / (1 + exp(-aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term))))"
-
 
 @dataclass
 class Classifier(Forecaster):
@@ -94,6 +91,13 @@ class Isotonic:
     knots: list[float]
     rates: list[float]
 
+    @classmethod
+    def mean(cls, maps: Sequence[Isotonic]) -> Isotonic:
+        """The mean of several maps, which is again one."""
+        knots = np.unique(np.concatenate([each.knots for each in maps]))
+        rates = np.mean([np.interp(knots, each.knots, each.rates) for each in maps], axis=0)
+        return cls(knots.tolist(), rates.tolist())
+
     def of(self, chance: str) -> str:
         """SQL for the mapped chance. It finds the last knot at or below the chance by binary search."""
         knots, rates = doubles(self.knots), doubles(self.rates)

@@ -19,10 +19,6 @@ from matchcast.operators.splits import RANDOM_SEED
 # The deepest tree that Spark grows; it stands in for "unlimited".
 MAX_DEPTH = 30
 
-# A deep tree would grow with the data until no process could hold it. Leaves are therefore kept large
-# enough for a tree to have at most this many, which changes nothing on up to as many rows.
-MAX_LEAVES = 25_000
-
 # Fits are submitted from nested thread pools. This bounds how many hold cached data at once.
 _fit_slots = threading.BoundedSemaphore(16)
 
@@ -48,6 +44,8 @@ FAMILIES = {
     "boosted_smooth": {**_BOOSTED, "min_leaf": 50},
     "neural": {"hidden_layers": (50,), "passes": 1000, "seed": RANDOM_SEED},
 }
+# The settings that count a model's trees.
+SIZES = ("trees", "rounds")
 PENALTIES = ("l2", "l1", "mixed", "none")
 
 # The column type of each setting in a search report.
@@ -89,6 +87,10 @@ class Learner:
         """A copy with some settings changed."""
         return Learner(self.family, **{**self.settings, **settings})
 
+    def with_trees(self, trees: int | None) -> Learner:
+        """A copy with exactly that many trees or rounds, if a number is given and the family has any."""
+        return self.using(**{name: trees for name in SIZES if trees is not None and name in self.settings})
+
     def fit(self, train: TrainingSet) -> Forecaster:
         """Fit on all rows of ``train``. Without both labels there is nothing to learn but a constant."""
         if not train.has_both_labels:
@@ -111,7 +113,8 @@ def _forest(train, trees, max_depth, min_leaf, feature_subset, seed) -> Estimato
 def _boosted(train, rounds, rate, max_depth, leaves, min_leaf, min_gain, row_share, feature_share, seed) -> Estimator:
     """Spark grows trees level by level, so a limit on leaves becomes the depth that allows as many.
 
-    Its steps move the log odds twice as far as the Newton steps that a learning rate usually refers to.
+    A learning rate is the share of a Newton step that a round adds to the log odds. Spark's trees fit that
+    step at even odds, but add up to half the log odds, so the same move takes half the step size.
     """
     leaf_depth = math.ceil(math.log2(leaves)) if leaves else MAX_DEPTH
     return GBTClassifier(
@@ -130,7 +133,6 @@ def _tree_shape(max_depth: int | None, min_leaf: int) -> dict[str, Any]:
     return {
         "maxDepth": depth,
         "minInstancesPerNode": min_leaf,
-        "minWeightFractionPerNode": 1 / MAX_LEAVES if 2**depth > MAX_LEAVES else 0.0,
         # Otherwise the trees grown so far travel with every task of every level.
         "cacheNodeIds": depth > 10,
     }

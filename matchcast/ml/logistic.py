@@ -3,25 +3,22 @@
 Matchup features are nearly or exactly collinear: differences stand next to both of their terms.
 Spark's solver then needs hundreds of passes over the data. An L2 penalty does not change when the
 features are rotated, so the same model is fitted on their principal axes, in about ten passes.
+An absolute penalty does change, and is left to :mod:`.sparse_logistic`.
 """
 
 from __future__ import annotations
 
 import math
-import threading
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import functions as F
 
 from matchcast.ml.forecasters import Linear
+from matchcast.ml.sparse_logistic import fit_sparse
 from matchcast.ml.training_set import TrainingSet
 
-_first_rotation = threading.Lock()
-_has_rotated = threading.Event()
-
 
 def fit_logistic(
     train: TrainingSet,
@@ -40,17 +37,18 @@ def fit_logistic(
         return Linear([0.0] * width, 0.0)
     class_rows = {0: train.size - train.positives, 1: train.positives}
     weights = {label: train.size / 2 / rows if balanced else 1.0 for label, rows in class_rows.items()}
-    rows = train.rows.withColumn("weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]))
     # Spark weighs the penalty against the mean loss.
     strength = 0.0 if penalty == "none" else 1.0 / (c * train.size)
+    if penalty in ("l1", "mixed"):
+        l1 = strength if penalty == "l1" else strength * l1_share
+        *coefficients, offset = fit_sparse(train, list(weights.values()), l1, strength - l1, intercept).tolist()
+        return Linear(coefficients, offset)
+
+    rows = train.rows.withColumn("weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]))
     solver = LogisticRegression(
         regParam=strength, fitIntercept=intercept, weightCol="weight", standardization=False, maxIter=1000, tol=1e-7
     )
-    if penalty in ("l1", "mixed"):
-        model = solver.setElasticNetParam(1.0 if penalty == "l1" else l1_share).setTol(1e-4).fit(rows)
-        return Linear(model.coefficients.toArray().tolist(), model.intercept)
-
-    rotation = _fit_rotation(rows, width)
+    rotation = train.axes.rotation()
     varying = np.flatnonzero(rotation.explainedVariance.toArray() > 1e-12).tolist()
     if not varying:
         base_odds = weights[1] * class_rows[1] / (weights[0] * class_rows[0])
@@ -58,18 +56,3 @@ def fit_logistic(
     rotated = VectorSlicer(inputCol="rotated", outputCol="axes", indices=varying).transform(rotation.transform(rows))
     model = solver.setFeaturesCol("axes").fit(rotated)
     return Linear((rotation.pc.toArray()[:, varying] @ model.coefficients.toArray()).tolist(), model.intercept)
-
-
-def _fit_rotation(rows: DataFrame, width: int) -> PCAModel:
-    """The principal axes. The first of these fits runs alone.
-
-    The JVM's linear algebra measures its floating-point constants on first use. Two threads doing
-    that at once get them wrong for good, and decompositions then fail to converge.
-    """
-    estimator = PCA(k=width, inputCol="features", outputCol="rotated")
-    with _first_rotation:
-        if not _has_rotated.is_set():
-            rotation = estimator.fit(rows)
-            _has_rotated.set()
-            return rotation
-    return estimator.fit(rows)

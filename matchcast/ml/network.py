@@ -1,16 +1,17 @@
 """Feed-forward networks with early stopping.
 
 Spark's networks have no penalty on their weights. Left to run for hundreds of passes they learn
-the training games by heart and forecast worse than a coin, so a tenth of the games is set aside
-to tell when to stop.
+the training games by heart and forecast worse than a coin, so a trial run without a tenth of the
+games tells when to stop. The network is then trained on all games for that long.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.sql import DataFrame
 
 from matchcast.ml.forecasters import Classifier, score
 from matchcast.ml.training_set import TrainingSet
@@ -19,26 +20,35 @@ from matchcast.operators import metrics, splits
 PASSES_PER_CHECK = 20
 CHECK_SHARE = 0.1
 
-# With fewer rows, those set aside would be too few to judge by.
-_MIN_CHECKED_ROWS = 200
 _MIN_GAIN = 1e-4
 
 
 def fit_network(train: TrainingSet, hidden_layers: Sequence[int], passes: int, seed: int) -> Classifier:
-    """Train for at most ``passes`` passes, and only while the log loss on unseen games keeps falling."""
+    """Train on all rows, for as many of ``passes`` passes as kept lowering the log loss on unseen games."""
     layers = [len(train.scaler.features), *hidden_layers, 2]
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=min(passes, PASSES_PER_CHECK), seed=seed)
-    if passes < 2 * PASSES_PER_CHECK or train.size < _MIN_CHECKED_ROWS:
-        return Classifier(network.fit(train.rows))
+    legs = [min(PASSES_PER_CHECK, passes - done) for done in range(0, passes, PASSES_PER_CHECK)]
+    *_, network = _after_each_leg(train.rows, layers, legs[: _useful_legs(train, layers, legs, seed)], seed)
+    return network
 
+
+def _useful_legs(train: TrainingSet, layers: list[int], legs: list[int], seed: int) -> int:
+    """The first leg always counts, and each further one if it is seen to help."""
     # A seed of its own keeps this split independent of a random holdout that was drawn before.
     fitting, unseen = splits.split(train.rows, splits.in_random_share(CHECK_SHARE, seed + 1))
-    best, best_loss = None, math.inf
-    for _ in range(passes // PASSES_PER_CHECK):
-        latest = Classifier(network.fit(fitting))
-        loss = metrics.evaluate(score(unseen, {"pred": latest}), [], ["log_loss"]).first().log_loss
+    if len(legs) == 1 or fitting.isEmpty() or unseen.isEmpty():
+        return 1
+    best_loss = math.inf
+    for done, network in enumerate(_after_each_leg(fitting, layers, legs, seed)):
+        loss = metrics.evaluate(score(unseen, {"pred": network}), [], ["log_loss"]).first().log_loss
         if loss > best_loss - _MIN_GAIN:
-            break
-        best, best_loss = latest, loss
-        network.setInitialWeights(latest.model.weights)
-    return best
+            return done
+        best_loss = loss
+    return len(legs)
+
+
+def _after_each_leg(rows: DataFrame, layers: list[int], legs: list[int], seed: int) -> Iterator[Classifier]:
+    estimator = MultilayerPerceptronClassifier(layers=layers, seed=seed)
+    for passes in legs:
+        model = estimator.setMaxIter(passes).fit(rows)
+        estimator.setInitialWeights(model.weights)
+        yield Classifier(model)

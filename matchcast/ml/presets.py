@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from matchcast.ml.learners import Learner
+import math
+from collections.abc import Mapping, Sequence
+
+from matchcast.ml.learners import SIZES, Learner
 
 _ALL_DATA = {"row_share": 1.0, "feature_share": 1.0}
 
@@ -45,12 +48,6 @@ SUITE_GRIDS = {
     "boosted_leafy": {**_SUITE_BOOSTING, "max_depth": [3, 5, 8, None], "leaves": _LEAVES},
     "boosted_smooth": {**_SUITE_BOOSTING, "min_leaf": [10, 30, 50, 100]},
 }
-_SMALL_BOOSTING = {"rounds": [4], "rate": [0.2], "max_depth": [2, 3]}
-SMALL_SUITE_GRIDS = {
-    "logistic": {"c": [0.01, 0.1]},
-    "forest": {"trees": [10], "max_depth": [4, 6]},
-    **dict.fromkeys(["boosted", "boosted_sampled", "boosted_leafy", "boosted_smooth"], _SMALL_BOOSTING),
-}
 
 # Grids of the model comparison, searched by Brier score.
 _EXPERIMENT_BOOSTING = {
@@ -153,3 +150,14 @@ ADAPTIVE_RANGES = {
     "boosted_leafy": {**_ADAPTIVE_BOOSTING, "max_depth": (3, 15), "leaves": (15, 255), "min_leaf": (5, 100)},
     "boosted_smooth": _ADAPTIVE_BOOSTING,
 }
+
+
+def with_trees(learners: Mapping[str, Learner], trees: int | None) -> dict[str, Learner]:
+    """The learners with ``trees`` trees or rounds each, or as they are."""
+    return {name: learner.with_trees(trees) for name, learner in learners.items()}
+
+
+def up_to_trees(space: Mapping[str, Sequence], trees: int | None) -> dict[str, Sequence]:
+    """A grid or ranges whose numbers of trees or rounds are scaled so that the largest is ``trees``."""
+    scaled = {name: space[name] for name in SIZES if trees is not None and name in space}
+    return {**space, **{name: [math.ceil(n * trees / max(sizes)) for n in sizes] for name, sizes in scaled.items()}}

@@ -1,0 +1,79 @@
+"""Logistic regression with an absolute penalty, by proximal Newton steps.
+
+On collinear features, Spark's solver for this penalty either stops short of the optimum or takes a thousand
+passes. Here each pass sums the loss's gradient and curvature over all rows. They define a quadratic problem
+in as many unknowns as there are features, which is solved exactly, and about six passes reach the optimum.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+
+from matchcast.ml.training_set import TrainingSet
+
+# Tasks receive this code with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_PASSES = 50
+# A step counts as the last if it promises less than this gain in mean loss. The error then left is its square.
+_LAST_GAIN = 1e-9
+# Exactly collinear features leave the curvature singular. Damping shortens steps but does not move the optimum.
+_DAMPING = 1e-9
+
+
+def fit_sparse(train: TrainingSet, class_weights: list[float], l1: float, l2: float, intercept: bool) -> np.ndarray:
+    """The coefficients, and last the intercept, that minimise the mean weighted log loss plus both penalties."""
+    rows = train.rows.select(vector_to_array("features").alias("features"), "label")
+    penalised = np.append(np.ones(len(train.scaler.features)), 0.0)
+    found, weights = np.zeros(len(penalised)), np.array(class_weights) / train.size
+    for _ in range(MAX_PASSES):
+        parts = rows.mapInArrow(partial(_derivatives, found, weights, intercept), "cell long, value double")
+        totals = parts.groupBy("cell").sum("value").toArrow().sort_by("cell")[1].to_numpy().reshape(-1, len(found))
+        gradient, curvature = totals[0] + l2 * penalised * found, totals[1:] + np.diag(l2 * penalised + _DAMPING)
+        before, found = found, _minimise(curvature, curvature @ found - gradient, l1 * penalised, found)
+        if (found - before) @ curvature @ (found - before) < _LAST_GAIN:
+            break
+    return found
+
+
+def _derivatives(
+    coefficients: np.ndarray, weights: np.ndarray, intercept: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the gradient and, in the rows below it, of the matrix of second derivatives."""
+    totals = np.zeros((len(coefficients) + 1, len(coefficients)))
+    for batch in batches:
+        values, labels = batch["features"].flatten().to_numpy(), batch["label"].to_numpy().astype(int)
+        inputs = np.column_stack([values.reshape(len(batch), -1), np.full(len(batch), float(intercept))])
+        chances = 0.5 + 0.5 * np.tanh(inputs @ coefficients / 2)
+        totals[0] += (weights[labels] * (chances - labels)) @ inputs
+        totals[1:] += (inputs.T * (weights[labels] * chances * (1 - chances))) @ inputs
+    yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
+
+
+def _minimise(curvature: np.ndarray, slope: np.ndarray, costs: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The minimum of ``x @ curvature @ x / 2 - slope @ x + costs @ abs(x)``, by an active-set search from ``x``.
+
+    With the signs of the non-zero entries fixed, the minimum solves a linear system. An entry that would
+    change its sign on the way there is set to zero; otherwise the zero that is pulled hardest is released.
+    """
+    signs, free = np.sign(x), (x != 0) | (costs == 0)
+    for _ in range(100 * len(x)):
+        aim = np.zeros(len(x))
+        aim[free] = np.linalg.solve(curvature[np.ix_(free, free)], (slope - costs * signs)[free])
+        if len(crossing := np.flatnonzero(costs * signs * aim < 0)):
+            shares = x[crossing] / (x - aim)[crossing]
+            x, free[crossing[shares.argmin()]] = x + shares.min() * (aim - x), False
+            continue
+        x, pull = aim, slope - curvature @ aim
+        excess = np.where(free, 0, np.abs(pull) - costs)
+        if excess.max() < 1e-12:
+            break
+        free[excess.argmax()], signs[excess.argmax()] = True, np.sign(pull[excess.argmax()])
+    return x

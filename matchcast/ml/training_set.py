@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.ml.axes import PrincipalAxes
 from matchcast.ml.scaling import Scaler
 from matchcast.operators.splits import FOLDS, RANDOM_SEED, fold_sizes, with_folds
 from matchcast.runtime import materialize, run_concurrently
@@ -17,6 +18,8 @@ from matchcast.runtime import materialize, run_concurrently
 # A fit passes over its data hundreds of times, so a partition should be worth a task and still fit in memory.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 500_000
+# Beyond this many partitions they grow instead, since every pass ends by merging their results.
+PREFERRED_PARTITIONS = 256
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -31,6 +34,7 @@ class TrainingSet:
     rows: DataFrame
     scaler: Scaler
     fold_labels: dict[int, tuple[int, int]]
+    axes: PrincipalAxes
 
     @classmethod
     def build(
@@ -52,9 +56,10 @@ class TrainingSet:
         )
         vectors = scaler.transform(examples).select("game_id", "label", "features")
         dealt = with_folds(vectors, folds, seed) if folds > 1 else vectors.withColumn("fold", F.lit(0))
-        spread = dealt.repartition(partitions_for(examples.sparkSession, sum(labels)), "game_id")
+        spread = dealt.repartition(partitions_for(sum(labels)), "game_id")
         rows = materialize(spread.sortWithinPartitions("game_id")).withMetadata("label", _TWO_CLASSES)
-        return cls(rows, scaler, dict(enumerate(zip(*(fold_sizes(count, folds) for count in labels)))))
+        fold_labels = dict(enumerate(zip(*(fold_sizes(count, folds) for count in labels))))
+        return cls(rows, scaler, fold_labels, PrincipalAxes(rows, len(features)))
 
     @property
     def spark(self) -> SparkSession:
@@ -87,17 +92,16 @@ class TrainingSet:
     def without(self, fold: int) -> TrainingSet:
         """The training set made of the other folds."""
         others = {other: labels for other, labels in self.fold_labels.items() if other != fold}
-        return TrainingSet(self.rows.where(f"fold != {fold}"), self.scaler, others)
+        return replace(self, rows=self.rows.where(f"fold != {fold}"), fold_labels=others)
 
     def select(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with only some of the features."""
         places = [self.scaler.features.index(name) for name in features]
         slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=places)
         rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
-        return TrainingSet(rows, self.scaler.select(features), self.fold_labels)
+        return TrainingSet(rows, self.scaler.select(features), self.fold_labels, PrincipalAxes(rows, len(features)))
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """How many partitions an iterative fit of this many rows should have."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(1, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+def partitions_for(rows: int) -> int:
+    """The partitions of an iterative fit. Random draws follow them, so they must not depend on the cluster."""
+    return max(1, min(PREFERRED_PARTITIONS, math.ceil(rows / MIN_PARTITION_ROWS)), math.ceil(rows / MAX_PARTITION_ROWS))

@@ -16,7 +16,7 @@ from matchcast.runtime import materialize, task_count
 SLOT = [*LEAGUE_SEASON, "slot_code"]
 
 # The stages of a tournament, each with the number of games that its teams must win to play the final.
-STAGES = {"last_64": 5, "last_32": 4, "last_16": 3, "quarter_final": 2, "semi_final": 1, "final": 0}
+STAGES = {"last_64": 5, "last_32": 4, "last_16": 3, "last_8": 2, "last_4": 1, "last_2": 0}
 
 
 def slot_sides(slots: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -55,16 +55,20 @@ def opening_games(slots: DataFrame, seeds: DataFrame, forecasts: DataFrame, team
 
 
 def advancement_odds(slots: DataFrame, seeds: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """:func:`odds_from_pairs` for forecasts that name their pair by a matchup id."""
+    return odds_from_pairs(slots, seeds, exact_pairs(forecasts))
+
+
+def odds_from_pairs(slots: DataFrame, seeds: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every slot and team that can get there, the exact chances of reaching it and of winning it.
 
-    Each forecast is joined to the bracket that holds both of its teams, and the brackets are then
-    solved in parallel. A meeting without a forecast is a coin flip, and an unopposed side has a bye.
+    Each pair's ``pred`` is joined to the bracket of its ``season`` that holds both teams, and the brackets are
+    then solved in parallel. A meeting without a forecast is a coin flip, and an unopposed side has a bye.
     """
     sides = materialize(slot_sides(slots, seeds).drop("side"))
     field = sides.where("team_id IS NOT NULL").select(*LEAGUE_SEASON, "team_id")
     meetings = (
-        exact_pairs(forecasts)
-        .join(as_side(field, "team1", LEAGUE_SEASON), ["season", "team1_id"])
+        pairs.join(as_side(field, "team1", LEAGUE_SEASON), ["season", "team1_id"])
         .join(as_side(field, "team2", LEAGUE_SEASON), [*LEAGUE_SEASON, "team2_id"], "left_semi")
         .select(*[F.col(name).alias(name) for name in LEAGUE_SEASON], *PAIR, "pred")
     )
@@ -86,6 +90,9 @@ def title_odds(odds: DataFrame, teams: DataFrame) -> DataFrame:
     }
     entrants = odds.groupBy(*TEAM_SEASON).agg(*named(**stages, champion="min_by(win_prob, games_to_final)"))
     favourite_first = "PARTITION BY league_id, season ORDER BY round(champion, 12) DESC, team_id"
+    # Rounding must not let a later stage look likelier than an earlier one.
+    names = [*STAGES, "champion"]
+    falling = [f"least(1D, {', '.join(names[: at + 1])}) AS {name}" for at, name in enumerate(names)]
     return entrants.join(teams.select("team_id", "team_name"), "team_id", "left").selectExpr(
-        *TEAM_SEASON, "team_name", *STAGES, "champion", f"row_number() OVER ({favourite_first}) AS place"
+        *TEAM_SEASON, "team_name", *falling, f"row_number() OVER ({favourite_first}) AS place"
     )

@@ -1,14 +1,14 @@
 """The sequential step of Elo, which runs inside tasks on games that Spark has grouped and sorted.
 
-Games stream through in Arrow batches; only the teams of the current group are held.
+Games stream through in blocks; between blocks, only the teams of the current group are held. A game has to
+wait only for its own teams' previous games, so each day of a block is played in waves of games that are
+ready, all groups at once. Only the chains of very busy teams remain to be played one by one.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,85 +19,135 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 START_RATING = 1500.0
 
-# A team's rating, its number of games and the day of its last one.
-Standing = tuple[float, int, int]
+# A team's number of games, the day of its last one and its rating after that.
 STANDING_SCHEMA = "team_id bigint, games bigint, last_day_num int, elo double"
 
+BLOCK_GAMES = 1 << 18
+# A wave is worth its overhead if it has this many games, and at least one in this many of those waiting.
+MIN_WAVE_GAMES = 16
+
+# The odds against an upset are 10 to the power of the rating gap over 400, but at most to this one.
+_MAX_EXPONENT = 300.0
+
 
 def closing_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Per group and team: the keys and the columns of ``STANDING_SCHEMA`` after its last game."""
-    for group in _groups(batches, keys):
-        standings: dict[int, Standing] = {}
-        for games in group:
-            _play(games, standings)
-        ratings, played, last_days = zip(*standings.values())
-        yield pa.record_batch(
-            {
-                **{key: pa.repeat(games[key][0], len(standings)) for key in keys},
-                "team_id": pa.array(standings.keys(), pa.int64()),
-                "games": pa.array(played, pa.int64()),
-                "last_day_num": pa.array(last_days, pa.int32()),
-                "elo": pa.array(ratings, pa.float64()),
-            }
-        )
+    ongoing = None
+    for games in _blocks(batches):
+        _, finished, ongoing = _play(games, keys, ongoing)
+        yield finished
+    if ongoing is not None:
+        yield ongoing
 
 
 def pregame_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Every game with its ``game_no`` in the group and both ratings before it, ``w_elo`` and ``l_elo``."""
-    for group in _groups(batches, keys):
-        standings: dict[int, Standing] = {}
-        played = 0
-        for games in group:
-            before = np.array(_play(games, standings))
-            yield (
-                games.append_column("game_no", pa.array(played + 1 + np.arange(len(games)), pa.int64()))
-                .append_column("w_elo", pa.array(before[0::2]))
-                .append_column("l_elo", pa.array(before[1::2]))
-            )
-            played += len(games)
-
-
-def _play(games: pa.RecordBatch, standings: dict[int, Standing]) -> list[float]:
-    """Apply the games to ``standings`` and return the winner's and the loser's rating before each, in turn.
-
-    A team that is new to ``standings`` starts from its ``w_start`` or ``l_start``, where games have those.
+    ongoing = None
+    for games in _blocks(batches):
+        played, _, ongoing = _play(games, keys, ongoing)
+        yield played
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= BLOCK_GAMES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.concat_batches(waiting)
+
+
+def _play(
+    games: pa.RecordBatch, keys: Sequence[str], ongoing: pa.RecordBatch | None
+) -> tuple[pa.RecordBatch, pa.RecordBatch, pa.RecordBatch]:
+    """Play a block. Returns its games with ratings, and the standings of the groups that ended and of the last."""
+    entries = _entries(games, keys, ongoing)
+    size = len(entries["team_id"])
+    winners = np.arange(size - 2 * len(games), size, 2)
+    opens_group = np.append(True, np.any([entries[key][1:] != entries[key][:-1] for key in keys], axis=0))
+    group = np.cumsum(opens_group) - 1
+
+    # An entry takes its rating from the team's previous one, or else from a copy of its own start.
+    team = group * size + pa.array(entries["team_id"]).dictionary_encode().indices.to_numpy()
+    by_team = np.argsort(team, kind="stable")
+    is_first = np.diff(team[by_team], prepend=-1) != 0
+    source = np.empty(size, np.int64)
+    source[by_team] = np.where(is_first, by_team + size, np.roll(by_team, 1))
+    ratings = np.tile(entries["elo"], 2)
+    _settle(ratings, source, winners, games["stake"].to_numpy(), games["day_num"].to_numpy())
+
+    sides_before = np.cumsum(entries["games"]) - entries["games"]
+    game_no = (sides_before - sides_before[opens_group][group])[winners] // 2 + 1
+    played = (
+        games.append_column("game_no", pa.array(game_no))
+        .append_column("w_elo", pa.array(ratings[source[winners]]))
+        .append_column("l_elo", pa.array(ratings[source[winners + 1]]))
+    )
+    last = by_team[np.roll(is_first, -1)]
+    totals = {"games": np.add.reduceat(entries["games"][by_team], np.flatnonzero(is_first)), "elo": ratings[last]}
+    standings = pa.record_batch({name: values[last] for name, values in entries.items()} | totals)
+    ended = np.count_nonzero(group[last] < group[-1])
+    return played, standings.slice(0, ended), standings.slice(ended)
+
+
+def _entries(games: pa.RecordBatch, keys: Sequence[str], ongoing: pa.RecordBatch | None) -> dict[str, np.ndarray]:
+    """The standings so far, then one in their form for each winner and loser in turn.
+
+    A team starts from its ``w_start`` or ``l_start``, where games have those.
     """
-    teams, sides, played = np.unique(_in_turn(games, "team_id"), return_inverse=True, return_counts=True)
-    last_sides = np.zeros(len(teams), dtype=int)
-    np.maximum.at(last_sides, sides, np.arange(len(sides)))
-    has_starts = "w_start" in games.schema.names
-    starts = _in_turn(games, "start")[last_sides] if has_starts else np.full(len(teams), START_RATING)
-    earlier = [standings.get(team, (start, 0, 0)) for team, start in zip(teams.tolist(), starts.tolist())]
-
-    ratings, before = [standing[0] for standing in earlier], []
-    # The chance of an upset is 1 / (1 + 10 ** (gap / 400)). Written with tanh, it cannot overflow.
-    tanh, steepness = math.tanh, math.log(10) / 800
-    for winner, loser, stake in zip(sides[0::2].tolist(), sides[1::2].tolist(), games["stake"].to_numpy().tolist()):
-        before += ratings[winner], ratings[loser]
-        gap = ratings[winner] - ratings[loser]
-        change = stake * 2.2 / (2.2 + gap / 1000.0) * (0.5 - 0.5 * tanh(gap * steepness))
-        ratings[winner] += change
-        ratings[loser] -= change
-
-    played += [standing[1] for standing in earlier]
-    last_days = games["day_num"].to_numpy()[last_sides // 2]
-    standings.update(zip(teams.tolist(), zip(ratings, played.tolist(), last_days.tolist())))
-    return before
-
-
-def _in_turn(games: pa.RecordBatch, name: str) -> np.ndarray:
-    return np.column_stack([games[f"{side}_{name}"].to_numpy() for side in "wl"]).ravel()
-
-
-def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Regroup sorted batches: one lazy run of batch slices for each value of the keys."""
-
-    def slices() -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            values = np.column_stack([batch[key].to_numpy() for key in keys])
-            cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-            for start, stop in pairwise([0, *cuts, len(batch)]):
-                yield values[start].tolist(), batch.slice(start, stop - start)
-
-    for _, run in groupby(slices(), key=lambda item: item[0]):
-        yield (games for _, games in run)
+
+    def in_turn(name: str) -> np.ndarray:
+        return np.column_stack([games[f"{side}_{name}"].to_numpy() for side in "wl"]).ravel()
+
+    sides = {
+        **{key: games[key].to_numpy().repeat(2) for key in keys},
+        "team_id": in_turn("team_id"),
+        "games": np.ones(2 * len(games), np.int64),
+        "last_day_num": games["day_num"].to_numpy().repeat(2),
+        "elo": in_turn("start") if "w_start" in games.schema.names else np.full(2 * len(games), START_RATING),
+    }
+    if ongoing is None:
+        return sides
+    return {name: np.concatenate([ongoing[name].to_numpy(), values]) for name, values in sides.items()}
+
+
+def _settle(ratings: np.ndarray, source: np.ndarray, winners: np.ndarray, stakes: np.ndarray, days: np.ndarray) -> None:
+    """Write both ratings after each game into its winner's entry and the next, which is the loser's."""
+    known = np.ones(len(ratings), bool)
+    known[winners] = known[winners + 1] = False
+    by_day = np.argsort(days, kind="stable")
+    for day in np.split(by_day, np.flatnonzero(np.diff(days[by_day])) + 1):
+        waiting, stake = winners[day], stakes[day]
+        while True:
+            ready = known[source[waiting]] & known[source[waiting + 1]]
+            wave = waiting[ready]
+            if len(wave) < max(MIN_WAVE_GAMES, len(waiting) / MIN_WAVE_GAMES):
+                break
+            _play_at_once(ratings, source, wave, stake[ready])
+            known[wave] = known[wave + 1] = True
+            waiting, stake = waiting[~ready], stake[~ready]
+        _play_in_turn(ratings, source, waiting, stake)
+        known[waiting] = known[waiting + 1] = True
+
+
+def _play_at_once(ratings: np.ndarray, source: np.ndarray, winners: np.ndarray, stakes: np.ndarray) -> None:
+    winner, loser = ratings[source[winners]], ratings[source[winners + 1]]
+    gap = winner - loser
+    change = _change(stakes, gap, np.float_power(10.0, np.minimum(gap / 400, _MAX_EXPONENT)))
+    ratings[winners], ratings[winners + 1] = winner + change, loser - change
+
+
+def _play_in_turn(ratings: np.ndarray, source: np.ndarray, winners: np.ndarray, stakes: np.ndarray) -> None:
+    values, columns = memoryview(ratings), (winners, source[winners], source[winners + 1], stakes)
+    for entry, winner, loser, stake in zip(*(column.tolist() for column in columns)):
+        gap = values[winner] - values[loser]
+        change = _change(stake, gap, 10.0 ** min(gap / 400, _MAX_EXPONENT))
+        values[entry], values[entry + 1] = values[winner] + change, values[loser] - change
+
+
+def _change(stake, gap, odds):
+    """The points that change hands, for single games or arrays of them."""
+    return stake * 2.2 / (2.2 + gap / 1000) / (1 + odds)

@@ -1,4 +1,4 @@
-"""The three feature sets: basic (17 features), advanced (49) and career (19).
+"""The feature sets: seed (4 features), basic (17), advanced (49) and career (19).
 
 Each comes as labelled tournament games to train on and as possible pairs to score. Both forms go
 through the same projection, so a model is scored on exactly what it was trained on.
@@ -21,18 +21,21 @@ from matchcast.operators.games import (
     SIDES,
     TEAM_SEASON,
     canonical_matchups,
+    in_league_seasons,
     join_sides,
     league_seasons,
     with_is_men,
 )
 from matchcast.operators.pairs import DIVISION, league_pairs
 from matchcast.operators.records import season_stats
-from matchcast.operators.seeds import parse_seeds
+from matchcast.operators.seeds import parse_seeds, seed_matchups
 from matchcast.operators.skew import Groups
 from matchcast.runtime import materialize
 
 EXAMPLE_KEYS = ["game_id", *LEAGUE_SEASON, *PAIR, "label"]
 
+SEED_FEATURES = ["is_men", "team1_seed", "team2_seed", "seed_diff"]
+
 BASIC_STATS = ["win_pct", "ppg", "opp_ppg", "margin_pg", "neutral_win_pct", "margin_std"]
 _BASIC_GAPS = ["seed", "win_pct", "ppg", "opp_ppg"]
 BASIC_FEATURES = [
@@ -69,6 +72,34 @@ ADVANCED_FEATURES = [
 _CAREER_STATS = [*careers.RECORD_COLUMNS, *careers.EFFICIENCY_COLUMNS, *careers.HISTORY_COLUMNS]
 CAREER_FEATURES = [f"{stat}_diff" for stat in _CAREER_STATS]
 
+# The sets that are built from regular-season results, tournament games, seeds and teams.
+SEASON_FEATURE_SETS = {"seed": SEED_FEATURES, "basic": BASIC_FEATURES, "advanced": [*ADVANCED_FEATURES, "is_men"]}
+
+
+def season_examples(
+    feature_set: str, results: DataFrame, tourney: DataFrame, seeds: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """The labelled games with one of the ``SEASON_FEATURE_SETS``."""
+    _require_season_set(feature_set)
+    if feature_set == "seed":
+        return seed_matchups(tourney, parse_seeds(seeds)).select(*EXAMPLE_KEYS, *SEED_FEATURES)
+    return (basic_examples if feature_set == "basic" else advanced_examples)(results, tourney, seeds, teams)
+
+
+def season_pairs(feature_set: str, results: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every possible pair with one of the ``SEASON_FEATURE_SETS``, for the newest season and its seeding."""
+    _require_season_set(feature_set)
+    newest = profiles.in_newest_season(results)
+    results, seeds = results.where(newest), seeds.where(newest)
+    if feature_set == "advanced":
+        return advanced_pairs(teams, advanced_profiles(league_seasons(results), seeds, teams))
+    if feature_set == "basic":
+        return basic_pairs(results, teams, seeds)
+    values = _seeds_as(seeds, "seed_value").drop("season")
+    entrants = teams.select(*DIVISION, "team_id").join(values, ["league_id", "team_id"], "left")
+    pairs = league_pairs(materialize(entrants.fillna({"seed": MIDDLE_SEED})))
+    return _with_gaps(pairs, ["seed"]).select(*DIVISION, *PAIR, *SEED_FEATURES)
+
 
 def basic_examples(results: DataFrame, tourney: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
     """Basic features of the tournament games between listed teams, in seasons with regular results."""
@@ -85,13 +116,13 @@ def basic_pairs(results: DataFrame, teams: DataFrame, seeds: DataFrame | None =
     unless ``seeds`` is given.
     """
     keys = ["league_id", "team_id"]
-    stats = season_stats(profiles.latest_snapshot(results).rows, keys).select(*keys, *BASIC_STATS)
+    latest = profiles.latest_seasons(results)
+    stats = season_stats(in_league_seasons(results, latest), keys).select(*keys, *BASIC_STATS)
     entrants = teams.select(*DIVISION, "team_id").join(stats, keys, "left").fillna(0.0, BASIC_STATS)
     if seeds is None:
         entrants = entrants.withColumn("seed", F.lit(MIDDLE_SEED))
     else:
-        latest = seeds.join(profiles.latest_seasons(results), LEAGUE_SEASON, "left_semi")
-        lines = _seeds_as(latest, "seed_line").drop("season")
+        lines = _seeds_as(seeds.join(latest, LEAGUE_SEASON, "left_semi"), "seed_line").drop("season")
         entrants = entrants.join(lines, keys, "left").fillna({"seed": WORST_SEED})
     return _with_gaps(league_pairs(materialize(entrants)), _BASIC_GAPS).select(*DIVISION, *PAIR, *BASIC_FEATURES)
 
@@ -109,8 +140,8 @@ def advanced_games(tourney: DataFrame, team_profiles: DataFrame) -> DataFrame:
 
 
 def advanced_examples(results: DataFrame, tourney: DataFrame, seeds: DataFrame, teams: DataFrame) -> DataFrame:
-    """:func:`advanced_games` straight from the input tables. A large league without a tournament costs no work."""
-    team_profiles = advanced_profiles(league_seasons(results).needed_by(tourney), seeds, teams)
+    """:func:`advanced_games` straight from the input tables. A season without a tournament costs no work."""
+    team_profiles = advanced_profiles(league_seasons(in_league_seasons(results, tourney)), seeds, teams)
     return advanced_games(tourney, materialize(team_profiles))
 
 
@@ -145,6 +176,11 @@ def career_pairs(career_stats: DataFrame, tourney: DataFrame, teams: DataFrame)
     return pairs.select("league_id", *PAIR, "team1_name", "team2_name", *CAREER_FEATURES)
 
 
+def _require_season_set(feature_set: str) -> None:
+    if feature_set not in SEASON_FEATURE_SETS:
+        raise ValueError(f"The feature set is {feature_set!r}, but must be one of {list(SEASON_FEATURE_SETS)}")
+
+
 def _seeds_as(seeds: DataFrame, number: str) -> DataFrame:
     return parse_seeds(seeds).selectExpr(*TEAM_SEASON, f"{number} AS seed")
 

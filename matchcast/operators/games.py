@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchcast.operators.skew import Groups
+from matchcast.operators.skew import Groups, join_summary
 
 LEAGUE_SEASON = ["league_id", "season"]
 TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
@@ -70,6 +71,18 @@ def league_seasons(results: DataFrame) -> Groups:
     return Groups.measure(results, LEAGUE_SEASON)
 
 
+def seasons_of(rows: DataFrame) -> list[int]:
+    """The years that occur as ``season``. They are few, however many leagues there are."""
+    return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
+def in_league_seasons(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the league seasons that occur in ``wanted``. The years are literals, so scans can skip files."""
+    in_years = rows.where(F.col("season").isin(seasons_of(wanted)))
+    matching = join_summary(in_years, wanted.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi")
+    return matching.select(*rows.columns)
+
+
 def as_side(teams: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
     """Rename a per-team table for one side: ``team_id`` to ``team1_id``, ``elo`` to ``team1_elo`` and so on."""
     return teams.toDF(*[name if name in shared else f"{side}_{name.removeprefix('team_')}" for name in teams.columns])

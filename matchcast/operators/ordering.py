@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
+from matchcast.operators.skew import join_summary
 from matchcast.runtime import materialize
 
 
@@ -28,8 +29,8 @@ def running_totals(
     by sampling, so they are balanced however the values are distributed. Only a group that is cut
     needs totals from other slices, which bounds their broadcast at two rows per cut.
 
-    For a fixed number of groups, ``slice_by`` can name ready-made slices instead: a column that
-    never falls along ``order`` and has a few values per task.
+    ``slice_by`` can name ready-made slices instead: a column that never falls along ``order``. Their
+    totals are broadcast only if they prove to be few.
     """
     sliced = placed = rows
     if slice_by is None:
@@ -43,11 +44,13 @@ def running_totals(
         placed = sliced.repartitionById(slices, slice_by)
 
     local = _by_window(placed, [*keys, slice_by], order, amounts)
-    offsets = F.broadcast(_offsets(sliced, keys, amounts, slice_by))
+    offsets, place = _offsets(sliced, keys, amounts, slice_by), [*keys, slice_by]
+    if sliced is rows:
+        joined = join_summary(local, offsets, place, "left")
+    else:
+        joined = local.join(F.broadcast(offsets), place, "left")
     added = [f"{name}_{kind}" for kind in ("before", "total") for name in amounts]
-    return local.join(offsets, [*keys, slice_by], "left").selectExpr(
-        *rows.columns, *[f"{name} + coalesce(_more_{name}, 0) AS {name}" for name in added]
-    )
+    return joined.selectExpr(*rows.columns, *[f"{name} + coalesce(_more_{name}, 0) AS {name}" for name in added])
 
 
 def row_numbers(

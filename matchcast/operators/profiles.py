@@ -11,7 +11,7 @@ from matchcast.functions import double, doubles, named
 from matchcast.functions.seeds import MIDDLE_SEED
 from matchcast.operators.elo import elo_ratings
 from matchcast.operators.elo_fold import START_RATING
-from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons
+from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, in_league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.records import PER_GAME, season_stats
 from matchcast.operators.schedule import season_form
@@ -45,20 +45,27 @@ def for_listed_teams(stats: DataFrame, results: DataFrame, teams: DataFrame) ->
     )
 
 
+def form_and_ratings(seasons: Groups) -> DataFrame:
+    """Every statistic of every team that played. The windows and the Elo fold read one shuffle of the games."""
+    ratings = elo_ratings(seasons, also_read=["w_loc"]).drop("games")
+    # An inner join would push a filter into one reader's scan, and so keep the two from being the same.
+    return season_form(seasons).join(ratings, TEAM_SEASON, "left").select(*TEAM_SEASON, *SEASON_COLUMNS)
+
+
 def team_season_stats(seasons: Groups, teams: DataFrame) -> DataFrame:
     """From :func:`.games.league_seasons`: every statistic, for every listed team and season of its league."""
-    stats = season_form(seasons).join(elo_ratings(seasons).drop("games"), TEAM_SEASON)
-    return for_listed_teams(stats.select(*TEAM_SEASON, *SEASON_COLUMNS), seasons.rows, teams)
+    stats = materialize(form_and_ratings(seasons))
+    return for_listed_teams(stats, stats, teams)
 
 
 def latest_seasons(results: DataFrame) -> DataFrame:
-    """Each league's latest season with results."""
-    return results.groupBy("league_id").agg(*named(season="max(season)"))
+    """Each league's latest season with results, computed once."""
+    return materialize(results.groupBy("league_id").agg(*named(season="max(season)")))
 
 
-def latest_snapshot(rows: DataFrame) -> Groups:
+def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows, whether games or statistics, of each league's own latest season."""
-    return league_seasons(rows).only(latest_seasons(rows))
+    return in_league_seasons(rows, latest_seasons(rows))
 
 
 def in_newest_season(results: DataFrame) -> Column:
@@ -68,12 +75,13 @@ def in_newest_season(results: DataFrame) -> Column:
 
 def imputed_profiles(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's latest season. An idle team gets the means of its league's listed teams that played."""
-    stats = season_stats(latest_snapshot(results).rows, ["league_id", "team_id"])
+    latest = latest_seasons(results)
+    stats = season_stats(in_league_seasons(results, latest), ["league_id", "team_id"])
     listed = teams.select("league_id", "team_id").join(
         stats.select("league_id", "team_id", *BLANK_PROFILE), ["league_id", "team_id"], "left"
     )
     means = listed.groupBy("league_id").agg(*named(**{f"mean_{name}": f"avg({name})" for name in BLANK_PROFILE}))
-    leagues = means.join(latest_seasons(results), "league_id", "left")
+    leagues = means.join(latest, "league_id", "left")
     by_league = Groups.measure(teams, ["league_id"]).with_rows(listed)
     return by_league.lookup(leagues, "left").selectExpr(
         "team_id",

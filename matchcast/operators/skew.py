@@ -20,6 +20,7 @@ LARGE_GROUP_SETTING = "spark.matchcast.largeGroupRows"
 LARGE_GROUP_ROWS = 1_000_000
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROW_BYTES = 1024
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A group at the limit is judged by this many of its rows, which tells its size to about 5%.
@@ -80,19 +81,6 @@ class Groups:
         """Other rows, whose large groups are taken to be the same."""
         return Groups(rows, self.keys, self.large)
 
-    def needed_by(self, others: DataFrame) -> Groups:
-        """Leave out the large groups whose key does not occur in ``others``, and so spare their work."""
-        if not self.large:
-            return self
-        used = self._match(others.select(*self.keys), self.large, "left_semi").distinct().collect()
-        needed = {key: self.large[key] for key in map(tuple, used)}
-        return Groups(self._match(self.rows, self.large.keys() - needed.keys(), "left_anti"), self.keys, needed)
-
-    def only(self, table: DataFrame) -> Groups:
-        """Just the groups that occur in a table with one row per key."""
-        needed = self.needed_by(table)
-        return needed.with_rows(needed.lookup(table, "left_semi"))
-
     def _match(self, rows: DataFrame, groups: Iterable[tuple], how: str) -> DataFrame:
         return rows.join(F.broadcast(self._listed(groups)), self.keys, how).select(*rows.columns)
 
@@ -105,7 +93,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Spark cannot foresee that a summary of a huge table is tiny, and would start by shuffling the rows.
     """
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    # An oversized row is blanked where it is, so that what is fetched is bounded in bytes too.
+    row = F.struct("*")
+    slim = summary.select(F.when(F.octet_length(F.to_json(row)) <= MAX_BROADCAST_ROW_BYTES, row).alias("row"))
+    head = slim.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES or head["row"].null_count:
         return Groups.measure(rows, keys).lookup(summary, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
+    fetched = rows.sparkSession.createDataFrame(head, slim.schema).select("row.*")
+    return rows.join(F.broadcast(fetched), list(keys), how)

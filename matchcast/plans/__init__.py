@@ -1,5 +1,5 @@
 """Ready-made queries and jobs. Each takes a session and a data folder and returns a DataFrame.
 
 Those that write files take an ``output_dir``; without one they use a new folder in the cluster's
-shared folder. Those that train trees or networks take a ``budget``.
+shared folder. Those that train trees take their number as ``trees``.
 """

@@ -1,25 +1,31 @@
-"""Combining and correcting the game forecasts of outside models."""
+"""Combining and correcting the game forecasts of outside models.
+
+Every job that finds blend weights also saves them in ``ensemble.json``, for :func:`score_saved_blend`.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.probability import is_probability, weighted_sum
+from matchcast.functions.probability import is_probability, predicted_class, weighted_sum
 from matchcast.ml.calibration import calibrate_forecasts
 from matchcast.ml.ensembles import blend_coefficients
 from matchcast.operators import blends, metrics, splits
 from matchcast.plans.matchups import labelled_games
 from matchcast.runtime import materialize, output_folder, run_concurrently, small_frame
-from matchcast.sources import sinks
+from matchcast.sources import files, sinks
 from matchcast.sources.tables import read_table
 
 _REPORT_SCHEMA = (
     "method string, games bigint, brier double, log_loss double, auc double, "
     "best_model string, best_brier double, improvement double"
 )
+_BLEND_FIELDS = "method: string, members: bigint, team1_win_prob: double"
 
 
 def _members(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str], DataFrame]:
@@ -54,7 +60,9 @@ def blend_inverse_brier(
         shares = [float(weights.get(name, 0.0)) for name in names]
         blend = weighted_sum(columns, shares)
     summary = small_frame(spark, zip(names, briers, shares), "model_name string, brier double, weight double")
-    sinks.write_summary(summary, f"{output_folder(spark, 'blend', output_dir)}/weights")
+    folder = output_folder(spark, "blend", output_dir)
+    sinks.write_summary(summary, f"{folder}/weights")
+    _save_blends(spark, names, {"weighted_average": shares}, folder)
     return table.where("is_forecast").select("game_id", "label", blend.alias("pred"))
 
 
@@ -76,6 +84,7 @@ def blend_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
     scores = metrics.evaluate(played.withColumn("pred", weighted_sum(columns, weights)), [], ["brier", "log_loss"])
     folder = output_folder(spark, "blend", output_dir)
     sinks.write_summaries(spark, {"weights": summary, "blend_scores": scores}, folder)
+    _save_blends(spark, names, {"logistic_weights": weights}, folder)
     return summary
 
 
@@ -88,26 +97,22 @@ def ensemble_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     names, columns, table = _members(spark, data_dir)
     played = materialize(table.where("label IS NOT NULL"))
     briers = blends.member_briers(played, columns)
-    if not briers or briers[0] is None:
+    folder = output_folder(spark, "ensemble", output_dir)
+    methods = _average_weights(names, briers)
+    _save_blends(spark, names, methods, folder)
+    if not methods:
         return small_frame(spark, [], _REPORT_SCHEMA)
     best_brier, best_model, best_column = min(zip(briers, names, columns))
-    methods = {
-        "simple_average": blends.normalized([1.0] * len(names)),
-        "weighted_average": blends.inverse_brier_weights(briers),
-    }
     blended = played.withColumns({method: blends.convex_blend(columns, shares) for method, shares in methods.items()})
     scored = blended.withColumn("best_member", F.col(best_column)).unpivot(
         "label", [*methods, "best_member"], "method", "pred"
     )
 
-    folder = output_folder(spark, "ensemble", output_dir)
     leading = ["game_id", "label", *methods]
     tables = {
         "predictions": blended.select(*leading, *columns).toDF(*_distinct_headers([*leading, *names])),
         "calibration": metrics.calibration_table(scored, ["method"]),
     }
-    weights = {method: dict(zip(names, shares)) for method, shares in methods.items()}
-    sinks.write_json(spark, {"best_member": best_model, "weights": weights}, f"{folder}/ensemble.json")
     # Equal blends can differ in their last digits, so they are rounded before they are ranked.
     report, _ = run_concurrently(
         spark,
@@ -119,6 +124,58 @@ def ensemble_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def score_saved_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, blend_dir: str | None = None
+) -> DataFrame:
+    """Forecast games by a saved blend of the outside models, with a row for each game and saved method.
+
+    ``blend_dir`` is the output folder of :func:`ensemble_report`, :func:`blend_inverse_brier` or
+    :func:`blend_logistic`. With it, all games in ``game_forecasts`` are scored and no outcome is read. Without
+    it, the plain and the weighted mean are first saved, and the games that have no result yet are scored.
+    Models that a blend does not know are ignored, and a member without a valid forecast says 0.5.
+    """
+    forecasts = read_table(spark, data_dir, "game_forecasts")
+    if blend_dir is None:
+        blend_dir = output_folder(spark, "ensemble", output_dir)
+        names, columns, table = _members(spark, data_dir)
+        _save_blends(spark, names, _average_weights(names, blends.member_briers(table, columns)), blend_dir)
+        forecasts = forecasts.join(labelled_games(spark, data_dir), "game_id", "left_anti")
+    methods = _load_blends(spark, blend_dir)
+    members = sorted({name for weights in methods.values() for name in weights})
+    columns = dict(zip(members, blends.member_columns(members)))
+
+    def blend(method: str, weights: dict[str, float]) -> Column:
+        combine = blends.convex_blend if blends.is_convex(list(weights.values())) else weighted_sum
+        chance = combine([columns[name] for name in weights], list(weights.values()))
+        return F.struct(F.lit(method), F.lit(len(weights)), chance)
+
+    each = F.array(*starmap(blend, methods.items())).cast(f"array<struct<{_BLEND_FIELDS}>>")
+    scored = blends.member_table(forecasts, None, members).select("game_id", F.inline(each))
+    winner = predicted_class(F.round("team1_win_prob", 9), win_at_half=True)
+    return scored.withColumns({"team2_win_prob": 1 - F.col("team1_win_prob"), "predicted_class": winner})
+
+
+def _average_weights(names: Sequence[str], briers: Sequence[float | None]) -> dict[str, list[float]]:
+    """The weights of the plain and of the weighted mean. Without played games there are none."""
+    if not briers or briers[0] is None:
+        return {}
+    return {
+        "simple_average": blends.normalized([1.0] * len(names)),
+        "weighted_average": blends.inverse_brier_weights(briers),
+    }
+
+
+def _save_blends(spark: SparkSession, names: Sequence[str], methods: Mapping[str, list[float]], folder: str) -> None:
+    weights = {method: dict(zip(names, shares)) for method, shares in methods.items()}
+    sinks.write_json(spark, {"weights": weights}, f"{folder}/ensemble.json")
+
+
+def _load_blends(spark: SparkSession, folder: str) -> dict[str, dict[str, float]]:
+    if not files.exists(spark, f"{folder}/ensemble.json"):
+        raise FileNotFoundError(f"There is no saved blend at {folder}; run one of the blending jobs first")
+    return json.loads(files.read_text(spark, f"{folder}/ensemble.json"))["weights"]
+
+
 def _distinct_headers(names: Sequence[str]) -> list[str]:
     """Spark writes no two columns whose names differ only by case, so later ones get underscores."""
     headers: dict[str, str] = {}

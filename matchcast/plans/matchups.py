@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.ml.scaling import moments, standardize
 from matchcast.operators import conferences, features, pairs, seeds, splits
+from matchcast.operators.features import SEED_FEATURES
 from matchcast.operators.games import PAIR, canonical_matchups, league_seasons, with_is_men
 from matchcast.operators.profiles import in_newest_season
 from matchcast.runtime import output_folder
@@ -15,7 +16,6 @@ from matchcast.sources import sinks
 from matchcast.sources.tables import read_table, read_tables
 
 FEATURE_TABLES = ("regular_results", "tourney_results", "tourney_seeds", "teams")
-SEED_FEATURES = ["is_men", "team1_seed", "team2_seed", "seed_diff"]
 
 
 def labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Single models on the basic features: fitted, validated, calibrated and stacked."""
+"""Single models on the basic features: fitted, validated, calibrated and stacked.
+
+Where a job takes ``trees``, that replaces the standard number of trees or rounds of each of its models.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.ml import presets, validation
-from matchcast.ml.budget import QUICK, Budget
 from matchcast.ml.bundle import ModelSet
 from matchcast.ml.calibration import CrossCalibration
 from matchcast.ml.ensembles import Stacking
@@ -64,19 +66,19 @@ def fit_logistic(
 
 
 def fit_forest(
-    spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS, trees: int | None = None
 ) -> DataFrame:
     """Fit a random forest and forecast the held-out games."""
-    learner = budget.fitted_to(Learner("forest"))
+    learner = Learner("forest").with_trees(trees)
     forecasts = _forecast_holdout(*basic_holdout(spark, data_dir, holdout_seasons, folds=1), {"pred": learner})
     return forecasts.select(*_GAME, F.lit(learner.settings["trees"]).alias("trees"), "pred")
 
 
 def fit_boosted(
-    spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS, trees: int | None = None
 ) -> DataFrame:
     """Fit three variants of gradient-boosted trees and forecast the held-out games with each."""
-    learners = {variant: budget.fitted_to(Learner(variant)) for variant in BOOSTED_VARIANTS}
+    learners = {variant: Learner(variant).with_trees(trees) for variant in BOOSTED_VARIANTS}
     forecasts = _forecast_holdout(*basic_holdout(spark, data_dir, holdout_seasons, folds=1), learners)
     return forecasts.unpivot(_GAME, list(learners), "variant", "pred").select(
         "game_id", "variant", "season", "label", F.lit(learners["boosted"].settings["rounds"]).alias("rounds"), "pred"
@@ -88,17 +90,17 @@ def fit_neural_net(
     data_dir: str,
     holdout_seasons: Sequence[int] = HOLDOUT_SEASONS,
     hidden_layers: Sequence[int] = (50,),
-    budget: Budget = QUICK,
+    passes: int = 1000,
 ) -> DataFrame:
     """Fit a small feed-forward network and forecast the held-out games."""
-    learner = budget.fitted_to(Learner("neural", hidden_layers=hidden_layers))
+    learner = Learner("neural", hidden_layers=hidden_layers, passes=passes)
     forecasts = _forecast_holdout(*basic_holdout(spark, data_dir, holdout_seasons, folds=1), {"pred": learner})
     return forecasts.select(*_GAME, F.lit(list(hidden_layers)).alias("hidden_layers"), "pred")
 
 
-def cross_validate(spark: SparkSession, data_dir: str, family: str = "logistic", budget: Budget = QUICK) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, family: str = "logistic", trees: int | None = None) -> DataFrame:
     """Estimate a model's accuracy, Brier score, log loss and AUC by five-fold stratified cross-validation."""
-    recipes = {family: budget.fitted_to(Learner(family))}
+    recipes = {family: Learner(family).with_trees(trees)}
     train = basic_training_set(spark, data_dir)
     scores = validation.cross_validate(train, recipes, metrics.METRICS)[family].test
     return small_frame(
@@ -109,13 +111,15 @@ def cross_validate(spark: SparkSession, data_dir: str, family: str = "logistic",
     )
 
 
-def out_of_fold(spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK) -> DataFrame:
+def out_of_fold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
     """Give every game a forecast from a logistic, a forest and a boosted model that never saw it.
 
     Each member's Brier score and log loss go to ``out_of_fold_scores``.
     """
     train = basic_training_set(spark, data_dir)
-    members = budget.fitted_to_all(presets.STACK_MEMBERS)
+    members = presets.with_trees(presets.STACK_MEMBERS, trees)
     chances = materialize(validation.out_of_fold(train, validation.fit_folds(train, members)))
     forecasts = validation.by_model(chances, list(members), ["game_id", "label", "fold"])
     scores = metrics.evaluate(forecasts, metrics=["brier", "log_loss"])
@@ -128,10 +132,10 @@ def calibrate_cv(
     data_dir: str,
     holdout_seasons: Sequence[int] = HOLDOUT_SEASONS,
     family: str = "logistic",
-    budget: Budget = QUICK,
+    trees: int | None = None,
 ) -> DataFrame:
     """Calibrate a model of any family by five-fold isotonic calibration and forecast the held-out games."""
-    recipe = CrossCalibration(budget.fitted_to(Learner(family)))
+    recipe = CrossCalibration(Learner(family).with_trees(trees))
     train, holdout = basic_holdout(spark, data_dir, holdout_seasons)
     calibrated = recipe.fit(train)
     forecasts = ModelSet(train.scaler, {**calibrated.members, "pred": calibrated}).score(holdout)
@@ -143,14 +147,14 @@ def stack_models(
     data_dir: str,
     output_dir: str | None = None,
     holdout_seasons: Sequence[int] = HOLDOUT_SEASONS,
-    budget: Budget = QUICK,
+    trees: int | None = None,
 ) -> DataFrame:
     """Stack a logistic, a forest and a boosted model under a logistic one and forecast the held-out games.
 
     The members, ranked by their absolute meta-coefficient, go to ``member_ranking``.
     """
     train, holdout = basic_holdout(spark, data_dir, holdout_seasons)
-    stack = Stacking(budget.fitted_to_all(presets.STACK_MEMBERS)).fit(train)
+    stack = Stacking(presets.with_trees(presets.STACK_MEMBERS, trees)).fit(train)
     ranking = importance_table(spark, ModelSet(train.scaler, {"stack": stack}))
     sinks.write_summary(ranking, f"{output_folder(spark, 'stack', output_dir)}/member_ranking")
     models = {**{f"{name}_pred": member for name, member in stack.members.items()}, "pred": stack}
@@ -158,10 +162,10 @@ def stack_models(
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, family: str = "logistic", budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, family: str = "logistic", trees: int | None = None
 ) -> DataFrame:
     """Retrain before each season on all earlier tournaments and measure the forecasts that would have been made."""
-    learner = budget.fitted_to(Learner(family))
+    learner = Learner(family).with_trees(trees)
     examples = materialize(basic_features(spark, data_dir))
 
     def backtest(season: int) -> tuple | None:

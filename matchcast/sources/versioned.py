@@ -7,6 +7,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -17,18 +18,31 @@ from pyspark.sql.types import StructType
 
 from matchcast.sources import files
 
+COMPACT_EVERY = 32
+
 log = logging.getLogger(__name__)
 
 
 class VersionedTable:
-    """A table made of numbered versions, each of which adds rows or replaces them all."""
+    """A table made of numbered versions, each of which adds rows or replaces them all.
+
+    Every ``compact_every`` additions the table is written out whole, which bounds the cost of reading it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.partition_by = partition_by
+        self.compact_every = compact_every
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -36,7 +50,13 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows as the given version, by default the next one."""
-        self._commit(rows, version, "append")
+        version = self._next_version() if version is None else version
+        folders = self._live_folders(before=version)
+        if len(folders) < self.compact_every:
+            self._commit(rows, version, "append")
+            return
+        incoming = rows.select(*self.columns, F.lit(version).alias("version"))
+        self.replace(self._compacted(self._scan(folders).drop("write").unionByName(incoming)), version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -54,9 +74,17 @@ class VersionedTable:
         markers = (name.split("-", 1) for name in files.file_names(self.spark, f"{self.path}/_commits"))
         return dict(sorted((int(version), write) for version, write in markers))
 
-    def _live_folders(self) -> list[str]:
+    def _next_version(self) -> int:
+        return max(self._commits(), default=-1) + 1
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
         folders: list[str] = []
         for version, write in self._commits().items():
+            if before is not None and version >= before:
+                break
             if write.startswith("replace"):
                 folders = []
             folders.append(self._folder(version, write))
@@ -69,21 +97,41 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, version bigint, write string")
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        if version is None:
-            version = max(self._commits(), default=-1) + 1
+    def _commit(self, rows: DataFrame, version: int | None, kind: str, note: str = "") -> None:
+        version = self._next_version() if version is None else version
         write = f"{kind}-{uuid.uuid4().hex[:12]}"
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(self._folder(version, write))
-        files.write_text(self.spark, f"{self.path}/_commits/{version}-{write}", "")
+        files.write_text(self.spark, f"{self.path}/_commits/{version}-{write}", note)
         log.info("Committed version %d of %s", version, self.path)
 
 
+class SeasonTable(VersionedTable):
+    """A table that is stored by season, so that a change rewrites only the seasons that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, ["season"])
+
+    def replace_seasons(self, rows: DataFrame, seasons: Sequence[int]) -> None:
+        """Make ``rows`` the whole content of some seasons."""
+        self._commit(rows, None, "seasons", json.dumps(list(seasons)))
+
+    def read(self) -> DataFrame:
+        """Each season as it was last written."""
+        rewritten = {
+            season: version
+            for version, write in self._commits().items()
+            if write.startswith("seasons")
+            for season in json.loads(files.read_text(self.spark, f"{self.path}/_commits/{version}-{write}"))
+        }
+        current = [f"(season != {season} OR version >= {version})" for season, version in rewritten.items()]
+        return self._scan(self._live_folders()).where(" AND ".join(["true", *current])).select(*self.columns)
+
+
 class KeyedTable(VersionedTable):
     """A table with one row per key. An upsert writes only the changed rows.
 
     Of several rows for a key, readers see the one with the highest ``newest_by``, or none if that
-    one meets ``deleted_when``. Every ``compact_every`` upserts the table is written out whole,
-    which bounds the cost of reading it.
+    one meets ``deleted_when``.
     """
 
     def __init__(
@@ -94,31 +142,26 @@ class KeyedTable(VersionedTable):
         keys: Sequence[str],
         newest_by: str = "version",
         deleted_when: str = "false",
-        compact_every: int = 32,
+        compact_every: int = COMPACT_EVERY,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by, compact_every)
         self.keys = keys
         self.newest_by = newest_by
         self.deleted_when = deleted_when
-        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert, overwrite or delete rows, at most one per key."""
-        folders = self._live_folders()
-        if len(folders) < self.compact_every:
-            self.append(rows, version)
-            return
-        incoming = rows.select(*self.columns, F.lit(max(self._commits()) + 1).alias("version"))
-        self.replace(self._newest(self._scan(folders).drop("write").unionByName(incoming)), version)
+        self.append(rows, version)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         folders = self._live_folders()
         rows = self._scan(folders)
-        current = self._newest(rows) if len(folders) > 1 else rows
+        current = self._compacted(rows) if len(folders) > 1 else rows
         return current.where(f"NOT ({self.deleted_when})").select(*self.columns)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _compacted(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.columns if name not in self.keys])
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, self.newest_by).alias("newest"))
         return newest.select(*self.keys, "newest.*")

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
-from matchcast.operators.elo import elo_ratings
-from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons
+from matchcast.operators.elo import daily_ratings
+from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons, seasons_of
+from matchcast.operators.skew import join_summary
 from matchcast.runtime import materialize
 from matchcast.sources.versioned import KeyedTable, VersionedTable
 from matchcast.streaming.live_table import LiveTable
 
 GAMES_SCHEMA = "league_id bigint, season int, day_num int, w_team_id bigint, l_team_id bigint, w_score int, l_score int"
 RATINGS_SCHEMA = "league_id bigint, season int, team_id bigint, games bigint, last_day_num int, elo double"
+_TEAM_DAY = [*TEAM_SEASON, "last_day_num"]
 
 
 class LiveRatings(LiveTable):
@@ -21,22 +23,32 @@ class LiveRatings(LiveTable):
 
     A late game changes every later rating of its season, so the games have to be kept. They are
     kept in a table, not in streaming state, where a large league's season would be a single value.
-    A batch replays only the league seasons that it touches.
+    So is each team's rating after every day, from which a batch replays the league seasons that it
+    touches, each from its earliest new day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.games = VersionedTable(spark, f"{folder}/games", GAMES_SCHEMA, partition_by=["season"])
+        self.days = KeyedTable(spark, f"{folder}/days", RATINGS_SCHEMA, _TEAM_DAY, partition_by=["season"])
         self.ratings = KeyedTable(spark, f"{folder}/ratings", RATINGS_SCHEMA, TEAM_SEASON)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.games.append(batch, batch_id)
         touched = materialize(batch.groupBy(*LEAGUE_SEASON).agg(*named(first_new_day="min(day_num)")))
-        seasons = [row.season for row in touched.select("season").distinct().collect()]
-        replayed = league_seasons(self.games.read().where(F.col("season").isin(seasons))).only(touched)
-        ratings = replayed.with_rows(elo_ratings(replayed)).lookup(touched)
-        # A team that has not played since before the earliest new game keeps its rating.
-        self.ratings.upsert(ratings.where("last_day_num >= first_new_day"), batch_id)
+        in_years = F.col("season").isin(seasons_of(touched))
+        games, days = (
+            join_summary(table.read().where(in_years), touched, LEAGUE_SEASON) for table in (self.games, self.days)
+        )
+        before = materialize(_last_day(days.where("last_day_num < first_new_day")))
+        replayed = materialize(daily_ratings(league_seasons(games.where("day_num >= first_new_day")), before))
+        self.days.upsert(replayed, batch_id)
+        self.ratings.upsert(_last_day(replayed), batch_id)
 
     def read(self) -> DataFrame:
         return self.ratings.read()
+
+
+def _last_day(days: DataFrame) -> DataFrame:
+    last = named(games="max(games)", last_day_num="max(last_day_num)", elo="max_by(elo, last_day_num)")
+    return days.groupBy(*TEAM_SEASON).agg(*last)

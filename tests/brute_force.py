@@ -24,6 +24,17 @@ def logistic_coefficients(inputs, labels, c: float, intercept: bool = True, weig
     return found
 
 
+def sparse_logistic_chances(inputs, labels, c: float, l1_share: float) -> np.ndarray:
+    """The training rows' chances under an absolute or mixed penalty, by very many proximal gradient steps."""
+    design, labels = np.column_stack([inputs, np.ones(len(inputs))]), np.asarray(labels, float)
+    penalised, found = np.append(np.ones(design.shape[1] - 1), 0.0), np.zeros(design.shape[1])
+    step = 1 / (c * np.linalg.norm(design, 2) ** 2 / 4 + 1)
+    for _ in range(30_000):
+        found -= step * (c * design.T @ (sigmoid(design @ found) - labels) + (1 - l1_share) * penalised * found)
+        found = np.sign(found) * np.maximum(np.abs(found) - step * l1_share * penalised, 0)
+    return sigmoid(design @ found)
+
+
 def logistic_forecast(train: pd.DataFrame, rows: pd.DataFrame, features: list[str], weights=1.0) -> np.ndarray:
     """The chances for ``rows`` from the standard logistic model, standardised and fitted on ``train``.
 

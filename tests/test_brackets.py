@@ -42,8 +42,8 @@ def test_title_odds_of_four_teams(spark, tmp_path):
     }
     odds = to_pandas(submissions.title_odds(spark, str(write_tables(tmp_path, tables))), "team_id")
     assert list(odds.champion) == pytest.approx([0.624, 0.088, 0.216, 0.072])
-    assert list(odds.final) == pytest.approx([0.8, 0.2, 0.6, 0.4])
-    assert list(odds.last_64) == list(odds.semi_final) == [1, 1, 1, 1]
+    assert list(odds.last_2) == pytest.approx([0.8, 0.2, 0.6, 0.4])
+    assert list(odds.last_64) == list(odds.last_4) == [1, 1, 1, 1]
     assert list(odds.place) == [1, 3, 2, 4]
     assert list(odds.team_name) == ["Favourite", None, None, None]
 

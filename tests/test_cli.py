@@ -3,15 +3,14 @@
 import pytest
 
 from matchcast import cli
-from matchcast.ml.budget import FULL
 from tests.tables import csv_rows
 
 
 def test_options_follow_the_parameters_of_a_job():
-    arguments = "holdout_forecast data --holdout-seasons 2021 2022 --reuse-models --budget full --year 2026"
+    arguments = "holdout_forecast data --holdout-seasons 2021 2022 --reuse-models --trees 40 --year 2026"
     options = cli.build_parser().parse_args(arguments.split())
     assert (options.holdout_seasons, options.reuse_models, options.extra_tuning) == ([2021, 2022], True, False)
-    assert (options.budget, options.year, options.output_dir) == (FULL, 2026, None)
+    assert (options.trees, options.year, options.output_dir) == (40, 2026, None)
     assert cli.build_parser().parse_args(["grid_search", "data", "--grid", '{"c": [1]}']).grid == {"c": [1]}
 
 

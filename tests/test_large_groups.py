@@ -3,18 +3,20 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchcast.cli import jobs
-from matchcast.operators import elo, schedule, skew
+from matchcast.operators import elo, elo_fold, schedule, skew
 from matchcast.operators.games import PAIR, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.pairs import league_pairs
 from matchcast.operators.skew import LARGE_GROUP_SETTING, Groups
-from matchcast.plans import evaluation, ingest
+from matchcast.plans import corrections, evaluation, ingest, seasons
 from matchcast.sources.tables import read_table
+from matchcast.streaming.ratings import RATINGS_SCHEMA
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import frame, game, to_pandas, write_tables
 
@@ -23,10 +25,10 @@ JOBS = jobs()
 # One query for each place that treats large groups apart, with a limit that leaves some groups on either side.
 SPLIT_QUERIES = {
     **dict.fromkeys(["team_season_stats", "momentum", "game_logs", "opponents_faced"], 110),
-    **dict.fromkeys(["imputed_profiles", "elo_forecast", "elo_backtest", "stream_elo"], 110),
+    **dict.fromkeys(["elo_forecast", "elo_backtest", "stream_elo"], 110),
     **dict.fromkeys(["audit_results", "merge_result_updates", "refresh_standings", "conference_strength"], 30),
     **dict.fromkeys(["career_features", "validate_submission", "named_predictions", "team_percentiles"], 8),
-    **dict.fromkeys(["seed_matchups", "basic_features"], 2),
+    **dict.fromkeys(["seed_matchups", "basic_features", "imputed_profiles"], 2),
 }
 
 
@@ -63,10 +65,6 @@ def test_a_sample_finds_the_large_groups(spark, configure):
     assert groups.large == pytest.approx({(-1,): 100_000, (-2,): 28_571}, rel=0.15)
     assert [part.count() for part in groups.split(above=50_000)] == [200_000, 100_000]
 
-    needed = groups.needed_by(spark.createDataFrame([(-2,), (5,)], ["key"]))
-    assert list(needed.large) == [(-2,)]
-    assert needed.rows.count() == 200_000
-
 
 def test_running_totals_equal_those_of_a_window(spark, many_partitions):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 20, id % 50) AS key", "id % 7 AS amount")
@@ -86,7 +84,10 @@ def test_running_totals_spread_a_single_group(spark, many_partitions):
 
 
 @pytest.mark.parametrize("name", ["elo_ratings", "elo_history"])
-def test_elo_across_arrow_batches(spark, awkward_dir, configure, name):
+@pytest.mark.parametrize("block_games, wave_games", [(7, 16), (500, 2)])
+def test_elo_across_arrow_batches(spark, awkward_dir, configure, monkeypatch, name, block_games, wave_games):
+    monkeypatch.setattr(elo_fold, "BLOCK_GAMES", block_games)
+    monkeypatch.setattr(elo_fold, "MIN_WAVE_GAMES", wave_games)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert_matches_sql(JOBS[name](spark, str(awkward_dir)), name, awkward_dir)
 
@@ -100,9 +101,32 @@ def test_elo_played_day_by_day(spark, tmp_path, configure, many_partitions, rate
         winner, loser = draw.sample(range(1, 40), 2)
         games.append(game(day, winner, draw.randint(60, 66), loser, 60, season=season))
     data_dir = write_tables(tmp_path, {"regular_results": games})
-    seasons = league_seasons(read_table(spark, str(data_dir), "regular_results"))
-    assert len(seasons.large) == 2
-    assert_matches_sql(rate(seasons, max_task_games=10), name, data_dir)
+    grouped = league_seasons(read_table(spark, str(data_dir), "regular_results"))
+    assert len(grouped.large) == 2
+    assert_matches_sql(rate(grouped, max_task_games=10), name, data_dir)
+
+
+def test_only_the_games_of_a_busy_team_are_played_one_by_one(monkeypatch):
+    draw = random.Random(1)
+    days = [(day, draw.sample(range(1, 2001), 2000)) for day in range(5)]
+    rows = [(day, teams[at] if at % 20 else 0, teams[-at - 1]) for day, teams in days for at in range(1000)]
+    columns = dict(zip(["day_num", "w_team_id", "l_team_id"], zip(*sorted(rows))))
+    games = pa.record_batch({"season": [1] * len(rows), "stake": [30.0] * len(rows), **columns})
+    play, played = elo_fold._play_in_turn, []
+    monkeypatch.setattr(elo_fold, "_play_in_turn", lambda *arrays: played.extend(arrays[-1]) or play(*arrays))
+    in_waves = list(elo_fold.closing_ratings([games], ["season"]))
+    assert len(played) <= len(rows) / 20
+    monkeypatch.setattr(elo_fold, "MIN_WAVE_GAMES", len(rows))
+    assert list(elo_fold.closing_ratings([games], ["season"])) == in_waves
+
+
+def test_a_large_season_plays_on_from_earlier_standings(spark, configure):
+    configure({LARGE_GROUP_SETTING: "2"})
+    games = frame(spark, "regular_results", [game(5, 1, 70, 2, 60), game(5, 3, 70, 4, 60), game(6, 2, 70, 3, 60)])
+    standings = spark.createDataFrame([(900, 2024, 1, 3, 2, 1600.0), (900, 2024, 3, 1, 4, 1450.0)], RATINGS_SCHEMA)
+    in_one_task, day_by_day = (elo.daily_ratings(league_seasons(games), standings, limit) for limit in (9, 2))
+    assert_same_rows(day_by_day.toArrow(), in_one_task.toArrow())
+    assert list(to_pandas(day_by_day, "team_id", "last_day_num").games) == [4, 1, 2, 2, 3, 1]
 
 
 def test_pairs_of_one_large_league_are_spread(spark):
@@ -112,7 +136,10 @@ def test_pairs_of_one_large_league_are_spread(spark):
     assert pairs.task.value_counts().max() < len(pairs) / 3
 
 
-@pytest.mark.parametrize("query", [ingest.combine_results, evaluation.prediction_histogram])
+@pytest.mark.parametrize(
+    "query",
+    [ingest.combine_results, evaluation.prediction_histogram, seasons.imputed_profiles, corrections.refresh_standings],
+)
 def test_summaries_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatch, configure, query):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
     configure({LARGE_GROUP_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})

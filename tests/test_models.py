@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 
-from matchcast.ml import learners, presets, tuning
-from matchcast.ml.budget import FULL, QUICK
+from matchcast import trial_runs
+from matchcast.ml import learners, presets, suites, tuning
 from matchcast.ml.bundle import Bundle, ModelSet
 from matchcast.ml.calibration import CrossCalibration, fit_isotonic, win_rates
 from matchcast.ml.ensembles import Stacking, Voting, blend_coefficients
@@ -71,6 +73,13 @@ def test_logistic_model_reaches_the_optimum(train, examples, table, balanced):
     assert chances(train, Learner("logistic", balanced=balanced), examples) == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("penalty, l1_share, c", [("l1", 1.0, 0.1), ("l1", 1.0, 10), ("mixed", 0.5, 1)])
+def test_absolute_penalties_reach_the_optimum(train, examples, table, penalty, l1_share, c):
+    inputs = ((table[FEATURES] - table[FEATURES].mean()) / table[FEATURES].std(ddof=0)).fillna(0)
+    expected = brute_force.sparse_logistic_chances(inputs, table.label, c, l1_share)
+    assert chances(train, Learner("logistic", c=c, penalty=penalty), examples) == pytest.approx(expected, abs=2e-5)
+
+
 def test_a_selection_of_features_trains_like_a_set_built_from_them(train, examples, table):
     expected = brute_force.logistic_forecast(table, table, ["noise", "defence"])
     found = chances(train.select(["noise", "defence"]), Learner("logistic"), examples)
@@ -94,10 +103,50 @@ def test_seeded_fits_do_not_depend_on_the_layout_of_the_input(train, examples):
     assert chances(other, forest, examples) == pytest.approx(chances(train, forest, examples))
 
 
-def test_deep_trees_do_not_grow_with_the_data(train, monkeypatch):
-    monkeypatch.setattr(learners, "MAX_LEAVES", 8)
-    forest = Learner("forest", trees=2, max_depth=None, min_leaf=1).fit(train)
-    assert 2 < forest.model.totalNumNodes <= 2 * 15
+def test_many_rows_change_neither_leaf_sizes_nor_the_fit_on_another_cluster(spark, monkeypatch):
+    noise = [f"hash(id, {n}) AS x{n}" for n in range(4)]
+    rows = spark.range(60_000).selectExpr("id AS game_id", "hash(id) & 1 AS label", *noise)
+
+    def nodes(cores, min_leaf):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        large = TrainingSet.build(rows, rows.columns[2:], folds=1, standardize=False)
+        return Learner("forest", trees=1, max_depth=15, min_leaf=min_leaf).fit(large).model.totalNumNodes
+
+    assert nodes(cores=2, min_leaf=1) == nodes(cores=8, min_leaf=1) != nodes(cores=8, min_leaf=2)
+
+
+def test_a_round_of_boosting_takes_its_rate_of_a_newton_step(spark):
+    # Of 100 games at home, 55 are won; of 100 away, 45. The first tree gives the home games log odds of 0.2.
+    games = spark.range(200).selectExpr("id AS game_id", "int(id < 100) AS home", "int(id < 55 OR id >= 155) AS label")
+    booster = Learner("boosted", rounds=2, rate=0.1, max_depth=1, row_share=1.0)
+    at_home = chances(TrainingSet.build(games, ["home"], folds=1), booster, games)[0]
+    gradient, curvature_at_even_odds = 0.55 - brute_force.sigmoid(0.2), 0.25
+    assert at_home == pytest.approx(brute_force.sigmoid(0.2 + 0.1 * gradient / curvature_at_even_odds), abs=1e-12)
+
+
+@pytest.mark.parametrize("size", [120, 403])
+def test_a_network_is_checked_on_some_rows_and_then_fitted_on_all(examples, monkeypatch, size):
+    fit, fits = MultilayerPerceptronClassifier.fit, []
+
+    def fit_and_note(estimator, rows):
+        fits.append((rows.count(), estimator.getMaxIter()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", fit_and_note)
+    some = TrainingSet.build(examples.where(f"game_id < {size}"), FEATURES, folds=1)
+    Learner("neural", hidden_layers=(3,), passes=39).fit(some)
+    assert [passes for rows, passes in fits if rows < size] == [20, 19] and fits[-1][0] == size
+
+
+def test_calibrated_and_stacked_chances_have_not_seen_their_own_labels(spark, table):
+    raw = table[["game_id", "label"]].assign(fold=table.game_id % 3, member=brute_force.sigmoid(table.gap / 9))
+    reversed_ = raw.assign(label=raw.label.where(raw.fold != 0, 1 - raw.label))
+    first, second = (
+        to_pandas(suites.calibrate_and_stack(spark.createDataFrame(rows), ["member"], 0)[1], "game_id")
+        for rows in (raw, reversed_)
+    )
+    assert list(first.label) == list(1 - second.label)
+    np.testing.assert_allclose(first[["member", "stack"]], second[["member", "stack"]], atol=1e-12)
 
 
 @pytest.mark.parametrize(
@@ -109,17 +158,23 @@ def test_unknown_families_and_settings_are_rejected(family, settings):
 
 
 def test_every_search_space_names_real_settings():
-    spaces = [presets.SUITE_GRIDS, presets.SMALL_SUITE_GRIDS, presets.EXPERIMENT_GRIDS, presets.ADAPTIVE_RANGES]
+    spaces = [presets.SUITE_GRIDS, trial_runs.SUITE_GRIDS, presets.EXPERIMENT_GRIDS, presets.ADAPTIVE_RANGES]
     for by_family in [*spaces, *presets.SINGLE_MODEL_SPACES.values()]:
         for family, space in by_family.items():
             assert set(space) <= set(learners.FAMILIES[family]) & set(learners.SETTING_TYPES)
 
 
-def test_a_budget_only_shrinks_models():
-    forest = Learner("forest")
-    assert FULL.fitted_to(forest).settings == forest.settings
-    assert QUICK.fitted_to(forest).settings == {**forest.settings, "trees": 12}
-    assert QUICK.fitted_to(forest.using(trees=3)).settings["trees"] == 3
+def test_sizes_change_only_on_request_and_stay_distinct():
+    forest, grid = Learner("forest"), presets.EXPERIMENT_GRIDS["forest"]
+    assert forest.with_trees(None).settings == forest.settings and presets.up_to_trees(grid, None) == grid
+    assert forest.with_trees(3).settings == {**forest.settings, "trees": 3}
+    assert presets.up_to_trees(grid, 30) == {**grid, "trees": [10, 20, 30]}
+
+
+def test_trial_grids_are_scaled_subsets_of_the_real_ones():
+    for family, grid in trial_runs.SUITE_GRIDS.items():
+        real = presets.up_to_trees(presets.SUITE_GRIDS[family], 10)
+        assert all(set(values) <= set(real[name]) for name, values in grid.items())
 
 
 @pytest.mark.parametrize("decimals", [0, 2, 12])
@@ -160,7 +215,8 @@ def test_a_search_picks_the_best_of_its_trials(train, monkeypatch, metric, best)
     assert search.settings(search.best) == {"c": 1}
     assert (report.params[1], report.mean_test[1]) == ("C=1", best(report.mean_test))
     assert all(model.weights(FEATURES)["gap"] > 0.1 for model in search.best_fold_models.values())
-    assert sorted(to_pandas(search.setting_effects()).best_place) == [1, 2, 3]
+    effects = to_pandas(tuning.setting_effects(search.report()), "numeric_value")
+    assert [list(numbers) for numbers in effects.trial_nos] == [[1], [3], [2]]
 
 
 def test_a_grid_read_from_json_may_hold_lists(train):

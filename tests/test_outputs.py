@@ -3,13 +3,14 @@
 import json
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from matchcast.plans import blending, submissions
 from matchcast.runtime import output_folder, shared_folder
 from matchcast.sources import sinks
 from matchcast.sources.versioned import KeyedTable, VersionedTable
-from tests.tables import csv_rows, stored, to_pandas
+from tests.tables import arrow_table, csv_rows, game, stored, to_pandas, write_tables
 
 
 def failing(spark):
@@ -64,6 +65,14 @@ def test_writing_a_version_again_adds_no_row_twice(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_compacting_version_can_be_written_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for version in (0, 1, 2, 2):
+        table.append(spark.range(version, version + 1), version)
+    assert ids(table.read()) == [0, 1, 2]
+    assert all("version=2" in path for path in table.read().inputFiles())
+
+
 def test_upserts_deletes_and_compaction(spark, tmp_path):
     schema = "id bigint, value bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], deleted_when="value = 0", compact_every=2)
@@ -134,3 +143,30 @@ def test_ensemble_files_reproduce_the_blend(spark, small_dir, tmp_path):
         blend = sum(float(row[name]) * weight for name, weight in weights.items())
         assert float(row["weighted_average"]) == pytest.approx(blend)
     assert {row["method"] for row in csv_rows(tmp_path / "calibration")} >= {"weighted_average", "best_member"}
+
+
+def test_a_saved_blend_scores_new_forecasts_without_outcomes(spark, tmp_path):
+    # The played game gives Brier scores of 0.01 and 0.04, and so weights of 0.8 and 0.2.
+    forecasts = [(1, "a", 0.9), (1, "b", 0.8), (2, "a", 0.25), (2, "b", 0.75), (3, "a", 1.0), (3, "b", 55.0)]
+    tables = {"game_forecasts": forecasts, "tourney_results": [game(140, 1, 70, 2, 60, game_id=1)]}
+    data_dir, blend_dir = str(write_tables(tmp_path / "in", tables)), str(tmp_path / "blend")
+    found = to_pandas(blending.score_saved_blend(spark, data_dir, blend_dir), "game_id", "method")
+    assert list(found.team1_win_prob) == pytest.approx([0.5, 0.35, 0.75, 0.9])
+    assert list(found.predicted_class) == [1, 0, 1, 1] and set(found.members) == {2}
+
+    pq.write_table(arrow_table("game_forecasts", [(7, "b", 0.0), (7, "new", 1.0)]), tmp_path / "game_forecasts.parquet")
+    for save, chances in [
+        (lambda: None, [0.25, 0.4]),
+        (lambda: blending.blend_inverse_brier(spark, data_dir, blend_dir), [0.4]),
+        (lambda: blending.blend_logistic(spark, data_dir, blend_dir), [0.5 * 0.9 / 1.7]),
+    ]:
+        save()
+        later = to_pandas(blending.score_saved_blend(spark, str(tmp_path), blend_dir=blend_dir), "method")
+        assert list(later.team1_win_prob) == pytest.approx(chances)
+
+
+def test_a_blend_needs_played_games_or_a_saved_one(spark, tmp_path):
+    data_dir = str(write_tables(tmp_path, {"game_forecasts": [(1, "a", 0.9)]}))
+    assert blending.score_saved_blend(spark, data_dir).collect() == []
+    with pytest.raises(FileNotFoundError, match="no saved blend"):
+        blending.score_saved_blend(spark, data_dir, blend_dir=data_dir)

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from matchcast.cli import jobs
+from matchcast.operators import features
 from matchcast.operators.conferences import conference_strength
+from matchcast.operators.games import league_seasons
+from matchcast.operators.profiles import form_and_ratings
+from matchcast.plans import forecasts
+from matchcast.sources.tables import read_table
 
 JOBS = jobs()
 
@@ -53,6 +58,22 @@ def test_filters_reach_the_scan(plan_of):
     assert "StringStartsWith(matchup_id,2025_)" in plan_of("team_outlook")
 
 
+@pytest.mark.parametrize("name", ["imputed_profiles", "elo_forecast", "basic_pair_features"])
+def test_only_the_latest_seasons_are_scanned(plan_of, monkeypatch, name):
+    for module in (features, forecasts):
+        monkeypatch.setattr(module, "materialize", lambda rows: rows)
+    scans = re.findall("FileScan.*regular_results.*", plan_of(name))
+    assert scans and all(re.search(r"PushedFilters: \[.*(EqualTo|In)\(season", scan) for scan in scans)
+
+
+def test_form_and_ratings_share_one_scan_and_shuffle_of_the_games(spark, small_dir, capsys):
+    stats = form_and_ratings(league_seasons(read_table(spark, str(small_dir), "regular_results")))
+    stats.collect()
+    stats.explain()
+    executed = capsys.readouterr().out.split("Initial Plan")[0]
+    assert (executed.count("FileScan"), executed.count("ReusedExchange")) == (1, 1)
+
+
 def test_spark_can_split_a_lookup_of_a_very_busy_team(spark, capsys, configure):
     configure(
         {

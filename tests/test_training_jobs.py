@@ -1,21 +1,21 @@
 """The training, tuning and forecasting jobs from end to end, judged on games that their models never saw."""
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from matchcast.ml import presets
-from matchcast.ml.budget import FULL, QUICK
+from matchcast import trial_runs
+from matchcast.ml import presets, tuning
 from matchcast.ml.bundle import MANIFEST, Bundle
 from matchcast.ml.learners import Learner
-from matchcast.operators.features import ADVANCED_FEATURES, CAREER_FEATURES
+from matchcast.operators.brackets import STAGES
+from matchcast.operators.features import ADVANCED_FEATURES, CAREER_FEATURES, SEASON_FEATURE_SETS
 from matchcast.operators.games import PAIR
 from matchcast.operators.splits import HOLDOUT_SEASONS
 from matchcast.plans import career_models, experiments, forecasts, training
-from matchcast.plans.matchups import FEATURE_TABLES
 from matchcast.plans.sql import statement
+from matchcast.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.comparison import run_sql
 from tests.tables import csv_rows, stored, to_pandas, write_tables
@@ -25,6 +25,8 @@ pytestmark = pytest.mark.slow
 # Always saying 0.5 scores 0.25.
 GOOD_BRIER = 0.23
 
+ONE_LOGISTIC = {"logistic": {"c": [0.1]}}
+
 
 @pytest.fixture(scope="module")
 def data(medium_dir):
@@ -62,22 +64,36 @@ def saved(output_dir):
     return json.loads((output_dir / "models" / MANIFEST).read_text())["bundle"]
 
 
+def with_outcomes_reversed(data_dir, seasons, folder):
+    tables = {name: stored(data_dir, name) for name in SCHEMAS}
+    for game in tables["tourney_results"]:
+        if game["season"] in seasons:
+            game["w_team_id"], game["l_team_id"] = game["l_team_id"], game["w_team_id"]
+    return write_tables(folder, tables)
+
+
+@pytest.fixture
+def small_panel(monkeypatch):
+    monkeypatch.setattr(presets, "PANEL", {name: presets.PANEL[name] for name in ("logistic", "boosted_sampled")})
+    monkeypatch.setattr(presets, "CALIBRATED_IN_PANEL", ())
+
+
 def test_forest(spark, data, held_out):
-    found = to_pandas(training.fit_forest(spark, data), "game_id")
+    found = to_pandas(training.fit_forest(spark, data, trees=12), "game_id")
     assert_forecasts_well(found, held_out)
-    assert found.trees.min() >= 10
+    assert set(found.trees) == {12}
 
 
 def test_boosted_variants(spark, data, held_out):
-    found = to_pandas(training.fit_boosted(spark, data), "variant", "game_id")
+    found = to_pandas(training.fit_boosted(spark, data, trees=10), "variant", "game_id")
     for variant in training.BOOSTED_VARIANTS:
         assert_forecasts_well(found.loc[variant], held_out)
-    assert found.pred.groupby("variant").sum().nunique() == 3 and found.rounds.min() >= 10
+    assert found.pred.groupby("variant").sum().nunique() == 3 and set(found.rounds) == {10}
 
 
-@pytest.mark.parametrize("budget", [QUICK, FULL], ids=["quick", "full"])
-def test_neural_net(spark, data, held_out, budget):
-    assert_forecasts_well(to_pandas(training.fit_neural_net(spark, data, budget=budget), "game_id"), held_out)
+@pytest.mark.parametrize("passes", [15, 1000])
+def test_neural_net(spark, data, held_out, passes):
+    assert_forecasts_well(to_pandas(training.fit_neural_net(spark, data, passes=passes), "game_id"), held_out)
 
 
 def test_cross_validation(spark, data, examples):
@@ -89,7 +105,7 @@ def test_cross_validation(spark, data, examples):
 
 
 def test_out_of_fold_forecasts(spark, data, examples, tmp_path):
-    found = to_pandas(training.out_of_fold(spark, data, str(tmp_path)), "model_name", "game_id")
+    found = to_pandas(training.out_of_fold(spark, data, str(tmp_path), trees=10), "model_name", "game_id")
     reported = {row["model_name"]: float(row["brier"]) for row in csv_rows(tmp_path / "out_of_fold_scores")}
     for member in presets.STACK_MEMBERS:
         assert_forecasts_well(found.loc[member], examples)
@@ -97,28 +113,25 @@ def test_out_of_fold_forecasts(spark, data, examples, tmp_path):
     assert found.fold.groupby("game_id").nunique().max() == 1
 
 
-def test_cross_calibration(spark, data, held_out):
-    found = to_pandas(training.calibrate_cv(spark, data), "game_id")
+@pytest.mark.parametrize("family", ["logistic", "boosted"])
+def test_cross_calibration(spark, data, held_out, family):
+    found = to_pandas(training.calibrate_cv(spark, data, family=family, trees=2), "game_id")
     assert_forecasts_well(found, held_out)
     assert np.stack(found.fold_preds) @ np.full(5, 0.2) == pytest.approx(found.pred.to_numpy())
     assert found.pred.mean() == pytest.approx(found.label.mean(), abs=0.1)
 
 
 def test_held_out_outcomes_do_not_influence_forecasts(spark, small_dir, tmp_path):
-    tables = {name: stored(small_dir, name) for name in FEATURE_TABLES}
-    for game in tables["tourney_results"]:
-        if game["season"] in HOLDOUT_SEASONS:
-            game["w_team_id"], game["l_team_id"] = game["l_team_id"], game["w_team_id"]
     real, reversed_ = (
         to_pandas(training.calibrate_cv(spark, str(folder)), "game_id")
-        for folder in (small_dir, write_tables(tmp_path, tables))
+        for folder in (small_dir, with_outcomes_reversed(small_dir, HOLDOUT_SEASONS, tmp_path))
     )
     assert list(real.label) == list(1 - reversed_.label)
     assert list(real.pred) == pytest.approx(list(reversed_.pred), abs=1e-5)
 
 
 def test_stack(spark, data, held_out, tmp_path):
-    found = to_pandas(training.stack_models(spark, data, str(tmp_path)), "game_id")
+    found = to_pandas(training.stack_models(spark, data, str(tmp_path), trees=10), "game_id")
     assert_forecasts_well(found, held_out)
     inputs = found[[f"{member}_pred" for member in presets.STACK_MEMBERS]].assign(intercept=1.0)
     coefficients, residual, *_ = np.linalg.lstsq(inputs, np.log(found.pred / (1 - found.pred)))
@@ -136,15 +149,15 @@ def test_grid_search(spark, data, tmp_path):
 
 
 def test_random_search(spark, data, tmp_path):
-    found = to_pandas(experiments.random_search(spark, data, str(tmp_path)), "place")
-    assert list(found.index) == [1, 2, 3, 4]
+    found = to_pandas(experiments.random_search(spark, data, str(tmp_path), draws=6, trees=12), "place")
+    assert list(found.index) == [1, 2, 3, 4, 5, 6] and set(found.trees) <= {4, 8, 12}
     assert not found.duplicated(list(presets.EXPERIMENT_GRIDS["forest"])).any()
     assert found.mean_brier.is_monotonic_increasing and found.mean_brier[1] < GOOD_BRIER
     assert saved(tmp_path)["settings"]["forest"]["min_leaf"] == found.min_leaf[1]
 
 
 def test_adaptive_search(spark, data):
-    found = to_pandas(experiments.adaptive_search(spark, data), "trial_no")
+    found = to_pandas(experiments.adaptive_search(spark, data, trials=4, trees=10), "trial_no")
     assert list(found.guided) == [False, False, False, True]
     assert found.rate.between(0.01, 0.3).all() and found.max_depth.between(3, 10).all()
     assert list(found.best_so_far) == list(found.cv_brier.cummin())
@@ -152,7 +165,7 @@ def test_adaptive_search(spark, data):
 
 
 def test_feature_importance(spark, data, tmp_path):
-    found = to_pandas(experiments.feature_importance(spark, data, str(tmp_path)), "model_name", "place")
+    found = to_pandas(experiments.feature_importance(spark, data, str(tmp_path), trees=12), "model_name", "place")
     for model in ("logistic", "forest"):
         assert len(set(found.feature[model]) & set(ADVANCED_FEATURES)) == 20
         assert found.importance[model].is_monotonic_decreasing
@@ -169,8 +182,8 @@ def test_feature_selection(spark, data, tmp_path):
     assert (tmp_path / "best_features.txt").read_text().splitlines() == list(found.features[found.brier.idxmin()])
 
 
-def test_model_comparison(spark, data, held_out, tmp_path):
-    found = to_pandas(experiments.compare_models(spark, data, str(tmp_path)), "place")
+def test_model_comparison_and_the_effects_of_its_settings(spark, data, held_out, tmp_path, monkeypatch):
+    found = to_pandas(experiments.compare_models(spark, data, str(tmp_path), draws=2, trees=6, passes=15), "place")
     families = set(presets.EXPERIMENT_GRIDS)
     assert set(found.family) == set(saved(tmp_path)["segments"]["all"]["models"]) == families
     assert found.brier.is_monotonic_increasing and found.brier[1] < GOOD_BRIER and found.auc[1] > 0.7
@@ -179,11 +192,28 @@ def test_model_comparison(spark, data, held_out, tmp_path):
     assert len(csv_rows(tmp_path / "trials")) == found.candidates.sum()
     for table in ("calibration", "roc", "distribution"):
         assert {row["model_name"] for row in csv_rows(tmp_path / table)} == families
-    assert json.loads((tmp_path / "metadata.json").read_text())["winner"] == found.family[1]
+    metadata = json.loads((tmp_path / "metadata.json").read_text())
+    assert (metadata["winner"], metadata["candidates"]) == (found.family[1], dict.fromkeys(families, 2))
+    assert metadata["budget"] == {"draws": 2, "trees": 6, "passes": 15}
+
+    monkeypatch.delattr(Learner, "fit")
+    effects = to_pandas(experiments.tuning_effects(spark, data, experiment_dir=str(tmp_path)))
+    assert effects.groupby("family").best_brier.min().to_dict() == dict(zip(found.family, found.cv_brier))
+    searched = {family: set(grid) for family, grid in presets.EXPERIMENT_GRIDS.items()}
+    assert effects.groupby("family").setting.agg(set).to_dict() == searched
+    for _, own in effects.groupby(["family", "setting"]):
+        assert sorted(np.concatenate(list(own.trial_nos))) == [1, 2]
+    assert set(effects.numeric_value[effects.setting == "rounds"]) <= {2, 4, 6}
+
+
+def test_model_comparison_by_grid(spark, small_dir):
+    options = {"families": ["neural"], "search": "grid", "folds": 2, "passes": 3}
+    (found,) = experiments.compare_models(spark, str(small_dir), **options).collect()
+    assert found.candidates == len(presets.EXPERIMENT_GRIDS["neural"]["hidden_layers"])
 
 
 def test_forecast_of_all_pairs(spark, data, pairs, tmp_path):
-    found = to_pandas(forecasts.forecast_all_pairs(spark, data, str(tmp_path)), *PAIR)
+    found = to_pandas(forecasts.forecast_all_pairs(spark, data, str(tmp_path), trees=10), *PAIR)
     assert_favours_stronger_teams(found.pred, pairs)
     assert list(found.pred) == pytest.approx(list(found.blend**1.5 / (found.blend**1.5 + (1 - found.blend) ** 1.5)))
     for gender, own in found.groupby("gender"):
@@ -194,8 +224,40 @@ def test_forecast_of_all_pairs(spark, data, pairs, tmp_path):
     assert sizes == {"all": (5, 17), "men": (5, 16), "women": (5, 16)}
 
 
+def test_an_as_of_forecast_ignores_later_games_and_restarts(spark, small_dir, tmp_path, small_panel, monkeypatch):
+    def forecast(folder, **options):
+        options.update(as_of_season=2023, trees=2)
+        rows = forecasts.forecast_all_pairs(spark, str(folder), str(tmp_path / "out"), **options)
+        return to_pandas(rows, *PAIR).pred.to_numpy()
+
+    real = forecast(small_dir)
+    later_reversed = with_outcomes_reversed(small_dir, range(2023, 2026), tmp_path / "in")
+    assert forecast(later_reversed) == pytest.approx(real, abs=1e-6)
+    monkeypatch.delattr(Learner, "fit")
+    assert forecast(small_dir, reuse_models=True) == pytest.approx(real, abs=1e-6)
+
+
+def test_retraining_after_a_release(spark, small_dir, empty_dir, tmp_path, small_panel):
+    def retrain(name, **options):
+        rows = forecasts.retrain_after_release(spark, str(small_dir), str(tmp_path / name), trees=2, **options)
+        return to_pandas(rows, *PAIR)
+
+    unchanged = retrain("quiet", release_dir=str(empty_dir))
+    assert unchanged.pred_change.abs().max() < 1e-6 and unchanged.old_lead.equals(unchanged.new_lead)
+
+    moved = retrain("real", earlier_forecasts=str(tmp_path / "quiet" / "submission_by_gender"))
+    merged = run_sql(small_dir, statement("merge_result_updates")).to_pylist()
+    merged_dir = write_tables(tmp_path / "merged", {"teams": stored(small_dir, "teams"), "regular_results": merged})
+    pairs = run_sql(merged_dir, statement("basic_pair_features")).to_pandas().sort_values(PAIR)
+    assert list(moved.new_lead) == pytest.approx(list(pairs.team1_margin_pg - pairs.team2_margin_pg))
+    assert list(moved.old_pred) == list(unchanged.new_pred) and moved.pred_change.abs().max() > 0.01
+
+    again = retrain("real", earlier_forecasts=str(tmp_path / "real" / "submission_by_gender"))
+    assert again.pred_change.abs().max() < 1e-6
+
+
 def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, monkeypatch):
-    found = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path)), *PAIR)
+    found = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path), grids=trial_runs.SUITE_GRIDS), *PAIR)
     assert_favours_stronger_teams(found.pred, pairs)
     ((games, brier),) = set(zip(found.holdout_games, found.holdout_brier))
     assert brier < GOOD_BRIER
@@ -211,20 +273,89 @@ def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, monkeypa
     assert len(csv_rows(tmp_path / "submission")) == len(pairs)
 
 
+def test_held_out_outcomes_do_not_influence_a_suite_with_extra_tuning(spark, small_dir, tmp_path, monkeypatch):
+    search, searches = tuning.adaptive_search, []
+    monkeypatch.setattr(tuning, "adaptive_search", lambda *options: searches.append(options) or search(*options))
+    options = {"grids": {"boosted_leafy": {"rounds": [1]}}, "extra_tuning": True, "extra_trials": 2, "trees": 1}
+    real, reversed_ = (
+        to_pandas(forecasts.holdout_forecast(spark, str(folder), feature_set="seed", **options), *PAIR)
+        for folder in (small_dir, with_outcomes_reversed(small_dir, HOLDOUT_SEASONS, tmp_path))
+    )
+    assert searches and real.holdout_brier.max() < reversed_.holdout_brier.max()
+    assert list(real.pred) == pytest.approx(list(reversed_.pred), abs=1e-6)
+
+
+def test_feature_sets_are_compared_and_restart_from_their_bundles(spark, data, held_out, pairs, tmp_path, monkeypatch):
+    found = to_pandas(forecasts.compare_feature_sets(spark, data, str(tmp_path), grids=ONE_LOGISTIC))
+    blends = found[found.model_name == "blend"].set_index("feature_set")
+    assert blends.features.to_dict() == {"seed": 4, "basic": 17, "advanced": 50} and len(found) == 3 * (3 * 2 + 1)
+    assert blends.brier.max() < 0.25 and blends.auc.min() > 0.6 and blends.holdout_rows["basic"] == len(held_out)
+    for _, own in found.sort_values("place").groupby(["feature_set", "segment"]):
+        assert own.brier.is_monotonic_increasing
+
+    monkeypatch.delattr(Learner, "fit")
+    for name in ("seed", "basic"):
+        assert saved(tmp_path / name)["segments"]["all"]["scaler"]["features"] == SEASON_FEATURE_SETS[name]
+        restarted = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path / name), reuse_models=True), *PAIR)
+        assert restarted.index.equals(pairs.index)
+        assert restarted.holdout_brier.max() == pytest.approx(blends.brier[name])
+
+
+def test_unknown_feature_sets_are_rejected(spark, data):
+    with pytest.raises(ValueError, match="feature set"):
+        forecasts.holdout_forecast(spark, data, feature_set="career")
+
+
 def test_career_model(spark, data, tmp_path):
-    (found,) = career_models.train_model(spark, data, str(tmp_path)).collect()
+    (found,) = career_models.train_model(spark, data, str(tmp_path), trees=10).collect()
     assert (found.model_type, found.features, len(found.fold_accuracies)) == ("ensemble", 19, 5)
     assert found.train_accuracy > found.cv_mean > 0.55
     assert Bundle.load(spark, str(tmp_path / "models")).segments["all"].scaler.features == CAREER_FEATURES
     assert {row["model_name"] for row in csv_rows(tmp_path / "feature_importance")} == set(presets.VOTERS)
 
 
-@pytest.mark.parametrize("model_type, tune", [("boosted", "random"), ("boosted_sampled", "adaptive")])
-def test_single_career_models_can_be_tuned(spark, small_dir, tmp_path, model_type, tune):
-    one_tree = replace(QUICK, round_share=0.0, floor=1, max_candidates=2)
-    (found,) = career_models.train_model(spark, str(small_dir), str(tmp_path), model_type, tune, one_tree).collect()
+@pytest.mark.parametrize(
+    "model_type, tune", [("boosted", "random"), ("boosted_sampled", "adaptive"), ("forest", "grid")]
+)
+def test_single_career_models_can_be_tuned(spark, small_dir, tmp_path, monkeypatch, model_type, tune):
+    monkeypatch.setitem(presets.SINGLE_MODEL_SPACES["grid"], "forest", {"trees": [100], "max_depth": [2, 3]})
+    (found,) = career_models.train_model(spark, str(small_dir), str(tmp_path), model_type, tune, 2, trees=1).collect()
     assert found.model_type == model_type and found.train_accuracy > 0.55
-    assert saved(tmp_path)["settings"][model_type] != repr(one_tree.fitted_to(Learner(model_type)))
+    assert saved(tmp_path)["settings"][model_type] != repr(Learner(model_type).with_trees(1))
+
+
+def test_a_saved_career_stack_forecasts_without_training(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(presets, "VOTERS", {"forest": Learner("forest", max_depth=2)})
+    (trained,) = career_models.train_model(spark, str(small_dir), str(tmp_path), "stacking", trees=3).collect()
+    monkeypatch.delattr(Learner, "fit")
+    folders = spark, str(small_dir), str(tmp_path), str(tmp_path / "models")
+    found = to_pandas(career_models.score_saved_career_model(*folders, "stacking"), *PAIR)
+    assert set(zip(found.model_type, found.features, found.train_rows)) == {("stacking", 19, trained.train_rows)}
+    with pytest.raises(FileNotFoundError, match="no career model of type 'forest'"):
+        career_models.score_saved_career_model(*folders, "forest")
+    with pytest.raises(ValueError, match="career features"):
+        forecasts.forecast_from_saved_models(*folders)
+
+
+def test_scoring_from_a_saved_career_model(spark, data, pairs, tmp_path):
+    found = to_pandas(career_models.score_saved_career_model(spark, data, str(tmp_path), trees=5), *PAIR)
+    assert_favours_stronger_teams(found.team1_win_prob, pairs, correlation=0.3)
+    written = [float(row["team1_win_prob"]) for row in csv_rows(tmp_path / "forecasts")]
+    assert written == sorted(found.team1_win_prob, reverse=True)
+
+
+def test_tournament_odds_come_from_earlier_seasons_alone(spark, small_dir, tmp_path):
+    options = {"output_dir": str(tmp_path / "out"), "season": 2024, "trees": 2}
+    real, reversed_ = (
+        to_pandas(career_models.tournament_forecast(spark, str(folder), **options), "league_id", "place")
+        for folder in (small_dir, with_outcomes_reversed(small_dir, [2024, 2025], tmp_path / "in"))
+    )
+    stages = real[[*STAGES, "champion"]].to_numpy()
+    assert (np.diff(stages) <= 0).all() and 0 <= stages.min() <= stages.max() <= 1
+    assert real.champion.groupby("league_id").sum().to_numpy() == pytest.approx(1) and real.champion.nunique() > 10
+    assert list(real.champion) == pytest.approx(list(reversed_.champion), abs=1e-9)
+    assert set(real.examples) == {sum(game["season"] < 2024 for game in stored(small_dir, "tourney_results"))}
+    assert [int(row["team_id"]) for row in csv_rows(tmp_path / "out" / "odds")] == list(real.team_id)
 
 
 @pytest.mark.parametrize("model_type, tune", [("logistic", None), ("ensemble", "grid"), ("forest", "by hand")])
@@ -234,7 +365,7 @@ def test_unknown_career_models_are_rejected(spark, data, model_type, tune):
 
 
 def test_career_forecast(spark, data, pairs, tmp_path):
-    found = to_pandas(career_models.career_forecast(spark, data, str(tmp_path)), *PAIR)
+    found = to_pandas(career_models.career_forecast(spark, data, str(tmp_path), trees=10), *PAIR)
     assert_favours_stronger_teams(found.team1_win_prob, pairs, correlation=0.3)
     assert list(found.team2_win_prob) == list(1 - found.team1_win_prob)
     assert found.holdout_auc.min() > 0.55
