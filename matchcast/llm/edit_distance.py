@@ -18,7 +18,8 @@ def edit_distance(a: str, b: str) -> int:
     if not short:
         return len(long)
     points = _code_points(long)
-    places = {char: int.from_bytes(np.packbits(points == ord(char), bitorder="little"), "little") for char in set(short)}
+    packed = {char: np.packbits(points == ord(char), bitorder="little") for char in set(short)}
+    places = {char: int.from_bytes(bits, "little") for char, bits in packed.items()}
     # Bit n tells whether the distance rises or falls from the prefix of n characters of `long` to the next.
     rises = everywhere = (1 << len(long)) - 1
     falls = 0

@@ -75,7 +75,7 @@ def fingerprints(
     texts = documents.texts(docs).withColumn("code_points", F.length("text"))
     is_long = F.octet_length("text") > chunk_bytes
     whole = _normalised(texts.where(~is_long), normalise).select(
-        *KEY, "code_points", F.length("bytes").cast("long").alias("length"), share("bytes", F.lit(0)).alias("fingerprint")
+        *KEY, "code_points", F.expr("bigint(length(bytes)) AS length"), share("bytes", F.lit(0)).alias("fingerprint")
     )
     # Dropping the chunks of repeated rows is also the shuffle that deals one text's chunks to many tasks.
     chunks = _chunks(_normalised(texts.where(is_long), normalise), chunk_bytes).distinct()

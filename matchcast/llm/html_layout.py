@@ -189,7 +189,8 @@ def _style(element: Element) -> dict[str, str]:
 
 def _is_rendered(element: Element, style: dict[str, str]) -> bool:
     closed = element.tag == "dialog" and "open" not in element.attributes
-    return not (element.tag in _UNRENDERED or "hidden" in element.attributes or style.get("display") == "none" or closed)
+    hidden = "hidden" in element.attributes or style.get("display") == "none"
+    return not (element.tag in _UNRENDERED or hidden or closed)
 
 
 def _split(parent: Element, tags: frozenset[str] | set[str]) -> tuple[list[Element], list[Element | str]]:

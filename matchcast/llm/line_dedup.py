@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm import documents
-from matchcast.llm.arrays import digests, from_bytes, offsets_of, positions_in, text_slices, to_bytes, to_lists, translate
+from matchcast.llm.arrays import (
+    digests,
+    from_bytes,
+    offsets_of,
+    positions_in,
+    text_slices,
+    to_bytes,
+    to_lists,
+    translate,
+)
 from matchcast.llm.documents import KEY
 from matchcast.llm.edit_distance import within_distance
 from matchcast.llm.groups import lookup, with_group_totals

@@ -80,7 +80,7 @@ def _targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataF
     Sources reach their limit in order of size per weight. Supposing that the first few do gives a number of
     words per weight for the rest. A wrong guess gives too few, so the largest of these levels is the true one.
     """
-    active = sources.where("weight > 0").selectExpr("corpus", "pool", "source_size", "weight", "source_size / weight AS room")
+    active = sources.where("weight > 0").selectExpr("*", "source_size / weight AS room")
     summed = running_totals(active, ["corpus"], ["room", "pool"], ["source_size", "weight"])
     budget = total_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     rest = F.lit(float(budget)) - F.col("source_size_before") * float(max_epochs)

@@ -48,7 +48,8 @@ def remove_repeated_passages(
     """
     cut = F.arrow_udf(_cut_out, f"struct<text: string, spans: {_SPANS}>")
     rows = documents.annotated(docs, repeated_runs(docs, min_run_bytes, chunk_bytes))
-    edits = rows.select("row", cut(F.when(F.col("runs").isNotNull(), documents.text_of("row.text")), "runs").alias("edit"))
+    text = F.when(F.col("runs").isNotNull(), documents.text_of("row.text"))
+    edits = rows.select("row", cut(text, "runs").alias("edit"))
     spans = F.coalesce("edit.spans", F.array().cast(_SPANS))
     return documents.unwrapped(
         edits,
@@ -71,11 +72,13 @@ def repeated_runs(docs: DataFrame, min_run_bytes: int = MIN_RUN_BYTES, chunk_byt
     place = F.struct(*KEY, "span")
     repeats = with_group_totals(chunks, ["digest"], first=F.min(place)).where(place != F.col("first"))
     edges = repeats.groupBy(*KEY).agg(
-        F.expr("collect_set(int(shiftright(span, 32))) AS starts"), F.expr("collect_set(int(span & 2147483647)) AS ends")
+        F.expr("collect_set(int(shiftright(span, 32))) AS starts"),
+        F.expr(f"collect_set(int(span & {2**31 - 1})) AS ends"),
     )
     # Where one repeat ends and the next starts, the run goes on.
     outer = "sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts))"
-    runs = f"filter(zip_with({outer}, (a, b) -> struct(a AS start, b AS end)), run -> run.end - run.start >= {min_run_bytes})"
+    spans = f"zip_with({outer}, (a, b) -> struct(a AS start, b AS end))"
+    runs = f"filter({spans}, run -> run.end - run.start >= {min_run_bytes})"
     return materialize(edges.selectExpr(*KEY, f"{runs} AS runs")).where("size(runs) > 0")
 
 

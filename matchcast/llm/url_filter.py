@@ -43,7 +43,7 @@ def judge_pages(
     damping: float = 0.85,
     tolerance: float = 1e-3,
 ) -> DataFrame:
-    """Each page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, with its host's ``trust`` and ``distrust``.
+    """Each ``page_id`` with its ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
     The longest rule that fits decides; in a tie, one that blocks. Next comes ``listed_hosts``, a table of
     ``host`` and ``verdict`` of any size, and last the link graph. A host is seeded with the shares of its
@@ -61,7 +61,8 @@ def judge_pages(
     if listed_hosts is not None:
         listed = listed_hosts.where("verdict IN ('allow', 'block')").groupBy(_lower(F.col("host")).alias("host"))
         listed = materialize(listed.agg(F.max("verdict").alias("listed")))
-        ruled = materialize(lookup(ruled, listed, ["host"], "left").withColumn("verdict", F.coalesce("verdict", "listed")))
+        ruled = lookup(ruled, listed, ["host"], "left")
+        ruled = materialize(ruled.withColumn("verdict", F.coalesce("verdict", "listed")))
         known = ruled.select("host", "verdict").union(listed.join(ruled.select("host").distinct(), "host", "left_anti"))
 
     shares = named(trust="count_if(verdict = 'allow') / count(*)", distrust="count_if(verdict = 'block') / count(*)")
@@ -76,7 +77,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     """The distinct pairs of different hosts ``(source, target)`` such that a page of one links to the other."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(_host().alias("source"), F.explode(targets).alias("target"))
-    return links.withColumn("target", _lower(F.col("target"))).where("source != '' AND target NOT IN ('', source)").distinct()
+    links = links.withColumn("target", _lower(F.col("target")))
+    return links.where("source != '' AND target NOT IN ('', source)").distinct()
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

@@ -23,7 +23,8 @@ def vectors():
     across = unit(aims - (aims * base).sum(axis=1, keepdims=True) * base)
     cosines = draw.uniform(0.88, 0.94, (600, 1))
     cluster = base[0] + draw.normal(size=(300, 32)) * np.repeat([0.005, 0.08], [260, 40])[:, None]
-    return draw.permutation(np.vstack([base, 3 * (cosines * base + np.sqrt(1 - cosines**2) * across), cluster, *[base[1]] * 250]))
+    partners = 3 * (cosines * base + np.sqrt(1 - cosines**2) * across)
+    return draw.permutation(np.vstack([base, partners, cluster, *[base[1]] * 250]))
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_a_fine_grid_reaches_its_recall_and_invents_no_link(spark, vectors, link
 def test_odd_rows(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, None], [np.nan, 1], [np.inf, 1], [np.inf, 1]]
     usable = {20: [1, 1], 21: [1e300, 1e300], 22: [1e-300, 1e-300], 23: [-1, -1], 24: [1, 1, 0], 25: [2], 26: [3]}
-    found = by_id(similar_vectors(table(spark, [*enumerate(unusable), *usable.items(), (20, [1, 1]), (None, [1, 1])])), "vec_id")
+    rows = [*enumerate(unusable), *usable.items(), (20, [1, 1]), (None, [1, 1])]
+    found = by_id(similar_vectors(table(spark, rows)), "vec_id")
     expected = {vec_id: (0, vec_id) for vec_id in [*range(10), 23, 24]}
     expected |= {20: (2, 20), 21: (2, 20), 22: (2, 20), 25: (1, 25), 26: (1, 25)}
     assert {vec_id: (row.n_links, row.component_id) for vec_id, row in found.items()} == expected

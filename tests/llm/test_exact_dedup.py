@@ -40,7 +40,8 @@ def test_groups_of_odd_rows(spark):
 
 def test_comparison_separates_texts_whose_fingerprints_collide(spark):
     rows = list(enumerate(["abcdefg", "abcdefg ", "abcdefX", "abc defX", "Xbcdefg", "other"]))
-    assert decisions(exact_dedup.exact_copies(documents(spark, rows), chunk_bytes=3, modulus=1)) == expected_groups(rows)
+    found = exact_dedup.exact_copies(documents(spark, rows), chunk_bytes=3, modulus=1)
+    assert decisions(found) == expected_groups(rows)
 
 
 @pytest.mark.parametrize("chunk_bytes", [5, 1 << 20])

@@ -29,7 +29,8 @@ CASES = {
         "9. a\n   - b\n     c\n   - d\n10. e\n20. f\n\ng",
     ),
     "table": (
-        "<table><caption>Scores<thead><th>Team<th>Points<tbody><tr><td>東京<td>7<tr hidden><td>x<tr><td>Longer name<td>12",
+        "<table><caption>Scores<thead><th>Team<th>Points"
+        "<tbody><tr><td>東京<td>7<tr hidden><td>x<tr><td>Longer name<td>12",
         "Scores\nTeam         Points\n東京         7\nLonger name  12",
     ),
     "spans": (
@@ -53,7 +54,7 @@ def test_no_arrangement_of_tags_loses_or_repeats_text(tags):
     assert [text.count(f"w{at}w") for at in range(len(tags))] == [1] * len(tags)
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<blockquote>", "<ul><li>", "<table><td colspan=999999 rowspan=9>"])
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<blockquote>", "<ul><li>", "<table><td colspan=9999 rowspan=9>"])
 def test_endless_nesting(opening):
     assert layout(parse(f"{opening}x" * 2000)).count("x") == 2000
 
@@ -67,5 +68,6 @@ def test_odd_rows(spark):
     pages = with_clashing_columns(small_frame(spark, rows, "page_id long, html string"))
     result = extract_text(pages.selectExpr("*", "1 AS text"))
     assert result.columns == ["page_id", *CLASHING, "text"]
-    assert [row.text for row in result.orderBy("page_id").collect()] == ["a", None, "", "b", "b", "\n".join(["- c"] * 30_000)]
+    texts = [row.text for row in result.orderBy("page_id").collect()]
+    assert texts == ["a", None, "", "b", "b", "\n".join(["- c"] * 30_000)]
     assert extract_text(pages.limit(0)).collect() == []

@@ -23,7 +23,8 @@ def shingles(text, length):
 
 def corpus():
     """Families whose members lie on both sides of any threshold, at sizes on both sides of band edges."""
-    draw, texts = random.Random(4), [None, "", " \n", "One", "one ", "one two", "É x", "é x", "a a a a a a", "a a a a a"]
+    draw = random.Random(4)
+    texts = [None, "", " \n", "One", "one ", "one two", "É x", "é x", "a a a a a a", "a a a a a"]
     for family, size in enumerate([7, 11, 12, 16, 23, 33, 46, 66, 92, 130, 260, 20_000]):
         base = words(family, size)
         for _ in range(12 if size < 1000 else 2):

@@ -25,7 +25,7 @@ def reshared(sizes, weights, budget, epochs):
     targets = {}
     while True:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in sizes if source not in targets)
-        over = [source for source in sizes if source not in targets and level * weights[source] > epochs * sizes[source]]
+        over = [source for source in sizes.keys() - targets if level * weights[source] > epochs * sizes[source]]
         if not over:
             return {source: targets.get(source, level * weights[source]) for source in sizes}
         targets.update({source: epochs * sizes[source] for source in over})
@@ -49,7 +49,8 @@ def test_targets_and_the_words_taken(spark, rows, many_partitions):
 
     result = mixed(docs, plan)
     assert result.dtypes == docs.dtypes
-    assert dict(result.groupBy("doc_id").count().collect()) == {key: row.copies for key, row in found.items() if row.copies}
+    planned = {doc_id: row.copies for doc_id, row in found.items() if row.copies}
+    assert dict(result.groupBy("doc_id").count().collect()) == planned
 
 
 def test_named_weights_and_reruns(spark, rows):
@@ -57,4 +58,5 @@ def test_named_weights_and_reruns(spark, rows):
     first, second = (by_id(mixing_plan(own, weights, total_share=0.1)) for own in (docs, docs.repartition(3)))
     assert first == second
     targets = {row.source: row.target for row in first.values()}
-    assert targets["a"] == pytest.approx(3 * targets[None]) and {row.source for row in first.values() if row.taken} == {"a", None}
+    assert targets["a"] == pytest.approx(3 * targets[None])
+    assert {row.source for row in first.values() if row.taken} == {"a", None}

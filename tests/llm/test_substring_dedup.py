@@ -37,10 +37,11 @@ def test_cuts_depend_neither_on_an_insertion_nor_on_other_texts():
 
 def test_planted_passages_go_and_everything_else_stays(spark):
     passages, sentence = [prose(seed, 51) for seed in range(30)], prose(99, 14)
-    parts = {doc_id: (prose(1000 + doc_id, 60), passages[doc_id % 30], prose(2000 + doc_id, 45)) for doc_id in range(90)}
+    parts = {n: (prose(1000 + n, 60), passages[n % 30], prose(2000 + n, 45)) for n in range(90)}
     parts |= {doc_id: (prose(3000 + doc_id, 30), passages[0], "") for doc_id in range(100, 400)}
     parts |= {doc_id: (prose(4000 + doc_id, 50), sentence, prose(5000 + doc_id, 9)) for doc_id in range(400, 420)}
-    found = by_id(remove_repeated_passages(documents(spark, [(doc_id, " ".join(own)) for doc_id, own in parts.items()])))
+    docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in parts.items()])
+    found = by_id(remove_repeated_passages(docs))
     for doc_id, (before, passage, after) in parts.items():
         text, row = f"{before} {passage} {after}", found[doc_id]
         if not 30 <= doc_id < 400:

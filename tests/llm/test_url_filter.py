@@ -76,7 +76,8 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
         for page_id, (name, targets) in enumerate(sites.items())
     ]
     listed = small_frame(spark, [("LISTED.test", "block"), (None, None)], "host string, verdict string")
-    found = by_id(judge_pages(pages(spark, rows), [Rule("block", "bad.test"), Rule("allow", "library.test")], listed), "host")
+    rules = [Rule("block", "bad.test"), Rule("allow", "library.test")]
+    found = by_id(judge_pages(pages(spark, rows), rules, listed), "host")
     blocked = {host.removesuffix(".test") for host, row in found.items() if row.verdict == "block"}
     assert blocked == {"bad", "listed", "shill", "far"}
     assert found["far.test"].distrust == pytest.approx(0.85**2) and found["far.test"].rule is None
