@@ -7,6 +7,7 @@ why an estimate of them is enough.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A group at the limit is judged by this many of its rows, which tells its size to about 5%.
 _ROWS_PER_ESTIMATE = 400
+# All large groups together get about this many salts per task, which bounds the copies of the table's rows.
+_SALTS_PER_TASK = 4
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +66,13 @@ class Groups:
         return self._match(self.rows, large, "left_anti"), self._match(self.rows, large, "left_semi")
 
     def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the rows to a table with one row per key. Large groups are salted over all tasks."""
+        """Join the rows to a table with one row per key. Large groups are salted in proportion to their size."""
         if not self.large:
             return self.rows.join(table, self.keys, how)
-        salts = task_count(table.sparkSession)
-        marks = F.broadcast(self._listed(self.large).selectExpr("*", f"{salts} AS _salts"))
+        tasks, total = task_count(table.sparkSession), sum(self.large.values())
+        shares = {key: min(1.0, _SALTS_PER_TASK * size / total) for key, size in self.large.items()}
+        salts = [(*key, math.ceil(tasks * share)) for key, share in shares.items()]
+        marks = F.broadcast(self._listed(salts, "_salts int"))
         # The salt is the task that read the row. It tells exact copies apart and is the same after a retry.
         salted = self.rows.join(marks, self.keys, "left").selectExpr(
             *self.rows.columns, "spark_partition_id() % coalesce(_salts, 1) AS _salt"
@@ -84,8 +89,9 @@ class Groups:
     def _match(self, rows: DataFrame, groups: Iterable[tuple], how: str) -> DataFrame:
         return rows.join(F.broadcast(self._listed(groups)), self.keys, how).select(*rows.columns)
 
-    def _listed(self, groups: Iterable[tuple]) -> DataFrame:
-        return small_frame(self.rows.sparkSession, groups, self.rows.select(*self.keys).schema.toNullable().toDDL())
+    def _listed(self, groups: Iterable[tuple], *more_columns: str) -> DataFrame:
+        schema = ", ".join([self.rows.select(*self.keys).schema.toNullable().toDDL(), *more_columns])
+        return small_frame(self.rows.sparkSession, groups, schema)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
