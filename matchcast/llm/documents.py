@@ -15,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.operators.skew import join_summary
+
 KEY = ["doc_id", "text_hash"]
 
 # The id filter is broadcast, and has at most this many words of 64 bits.
 FILTER_WORDS = 1 << 20
 
+_ID_BIT = "shiftleft(1L, int(doc_id & 63))"
+
 
 def text_of(column: str = "text") -> Column:
     """A text column as valid UTF-8, with nulls empty."""
@@ -70,12 +74,25 @@ def split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFra
     more rows through, which costs time but never changes the join that follows.
     """
     word = F.expr(f"pmod(xxhash64(shiftright(doc_id, 6)), {FILTER_WORDS}) AS _word")
-    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    marked = rows.select("*", word).join(F.broadcast(_bitmap(wanted, word)), "_word", "left")
+    is_set = F.expr(f"coalesce(_bits & {_ID_BIT}, 0) != 0")
     return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``doc_id`` occurs in ``wanted``.
+
+    The ids are packed 64 to a word, so that millions of them still prove small enough to broadcast. Beyond
+    that, the rows that pass the hashed filter are shuffled.
+    """
+    word = F.expr("shiftright(doc_id, 6) AS _word")
+    marked = join_summary(split_by_ids(rows, wanted)[0].select("*", word), _bitmap(wanted, word), ["_word"])
+    return marked.where(f"_bits & {_ID_BIT} != 0").select(*rows.columns)
+
+
+def _bitmap(ids: DataFrame, word: Column) -> DataFrame:
+    return ids.groupBy(word).agg(F.expr(f"bit_or({_ID_BIT}) AS _bits"))
+
+
 def _key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(text_of()).alias("text_hash")]

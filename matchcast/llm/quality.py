@@ -37,7 +37,7 @@ _BYTE_KINDS = bytes(
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of the documents that have a row with ``quality`` 1 in ``labels``, for use as a target."""
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
-    return documents.split_by_ids(documents.texts(docs), good)[0].join(good, "doc_id", "left_semi")
+    return documents.with_ids(documents.texts(docs), good)
 
 
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
