@@ -103,7 +103,7 @@ def measure_recall(embeddings: DataFrame, result: DataFrame, is_query: Column, t
         a, b = tile["node"].to_numpy()[_close_pairs(tile, threshold)]
         return pa.table({"links": [np.count_nonzero(a != b)]})
 
-    counts = compare_tiles(tiles, slices, points.selectExpr("vec_id AS node", "vector"), count, "links long")
+    counts = compare_tiles(_members(tiles, slices), points.selectExpr("vec_id AS node", "vector"), count, "links long")
     true_links = counts.agg(F.sum("links")).first()[0]
     return result.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
@@ -155,7 +155,7 @@ def _links_in_balls(placed: DataFrame) -> DataFrame:
 
 def _links_in_cells(placed: DataFrame, points: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
     party = ["cell", "resident", "ball"]
-    visits = placed.selectExpr("node", "ball", "posexplode(cells) AS (turn, cell)").withColumn("resident", F.expr("turn = 0"))
+    visits = placed.selectExpr("node", "ball", "posexplode(cells) AS (n, cell)").selectExpr("*", "n = 0 AS resident")
     parties = materialize(visits.groupBy(*party).agg(F.ceil(F.count("*") / slice_rows).alias("parts")))
     named = F.struct(*party, "part")
     slices = lookup(visits, parties, party).withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
@@ -165,8 +165,15 @@ def _links_in_cells(placed: DataFrame, points: DataFrame, threshold: float, slic
         .join(listed.where("resident").select("cell", named.alias("right")), "cell")
         .where(f"left.ball != right.ball OR left.ball = {_NO_BALL}")
     )
-    link = partial(_link_tile, threshold)
-    return compare_tiles(tiles, slices.select("node", named.alias("slice")), points, link, _FOUND_SCHEMA)
+    members = _members(tiles, slices.select("node", named.alias("slice")))
+    return compare_tiles(members, points, partial(_link_tile, threshold), _FOUND_SCHEMA)
+
+
+def _members(tiles: DataFrame, slices: DataFrame) -> DataFrame:
+    """The nodes of each tile ``(left, right)``, which names two slices."""
+    sides = tiles.selectExpr("struct(left, right) AS tile", "explode(array_distinct(array(left, right))) AS slice")
+    flags = ["slice = tile.left AS in_left", "slice = tile.right AS in_right"]
+    return sides.join(slices, "slice").selectExpr("tile", "node", *flags)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

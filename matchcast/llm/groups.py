@@ -26,7 +26,7 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, salting the crowded keys."""
+    """Join rows to a table with few rows per key, salting the crowded keys."""
     return crowded_groups(rows, keys).lookup(table, how)
 
 

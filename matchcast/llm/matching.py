@@ -1,9 +1,10 @@
 """From buckets of candidates to verified groups, without listing the pairs within a bucket.
 
-1. Every item is compared with its anchor, the smallest item that shares a bucket with it. Items that match
-   the same anchor are connected and never meet again, so a group of close copies costs one comparison each.
-2. Each anchor's items are cut into slices of bounded size. Two slices that share a bucket and are not known
-   to be connected form a tile. A task compares one tile at a time and returns only links that join two groups.
+1. Every item is compared with the pivots of two of its buckets: its anchor, the smallest, and one drawn at
+   random. That connects nearly all of a group of close copies, at a cost in proportion to its size.
+2. Items that lead to one another through anchors are a family. Families are cut into slices of bounded size.
+   Wherever items of two slices share a bucket and are not yet connected, they go to that pair's tile. A task
+   compares one tile at a time and returns only links that join two groups.
 
 No candidate pair is skipped unless its items are already connected, so the groups are exact.
 """
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.components import LINK_SCHEMA, connected_components
-from matchcast.llm.groups import lookup, with_group_totals
-from matchcast.runtime import materialize, task_count
+from matchcast.llm.groups import lookup
+from matchcast.operators.ordering import running_totals
+from matchcast.runtime import materialize, run_concurrently, task_count
 
 SLICE_ITEMS = 1024
 SLICE_BYTES = 1 << 22
@@ -45,77 +47,64 @@ def matching_groups(
 ) -> DataFrame:
     """Every ``node`` that matches another in one of its buckets, with the smallest it reaches as ``component``.
 
-    ``buckets`` is a stored table of ``bucket``, ``node`` and ``pivot``, the smallest node of the bucket.
-    ``items`` has one row for each of those nodes and pivots, with the binary column ``content``.
+    ``buckets`` is a stored table of ``bucket``, ``node`` and ``pivot``, the smallest of the node's candidates
+    there or itself. ``items`` has one row for each of those nodes and pivots, with the binary column ``content``.
     """
-    anchors = buckets.groupBy("node").agg(F.min("pivot").alias("anchor"))
-    items = materialize(items.join(anchors, "node", "left").withColumn("anchor", F.coalesce("anchor", "node")))
-    led = items.where("node != anchor")
-    pairs = lookup(led, items.selectExpr("node AS anchor", "content AS anchor_content"), ["anchor"])
-    tested = pairs.mapInArrow(partial(_test_anchors, similarity), "node long, anchor long, joined boolean, size long")
-    leaders = items.where("node = anchor").selectExpr("node", "anchor", "true AS joined", "bigint(length(content))")
-    tested = materialize(tested.union(leaders))
-
-    load = F.sum(F.greatest(F.col("size"), F.lit(SLICE_BYTES // slice_items)))
-    part = f"pmod(xxhash64(node), ceil(load / {SLICE_BYTES})) AS part"
-    slices = with_group_totals(tested, ["anchor", "joined"], load=load)
-    slices = materialize(slices.selectExpr("node", f"struct(anchor, joined, {part}) AS slice"))
-
-    links = tested.where("joined AND node != anchor").selectExpr("anchor AS a", "node AS b")
-    tiles = materialize(_open_tiles(buckets, slices))
-    if not tiles.isEmpty():
-        link = partial(_link_tile, similarity)
-        links = links.union(compare_tiles(tiles, slices, items.select("node", "content"), link, LINK_SCHEMA))
-    return connected_components(links)
+    drawn = F.expr("min_by(pivot, if(pivot != node, xxhash64(node, pivot), NULL)) AS drawn")
+    items = materialize(items.join(buckets.groupBy("node").agg(F.min("pivot").alias("anchor"), drawn), "node", "left"))
+    tries = items.selectExpr("node", "content", "explode(array_distinct(array(anchor, drawn))) AS pivot")
+    pairs = lookup(tries.where("pivot != node"), items.selectExpr("node AS pivot", "content AS other"), ["pivot"])
+    groups, families = run_concurrently(
+        items.sparkSession,
+        lambda: connected_components(pairs.mapInArrow(partial(_link_pivots, similarity), LINK_SCHEMA)),
+        lambda: connected_components(items.selectExpr("node AS a", "coalesce(anchor, node) AS b")),
+    )
+
+    nodes = items.join(families.withColumnRenamed("component", "family"), "node").join(groups, "node", "left")
+    load = f"greatest(length(content), {SLICE_BYTES // slice_items}) AS load"
+    nodes = materialize(nodes.selectExpr("node", "family", "coalesce(component, node) AS label", load))
+    slices = running_totals(nodes, ["family"], ["label", "node"], ["load"]).selectExpr(
+        "node", "label", f"struct(family, load_before DIV {SLICE_BYTES} AS part) AS slice"
+    )
+    members = materialize(_open_tiles(materialize(buckets.drop("pivot").join(slices, "node"))))
+    if members.isEmpty():
+        return groups
+    links = compare_tiles(members, items.select("node", "content"), partial(_link_tile, similarity), LINK_SCHEMA)
+    return connected_components(links.union(groups.select("node", "component")))
 
 
 def compare_tiles(
-    tiles: DataFrame, slices: DataFrame, items: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+    members: DataFrame, items: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compare`` on the items of each tile ``(left, right)``, which names two slices.
+    """Call ``compare`` on the members of each ``tile``, joined by ``node`` to their one row of ``items``.
 
-    ``slices`` lists each ``slice`` with each ``node`` in it, and ``items`` has one row per node. The flags
-    ``in_left`` and ``in_right`` tell the sides apart. Both are set if a slice meets itself.
+    The flags ``in_left`` and ``in_right`` of a member tell a tile's sides apart. Both may be set.
     """
-    sides = tiles.selectExpr("struct(left, right) AS tile", "explode(array_distinct(array(left, right))) AS slice")
-    sides = sides.selectExpr("*", "slice = tile.left AS in_left", "slice = tile.right AS in_right")
-    rows = sides.join(slices, "slice").join(items, "node")
     # A tile's work is far out of proportion to its bytes, so Spark must not merge small partitions.
-    dealt = rows.repartition(task_count(rows.sparkSession), "tile")
+    dealt = members.join(items, "node").repartition(task_count(members.sparkSession), "tile")
     return dealt.groupBy("tile").applyInArrow(lambda tile: compare(tile), schema)
 
 
-def _open_tiles(buckets: DataFrame, slices: DataFrame) -> DataFrame:
-    """The pairs of slices that hold a candidate pair which is not connected through a common anchor."""
-    present = buckets.join(slices, "node").groupBy("bucket", "slice").count()
-    within = present.where("count > 1 AND NOT slice.joined").selectExpr("slice AS left", "slice AS right")
-    # All slices that matched one anchor take part as one, and are listed only if another slice meets them.
-    parties = present.groupBy("bucket", F.expr("(slice.anchor, if(slice.joined, -1, slice.part)) AS party")).agg(
-        F.collect_list("slice").alias("slices")
-    )
-    between = (
-        parties.selectExpr("bucket", "party AS first", "explode(slices) AS left")
-        .join(parties, "bucket")
-        .where("first < party")
-        .selectExpr("left", "explode(slices) AS right")
-    )
-    return within.union(between).distinct()
+def _open_tiles(buckets: DataFrame) -> DataFrame:
+    """Send each node to the tile of every slice that has, in one of its buckets, a node with another label."""
+    present = buckets.groupBy("bucket", "slice").agg(F.expr("if(min(label) = max(label), min(label), NULL) AS sole"))
+    # The slices of one large group are a single row, which its own members pass over at once.
+    parties = present.groupBy("bucket", "sole").agg(F.collect_list("slice").alias("others"))
+    meetings = lookup(buckets, parties, ["bucket"]).where("NOT (sole <=> label)")
+    sides = ["slice <= other AS in_left", "slice >= other AS in_right"]
+    tile = "struct(least(slice, other) AS left, greatest(slice, other) AS right) AS tile"
+    return meetings.withColumn("other", F.explode("others")).selectExpr(tile, "node", "label", *sides).distinct()
 
 
-def _test_anchors(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_pivots(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own, anchors = batch["content"].to_pylist(), batch["anchor_content"].to_pylist()
-        joined = pa.array(map(similarity.matches, own, anchors), pa.bool_())
-        sizes = pa.array(map(len, own), pa.int64())
-        yield pa.record_batch({"node": batch["node"], "anchor": batch["anchor"], "joined": joined, "size": sizes})
+        matches = map(similarity.matches, batch["content"].to_pylist(), batch["other"].to_pylist())
+        yield pa.record_batch({"a": batch["pivot"], "b": batch["node"]}).filter(pa.array(matches, pa.bool_()))
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """A spanning forest of the matches between a tile's two sides."""
-    nodes, items = tile["node"].to_numpy(), tile["content"].to_pylist()
-    slices = tile["slice"].combine_chunks()
-    # Items with the same label are connected: each label is the item itself or one that it is known to reach.
-    label = np.where(slices.field("joined").to_numpy(zero_copy_only=False), slices.field("anchor").to_numpy(), nodes)
+    """A spanning forest of the matches between a tile's two sides. Nodes with the same label are connected."""
+    nodes, items, label = tile["node"].to_numpy(), tile["content"].to_pylist(), tile["label"].to_numpy().copy()
     sketches = similarity.sketches(items)
     waiting = tile["in_right"].to_numpy().copy()
     links = []
