@@ -36,8 +36,8 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, notes: DataFrame) -> DataFrame:
-    """``notes``, a stored table with one row per key, joined to the text of each row with that key."""
-    return split_by_ids(texts(docs), notes)[0].join(notes, KEY)
+    """``notes``, a stored table with one row per key, with each document's text."""
+    return split_by_ids(texts(docs), notes)[0].dropDuplicates(KEY).join(notes, KEY)
 
 
 def annotated(docs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     rows = wrapped(docs)
     repeated = rows.groupBy("doc_id").count().where("count > 1")
     concerned, others = split_by_ids(rows, dropped.select("doc_id").union(repeated.select("doc_id")))
-    return concerned.join(dropped, KEY, "left_anti").dropDuplicates(KEY).unionByName(others).select("row.*")
+    return concerned.dropDuplicates(KEY).join(dropped, KEY, "left_anti").unionByName(others).select("row.*")
 
 
 def wrapped(docs: DataFrame) -> DataFrame:

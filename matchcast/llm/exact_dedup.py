@@ -88,7 +88,7 @@ def fingerprints(
 
 def _unlike_their_leader(docs: DataFrame, claims: DataFrame, normalise: Normaliser, chunk_bytes: int) -> DataFrame:
     """The keys of the documents that differ from their leader. The join streams one pair of chunks at a time."""
-    texts = documents.texts_of(docs, claims.select(*KEY, "length", "fingerprint", "leader")).dropDuplicates(KEY)
+    texts = documents.texts_of(docs, claims.select(*KEY, "length", "fingerprint", "leader"))
     leads = F.expr("doc_id = leader.doc_id AND text_hash = leader.text_hash")
     chunks = materialize(_chunks(_normalised(texts, normalise), chunk_bytes))
     place = ["length", "fingerprint", "start"]

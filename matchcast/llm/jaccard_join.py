@@ -104,7 +104,7 @@ def similar_documents(
     buckets = _candidates(sketched.selectExpr("row AS node", "slack", "bands").join(nodes, "node", "left_semi"))
 
     involved = buckets.selectExpr("explode(array(node, pivot)) AS node").distinct()
-    wanted = documents.texts_of(docs, materialize(nodes.join(involved, "node"))).dropDuplicates(KEY)
+    wanted = documents.texts_of(docs, materialize(nodes.join(involved, "node")))
     items = wanted.select("node", "text").mapInArrow(partial(_items, shingle_words), "node long, content binary")
     groups = matching_groups(buckets, items, jaccard, slice_items)
 

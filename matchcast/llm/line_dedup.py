@@ -105,7 +105,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = S
     marked = materialize(marked.select("node", *KEY, "line_no", (place == F.col("first")).alias("is_first")))
     firsts = materialize(lookup(marked.where("is_first"), involved, ["node"]).distinct())
     wanted = firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines"))
-    texts = documents.texts_of(docs, materialize(wanted)).dropDuplicates(KEY).select("text", "lines")
+    texts = documents.texts_of(docs, materialize(wanted)).select("text", "lines")
     items = texts.mapInArrow(_contents, "node long, content binary")
     groups = matching_groups(buckets, items, EditSimilarity(threshold), slice_items)
 

@@ -61,7 +61,7 @@ def mixed(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as their :func:`mixing_plan` says."""
     rows = documents.wrapped(docs).selectExpr("*", "struct(string(row.source) AS source) AS origin")
     drawn = plan.where("copies > 0").selectExpr(*KEY, "struct(source) AS origin", "copies")
-    chosen = rows.join(drawn, [*KEY, "origin"]).dropDuplicates([*KEY, "origin"])
+    chosen = rows.dropDuplicates([*KEY, "origin"]).join(drawn, [*KEY, "origin"])
     return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
