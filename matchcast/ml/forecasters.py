@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +85,13 @@ class Classifier(Forecaster):
         shares = getattr(self.model, "featureImportances", None)
         return {} if shares is None else dict(zip(features, shares.toArray().tolist()))
 
+    def after_rounds(self, rounds: int) -> Classifier:
+        """Boosted trees as they stood after fewer rounds. Spark offers the model's constructor only in the JVM."""
+        jvm, whole = SparkContext.getOrCreate()._jvm, self.model._java_obj
+        trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
+        build = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+        return Classifier(GBTClassificationModel(build(f"{self.model.uid}_{rounds}", trees, weights)))
+
 
 @dataclass
 class Isotonic:

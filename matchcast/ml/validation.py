@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from matchcast.ml.forecasters import Forecaster, score
-from matchcast.ml.learners import Recipe
+from matchcast.ml.learners import Learner, Recipe
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.metrics import evaluate
 from matchcast.runtime import map_concurrently, map_values, union_all
@@ -81,7 +81,7 @@ def cross_validate(
     _require_folds(train)
 
     def fit_and_measure(fold: int) -> tuple[dict[str, Forecaster], dict[tuple[str, bool], dict]]:
-        models = fit_all(train.without(fold), recipes)
+        models = _fit_candidates(train.without(fold), recipes)
         rows = (train.rows if train_scores else train.fold(fold)).selectExpr("*", f"fold = {fold} AS is_test")
         scored = by_model(score(rows, models), list(models), ["label", "is_test"])
         summary = evaluate(scored, ["model_name", "is_test"], metrics).collect()
@@ -97,6 +97,17 @@ def cross_validate(
     return {name: Validation(fold_models[name], scores(name, True), scores(name, False)) for name in recipes}
 
 
+def _fit_candidates(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, Forecaster]:
+    """Like :func:`fit_all`, but of boosters that differ only in their rounds, the shorter are cut from the longest."""
+    learners = {name: recipe for name, recipe in recipes.items() if isinstance(recipe, Learner)}
+    rounds = {name: learner.settings["rounds"] for name, learner in learners.items() if "rounds" in learner.settings}
+    kinds = {name: repr(learners[name].using(rounds=0)) for name in sorted(rounds, key=rounds.get)}
+    longest = {kind: name for name, kind in kinds.items()}
+    cut_from = {name: longest[kind] for name, kind in kinds.items() if longest[kind] != name}
+    fitted = fit_all(train, {name: recipe for name, recipe in recipes.items() if name not in cut_from})
+    return fitted | {name: fitted[whole].after_rounds(rounds[name]) for name, whole in cut_from.items()}
+
+
 def _require_folds(train: TrainingSet) -> None:
     if len(train.folds) < 2:
         raise ValueError("Cross-validation needs a training set with at least two folds")

@@ -219,6 +219,14 @@ def test_a_search_picks_the_best_of_its_trials(train, monkeypatch, metric, best)
     assert [list(numbers) for numbers in effects.trial_nos] == [[1], [3], [2]]
 
 
+def test_a_booster_cut_from_a_longer_one_scores_like_its_own_fit(train):
+    short = Learner("boosted_sampled", rounds=2, max_depth=2)
+    alone = cross_validate(train, {"short": short}, ["brier"])["short"].test["brier"]
+    both = cross_validate(train, {"short": short, "long": short.using(rounds=4)}, ["brier"])
+    assert both["short"].test["brier"].values == pytest.approx(alone.values, abs=1e-12)
+    assert both["long"].test["brier"].mean != pytest.approx(alone.mean, abs=1e-6)
+
+
 def test_a_grid_read_from_json_may_hold_lists(train):
     grid = {"hidden_layers": [[2], [2, 2], [2]]}
     search = tuning.grid_search(train, Learner("neural", passes=2), grid, "brier")
