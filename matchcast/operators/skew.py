@@ -82,6 +82,11 @@ class Groups:
         )
         return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
+    def flagged(self, name: str) -> DataFrame:
+        """All rows, with a column that tells whether their group is large."""
+        marks = F.broadcast(self._listed([(*key, True) for key in self.large], f"{name} boolean"))
+        return self.rows.join(marks, self.keys, "left").select(*self.rows.columns, F.col(name).isNotNull().alias(name))
+
     def with_rows(self, rows: DataFrame) -> Groups:
         """Other rows, whose large groups are taken to be the same."""
         return Groups(rows, self.keys, self.large)
