@@ -165,8 +165,9 @@ def _links_in_cells(placed: DataFrame, points: DataFrame, threshold: float, slic
         .join(listed.where("resident").select("cell", named.alias("right")), "cell")
         .where(f"left.ball != right.ball OR left.ball = {_NO_BALL}")
     )
+    items = points.join(placed.select("node", "cells"), "node")
     members = _members(tiles, slices.select("node", named.alias("slice")))
-    return compare_tiles(members, points, partial(_link_tile, threshold), _FOUND_SCHEMA)
+    return compare_tiles(members, items, partial(_link_tile, threshold), _FOUND_SCHEMA)
 
 
 def _members(tiles: DataFrame, slices: DataFrame) -> DataFrame:
@@ -205,10 +206,15 @@ def _close_pairs(tile: pa.Table, threshold: float) -> np.ndarray:
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    """Each linked node with its root and its number of links. A pair counts where the smaller node is the visitor."""
+    """Each linked node with its root and its number of links.
+
+    Two nodes that visit each other's cells meet twice, and count where the smaller one is the visitor.
+    """
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
-    pairs = _close_pairs(tile, threshold)
-    a, b = pairs[:, nodes[pairs[0]] < nodes[pairs[1]]]
+    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1) * len(nodes)
+    visitors, residents = pairs = _close_pairs(tile, threshold)
+    returned = np.isin(cells[visitors, 0] + residents, cells + np.arange(len(nodes))[:, None])
+    a, b = pairs[:, (nodes[visitors] < nodes[residents]) | ~returned]
     links = (np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))).astype(np.int64)
     roots = nodes[smallest_reachable(len(nodes), a, b)]
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)

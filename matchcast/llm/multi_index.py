@@ -54,15 +54,19 @@ class MultiIndex:
         """After how many cells the share ``recall`` of the hardest links is found: those at exactly ``cosine``.
 
         A sample seldom holds both ends of a link, so each is made by turning one vector towards another.
+        It is found as soon as either end visits the other's cell.
         """
+        if recall >= 1:
+            return len(self.first) * len(self.second)
         starts, aims = sample[random.integers(len(sample), size=(2, CALIBRATION_PAIRS))]
         aims = aims + random.normal(scale=1e-6, size=aims.shape)
         across = unit(aims - (aims * starts).sum(axis=1, keepdims=True) * starts)
-        homes = next(self.traverse(unit(cosine * starts + np.sqrt(1 - cosine**2) * across)))
-        found, visited = 0, 0
-        for cells in self.traverse(starts):
-            found, visited = found + np.count_nonzero(cells == homes), visited + 1
-            if found >= recall * CALIBRATION_PAIRS:
+        ends = np.vstack([starts, unit(cosine * starts + np.sqrt(1 - cosine**2) * across)])
+        sought = np.roll(next(self.traverse(ends)), CALIBRATION_PAIRS)
+        found, visited = np.zeros(CALIBRATION_PAIRS, bool), 0
+        for cells in self.traverse(ends):
+            found, visited = found | (cells == sought).reshape(2, -1).any(axis=0), visited + 1
+            if found.mean() >= recall:
                 break
         return visited
 
