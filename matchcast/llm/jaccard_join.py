@@ -6,7 +6,8 @@ limits. Documents of similar size use sketches with more blocks than that limit;
 similar documents agree in a whole block, and are found by grouping on blocks. Candidates are screened by
 Hamming distance and verified on their sets, so no link is lost and none is invented.
 
-Shingles are compared by their 64-bit hashes.
+Shingles are compared by their 64-bit hashes. Sketches can be larger than their texts, so they are never stored:
+a first pass finds equal sets and crowded blocks, and a second sends the blocks straight to their shuffle.
 """
 
 from __future__ import annotations
@@ -35,14 +36,19 @@ from matchcast.llm.arrays import (
     token_hashes,
 )
 from matchcast.llm.documents import KEY
-from matchcast.llm.groups import lookup, with_group_totals
+from matchcast.llm.groups import crowded_groups, lookup, with_group_totals
 from matchcast.llm.matching import SLICE_ITEMS, matching_groups
-from matchcast.runtime import materialize
+from matchcast.operators.skew import Groups
+from matchcast.runtime import materialize, task_count
 
 # The largest set of each size band: 8, 11, 16, 22, 32, ...
 BAND_TOPS = (2 ** (np.arange(6, 80) / 2)).astype(np.int64)
+# The blocks of one document in this many tell which blocks are crowded. That affects only how work is spread.
+SAMPLE_STEP = 16
 
-_SKETCH_SCHEMA = "doc_id long, text_hash int, n_shingles long, digest string, slack long, bands array<array<long>>"
+_SKETCH_SCHEMA = (
+    "doc_id long, text_hash int, n_shingles long, digest string, bands array<struct<spare: long, blocks: array<long>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,10 @@ class Jaccard:
         """The largest symmetric difference between a set of each size and any set that it matches."""
         return sizes * (self.total - self.shared) // self.shared
 
+    def slack_between(self, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The largest symmetric difference at which sets of these sizes match."""
+        return (sizes + others) * (self.total - self.shared) // (self.total + self.shared)
+
     def sketches(self, items: Sequence[bytes]) -> np.ndarray:
         """Each set's size, then its parity sketch. At 16 bits per permitted difference, few of them cancel."""
         sizes = np.array([len(item) // 8 for item in items])
@@ -70,8 +80,7 @@ class Jaccard:
 
     def may_match(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether the Hamming distance, a lower bound of the symmetric difference, leaves room for a match."""
-        distance = np.bitwise_count(others[:, 1:] ^ sketch[1:]).sum(axis=1)
-        return distance * (self.total + self.shared) <= (others[:, 0] + sketch[0]) * (self.total - self.shared)
+        return np.bitwise_count(others[:, 1:] ^ sketch[1:]).sum(axis=1) <= self.slack_between(sketch[0], others[:, 0])
 
     def matches(self, first: bytes, second: bytes) -> bool:
         """The exact test, in integers."""
@@ -93,20 +102,27 @@ def similar_documents(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie above 0 and at most at 1.")
     jaccard = Jaccard(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    sketched = documents.texts(docs).mapInArrow(partial(_sketch, shingle_words, jaccard), _SKETCH_SCHEMA)
-    sketched = materialize(sketched.withColumn("row", F.monotonically_increasing_id()))
-
+    sketch = partial(_sketch, shingle_words, jaccard)
     # Equal sets enter the join as one node, but every empty set is a node of its own.
-    digest = "if(n_shingles > 0, digest, concat_ws(' ', doc_id, text_hash)) AS digest"
-    sets = sketched.selectExpr("row", *KEY, "n_shingles", digest)
-    sets = materialize(with_group_totals(sets, ["digest"], node=F.min("row")).drop("digest"))
+    digested = documents.texts(docs).mapInArrow(sketch, _SKETCH_SCHEMA).selectExpr(
+        *["monotonically_increasing_id() AS row", *KEY, "n_shingles"],
+        "if(n_shingles > 0, digest, concat_ws(' ', doc_id, text_hash)) AS digest",
+        f"if(pmod(xxhash64(doc_id), {SAMPLE_STEP}) = 0, flatten(bands.blocks), NULL) AS blocks",
+    )
+    digested = materialize(digested)
+    sets = materialize(with_group_totals(digested.drop("blocks"), ["digest"], node=F.min("row")).drop("digest"))
     nodes = sets.where("row = node AND n_shingles > 0").select("node", *KEY)
-    buckets = _candidates(sketched.selectExpr("row AS node", "slack", "bands").join(nodes, "node", "left_semi"))
+    crowded = crowded_groups(digested.select(F.explode("blocks").alias("bucket")), ["bucket"])
+
+    passed_over = materialize(sets.select(*KEY).distinct().join(nodes, KEY, "left_anti"))
+    distinct = documents.texts(documents.without(docs.select("doc_id", "text"), passed_over))
+    entries = materialize(_candidates(distinct.mapInArrow(sketch, _SKETCH_SCHEMA), crowded).join(nodes, KEY))
+    buckets = with_group_totals(entries, ["bucket"], pivot=F.min("node"), size=F.count("*"))
+    buckets = materialize(buckets.where("size > 1"))
 
-    involved = buckets.selectExpr("explode(array(node, pivot)) AS node").distinct()
-    wanted = documents.texts_of(docs, materialize(nodes.join(involved, "node")))
+    wanted = documents.texts_of(docs, materialize(buckets.select("node", *KEY).distinct()))
     items = wanted.select("node", "text").mapInArrow(partial(_items, shingle_words), "node long, content binary")
-    groups = matching_groups(buckets, items, jaccard, slice_items)
+    groups = matching_groups(buckets.select("bucket", "node", "pivot"), items, jaccard, slice_items)
 
     grouped = lookup(sets, groups, ["node"], "left").selectExpr(*KEY, "n_shingles", "coalesce(component, node) AS root")
     named = with_group_totals(materialize(grouped.distinct()), ["root"], first=F.min(F.struct(*KEY)))
@@ -119,19 +135,20 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     return documents.without(docs, materialize(groups.where("NOT kept").select(*KEY)))
 
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """The buckets of equal blocks in which matching sets are sure to meet.
+def _candidates(sketched: DataFrame, crowded: Groups) -> DataFrame:
+    """Each document's key with the buckets of equal blocks in which it is sure to meet its matches.
 
-    A set differs from a match in at most ``slack`` blocks, so their rarest common block is among its rarest
-    ``slack + 1``. Only those are used. Blocks that nobody shares come first, which rules out most documents,
-    even those that have a long passage in common with many others.
+    A set shares more blocks with a match than it has to ``spare``, so their rarest common block survives if
+    both give up that many of their commonest. Most documents are then left with blocks that nobody shares,
+    even those that have a long passage in common with many others. Crowded blocks need no count for this.
     """
-    bands = materialize(sketched).selectExpr("node", "slack", "posexplode(bands) AS (band, blocks)")
-    blocks = bands.selectExpr("node", "band", "size(blocks) - slack - 1 AS spare", "explode(blocks) AS bucket")
-    shared = with_group_totals(blocks, ["bucket"], size=F.count("*"), pivot=F.min("node")).where("size > 1")
-    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("size"), "bucket")
-    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
-    return materialize(ranked.where("rank > spare").select("bucket", "node", "pivot"))
+    bands = sketched.selectExpr(*KEY, "posexplode(bands) AS (band, sketch)")
+    blocks = crowded.with_rows(bands.selectExpr(*KEY, "band", "sketch.spare", "explode(sketch.blocks) AS bucket"))
+    salt = f"if(is_large, 1 + pmod(xxhash64(doc_id), {task_count(sketched.sparkSession)}), 0) AS salt"
+    size = f"if(salt > 0, {2**63 - 1}, count(*) OVER (PARTITION BY bucket, salt)) AS size"
+    shared = blocks.flagged("is_large").selectExpr(salt, "*").selectExpr("*", size).where("size > 1")
+    commonest_first = Window.partitionBy(*KEY, "band").orderBy(F.desc("size"), "bucket")
+    return shared.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare").select(*KEY, "bucket")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,18 +172,19 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return ordered[fresh[:-1]], np.diff(offsets_of(fresh)[bounds])
 
 
-def _block_keys(shingles: np.ndarray, sizes: np.ndarray, tops: np.ndarray, jaccard: Jaccard) -> pa.Array:
-    """For each set, one key per block of its parity sketch in the band that ends at its entry of ``tops``.
+def _band_sketches(shingles: np.ndarray, sizes: np.ndarray, tops: np.ndarray, jaccard: Jaccard) -> pa.Array:
+    """For each set, its parity sketch in the band that ends at its entry of ``tops``, as one key per block.
 
     The high half of a shingle's hash picks the block and the low half the bit. Blocks so wide do not agree
     by chance, however large the corpus. They are sparse, so a block's key is the XOR of its bits' hashes.
     """
-    widths = jaccard.slack(tops) * 9 // 8 + 2
+    widths = jaccard.slack_between(tops, tops) * 9 // 8 + 2
     keys = scramble(np.repeat(tops, widths) << 24 ^ positions_in(widths), seed=1)
     block = (shingles >> np.uint64(32)).view(np.int64) * np.repeat(widths, sizes) >> 32
     bit = shingles & np.uint64(0xFFFFFFFF)
     np.bitwise_xor.at(keys, np.repeat(offsets_of(widths)[:-1], sizes) + block, scramble(bit))
-    return to_lists(keys.view(np.int64), widths)
+    spare = widths - 1 - np.minimum(jaccard.slack(sizes), jaccard.slack_between(sizes, tops))
+    return pa.StructArray.from_arrays([spare, to_lists(keys.view(np.int64), widths)], ["spare", "blocks"])
 
 
 def _sketch(shingle_words: int, jaccard: Jaccard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,15 +196,14 @@ def _sketch(shingle_words: int, jaccard: Jaccard, batches: Iterator[pa.RecordBat
         entries = highest - lowest + 1
         owners = np.repeat(np.arange(len(sizes)), entries)
         tops = BAND_TOPS[lowest[owners] + positions_in(entries)]
-        keys = _block_keys(np.concatenate([sets[owner] for owner in owners]), sizes[owners], tops, jaccard)
+        bands = _band_sketches(np.concatenate([sets[owner] for owner in owners]), sizes[owners], tops, jaccard)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "n_shingles": sizes,
                 "digest": [xxhash.xxh3_128_hexdigest(members) for members in sets],
-                "slack": jaccard.slack(sizes),
-                "bands": to_lists(keys, entries),
+                "bands": to_lists(bands, entries),
             }
         )
 

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchcast.llm import matching, queries, sql
+from matchcast.llm import jaccard_join, matching, queries, sql
 from matchcast.llm.jaccard_join import Jaccard, similar_documents
+from matchcast.operators.skew import LARGE_GROUP_SETTING
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import by_id, documents, prose, smallest_linked, words
 
@@ -41,7 +42,10 @@ def corpus():
 
 
 @pytest.mark.parametrize("shingle_words, threshold, slice_items", [(3, "0.9", 1024), (5, "0.8", 3)])
-def test_components_equal_those_of_all_pairs(spark, shingle_words, threshold, slice_items):
+def test_components_equal_those_of_all_pairs(spark, configure, monkeypatch, shingle_words, threshold, slice_items):
+    # With small slices, the blocks of the largest families also count as crowded.
+    configure({LARGE_GROUP_SETTING: str(8 * slice_items)})
+    monkeypatch.setattr(jaccard_join, "SAMPLE_STEP", 1)
     rows = corpus()
     sets = {doc_id: shingles(text, shingle_words) for doc_id, text in rows}
     links = [
