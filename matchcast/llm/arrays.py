@@ -23,6 +23,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would otherwise hold on to the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
