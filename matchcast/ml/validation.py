@@ -103,7 +103,7 @@ def _fit_candidates(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[s
     rounds = {name: learner.settings["rounds"] for name, learner in learners.items() if "rounds" in learner.settings}
     kinds = {name: repr(learners[name].using(rounds=0)) for name in sorted(rounds, key=rounds.get)}
     longest = {kind: name for name, kind in kinds.items()}
-    cut_from = {name: longest[kind] for name, kind in kinds.items() if longest[kind] != name}
+    cut_from = {name: longest[kind] for name, kind in kinds.items() if longest[kind] != name and train.has_both_labels}
     fitted = fit_all(train, {name: recipe for name, recipe in recipes.items() if name not in cut_from})
     return fitted | {name: fitted[whole].after_rounds(rounds[name]) for name, whole in cut_from.items()}
 

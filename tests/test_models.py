@@ -227,6 +227,11 @@ def test_a_booster_cut_from_a_longer_one_scores_like_its_own_fit(train):
     assert both["long"].test["brier"].mean != pytest.approx(alone.mean, abs=1e-6)
 
 
+def test_boosters_can_be_searched_without_both_labels(examples):
+    one_sided = TrainingSet.build(examples.where("label = 1"), FEATURES, folds=2)
+    assert tuning.grid_search(one_sided, Learner("boosted"), {"rounds": [1, 2]}, "brier").best.test.mean == 0
+
+
 def test_a_grid_read_from_json_may_hold_lists(train):
     grid = {"hidden_layers": [[2], [2, 2], [2]]}
     search = tuning.grid_search(train, Learner("neural", passes=2), grid, "brier")
