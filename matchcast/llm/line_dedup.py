@@ -5,8 +5,9 @@ pigeonhole principle, SimHashes that differ in fewer bits than they have blocks
 that differ in more do too. Lines that share a block are verified by edit similarity, and of each connected
 group only the first occurrence stays.
 
-Lines that are equal after normalising are always found. For the others SimHash is a sieve: it finds about
-half of the pairs that are one edit apart, and large groups nearly whole, since one link connects a line.
+SimHash tolerates edits all over a line, but is a sieve: even one typo spoils every block of about half of all
+lines. Six :mod:`.gapped_blocks` therefore enter the same join, so that normalised lines that are equal or one
+edit apart are always found. Large groups are found nearly whole, since one link connects a line.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from matchcast.llm.arrays import (
 )
 from matchcast.llm.documents import KEY
 from matchcast.llm.edit_distance import within_distance
+from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.groups import lookup, with_group_totals
 from matchcast.llm.matching import SLICE_ITEMS, matching_groups
 from matchcast.llm.simhash import LONG_BITS, SHORT_BITS, simhashes
@@ -47,7 +49,12 @@ SCREENED_BUCKET_LINES = 16
 _BLANKS = (string.punctuation + string.whitespace).encode()
 _BLANKED = bytes.maketrans(_BLANKS, b" " * len(_BLANKS))
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_LINE_SCHEMA = "doc_id long, text_hash int, line_no int, node long, short array<int>, long array<int>"
+_LINE_SCHEMA = (
+    "doc_id long, text_hash int, line_no int, node long, short array<int>, long array<int>, gapped array<long>"
+)
+_SIMHASH_BLOCKS = np.array([SHORT_BITS, LONG_BITS]) // 32
+# The low byte of a bucket tells which block of which SimHash it stands for, or has this value for a gapped block.
+_GAPPED = 255
 
 
 @dataclass(frozen=True)
@@ -57,18 +64,20 @@ class EditSimilarity:
     threshold: float
 
     def sketches(self, items: Sequence[bytes]) -> np.ndarray:
-        """Each line's short and long SimHash, side by side. One that it does not have is zero."""
-        kinds = []
-        for present, blocks in simhashes(pa.array(items, pa.large_string())):
+        """Each line's short and long SimHash and its gapped blocks, side by side. What it does not have is zero."""
+        lines, kinds = pa.array(items, pa.large_string()), []
+        for present, blocks in simhashes(lines):
             kinds.append(np.zeros((len(items), blocks.shape[1]), np.uint32))
             kinds[-1][present] = blocks.view(np.uint32)
-        return np.hstack(kinds)
+        return np.hstack([*kinds, gapped_blocks(lines).astype(np.uint32)])
 
     def may_match(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether either kind of SimHash is close."""
-        starts, blocks = [0, SHORT_BITS // 32], np.array([SHORT_BITS, LONG_BITS]) // 32
-        distances = np.add.reduceat(np.bitwise_count(others ^ sketch), starts, axis=1, dtype=np.int32)
-        return ((distances <= MAX_BITS_PER_BLOCK * blocks) & np.logical_or.reduceat(sketch, starts)).any(axis=1)
+        """Whether either kind of SimHash is close, or a gapped block is equal."""
+        starts, end = [0, _SIMHASH_BLOCKS[0]], _SIMHASH_BLOCKS.sum()
+        differing = np.bitwise_count(others ^ sketch)
+        distances = np.add.reduceat(differing[:, :end], starts, axis=1, dtype=np.int32)
+        close = (distances <= MAX_BITS_PER_BLOCK * _SIMHASH_BLOCKS) & np.logical_or.reduceat(sketch[:end], starts)
+        return close.any(axis=1) | ~differing[:, end + np.flatnonzero(sketch[end:])].all(axis=1)
 
     def matches(self, first: bytes, second: bytes) -> bool:
         """The exact test, on code points."""
@@ -101,7 +110,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = S
     buckets = _candidates(lines)
 
     involved = materialize(buckets.selectExpr("explode(array(node, pivot)) AS node").distinct())
-    marked = with_group_totals(lines.drop("short", "long"), ["node"], first=F.min(place))
+    marked = with_group_totals(lines.select("node", *KEY, "line_no"), ["node"], first=F.min(place))
     marked = materialize(marked.select("node", *KEY, "line_no", (place == F.col("first")).alias("is_first")))
     firsts = materialize(lookup(marked.where("is_first"), involved, ["node"]).distinct())
     wanted = firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines"))
@@ -130,14 +139,17 @@ def normalised(lines: pa.Array) -> pa.Array:
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """The buckets of distinct lines that share a block."""
-    sketches = materialize(lines.select("node", "short", "long").distinct())
+    sketches = materialize(lines.select("node", "short", "long", "gapped").distinct())
+    gapped = sketches.selectExpr("node", "explode(gapped) AS block").selectExpr("node", f"block | {_GAPPED} AS bucket")
     sketches = sketches.selectExpr("node", "posexplode(array(short, long)) AS (kind, simhash)")
     blocks = sketches.selectExpr("node", "kind", "posexplode(simhash) AS (n, block)")
-    blocks = blocks.selectExpr("node", "shiftleft(bigint(block), 8) + 2 * n + kind AS bucket")
+    blocks = blocks.selectExpr("node", "shiftleft(bigint(block), 8) + 2 * n + kind AS bucket").union(gapped)
     shared = with_group_totals(blocks, ["bucket"], size=F.count("*"), pivot=F.min("node")).where("size > 1")
     shared = materialize(shared)
 
-    small = shared.where(F.col("size") <= SCREENED_BUCKET_LINES).withColumn("kind", F.expr("int(bucket & 1)"))
+    # Gapped blocks are too wide to agree by chance.
+    needs_screening = F.expr(f"size <= {SCREENED_BUCKET_LINES} AND bucket & {_GAPPED} != {_GAPPED}")
+    small = shared.where(needs_screening).withColumn("kind", F.expr("int(bucket & 1)"))
     mates = F.collect_list(F.struct("node", "simhash")).over(Window.partitionBy("bucket"))
     differing = "zip_with(simhash, mate.simhash, (a, b) -> bit_count((a ^ b) & 4294967295))"
     close = f"aggregate({differing}, 0, (total, bits) -> total + bits) <= {MAX_BITS_PER_BLOCK} * size(simhash)"
@@ -148,7 +160,7 @@ def _candidates(lines: DataFrame) -> DataFrame:
         .where("size(close) > 1")
         .selectExpr("bucket", "node", "array_min(close) AS pivot")
     )
-    return materialize(screened.unionByName(shared.where(F.col("size") > SCREENED_BUCKET_LINES).drop("size")))
+    return materialize(screened.unionByName(shared.where(~needs_screening).drop("size")))
 
 
 def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +174,8 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows.append_column("node", pa.array(digests(lines).view(np.int64)))
         for name, (present, blocks) in zip(("short", "long"), simhashes(lines)):
             rows = rows.append_column(name, to_lists(blocks.ravel(), present * blocks.shape[1]))
-        yield rows
+        gapped = gapped_blocks(lines)
+        yield rows.append_column("gapped", to_lists(gapped[gapped != 0].view(np.int64), (gapped != 0).sum(axis=1)))
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from matchcast.llm import simhash
 from matchcast.llm.arrays import scramble
 from matchcast.llm.edit_distance import edit_distance, within_distance
-from matchcast.llm.line_dedup import MAX_BITS_PER_BLOCK, normalised, remove_repeated_lines
+from matchcast.llm.gapped_blocks import gapped_blocks
+from matchcast.llm.line_dedup import MAX_BITS_PER_BLOCK, EditSimilarity, normalised, remove_repeated_lines
 from tests.llm.corpus import documents, prose, smallest_linked
 
 
@@ -79,6 +80,41 @@ def test_every_pair_that_shares_a_block_is_linked_and_only_similar_ones(spark):
     assert sure - similar and len(at_least) > 0.7 * len(at_most)
 
 
+def single_edits(line):
+    for at in range(len(line) + 1):
+        yield from (line[:at] + "語" + line[at:], line[:at] + "語" + line[at + 1 :], line[:at] + line[at + 1 :])
+
+
+def test_no_single_edit_escapes_the_gapped_blocks():
+    for length in [*range(2, 200), 1000]:
+        line = prose(length, length)[:length]
+        own, *edited = gapped_blocks(pa.array([line, *single_edits(line)]))
+        assert ((np.array(edited) == own) & (own != 0)).any(axis=1).all()
+
+
+def test_lines_that_differ_in_more_than_a_fifth_share_no_gapped_block():
+    for length in range(20, 200):
+        line, changed = prose(length, length)[:length], length // 5 + 1
+        others = [line[:at] + "語" * changed + line[at + changed :] for at in range(length - changed + 1)]
+        own, *edited = gapped_blocks(pa.array([line, *others]))
+        assert not np.isin(edited, own[own != 0]).any()
+
+
+def test_tiles_verify_a_single_edit_even_if_it_changes_the_whole_simhash():
+    word, unrelated = (prose(seed, 60).replace(" ", "") for seed in (1, 2))
+    similarity = EditSimilarity(0.8)
+    sketches = similarity.sketches([line.encode() for line in (word, word[:70] + word[71:], unrelated)])
+    assert list(similarity.may_match(sketches[0], sketches[1:])) == [True, False]
+
+
+def test_every_isolated_typo_is_removed(spark):
+    draw = random.Random(3)
+    lines = [prose(seed, 3 + seed // 2) for seed in range(300)]
+    original, copy = "\n".join(lines), "\n".join(with_typo(draw, line) for line in lines)
+    found = remove_repeated_lines(documents(spark, [(1, original), (2, copy)])).collect()
+    assert {row.doc_id: row.text for row in found} == {1: original, 2: ""}
+
+
 def test_odd_rows(spark):
     long = prose(9, 40_000)
     texts = {
