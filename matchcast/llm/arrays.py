@@ -75,7 +75,7 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
 def digests(values: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string or binary value."""
     items = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, items)), ">u8").astype(np.uint64)
 
 
 def token_hashes(tokens: pa.Array) -> np.ndarray:

@@ -22,8 +22,6 @@ KEY = ["doc_id", "text_hash"]
 # The id filter is broadcast, and has at most this many words of 64 bits.
 FILTER_WORDS = 1 << 20
 
-_ID_BIT = "shiftleft(1L, int(doc_id & 63))"
-
 
 def text_of(column: str = "text") -> Column:
     """A text column as valid UTF-8, with nulls empty."""
@@ -67,15 +65,15 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle of ``rows``: those whose ``doc_id`` may occur in ``wanted``, and those where it does not.
+def split_by_ids(rows: DataFrame, wanted: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``rows``: those whose id in ``column`` may occur in ``wanted``, and all others.
 
     The test is a hashed bitmap of bounded size. Beyond some tens of millions of ids it fills up and lets
     more rows through, which costs time but never changes the join that follows.
     """
-    word = F.expr(f"pmod(xxhash64(shiftright(doc_id, 6)), {FILTER_WORDS}) AS _word")
-    marked = rows.select("*", word).join(F.broadcast(_bitmap(wanted, word)), "_word", "left")
-    is_set = F.expr(f"coalesce(_bits & {_ID_BIT}, 0) != 0")
+    word = F.expr(f"pmod(xxhash64(shiftright({column}, 6)), {FILTER_WORDS}) AS _word")
+    marked = rows.select("*", word).join(F.broadcast(_bitmap(wanted, word, column)), "_word", "left")
+    is_set = F.expr(f"coalesce(_bits & {_id_bit(column)}, 0) != 0")
     return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
 
 
@@ -87,11 +85,15 @@ def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     word = F.expr("shiftright(doc_id, 6) AS _word")
     marked = join_summary(split_by_ids(rows, wanted)[0].select("*", word), _bitmap(wanted, word), ["_word"])
-    return marked.where(f"_bits & {_ID_BIT} != 0").select(*rows.columns)
+    return marked.where(f"_bits & {_id_bit()} != 0").select(*rows.columns)
+
+
+def _bitmap(ids: DataFrame, word: Column, column: str = "doc_id") -> DataFrame:
+    return ids.groupBy(word).agg(F.expr(f"bit_or({_id_bit(column)}) AS _bits"))
 
 
-def _bitmap(ids: DataFrame, word: Column) -> DataFrame:
-    return ids.groupBy(word).agg(F.expr(f"bit_or({_ID_BIT}) AS _bits"))
+def _id_bit(column: str = "doc_id") -> str:
+    return f"shiftleft(1L, int({column} & 63))"
 
 
 def _key() -> list[Column]:

@@ -39,8 +39,13 @@ def gapped_blocks(lines: pa.Array) -> np.ndarray:
     lines, half of the row is zero.
     """
     data, bounds = to_bytes(lines)
-    char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    char_bounds = char_offsets.searchsorted(bounds)
+    continuations = np.flatnonzero(data & 0xC0 == 0x80)
+    chars_begun = continuations - np.arange(len(continuations))
+
+    def in_bytes(chars: np.ndarray) -> np.ndarray:
+        return chars + chars_begun.searchsorted(chars, side="right")
+
+    char_bounds = bounds - continuations.searchsorted(bounds)
     starts, ends = char_bounds[:-1], char_bounds[1:]
     own, longer = BAND_STARTS.searchsorted([ends - starts, ends - starts + 1], side="right") - 1
 
@@ -49,8 +54,8 @@ def gapped_blocks(lines: pa.Array) -> np.ndarray:
         if len(chosen):
             covered = _covered(BAND_STARTS[bands[chosen], None])
             cuts = covered * np.arange(BLOCKS) // (BLOCKS - 1)
-            heads = _running_hashes(data, char_offsets[starts[chosen, None] + cuts])
-            tails = _running_hashes(data, char_offsets[ends[chosen, None] - covered + cuts])
+            heads = _running_hashes(data, in_bytes(starts[chosen, None] + cuts))
+            tails = _running_hashes(data, in_bytes(ends[chosen, None] - covered + cuts))
             around_gaps = heads + tails[:, -1:] - tails
             rows[chosen, bands[chosen] % 2] = scramble(around_gaps + np.arange(BLOCKS, dtype=np.uint64))
     return rows.reshape(-1, 2 * BLOCKS)

@@ -38,6 +38,7 @@ from matchcast.llm.edit_distance import within_distance
 from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.groups import lookup, with_group_totals
 from matchcast.llm.matching import SLICE_ITEMS, matching_groups
+from matchcast.llm.shared_buckets import shared_buckets
 from matchcast.llm.simhash import LONG_BITS, SHORT_BITS, simhashes
 from matchcast.runtime import materialize
 
@@ -139,28 +140,38 @@ def normalised(lines: pa.Array) -> pa.Array:
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """The buckets of distinct lines that share a block."""
-    sketches = materialize(lines.select("node", "short", "long", "gapped").distinct())
-    gapped = sketches.selectExpr("node", "explode(gapped) AS block").selectExpr("node", f"block | {_GAPPED} AS bucket")
-    sketches = sketches.selectExpr("node", "posexplode(array(short, long)) AS (kind, simhash)")
-    blocks = sketches.selectExpr("node", "kind", "posexplode(simhash) AS (n, block)")
-    blocks = blocks.selectExpr("node", "shiftleft(bigint(block), 8) + 2 * n + kind AS bucket").union(gapped)
-    shared = with_group_totals(blocks, ["bucket"], size=F.count("*"), pivot=F.min("node")).where("size > 1")
-    shared = materialize(shared)
-
-    # Gapped blocks are too wide to agree by chance.
-    needs_screening = F.expr(f"size <= {SCREENED_BUCKET_LINES} AND bucket & {_GAPPED} != {_GAPPED}")
-    small = shared.where(needs_screening).withColumn("kind", F.expr("int(bucket & 1)"))
+    distinct = lines.select("node", "short", "long", "gapped").distinct()
+    sketches = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
+    total = sketches.selectExpr("coalesce(sum(size(short) + size(long) + size(gapped)), 0)").first()[0]
+    entries = materialize(shared_buckets(sketches.drop("node"), _buckets, total))
+    concerned, _ = documents.split_by_ids(sketches.drop("gapped"), entries, "row")
+    # Gapped blocks are too wide to agree by chance, so they need no SimHash to screen them.
+    simhash = f"CASE WHEN bucket & 1 = 0 THEN short WHEN bucket & {_GAPPED} != {_GAPPED} THEN long END AS simhash"
+    entries = materialize(entries.join(concerned, "row").selectExpr("bucket", "node", simhash))
+    shared = materialize(with_group_totals(entries, ["bucket"], size=F.count("*"), pivot=F.min("node")))
+
+    needs_screening = F.expr(f"size <= {SCREENED_BUCKET_LINES} AND simhash IS NOT NULL")
     mates = F.collect_list(F.struct("node", "simhash")).over(Window.partitionBy("bucket"))
     differing = "zip_with(simhash, mate.simhash, (a, b) -> bit_count((a ^ b) & 4294967295))"
     close = f"aggregate({differing}, 0, (total, bits) -> total + bits) <= {MAX_BITS_PER_BLOCK} * size(simhash)"
     screened = (
-        small.join(sketches.where("size(simhash) > 0"), ["node", "kind"])
+        shared.where(needs_screening)
         .withColumn("mates", mates)
         .selectExpr("bucket", "node", f"filter(mates, mate -> {close}).node AS close")
         .where("size(close) > 1")
         .selectExpr("bucket", "node", "array_min(close) AS pivot")
     )
-    return materialize(screened.unionByName(shared.where(~needs_screening).drop("size")))
+    return materialize(screened.unionByName(shared.where(~needs_screening).drop("size", "simhash")))
+
+
+def _buckets(sketches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every block, and the position of the line that has it."""
+    buckets, owners = [], []
+    for kind, name in enumerate(("short", "long", "gapped")):
+        blocks, counts = sketches[name].flatten().to_numpy().astype(np.int64), sketches[name].value_lengths().to_numpy()
+        buckets.append(blocks | _GAPPED if name == "gapped" else (blocks << 8) + 2 * positions_in(counts) + kind)
+        owners.append(np.repeat(np.arange(len(sketches)), counts))
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
