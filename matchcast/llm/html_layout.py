@@ -1,13 +1,14 @@
-"""Laying an element tree out as plain text, much as a browser without style sheets would."""
+"""Laying an element tree out as plain text, much as a text browser would."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import zip_longest
 
-from matchcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element
+from matchcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, unescape
 
 # A wider cell pushes its neighbours aside instead of widening its column in all rows.
 MAX_COLUMN_WIDTH = 60
@@ -21,10 +22,15 @@ _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre ta
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _INDENTED = frozenset({"blockquote", "dd"})
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+_INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
+_ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
 _MAX_SPAN = 1000
 
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
+# For each value of the white-space property, the characters that it keeps from collapsing.
+_PRESERVED = {"normal": "", "nowrap": "", "pre-line": "\n", "pre": " \n", "pre-wrap": " \n", "break-spaces": " \n"}
+
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -36,12 +42,13 @@ def layout(root: Element) -> str:
 class _Flow:
     """The lines of one box, such as the page, a list item or a cell, and the styles that its text inherits."""
 
-    def __init__(self, visible: bool = True, preformatted: bool = False, in_item: bool = False):
-        self.visible, self.preformatted, self.in_item = visible, preformatted, in_item
+    def __init__(self, visible: bool = True, preserved: str = "", in_item: bool = False):
+        self.visible, self.preserved, self.in_item = visible, preserved, in_item
         self.lines: list[str] = []
         self.pending: list[str] = []
         self.wants_gap = False
-        self.next_number: int | None = None
+        # In an ordered list, the next item's number and the step to the one after it.
+        self.numbering: tuple[int, int] | None = None
 
     def lines_of(self, children: list[Element | str]) -> list[str]:
         self._add_all(children)
@@ -49,15 +56,15 @@ class _Flow:
         return self.lines
 
     def _box(self, children: list[Element | str], in_item: bool = False) -> list[str]:
-        return _Flow(self.visible, self.preformatted, in_item).lines_of(children)
+        return _Flow(self.visible, self.preserved, in_item).lines_of(children)
 
     def _add_all(self, children: list[Element | str]) -> None:
         for child in children:
             if not isinstance(child, str):
                 self._add_element(child)
-            elif self.visible and self.preformatted:
+            elif self.visible and self.preserved:
                 # No-break spaces survive the collapsing of white space.
-                *whole, rest = child.expandtabs().replace(" ", "\xa0").split("\n")
+                *whole, rest = (child.expandtabs().replace(" ", "\xa0") if " " in self.preserved else child).split("\n")
                 for line in whole:
                     self.pending.append(line)
                     self._end_line(forced=True)
@@ -66,15 +73,18 @@ class _Flow:
                 self.pending.append(child)
 
     def _add_element(self, element: Element) -> None:
-        tag, style = element.tag, _style(element)
-        if not _is_rendered(element, style):
+        if not _is_rendered(element):
             return
-        inherited = self.visible, self.preformatted
-        self.visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
-        self.preformatted |= tag in _PREFORMATTED or style.get("white-space") in ("pre", "pre-wrap")
+        tag, style, inherited = element.tag, element.style, (self.visible, self.preserved)
+        self.visible = _is_visible(element, self.visible)
+        white_space = style.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
+        self.preserved = _PRESERVED.get(white_space, self.preserved)
         display = style.get("display", "block" if tag in _OWN_LINE else "inline")
         if tag == "br":
             self._end_line(forced=True)
+        elif tag == "input":
+            if element.attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
+                self._add_all([" ", unescape(element.attributes.get("value", "")), " "])
         elif display.startswith(("inline", "contents")) and tag != "table":
             self._add_all(element.children)
         else:
@@ -82,15 +92,15 @@ class _Flow:
             self._end_block(spaced)
             self._add_block(element)
             self._end_block(spaced)
-        self.visible, self.preformatted = inherited
+        self.visible, self.preserved = inherited
 
     def _add_block(self, element: Element) -> None:
         if element.tag == "table":
             self._add_table(element)
         elif element.tag in LISTS:
-            outer, self.next_number = self.next_number, _number(element, "start", 1) if element.tag == "ol" else None
+            outer, self.numbering = self.numbering, _numbering(element) if element.tag == "ol" else None
             self._add_all(element.children)
-            self.next_number = outer
+            self.numbering = outer
         elif element.tag == "li":
             self._add_hanging(self._marker(element), self._box(element.children, in_item=True))
         elif element.tag in _INDENTED:
@@ -101,21 +111,19 @@ class _Flow:
             self._add_all(element.children)
 
     def _marker(self, item: Element) -> str:
-        if self.next_number is None:
+        if self.numbering is None:
             return "- "
-        number = _number(item, "value", self.next_number)
-        self.next_number = number + 1
+        expected, step = self.numbering
+        number = _number(item, "value", expected)
+        self.numbering = number + step, step
         return f"{number}. "
 
     def _add_table(self, table: Element) -> None:
         """Place the cells on a grid. Captions and anything else outside a cell come before the table."""
-        rows, strays = _split(table, {"tr"})
-        self._add_all(strays)
         grid, free_from = [], defaultdict(int)
-        for number, row in enumerate(rows):
+        for number, (row, shown) in enumerate(self._rows(table, self.visible)):
             cells, strays = _split(row, CELLS)
             self._add_all(strays)
-            shown = self.visible and _style(row).get("visibility") not in ("hidden", "collapse")
             placed, column = [], 0
             for cell in cells:
                 while free_from[column] > number:
@@ -123,12 +131,20 @@ class _Flow:
                 end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN)
                 if (height := _number(cell, "rowspan", 1)) > 1:
                     free_from.update(dict.fromkeys(range(column, end), number + height))
-                placed.append((column, end, _Flow(shown, self.preformatted).lines_of([cell])))
+                placed.append((column, end, _Flow(shown, self.preserved).lines_of([cell])))
                 column = end
             grid.append(placed)
         self._end_line()
         self._add_lines(_aligned(grid))
 
+    def _rows(self, parent: Element, visible: bool) -> Iterator[tuple[Element, bool]]:
+        """The rows of a table or a group of rows, headers first and footers last, and whether each is visible."""
+        parts, strays = _split(parent, ROW_GROUPS | {"tr"})
+        self._add_all(strays)
+        for part in sorted(parts, key=lambda part: _ROW_GROUP_ORDER.get(part.tag, 0)):
+            shown = _is_visible(part, visible)
+            yield from [(part, shown)] if part.tag == "tr" else self._rows(part, shown)
+
     def _add_hanging(self, marker: str, lines: list[str]) -> None:
         indent = " " * len(marker)
         self._add_lines([marker + line for line in lines[:1]] + [line and indent + line for line in lines[1:]])
@@ -182,14 +198,19 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
-def _style(element: Element) -> dict[str, str]:
-    style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(style.lower())) if style else {}
+def _numbering(ordered: Element) -> tuple[int, int]:
+    if "reversed" in ordered.attributes:
+        return _number(ordered, "start", len(_split(ordered, {"li"})[0])), -1
+    return _number(ordered, "start", 1), 1
+
+
+def _is_visible(element: Element, inherited: bool) -> bool:
+    return _VISIBILITY.get(element.style.get("visibility"), inherited)
 
 
-def _is_rendered(element: Element, style: dict[str, str]) -> bool:
+def _is_rendered(element: Element) -> bool:
     closed = element.tag == "dialog" and "open" not in element.attributes
-    hidden = "hidden" in element.attributes or style.get("display") == "none"
+    hidden = "hidden" in element.attributes or element.style.get("display") == "none"
     return not (element.tag in _UNRENDERED or hidden or closed)
 
 
@@ -199,7 +220,7 @@ def _split(parent: Element, tags: frozenset[str] | set[str]) -> tuple[list[Eleme
     for child in parent.children:
         if isinstance(child, str) or child.tag not in tags:
             others.append(child)
-        elif _is_rendered(child, _style(child)):
+        elif _is_rendered(child):
             chosen.append(child)
     return chosen, others
 

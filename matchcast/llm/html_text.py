@@ -15,8 +15,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks get lines of their own, and paragraphs, headings, lists and tables a blank line around them. List
     items are marked and indented, table cells are padded into columns, and preformatted text keeps its spaces.
-    Heads, scripts, closed dialogs and details, and whatever an attribute or inline style hides are left out;
-    style sheets are not applied. Broken markup is repaired as browsers do.
+    Heads, scripts, closed dialogs and details, and whatever an attribute or the page's own styles hide are left
+    out (see :mod:`.html_style`); linked style sheets are not fetched. Broken markup is repaired as browsers do.
 
     Null html gives null, and html without visible text an empty text. Every row is treated alone, repeated
     ones too. Other columns are kept, except one named ``text``.

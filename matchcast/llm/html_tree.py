@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 
+from matchcast.llm.html_style import StyleSheet
+
 # Elements that open deeper become siblings, as in browsers. No text is lost by it.
 MAX_DEPTH = 128
 
@@ -12,6 +14,7 @@ MAX_DEPTH = 128
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset({"td", "th"})
+ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
 BLOCKS = HEADINGS | LISTS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup hr legend li listing main nav p pre search section summary table xmp".split()
@@ -19,8 +22,12 @@ BLOCKS = HEADINGS | LISTS | frozenset(
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
-_TABLE_PARTS = CELLS | _ROW_GROUPS | {"caption", "tr"}
+# For each part of a table, the elements that it may open in.
+_TABLE_PARTS = {
+    **dict.fromkeys(ROW_GROUPS | {"caption"}, frozenset({"table"})),
+    "tr": ROW_GROUPS | {"table"},
+    **dict.fromkeys(CELLS, ROW_GROUPS | {"table", "tr"}),
+}
 # These frame a page without affecting its text. Whatever a head may hold is invisible by itself.
 _IGNORED = frozenset({"body", "colgroup", "head", "html"})
 
@@ -33,10 +40,9 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SCOPE),
     "button": ({"button"}, _SCOPE),
     "option": ({"option"}, _SCOPE | {"select"}),
+    "table": ({"table"}, _SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPE)),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, _SCOPE | {"ruby"})),
-    **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
-    **dict.fromkeys(_TABLE_PARTS - CELLS, ({"caption", "tr"}, _TABLE_SCOPE)),
 }
 
 _MARKUP = re.compile(
@@ -51,23 +57,24 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORE
 
 
 class Element:
-    """A tag in lower case, its attributes, and its children, which are elements and strings."""
+    """A tag in lower case, its attributes and style, and its children, which are elements and strings."""
 
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "style", "tag")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         self.children: list[Element | str] = []
+        self.style: dict[str, str] = {}
         # Of two attributes with one name, the first holds.
         self.attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
 
 
 def parse(source: str) -> Element:
-    """The tree of any string. Comments are dropped and character references resolved."""
+    """The tree of any string. Comments are dropped, and character references and styles resolved."""
     source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    tree, position = _Builder(), 0
+    tree, sheet, position = _Builder(), StyleSheet(), 0
     while markup := _MARKUP.search(source, position):
-        tree.add_text(_unescape(source[position : markup.start()]))
+        tree.add_text(unescape(source[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if not tag or tag in _IGNORED:
             continue
@@ -77,13 +84,17 @@ def parse(source: str) -> Element:
         tree.start(tag, markup["attributes"])
         if tag in _RAW_TEXT and tree.open[-1].tag == tag:
             text = source[position : _RAW_TEXT_ENDS[tag].search(source, position).start()]
-            tree.add_text(_unescape(text) if tag == "textarea" else text)
+            tree.add_text(unescape(text) if tag == "textarea" else text)
             position += len(text)
-    tree.add_text(_unescape(source[position:]))
+            if tag == "style" and all(element.tag != "template" for element in tree.open):
+                sheet.add(text, tree.open[-1].attributes.get("media", "").lower() not in ("", "all", "screen"))
+    tree.add_text(unescape(source[position:]))
+    for element in tree.elements:
+        element.style = sheet.style_of(element.tag, element.attributes)
     return tree.open[0]
 
 
-def _unescape(text: str) -> str:
+def unescape(text: str) -> str:
     """Resolve character references. Python refuses endless numbers, and eight digits already exceed Unicode."""
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
@@ -93,6 +104,7 @@ class _Builder:
 
     def __init__(self):
         self.open = [Element("body")]
+        self.elements: list[Element] = []
 
     def add_text(self, text: str) -> None:
         if text:
@@ -108,15 +120,14 @@ class _Builder:
         elif tag == "a":
             self.end(tag)
         elif tag in _TABLE_PARTS:
-            # Rows and captions hang directly on their table and cells on a row. Outside a table they mean nothing.
-            if not (parent := self._find({"table", "tr"}, _TABLE_SCOPE)):
+            # A part ends whatever is open in its parent. Outside a table it means nothing.
+            if not (parent := self._find(_TABLE_PARTS[tag], _TABLE_SCOPE)):
                 return
             del self.open[parent + 1 :]
-            if tag in _ROW_GROUPS:
-                return
-            if tag in CELLS and self.open[-1].tag == "table":
+            if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
         element = Element(tag, attributes)
+        self.elements.append(element)
         del self.open[MAX_DEPTH:]
         self.open[-1].children.append(element)
         self.open.append(element)
@@ -126,8 +137,10 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self._find({"p"}, _SCOPE)):
             self.start(tag)
+        if tag in ROW_GROUPS:
+            self._close({"tr"}, _TABLE_SCOPE)
         if tag in _TABLE_PARTS or tag == "table":
-            self._close({"tr"} if tag in _ROW_GROUPS else {tag}, _TABLE_SCOPE)
+            self._close({tag}, _TABLE_SCOPE)
         elif tag in BLOCKS:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
         elif depth := self._find({tag}, () if tag == "template" else _SCOPE):

@@ -38,8 +38,39 @@ CASES = {
         "stray\na  wide cell  z\n   b  d       y\n   c\n\ne",
     ),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
+    "unclosed table": ("<table><tr><td>a</td></tr><table><tr><td>b</table>c", "a\n\nb\n\nc"),
+    "hidden row groups": (
+        "<table><thead hidden><tr><td>x<tbody><td>a</tbody><tbody style='visibility:hidden'><td>y</tbody><td>b",
+        "a\nb",
+    ),
+    "footer before body": ("<table><tfoot><td>sum<td>3<tbody><td>a<td>3<thead><td>k<td>n", "k    n\na    3\nsum  3"),
+    "reversed list": ("<ol reversed><li>a<li hidden>x<li>b<li>c</ol>", "3. a\n2. b\n1. c"),
+    "line ends": ("<p style='white-space:pre-line'>a  b\nc<pre><b style='white-space:normal'>d \n e", "a b\nc\n\nd e"),
+    "inputs": ("a<input type=hidden value=x><input value='b&amp;c'><input type=Submit value=Go>", "a b&c Go"),
+    "important": ("<style>i{display:none!important}</style><i style='display:inline'>x</i>a", "a"),
+    "important attribute": ("<b style='display:none ! important;display:block'>x</b>a", "a"),
+    "sheet": (
+        "<p class='k ad'>x<p id=Top>y<p class=AD>a<span class=k>b</span><i>z</i>"
+        "<style>@import 'u'; /* p{display:none} */ .ad,#Top, I {color:red;display:none} span.k{display:block}</style>",
+        "a\nb",
+    ),
+    "cascade": (
+        "<style>#a{display:inline} b.k{display:inline} .k{display:none} .m{display:inline}</style>"
+        "<i class=k id=a>a</i><b class=k>b</b><i class='m k'>c</i><i class=k style=display:inline>d</i><i class=k>x",
+        "abcd",
+    ),
+    "doubtful rules hide nothing": (
+        "<style>nav p, p:empty{display:none} @media print{p{display:none}}</style>"
+        "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a",
+        "a",
+    ),
+    "doubtful rules may show": (
+        "<style>.tab,.wide{display:none} main>.tab.on:not(.x){display:block} @media(min-width:9em){.wide{display:flex}}"
+        "</style><div class=tab>x</div><div class='tab on'>a</div><div class=wide>b</div>",
+        "a\nb",
+    ),
 }
-VISIBLE_TAGS = "a b blockquote br caption dd div h1 li ol option p pre span table tbody td th tr ul".split()
+VISIBLE_TAGS = "a b blockquote br caption dd div h1 li ol option p pre span table tbody td tfoot th thead tr ul".split()
 
 
 @pytest.mark.parametrize("html, text", CASES.values(), ids=CASES)
@@ -59,6 +90,11 @@ def test_endless_nesting(opening):
     assert layout(parse(f"{opening}x" * 2000)).count("x") == 2000
 
 
+@pytest.mark.parametrize("piece", ["{", "}", "a", "/*", "[", "(", ".a,", "; ", "p{display:block}"])
+def test_endless_style_sheets(piece):
+    assert layout(parse(f"<style>{piece * 50_000}{{display:block}}</style><p>a")) == "a"
+
+
 def test_an_absurd_character_reference():
     assert layout(parse(f"a&#{'9' * 5000};b")) == "a�b"
 
