@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.skew import join_summary
+from matchcast.operators.skew import Groups
+from matchcast.runtime import materialize
 
 KEY = ["doc_id", "text_hash"]
 
@@ -80,11 +81,15 @@ def split_by_ids(rows: DataFrame, wanted: DataFrame, column: str = "doc_id") ->
 def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose ``doc_id`` occurs in ``wanted``.
 
-    The ids are packed 64 to a word, so that millions of them still prove small enough to broadcast. Beyond
-    that, the rows that pass the hashed filter are shuffled.
+    The ids are packed 64 to a word and broadcast if they take at most ``FILTER_WORDS``, which is room for 67
+    million consecutive ones. Beyond that, the rows that pass the hashed filter are shuffled.
     """
     word = F.expr("shiftright(doc_id, 6) AS _word")
-    marked = join_summary(split_by_ids(rows, wanted)[0].select("*", word), _bitmap(wanted, word), ["_word"])
+    bitmap = materialize(_bitmap(wanted, word))
+    if bitmap.count() <= FILTER_WORDS:
+        marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    else:
+        marked = Groups.measure(split_by_ids(rows, wanted)[0].select("*", word), ["_word"]).lookup(bitmap)
     return marked.where(f"_bits & {_id_bit()} != 0").select(*rows.columns)
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ def test_totals_of_a_crowded_group_leave_its_rows_spread(spark, many_partitions)
     assert to_pandas(found.withColumn("task", F.spark_partition_id())).task.value_counts().max() < 1500
 
 
+@pytest.mark.parametrize("words", [2, documents.FILTER_WORDS])
+def test_rows_are_picked_by_id_exactly_whether_or_not_the_ids_fit_a_broadcast(spark, monkeypatch, words):
+    monkeypatch.setattr(documents, "FILTER_WORDS", words)
+    ids = [*range(-5000, 5000, 97), 2**62]
+    wanted = small_frame(spark, [(doc_id,) for doc_id in [*ids, *ids[:3], None, 10**9]], "doc_id long")
+    rows = small_frame(spark, [(doc_id,) for doc_id in [*range(-5000, 5000), 2**62, 2**62, None]], "doc_id long")
+    assert sorted(row.doc_id for row in documents.with_ids(rows, wanted).collect()) == [*ids, 2**62]
+
+
 def test_a_full_id_filter_lets_more_through_but_loses_nothing(spark, monkeypatch):
     rows, wanted = spark.range(-5000, 5000).toDF("doc_id"), spark.range(-5000, 5000, 97).toDF("doc_id")
     assert_same_rows(documents.split_by_ids(rows, wanted)[0].toArrow(), wanted.toArrow())
