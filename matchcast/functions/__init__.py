@@ -24,5 +24,8 @@ def double(value: float) -> str:
 
 
 def doubles(values: Iterable[float]) -> str:
-    """The SQL literal of an array of doubles."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+    """SQL for an array of exactly these doubles, at least one.
+
+    Spark folds the one string into a constant far faster than it would parse and resolve a literal per value.
+    """
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"

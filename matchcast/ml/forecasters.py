@@ -178,7 +178,8 @@ def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
     scored = rows.withColumn("feature_values", vector_to_array("features"))
     if classifiers := all_classifiers(forecasters):
         names = [model.uid for model in classifiers]
-        outputs = F.array(*map(vector_to_array, names))
+        # Class chances are always dense vectors, so their values are read in place instead of being converted.
+        outputs = F.array(*[F.unwrap_udt(name)["values"] for name in names])
         # Reading all outputs in one ``transform`` keeps Spark from fusing dozens of models into a single
         # generated method, which the JVM would find too long to compile.
         scored = (
