@@ -7,9 +7,20 @@ import numpy as np
 _ANCHOR_CHARS = 16
 
 
+def allowed_edits(length: int, threshold: float) -> int:
+    """The most edits that leave two strings, the longer of this length, at least ``threshold`` alike."""
+    return int(length * (1 - threshold) + 1e-6)
+
+
 def within_distance(a: str, b: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
-    return abs(len(a) - len(b)) <= limit and (_upper_bound(a, b) <= limit or edit_distance(a, b) <= limit)
+    if abs(len(a) - len(b)) > limit:
+        return False
+    if _upper_bound(a, b) <= limit:
+        return True
+    # Dropping equally long tails never raises the distance, and unrelated strings exceed the limit early.
+    cut = max(len(a), len(b)) - 7 * limit // 4
+    return (cut <= 0 or edit_distance(a[:-cut], b[:-cut]) <= limit) and edit_distance(a, b) <= limit
 
 
 def edit_distance(a: str, b: str) -> int:

@@ -8,6 +8,9 @@ group only the first occurrence stays.
 SimHash tolerates edits all over a line, but is a sieve: even one typo spoils every block of about half of all
 lines. Six :mod:`.gapped_blocks` therefore enter the same join, so that normalised lines that are equal or one
 edit apart are always found. Large groups are found nearly whole, since one link connects a line.
+
+Lines with scattered edits often share no block. :mod:`.edit_join` adds every link that is still missing, so the
+groups are those that comparing all pairs of lines would give, at any threshold.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ from matchcast.llm.arrays import (
     translate,
 )
 from matchcast.llm.documents import KEY
-from matchcast.llm.edit_distance import within_distance
+from matchcast.llm.edit_distance import allowed_edits, within_distance
+from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.groups import lookup, with_group_totals
 from matchcast.llm.matching import SLICE_ITEMS, matching_groups
@@ -51,7 +55,8 @@ _BLANKS = (string.punctuation + string.whitespace).encode()
 _BLANKED = bytes.maketrans(_BLANKS, b" " * len(_BLANKS))
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _LINE_SCHEMA = (
-    "doc_id long, text_hash int, line_no int, node long, short array<int>, long array<int>, gapped array<long>"
+    "doc_id long, text_hash int, line_no int, node long, length int, "
+    "short array<int>, long array<int>, gapped array<long>"
 )
 _SIMHASH_BLOCKS = np.array([SHORT_BITS, LONG_BITS]) // 32
 # The low byte of a bucket tells which block of which SimHash it stands for, or has this value for a gapped block.
@@ -83,7 +88,7 @@ class EditSimilarity:
     def matches(self, first: bytes, second: bytes) -> bool:
         """The exact test, on code points."""
         a, b = first.decode(), second.decode()
-        return within_distance(a, b, int(max(len(a), len(b)) * (1 - self.threshold) + 1e-6))
+        return within_distance(a, b, allowed_edits(max(len(a), len(b)), self.threshold))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = SLICE_ITEMS) -> DataFrame:
@@ -118,8 +123,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = S
     texts = documents.texts_of(docs, materialize(wanted)).select("text", "lines")
     items = texts.mapInArrow(_contents, "node long, content binary")
     groups = matching_groups(buckets, items, EditSimilarity(threshold), slice_items)
+    contents = documents.texts(docs).mapInArrow(_all_contents, "node long, length int, content string")
+    groups = completed_groups(contents, materialize(lines.select("node", "length").distinct()), groups, threshold)
 
-    grouped = with_group_totals(materialize(firsts.join(groups, "node")), ["component"], first=F.min(place))
+    members = materialize(lookup(marked.where("is_first"), groups, ["node"]))
+    grouped = with_group_totals(members, ["component"], first=F.min(place))
     near, exact = grouped.where(place != F.col("first")), marked.where("NOT is_first")
     removed = near.select(*KEY, "line_no").union(exact.select(*KEY, "line_no"))
     return materialize(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
@@ -183,6 +191,7 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.select(KEY).take(np.repeat(np.arange(len(batch)), counts)[filled])
         rows = rows.append_column("line_no", pa.array(positions_in(counts)[filled], pa.int32()))
         rows = rows.append_column("node", pa.array(digests(lines).view(np.int64)))
+        rows = rows.append_column("length", pc.utf8_length(lines).cast(pa.int32()))
         for name, (present, blocks) in zip(("short", "long"), simhashes(lines)):
             rows = rows.append_column(name, to_lists(blocks.ravel(), present * blocks.shape[1]))
         gapped = gapped_blocks(lines)
@@ -196,6 +205,14 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": digests(lines).view(np.int64), "content": lines.cast(pa.binary())})
 
 
+def _all_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        lines = normalised(pc.split_pattern(batch["text"], "\n").values).unique()
+        lines = lines.filter(pc.binary_length(lines).to_numpy() > 0).cast(pa.string())
+        nodes = digests(lines).view(np.int64)
+        yield pa.record_batch({"node": nodes, "length": pc.utf8_length(lines), "content": lines})
+
+
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     split = pc.split_pattern(texts, "\n")
     stays = np.ones(len(split.values), bool)

@@ -5,14 +5,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchcast.llm import simhash
 from matchcast.llm.arrays import scramble
-from matchcast.llm.edit_distance import edit_distance, within_distance
+from matchcast.llm.edit_distance import allowed_edits, edit_distance, within_distance
+from matchcast.llm.edit_filter import close_pairs
+from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.line_dedup import MAX_BITS_PER_BLOCK, EditSimilarity, normalised, remove_repeated_lines
+from matchcast.runtime import small_frame
 from tests.llm.corpus import documents, prose, smallest_linked
 
 
@@ -115,6 +119,71 @@ def test_every_isolated_typo_is_removed(spark):
     assert {row.doc_id: row.text for row in found} == {1: original, 2: ""}
 
 
+def with_other_words(draw, line, share):
+    words = line.split()
+    for at in draw.sample(range(len(words)), max(2, int(share * len(words)))):
+        words[at] = prose(draw.randrange(10**9), 1)
+    return " ".join(words)
+
+
+def with_spread_edits(line, count):
+    """Copies with so many substitutions, deletions or insertions at even distances, and one that is shifted."""
+    places = {(2 * number + 1) * len(line) // (2 * count) for number in range(count)}
+    for edit in ("ø", "", "ø{}"):
+        yield "".join(edit.format(char) if at in places else char for at, char in enumerate(line))
+    yield line[count // 2 :] + "ø" * (count // 2)
+
+
+def groups_of_all_pairs(lines, threshold):
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(lines), 2)
+        if abs(len(first) - len(second)) <= (limit := allowed_edits(max(len(first), len(second)), threshold))
+        and edit_distance(first, second) <= limit
+    ]
+    return smallest_linked(range(len(lines)), links)
+
+
+def test_lines_with_scattered_edits_go_exactly_as_by_comparing_all_pairs(spark):
+    # The lines and their corrupted copies are made up for the test.
+    draw, bases = random.Random(4), [prose(seed, 8 + seed) for seed in range(60)]
+    lines = bases + [with_other_words(draw, base, draw.uniform(0.1, 0.25)) for base in bases[::2]]
+    lines += [draw.choice(list(with_spread_edits(base, len(base) // 5))) for base in bases[1::2]]
+    groups = groups_of_all_pairs(normalised(pa.array(lines)).to_pylist(), 0.8)
+    expected = {line for line, first in groups.items() if line != first}
+    found = remove_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in found if row.n_removed} == expected and 45 < len(expected) < 60
+
+
+@pytest.mark.parametrize("length", [5, 19, 63, 64, 200, 600, 2000])
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1])
+def test_the_filter_passes_lines_right_at_the_limit(length, threshold):
+    line, limit = prose(length, length)[:length], allowed_edits(length, threshold)
+    others = sorted(with_spread_edits(line, limit), key=len)
+    found = close_pairs([line], np.array([limit]), others, np.array([len(others)]))
+    assert sorted(other for _, batch in found for other in batch) == [0, 1, 2, 3]
+
+
+def test_the_filter_tells_copies_from_thousands_of_unrelated_lines():
+    lines = [prose(seed, 40)[:80] for seed in range(2500)]
+    copies = [next(with_spread_edits(line, 16)) for line in lines]
+    found = close_pairs(copies, np.full(2500, 16), lines, np.full(2500, 2500))
+    assert sorted(pair for batch in found for pair in zip(*batch)) == [(number, number) for number in range(2500)]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_groups_are_whole_across_many_slices(spark, threshold):
+    draw = random.Random(5)
+    lines = sorted({"".join(draw.choices("abé語", k=draw.randint(1, 12))) for _ in range(400)})
+    rows = [(node - 200, len(line), line) for node, line in enumerate(lines)]
+    contents = small_frame(spark, rows * 2, "node long, length int, content string")
+    known = small_frame(spark, [], "node long, component long")
+    found = dict(completed_groups(contents, contents.drop("content").distinct(), known, threshold, 4096).collect())
+    expected = groups_of_all_pairs(lines, threshold)
+    assert {node + 200: found.get(node, node) + 200 for node, _, _ in rows} == expected
+    assert 10 < len(set(expected.values())) < len(lines) - 10
+
+
 def test_odd_rows(spark):
     long = prose(9, 40_000)
     texts = {
