@@ -1,9 +1,12 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text's bytes, and the text is cut wherever the hash is lower than at all nearby
-places. Cuts depend only on the bytes around them, so a passage is cut alike wherever it stands, and an
+A gear hash rolls over each text's bytes, and the text is cut wherever no nearby place has a lower
+hash. Cuts depend only on the bytes around them, so a passage is cut alike wherever it stands, and an
 insertion disturbs only the chunks next to it. Chunks are grouped by digest. Every occurrence but the first
 is a repeat, and unbroken runs of repeats that are long enough are removed.
+
+Where a word or short phrase repeats, the lowest hashes tie and each of them cuts. Such a stretch thus falls into
+equal chunks of one period, whatever its length and surroundings.
 """
 
 from __future__ import annotations
@@ -40,7 +43,8 @@ def remove_repeated_passages(
 
     Spans count code points of the original text from 0, the end excluded, and spare partly repeated words.
     About 40 bytes at each end of a passage lie in chunks that differ and stay, so the defaults catch passages
-    from some 35 words on and leave single sentences alone.
+    from some 35 words on and leave single sentences alone. A long stretch of one repeated character, word or
+    phrase repeats itself, so even of its first occurrence only the ends stay.
 
     The first occurrence is that with the smallest id, and then the earliest; repeats within a document count
     too. Null texts and rows without an id are unchanged, and repeated rows all get the same result; see
@@ -94,7 +98,7 @@ def chunk_cuts(data: np.ndarray, bounds: np.ndarray, chunk_bytes: int = CHUNK_BY
         step = min(covered, radius - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     inner = rolled[radius:-radius]
-    cuts = radius + np.flatnonzero((inner < lowest[: len(inner)]) & (inner < lowest[radius + 1 :]))
+    cuts = radius + np.flatnonzero((inner <= lowest[: len(inner)]) & (inner <= lowest[radius + 1 :]))
     # Near the ends of a text, the comparison has seen bytes of its neighbours.
     owners = bounds.searchsorted(cuts, side="right") - 1
     own = (cuts - bounds[owners] >= _WINDOW + radius) & (bounds[owners + 1] - cuts > radius)
@@ -107,12 +111,20 @@ def _chunk(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in text_slices(batches):
         data, bounds = to_bytes(batch["text"])
         cuts = chunk_cuts(data, bounds, chunk_bytes)
+        cuts, hashes = _merge_repeats(cuts, digests(from_bytes(data, cuts)), bounds)
         counts = np.diff(cuts.searchsorted(bounds))
-        hashed = to_lists(digests(from_bytes(data, cuts)).view(np.int64), counts)
+        hashed = to_lists(hashes.view(np.int64), counts)
         ends = to_lists((cuts[1:] - np.repeat(bounds[:-1], counts)).astype(np.int32), counts)
         yield batch.select(KEY).append_column("digests", hashed).append_column("ends", ends)
 
 
+def _merge_repeats(cuts: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal chunks in a row, all but the first are repeats anyway, so they travel as one under the same digest."""
+    again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)] & ~np.isin(cuts[:-1], bounds)
+    merged = 1 + np.flatnonzero(again[1:] & again[:-1])
+    return np.delete(cuts, merged), np.delete(hashes, merged)
+
+
 def _cut_out(texts: pa.Array, runs: pa.Array) -> pa.Array:
     edits = (
         _without_runs(text.as_buffer().to_pybytes(), spans.as_py()) if spans.is_valid else None

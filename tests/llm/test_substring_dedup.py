@@ -1,6 +1,7 @@
 """Content-defined chunking against a byte-by-byte version, and the removal of planted passages."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchcast.llm import substring_dedup
@@ -53,6 +54,25 @@ def test_planted_passages_go_and_everything_else_stays(spark):
         assert set(row.text.split()) <= set(text.split())
 
 
+def test_a_repeated_word_goes_whatever_the_length_of_its_run(spark):
+    # The stuttering texts are made up for the test.
+    units = ["=", "Of ", "語 ", "buy now ", "sixteen letters ", "a phrase that is longer than that "]
+    runs = [unit * (size // len(unit)) for unit in units for size in (924, 393)]
+    parts = [(prose(n, 30), run, prose(100 + n, 30)) for n, run in enumerate(runs)]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(map(" ".join, parts)))))
+    for doc_id, (before, run, after) in enumerate(parts):
+        row = found[doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after)
+        assert len(row.removed_spans) == 1 and row.removed_chars > len(run) - 100
+    assert all(unit in found[2 * n].text for n, unit in enumerate(units))
+
+
+def test_a_long_run_travels_as_few_chunks():
+    texts = pa.record_batch({"doc_id": [1, 2, 3, 4, 5], "text_hash": [0] * 5, "text": ["=" * 100_000, "", *["ab"] * 3]})
+    (chunked,) = substring_dedup._chunk(32, [texts])
+    assert chunked["ends"].to_pylist() == [[32, 33, 99_983, 100_000], [], [2], [2], [2]]
+
+
 def test_odd_rows(spark):
     long, unspaced = prose(3, 40_000), "".join(chr(0x4E00 + ord(char) * 7) for char in prose(4, 60))
     rows = [(1, long), (1, long), (2, long), (None, long), (3, None), (4, ""), (5, unspaced), (6, f"x{unspaced}y")]
