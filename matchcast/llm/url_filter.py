@@ -87,7 +87,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     A score is the host's seed plus ``damping`` times what reaches it, where every host splits its own score
     evenly over its links. That is personalised PageRank in units of one seed's restart mass, so a threshold
     means the same in a graph of any size. Both kinds travel in the same rounds, which pass on only what is
-    new, until no host gains more than ``tolerance``.
+    new, until all that is still to come adds up to at most ``tolerance`` per kind. No score is further off.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie from 0 to below 1, and the tolerance above 0.")
@@ -97,7 +97,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     state = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where("score > 0")
     state = materialize(state.selectExpr("kind", "host", "score", "score AS gain"))
-    while not state.where(F.col("gain") > tolerance).isEmpty():
+    # Each step passes on at most `damping` of the gains, and all of that may end up at one host.
+    outstanding = (F.sum("gain") * damping / (1 - damping)).alias("outstanding")
+    while not state.groupBy("kind").agg(outstanding).where(F.col("outstanding") > tolerance).isEmpty():
         passed = F.col("gain") * damping / F.col("degree")
         arrivals = steps.lookup(state.where("gain > 0")).select("kind", "next", passed, passed)
         totals = state.withColumn("gain", F.lit(0.0)).union(arrivals).groupBy("kind", "host")

@@ -68,6 +68,15 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, kind] == pytest.approx(np.linalg.solve(np.eye(size) - 0.4 * shares.T, seeds[:, kind]), abs=2e-3)
 
 
+def test_distrust_that_is_spread_thinly_still_adds_up(spark):
+    # The link farm is made up for the test.
+    farm = [f"farm{number}" for number in range(1000)]
+    sites = {"hub": farm, "bad": [], **dict.fromkeys(farm, ["bad"])}
+    rows = [(number, f"https://{host}/", linking(*targets)) for number, (host, targets) in enumerate(sites.items())]
+    hub = by_id(judge_pages(pages(spark, rows), [Rule("block", "bad")]), "host")["hub"]
+    assert (hub.verdict, hub.distrust) == ("block", pytest.approx(0.85**2))
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     sites = {"bad": ["victim"], "victim": [], "shill": ["bad"], "far": ["shill"]}
     sites |= {"listed": [], "news": ["listed"], "library": ["news"]}
