@@ -1,5 +1,13 @@
-"""Fitting, validating, tuning, combining and saving models. Every fit runs on Spark ML.
+"""Fitting, validating, tuning, combining and saving models.
 
-A *recipe* (a learner, or a vote, stack or calibration of learners) is fitted on a training set
-and gives a *forecaster*, which adds team 1's chance to rows that have the feature vector.
+A *recipe* (a learner, or a vote, stack or calibration of learners) is fitted on a training set and gives a
+*forecaster*, which adds team 1's chance to rows that have the features. Models that are asked for together
+share their passes over the rows, whatever their folds and segments; see :mod:`.passes`.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

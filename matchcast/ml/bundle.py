@@ -1,28 +1,33 @@
 """Fitted models with everything needed to score with them later: scalers, feature order and settings.
 
-A saved bundle is a folder with the Spark ML classifiers and a JSON manifest that holds the rest and
-says how it all fits together. The manifest is written last, so a bundle that has one is complete.
+A saved bundle is a folder with the arrays of trees and networks as Parquet, and a JSON manifest that holds the
+rest and says how it all fits together. The manifest is written last, so a bundle that has one is complete.
 """
 
 from __future__ import annotations
 
+import io
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, is_dataclass
 from itertools import starmap
 from typing import Any
 
-from pyspark.ml import Model, classification
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.ml.forecasters import Average, Forecaster, Isotonic, all_classifiers, score
+from matchcast.ml.forecasters import Average, Forecaster, Isotonic, Trees, score
 from matchcast.ml.scaling import Scaler
 from matchcast.operators.splits import GENDER_SEGMENTS, SEGMENTS
-from matchcast.runtime import map_concurrently, union_all
+from matchcast.runtime import small_frame, union_all
 from matchcast.sources import files, sinks
 
 MANIFEST = "manifest.json"
+ARRAYS = "arrays"
+
+# Each array is the content of a NumPy file.
+_ARRAY_SCHEMA = "number int, content binary"
 
 
 @dataclass
@@ -73,12 +78,15 @@ class Bundle:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the bundle at ``path``."""
-        stages = [stage for models in self.segments.values() for stage in all_classifiers(models.models)]
-        manifest = {"stages": {stage.uid: type(stage).__name__ for stage in stages}, "bundle": self}
+        arrays: dict[int, tuple[int, np.ndarray]] = {}
+        described = json.loads(json.dumps(self, default=lambda part: _describe(part, arrays)))
+        table = small_frame(spark, [(number, _to_bytes(array)) for number, array in arrays.values()], _ARRAY_SCHEMA)
 
         def write(folder: str) -> None:
-            map_concurrently(spark, lambda stage: stage.save(f"{folder}/stages/{stage.uid}"), stages)
-            files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, default=_describe, indent=1))
+            if arrays:
+                table.write.parquet(f"{folder}/{ARRAYS}")
+            manifest = {"arrays": len(arrays), "bundle": described}
+            files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))
 
         sinks.publish(spark, path, write)
 
@@ -87,42 +95,41 @@ class Bundle:
         """Read a saved bundle. Raises ``FileNotFoundError`` if there is no complete one."""
         if not files.exists(spark, f"{path}/{MANIFEST}"):
             raise FileNotFoundError(f"There is no saved model bundle at {path}; run the training job first")
-        manifest = files.read_text(spark, f"{path}/{MANIFEST}")
-        kinds = json.loads(manifest)["stages"]
-        if lost := [uid for uid in kinds if not files.exists(spark, f"{path}/stages/{uid}")]:
-            raise FileNotFoundError(f"The model bundle at {path} has lost the models {lost}")
-        loaded = map_concurrently(spark, lambda uid: _STAGE_TYPES[kinds[uid]].load(f"{path}/stages/{uid}"), kinds)
-        stages = dict(zip(kinds, loaded))
+        manifest, arrays = files.read_text(spark, f"{path}/{MANIFEST}"), {}
+        if files.exists(spark, f"{path}/{ARRAYS}"):
+            stored = spark.read.schema(_ARRAY_SCHEMA).parquet(f"{path}/{ARRAYS}").toArrow().to_pylist()
+            arrays = {row["number"]: np.load(io.BytesIO(row["content"])) for row in stored}
         try:
-            return json.loads(manifest, object_hook=lambda entry: _restore(entry, stages))["bundle"]
+            if lost := json.loads(manifest)["arrays"] - len(arrays):
+                raise FileNotFoundError(f"The model bundle at {path} has lost {lost} of its arrays")
+            return json.loads(manifest, object_hook=lambda entry: _restore(entry, arrays))["bundle"]
         except (KeyError, TypeError) as error:
             raise ValueError(f"The model bundle at {path} lacks a model or scaler: {error}") from error
 
 
-def _by_name(kinds: Sequence[type]) -> dict[str, type]:
-    return {kind.__name__: kind for kind in kinds}
+_PART_TYPES = {
+    kind.__name__: kind
+    for kind in [Bundle, ModelSet, Scaler, Isotonic, *Forecaster.__subclasses__(), *Trees.__subclasses__()]
+}
 
 
-_PART_TYPES = _by_name([Bundle, ModelSet, Scaler, Isotonic, *Forecaster.__subclasses__()])
-_STAGE_TYPES = _by_name(
-    [
-        classification.LogisticRegressionModel,
-        classification.RandomForestClassificationModel,
-        classification.GBTClassificationModel,
-        classification.MultilayerPerceptronClassificationModel,
-    ]
-)
+def _to_bytes(array: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, array)
+    return content.getvalue()
 
 
-def _describe(part: object) -> dict[str, Any]:
-    if isinstance(part, Model):
-        return {"@stage": part.uid}
+def _describe(part: object, arrays: dict[int, tuple[int, np.ndarray]]) -> dict[str, Any]:
+    """A part as JSON. Arrays are set aside and numbered, those that models share only once."""
+    if isinstance(part, np.ndarray):
+        number, _ = arrays.setdefault(id(part), (len(arrays), part))
+        return {"@array": number}
     if is_dataclass(part) and type(part).__name__ in _PART_TYPES:
         return {"@type": type(part).__name__, **vars(part)}
     raise TypeError(f"A bundle cannot hold a {type(part).__name__}")
 
 
-def _restore(entry: dict[str, Any], stages: Mapping[str, Model]) -> object:
-    if "@stage" in entry:
-        return stages[entry["@stage"]]
+def _restore(entry: dict[str, Any], arrays: Mapping[int, np.ndarray]) -> object:
+    if "@array" in entry:
+        return arrays[entry["@array"]]
     return _PART_TYPES[entry.pop("@type")](**entry) if "@type" in entry else entry

@@ -1,39 +1,49 @@
-"""Isotonic calibration: the non-decreasing map from forecasts to observed win rates."""
+"""Isotonic calibration: the non-decreasing map from forecasts to observed win rates.
+
+Any number of maps are fitted in the same few jobs. Spark counts wins and games per distinct forecast and sorts
+them in ranges of equal size. Each task pools the adjacent violators of its range, which is valid in any order,
+and the few pools that remain are pooled once more per map.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.regression import IsotonicRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import named
-from matchcast.ml.forecasters import Average, Calibrated, Forecaster, Isotonic, score
-from matchcast.ml.learners import Learner
+from matchcast.ml.forecasters import Average, Calibrated, Forecaster, Isotonic
+from matchcast.ml.learners import Learner, Order
+from matchcast.ml.scoring import score_each
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.blends import member_names
-from matchcast.runtime import map_concurrently, materialize
-
-
-def win_rates(scored: DataFrame, *by: str) -> DataFrame:
-    """One weighted row per distinct forecast, so that a much repeated value cannot flood a task."""
-    return scored.groupBy(*by, "pred").agg(*named(win_rate="avg(label)", games="double(count(*))"))
 
 
-def fit_isotonic(rates: DataFrame) -> Isotonic:
-    """The least-squares map for :func:`win_rates`: linear between the forecasts seen and constant beyond.
+def fit_maps(scored: DataFrame, by: str) -> dict[Hashable, Isotonic]:
+    """The least-squares map from ``pred`` to ``label`` for each value of ``by``, of which there must be few.
 
-    Without rows, the map changes nothing.
+    A map is linear between the forecasts seen and constant beyond. That of any other value changes nothing.
     """
-    model = IsotonicRegression(featuresCol="pred", labelCol="win_rate", weightCol="games").fit(rates)
-    knots, values = model.boundaries.toArray().tolist(), model.predictions.toArray().tolist()
-    return Isotonic(knots or [0.0, 1.0], values or [0.0, 1.0])
+    points = scored.groupBy(F.col(by).alias("map"), "pred").agg(*named(wins="sum(label)", games="count(*)"))
+    ranges = points.repartitionByRange("map", "pred").sortWithinPartitions("map", "pred")
+    pools = ranges.selectExpr("map", "pred AS low", "pred AS high", "wins", "games")
+    pools = pools.mapInArrow(_pool, pools.schema).repartition("map").sortWithinPartitions("map", "low")
+    steps = defaultdict(dict)
+    for key, low, high, wins, games in pools.mapInArrow(_pool, pools.schema).collect():
+        steps[key] |= dict.fromkeys((low, high), wins / games)
+    maps = {key: Isotonic(list(rates), list(rates.values())) for key, rates in steps.items()}
+    return defaultdict(lambda: Isotonic([0.0, 1.0], [0.0, 1.0]), maps)
 
 
-def calibrate_on(model: Forecaster, validation: DataFrame) -> Calibrated:
-    """Calibrate a fitted model on labelled rows, at least one, that it has not been trained on."""
-    return Calibrated(model, fit_isotonic(win_rates(score(validation, {"pred": model}))))
+def calibrate_all(pairs: Mapping[Hashable, tuple[Forecaster, TrainingSet]]) -> dict[Hashable, Calibrated]:
+    """Calibrate each fitted model on rows that it has not been trained on."""
+    maps = fit_maps(score_each(pairs.values()), "pair") if pairs else {}
+    return {key: Calibrated(model, maps[number]) for number, (key, (model, _)) in enumerate(pairs.items())}
 
 
 @dataclass(frozen=True)
@@ -42,13 +52,14 @@ class CrossCalibration:
 
     learner: Learner
 
-    def fit(self, train: TrainingSet) -> Average:
-        def calibrated_on(fold: int) -> Forecaster:
-            model = self.learner.fit(train.without(fold))
-            return calibrate_on(model, train.fold(fold)) if any(train.fold_labels[fold]) else model
+    def orders(self, train: TrainingSet) -> dict[str, Order]:
+        return {
+            f"fold_{fold}": Order(self.learner, train.without(fold), calibrate_on=train.only(fold))
+            for fold in train.folds
+        }
 
-        models = map_concurrently(train.spark, calibrated_on, train.folds)
-        return Average({f"fold_{fold}": model for fold, model in zip(train.folds, models)})
+    def combine(self, train: TrainingSet, fitted: Mapping[str, Forecaster]) -> Average:
+        return Average(dict(fitted))
 
 
 def calibrate_forecasts(forecasts: DataFrame, validation: DataFrame) -> DataFrame:
@@ -56,10 +67,31 @@ def calibrate_forecasts(forecasts: DataFrame, validation: DataFrame) -> DataFram
 
     A model without such rows keeps its forecasts.
     """
-    rates = materialize(win_rates(validation, "model_name"))
-    names = member_names(rates)
-    maps = map_concurrently(
-        forecasts.sparkSession, lambda name: fit_isotonic(rates.where(F.col("model_name") == name)), names
-    )
-    own = [F.when(F.col("model_name") == name, F.expr(isotonic.of("pred"))) for name, isotonic in zip(names, maps)]
+    names = member_names(validation)
+    maps = fit_maps(validation, "model_name")
+    own = [F.when(F.col("model_name") == name, F.expr(maps[name].of("pred"))) for name in names]
     return forecasts.withColumn("calibrated", F.coalesce(*own, "pred"))
+
+
+def _pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge sorted pools until the win rates of each map rise strictly. Only the result so far is held."""
+    pooled = None
+    for batch in batches:
+        pooled = _pooled(batch if pooled is None else pa.concat_batches([pooled, batch]))
+    if pooled is not None:
+        yield pooled
+
+
+def _pooled(pools: pa.RecordBatch) -> pa.RecordBatch:
+    maps = pools["map"].dictionary_encode().indices.to_numpy()
+    wins, games = pools["wins"].to_numpy(), pools["games"].to_numpy()
+    firsts = np.arange(len(pools))
+    while True:
+        # Every run of pools whose rates do not rise becomes one.
+        opens = np.flatnonzero(np.append(True, (np.diff(wins / games) > 0) | (np.diff(maps[firsts]) != 0)))
+        if len(opens) == len(firsts):
+            break
+        firsts, wins, games = firsts[opens], np.add.reduceat(wins, opens), np.add.reduceat(games, opens)
+    lasts = np.append(firsts[1:], len(pools)) - 1
+    columns = [pools["map"].take(firsts), pools["low"].take(firsts), pools["high"].take(lasts), wins, games]
+    return pa.record_batch(columns, schema=pools.schema)

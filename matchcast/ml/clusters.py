@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.ml.scaling import moments, standardize, with_vector
-from matchcast.ml.training_set import partitions_for
 from matchcast.operators.games import TEAM_SEASON
 from matchcast.operators.profiles import for_listed_teams, in_newest_season
 from matchcast.operators.records import season_stats
@@ -26,6 +26,12 @@ COORDINATES = [f"z_{name}" for name in STYLE_STATS]
 STRENGTHS = {0.7: "Elite", 0.6: "Strong", 0.5: "Average"}
 LOWEST_STRENGTH = "Struggling"
 
+# A fit passes over its data many times, so a partition should be worth a task and still fit in memory.
+MIN_PARTITION_ROWS = 25_000
+MAX_PARTITION_ROWS = 500_000
+# Beyond this many partitions they grow instead, since every pass ends by merging their results.
+PREFERRED_PARTITIONS = 256
+
 _MAX_STARTS = 10
 _NO_VARIANCE = 1e-10
 
@@ -51,7 +57,7 @@ def assign_clusters(styles: DataFrame, clusters: int = 5, seed: int = RANDOM_SEE
         count = min(clusters, sizes[gender])
         if count < 2:
             return vectors.where(own).withColumn("cluster", F.lit(0))
-        spread = points.where(own).repartition(partitions_for(sizes[gender]), *COORDINATES)
+        spread = points.where(own).repartition(_partitions_for(sizes[gender]), *COORDINATES)
         model = _fit_kmeans(materialize(spread.sortWithinPartitions(*COORDINATES)), count, seed)
         return model.transform(vectors.where(own))
 
@@ -59,6 +65,11 @@ def assign_clusters(styles: DataFrame, clusters: int = 5, seed: int = RANDOM_SEE
     return union_all(parts).drop("features")
 
 
+def _partitions_for(rows: int) -> int:
+    """Random draws follow the partitions, so their number must not depend on the cluster."""
+    return max(1, min(PREFERRED_PARTITIONS, math.ceil(rows / MIN_PARTITION_ROWS)), math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 def _fit_kmeans(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """k-means can end with an empty cluster. It then starts again, from distinct points drawn at random."""
     estimator = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=300, tol=1e-3)

@@ -1,36 +1,66 @@
-"""Fitted models.
+"""Fitted models, and scoring rows with them. Scoring needs no shuffle.
 
-However it is composed, a forecaster comes down to some Spark ML classifiers and one SQL expression
-over their outputs. Scoring therefore needs no shuffle and never leaves the JVM.
+Linear models are SQL expressions and never leave the JVM. Hundreds of deep trees are far more than the JVM
+will compile, so all other models score whole Arrow batches, together in one function that sees only the features.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark import SparkContext
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions import double, doubles
+from matchcast.ml.trees import binned, leaf_sums, roots_of
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The chance that belongs to any log odds."""
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+def feature_matrix(features: pa.Array) -> np.ndarray:
+    """At least one array of features, as a matrix with one row per feature."""
+    return np.ascontiguousarray(features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1).T)
+
+
+# Each activation of a network's units, and its slope in terms of its own output.
+ACTIVATIONS = {
+    "relu": (lambda inputs: np.maximum(inputs, 0), lambda outputs: outputs > 0),
+    "tanh": (np.tanh, lambda outputs: 1 - outputs * outputs),
+    "logistic": (sigmoid, lambda outputs: outputs - outputs * outputs),
+}
+
+
+class Batch:
+    """Rows to be scored, with one row of ``values`` per feature, and the results that several models need."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+        self._known: dict[int, np.ndarray] = {}
+
+    def once(self, part: np.ndarray, compute: Callable[[], np.ndarray]) -> np.ndarray:
+        """What a part that models may share makes of these rows."""
+        if id(part) not in self._known:
+            self._known[id(part)] = compute()
+        return self._known[id(part)]
 
 
 class Forecaster(ABC):
-    """Gives the chance that team 1 wins, from the vector ``features``."""
+    """Gives the chance that team 1 wins, from the array ``features``."""
 
     @abstractmethod
-    def chance(self) -> str:
-        """SQL for the chance, in terms of the array ``feature_values`` and a column named by each classifier's uid."""
+    def chances(self, batch: Batch) -> np.ndarray:
+        """The chance of each row."""
 
-    def classifiers(self) -> list[Model]:
-        """The Spark ML models whose chances this one needs."""
-        return []
+    def sql(self) -> str | None:
+        """The chance as an expression, if the model is simple enough for one."""
+        return None
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         """How much each input matters, possibly with a sign; empty if the model has no such notion."""
@@ -43,54 +73,109 @@ class Constant(Forecaster):
 
     value: float
 
-    def chance(self) -> str:
+    def chances(self, batch: Batch) -> np.ndarray:
+        return np.full(batch.values.shape[1], self.value)
+
+    def sql(self) -> str:
         return double(self.value)
 
 
+@dataclass
+class Given(Forecaster):
+    """A feature that is a chance already, such as another model's forecast."""
+
+    feature: int
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        return batch.values[self.feature]
+
+
 @dataclass
 class Linear(Forecaster):
-    """A logistic model."""
+    """A logistic model, with the mean penalised ``loss`` that its fit reached and the ``gradient_norm`` left there."""
 
     coefficients: list[float]
     intercept: float
+    loss: float | None = None
+    gradient_norm: float | None = None
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        return self.chances_from(batch.values)
 
-    def chance(self) -> str:
-        return self.chance_from([f"feature_values[{at}]" for at in range(len(self.coefficients))])
+    def chances_from(self, inputs: Iterable[np.ndarray]) -> np.ndarray:
+        """The chances for one array per coefficient."""
+        terms = (weight * values for weight, values in zip(self.coefficients, inputs, strict=True))
+        return sigmoid(sum(terms, self.intercept))
 
-    def chance_from(self, inputs: Sequence[str]) -> str:
-        """SQL for the chance where each input is an expression of its own."""
-        terms = [f"{value} * {double(weight)}" for value, weight in zip(inputs, self.coefficients, strict=True)]
+    def sql(self) -> str:
+        terms = [f"features[{at}] * {double(weight)}" for at, weight in enumerate(self.coefficients)]
         return f"(1 / (1 + exp(-({' + '.join([double(self.intercept), *terms])}))))"
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return dict(zip(features, self.coefficients))
 
 
-@dataclass
-class Classifier(Forecaster):
-    """Fitted Spark ML trees or a network. Trees weigh a feature by its share of their impurity reduction."""
+@dataclass(eq=False)
+class Trees(Forecaster):
+    """Trees as :mod:`.trees` lays them out, with what each one's splits gained by feature.
 
-    model: Model
+    A feature weighs its share of all gains.
+    """
 
-    def __post_init__(self):
-        self.model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(self.model.uid)
+    thresholds: np.ndarray
+    nodes: np.ndarray
+    gains: np.ndarray
 
-    def chance(self) -> str:
-        return self.model.uid
+    def __len__(self) -> int:
+        return len(self.gains)
 
-    def classifiers(self) -> list[Model]:
-        return [self.model]
+    def leaf_sums(self, batch: Batch) -> np.ndarray:
+        """Each row's sum of leaf values."""
+        bins = batch.once(self.thresholds, lambda: binned(batch.values, self.thresholds))
+        return batch.once(self.nodes, lambda: leaf_sums(self.nodes, bins))
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
-        shares = getattr(self.model, "featureImportances", None)
-        return {} if shares is None else dict(zip(features, shares.toArray().tolist()))
+        return dict(zip(features, (self.gains.sum(axis=0) / (self.gains.sum() or 1.0)).tolist()))
 
-    def after_rounds(self, rounds: int) -> Classifier:
-        """Boosted trees as they stood after fewer rounds. Spark offers the model's constructor only in the JVM."""
-        jvm, whole = SparkContext.getOrCreate()._jvm, self.model._java_obj
-        trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
-        build = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-        return Classifier(GBTClassificationModel(build(f"{self.model.uid}_{rounds}", trees, weights)))
+
+@dataclass(eq=False)
+class Forest(Trees):
+    """Trees that vote. A leaf holds its share of wins less one half."""
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        return 0.5 + self.leaf_sums(batch) / len(self)
+
+
+@dataclass(eq=False)
+class Booster(Trees):
+    """Trees that add to the ``base`` log odds."""
+
+    base: float
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        return sigmoid(self.base + self.leaf_sums(batch))
+
+    def after_rounds(self, rounds: int) -> Booster:
+        """The model as it stood after at most so many rounds."""
+        if rounds >= len(self):
+            return self
+        return replace(self, nodes=self.nodes[: roots_of(self.nodes)[rounds]], gains=self.gains[:rounds])
+
+
+@dataclass(eq=False)
+class Network(Forecaster):
+    """A feed-forward network. Each layer is a matrix with a row per input and a last row of biases."""
+
+    layers: list[np.ndarray]
+    activation: str
+    passes: int
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        units, (activate, _) = batch.values.T, ACTIVATIONS[self.activation]
+        for layer in self.layers[:-1]:
+            units = activate(units @ layer[:-1] + layer[-1])
+        # The last bits of a matrix product depend on a row's place in its batch.
+        return sigmoid(units @ self.layers[-1][:-1, 0] + self.layers[-1][-1, 0]).round(12)
 
 
 @dataclass
@@ -104,8 +189,11 @@ class Isotonic:
     def mean(cls, maps: Sequence[Isotonic]) -> Isotonic:
         """The mean of several maps, which is again one."""
         knots = np.unique(np.concatenate([each.knots for each in maps]))
-        rates = np.mean([np.interp(knots, each.knots, each.rates) for each in maps], axis=0)
-        return cls(knots.tolist(), rates.tolist())
+        return cls(knots.tolist(), np.mean([each.at(knots) for each in maps], axis=0).tolist())
+
+    def at(self, chances: np.ndarray) -> np.ndarray:
+        """The mapped chances."""
+        return np.interp(chances, self.knots, self.rates).clip(0.0, 1.0)
 
     def of(self, chance: str) -> str:
         """SQL for the mapped chance. It finds the last knot at or below the chance by binary search."""
@@ -124,11 +212,8 @@ class Calibrated(Forecaster):
     base: Forecaster
     isotonic: Isotonic
 
-    def chance(self) -> str:
-        return self.isotonic.of(self.base.chance())
-
-    def classifiers(self) -> list[Model]:
-        return self.base.classifiers()
+    def chances(self, batch: Batch) -> np.ndarray:
+        return self.isotonic.at(self.base.chances(batch))
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return self.base.weights(features)
@@ -140,12 +225,12 @@ class Average(Forecaster):
 
     members: dict[str, Forecaster]
 
-    def chance(self) -> str:
-        total = " + ".join(member.chance() for member in self.members.values())
-        return f"least(({total}) / {len(self.members)}, 1D)"
+    def chances(self, batch: Batch) -> np.ndarray:
+        return np.minimum(sum(member.chances(batch) for member in self.members.values()) / len(self.members), 1.0)
 
-    def classifiers(self) -> list[Model]:
-        return all_classifiers(self.members)
+    def sql(self) -> str | None:
+        terms = [member.sql() for member in self.members.values()]
+        return None if None in terms else f"least(({' + '.join(terms)}) / {len(terms)}, 1D)"
 
 
 @dataclass
@@ -155,41 +240,31 @@ class Stack(Forecaster):
     members: dict[str, Forecaster]
     meta: Linear
 
-    def chance(self) -> str:
-        return self.meta.chance_from([member.chance() for member in self.members.values()])
-
-    def classifiers(self) -> list[Model]:
-        return all_classifiers(self.members)
+    def chances(self, batch: Batch) -> np.ndarray:
+        return self.meta.chances_from(member.chances(batch) for member in self.members.values())
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return self.meta.weights(list(self.members))
 
 
-def all_classifiers(forecasters: Mapping[str, Forecaster]) -> list[Model]:
-    """The Spark ML models of several forecasters, those that they share only once."""
-    return list({model.uid: model for member in forecasters.values() for model in member.classifiers()}.values())
+def with_chances(rows: DataFrame, forecasters: Sequence[Forecaster], name: str = "chances") -> DataFrame:
+    """Set an array with each forecaster's chance, for rows that have ``features``."""
+    expressions = [forecaster.sql() for forecaster in forecasters]
+    if None not in expressions:
+        return rows.withColumn(name, F.expr(f"array({', '.join(expressions)})"))
 
+    def chances(features: pa.Array) -> pa.Array:
+        batch = Batch(feature_matrix(features))
+        found = np.column_stack([forecaster.chances(batch) for forecaster in forecasters])
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * len(forecasters), found.ravel())
 
-def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
-    """Add each forecaster's chance, under its name, to rows that have ``features``.
+    return rows.withColumn(name, F.arrow_udf(chances, "array<double>")("features"))
 
-    Spark ML models are not thread-safe: plan their scoring in one thread, and only then run it in several.
-    """
-    scored = rows.withColumn("feature_values", vector_to_array("features"))
-    if classifiers := all_classifiers(forecasters):
-        names = [model.uid for model in classifiers]
-        # Class chances are always dense vectors, so their values are read in place instead of being converted.
-        outputs = F.array(*[F.unwrap_udt(name)["values"] for name in names])
-        # Reading all outputs in one ``transform`` keeps Spark from fusing dozens of models into a single
-        # generated method, which the JVM would find too long to compile.
-        scored = (
-            PipelineModel(classifiers)
-            .transform(scored)
-            .withColumn("outputs", outputs)
-            .selectExpr(*scored.columns, "transform(outputs, output -> output[1]) AS chances")
-            .selectExpr("*", *[f"chances[{at}] AS {name}" for at, name in enumerate(names)])
-        )
-    return scored.selectExpr(*rows.columns, *[f"{member.chance()} AS `{name}`" for name, member in forecasters.items()])
+
+def score(rows: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
+    """Add each forecaster's chance, under its name, to rows that have ``features``."""
+    scored = with_chances(rows, list(forecasters.values()), "_chances")
+    return scored.selectExpr(*rows.columns, *[f"_chances[{at}] AS `{name}`" for at, name in enumerate(forecasters)])
 
 
 def importances(forecaster: Forecaster, features: Sequence[str]) -> list[tuple[str, float]]:

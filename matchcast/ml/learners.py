@@ -1,34 +1,29 @@
-"""The model families, their settings, and how those translate to Spark ML estimators."""
+"""The model families and their settings."""
 
 from __future__ import annotations
 
 import math
-import threading
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-
-from matchcast.functions.probability import COIN_FLIP
-from matchcast.ml.forecasters import Classifier, Constant, Forecaster
-from matchcast.ml.logistic import fit_logistic
-from matchcast.ml.network import fit_network
+from matchcast.ml.forecasters import ACTIVATIONS, Forecaster
+from matchcast.ml.forests import FEATURE_SUBSETS
+from matchcast.ml.network import OPTIMISERS, SCHEDULES
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.splits import RANDOM_SEED
 
-# The deepest tree that Spark grows; it stands in for "unlimited".
-MAX_DEPTH = 30
-
-# Fits are submitted from nested thread pools. This bounds how many hold cached data at once.
-_fit_slots = threading.BoundedSemaphore(16)
-
+# ``min_leaf`` counts a leaf's rows and ``min_leaf_weight`` their second derivatives. ``None`` is no limit.
 _BOOSTED = {
     "rounds": 200,
     "rate": 0.1,
     "max_depth": 5,
     "leaves": None,
     "min_leaf": 1,
+    "min_leaf_weight": 0,
     "min_gain": 0.0,
+    "l1": 0.0,
+    "l2": 1.0,
     "row_share": 0.8,
     "feature_share": 1.0,
     "seed": RANDOM_SEED,
@@ -36,33 +31,68 @@ _BOOSTED = {
 
 # Every setting of each family, with its default.
 FAMILIES = {
-    "logistic": {"c": 0.1, "penalty": "l2", "l1_share": 0.5, "balanced": False},
+    "logistic": {"c": 0.1, "penalty": "l2", "l1_share": 0.5, "balanced": False, "intercept": True},
     "forest": {"trees": 300, "max_depth": 20, "min_leaf": 2, "feature_subset": "sqrt", "seed": RANDOM_SEED},
     "boosted": _BOOSTED,
-    "boosted_sampled": {**_BOOSTED, "feature_share": 0.8},
-    "boosted_leafy": {**_BOOSTED, "feature_share": 0.8, "max_depth": None, "leaves": 31, "min_leaf": 20},
-    "boosted_smooth": {**_BOOSTED, "min_leaf": 50},
-    "neural": {"hidden_layers": (50,), "passes": 1000, "seed": RANDOM_SEED},
+    "boosted_sampled": {**_BOOSTED, "feature_share": 0.8, "min_leaf_weight": 1},
+    "boosted_leafy": {**_BOOSTED, "feature_share": 0.8, "max_depth": None, "leaves": 31, "min_leaf": 20, "l1": 1.0},
+    "boosted_smooth": {**_BOOSTED, "min_leaf": 50, "l2": 3.0},
+    "neural": {
+        "hidden_layers": (50,),
+        "activation": "logistic",
+        "alpha": 0.3,
+        "optimiser": "adam",
+        "rate": None,
+        "schedule": "constant",
+        "passes": 1000,
+        "seed": RANDOM_SEED,
+    },
 }
 # The settings that count a model's trees.
 SIZES = ("trees", "rounds")
-PENALTIES = ("l2", "l1", "mixed", "none")
+# The settings that name one of a few choices.
+CHOICES = {
+    "penalty": ("l2", "l1", "mixed", "none"),
+    "feature_subset": tuple(FEATURE_SUBSETS),
+    "activation": tuple(ACTIVATIONS),
+    "optimiser": tuple(OPTIMISERS),
+    "schedule": tuple(SCHEDULES),
+}
+_COUNTS = (*SIZES, "max_depth", "leaves", "min_leaf", "passes")
 
 # The column type of each setting in a search report.
 SETTING_TYPES = {
-    **dict.fromkeys(["trees", "rounds", "max_depth", "leaves", "min_leaf", "passes", "seed"], "int"),
-    **dict.fromkeys(["c", "l1_share", "rate", "min_gain", "row_share", "feature_share"], "double"),
-    **dict.fromkeys(["penalty", "feature_subset"], "string"),
-    "balanced": "boolean",
+    **dict.fromkeys([*_COUNTS, "seed"], "int"),
+    **dict.fromkeys(["c", "l1_share", "rate", "row_share", "feature_share", "alpha"], "double"),
+    **dict.fromkeys(["min_leaf_weight", "min_gain", "l1", "l2"], "double"),
+    **dict.fromkeys(CHOICES, "string"),
+    **dict.fromkeys(["balanced", "intercept"], "boolean"),
     "hidden_layers": "array<int>",
 }
 
 
+@dataclass(frozen=True)
+class Order:
+    """One model to fit on all rows of ``train``.
+
+    A booster carries on from ``start``, its own fit with fewer rounds. With ``calibrate_on``, which are rows
+    that it has not seen, the model gets an isotonic map.
+    """
+
+    learner: Learner
+    train: TrainingSet
+    start: Forecaster | None = None
+    calibrate_on: TrainingSet | None = None
+
+
 class Recipe(Protocol):
-    """Anything that can be fitted: a learner, or a combination of learners."""
+    """A learner, or a combination of learners. It names its fits in advance, so that they can share their passes."""
+
+    def orders(self, train: TrainingSet) -> Mapping[Hashable, Order]:
+        """The single models that it takes."""
 
-    def fit(self, train: TrainingSet) -> Forecaster:
-        """Fit on all rows of ``train``."""
+    def combine(self, train: TrainingSet, fitted: Mapping[Hashable, Forecaster]) -> Forecaster:
+        """Put the fitted :meth:`orders` together."""
 
 
 class Learner:
@@ -73,8 +103,11 @@ class Learner:
             raise ValueError(f"Unknown model family {family!r}; choose from {list(FAMILIES)}")
         if unknown := settings.keys() - FAMILIES[family].keys():
             raise ValueError(f"{family} has no setting {sorted(unknown)}; it has {list(FAMILIES[family])}")
-        if settings.get("penalty", PENALTIES[0]) not in PENALTIES:
-            raise ValueError(f"Unknown penalty {settings['penalty']!r}; choose from {PENALTIES}")
+        for name, value in settings.items():
+            if name in CHOICES and value not in CHOICES[name]:
+                raise ValueError(f"Unknown {name} {value!r}; choose from {CHOICES[name]}")
+            if name in _COUNTS and value is not None and value < 1:
+                raise ValueError(f"{name} must be at least 1, not {value}")
         self.family = family
         self.settings = {**FAMILIES[family], **settings}
         if "hidden_layers" in settings:
@@ -91,48 +124,32 @@ class Learner:
         """A copy with exactly that many trees or rounds, if a number is given and the family has any."""
         return self.using(**{name: trees for name in SIZES if trees is not None and name in self.settings})
 
-    def fit(self, train: TrainingSet) -> Forecaster:
-        """Fit on all rows of ``train``. Without both labels there is nothing to learn but a constant."""
-        if not train.has_both_labels:
-            return Constant(train.positives / train.size if train.size else COIN_FLIP)
-        with _fit_slots:
-            if self.family == "logistic":
-                return fit_logistic(train, **self.settings)
-            if self.family == "neural":
-                return fit_network(train, **self.settings)
-            estimator = _forest if self.family == "forest" else _boosted
-            return Classifier(estimator(train, **self.settings).fit(train.rows))
-
-
-def _forest(train, trees, max_depth, min_leaf, feature_subset, seed) -> Estimator:
-    return RandomForestClassifier(
-        numTrees=trees, featureSubsetStrategy=feature_subset, seed=seed, **_tree_shape(max_depth, min_leaf)
-    )
-
-
-def _boosted(train, rounds, rate, max_depth, leaves, min_leaf, min_gain, row_share, feature_share, seed) -> Estimator:
-    """Spark grows trees level by level, so a limit on leaves becomes the depth that allows as many.
-
-    A learning rate is the share of a Newton step that a round adds to the log odds. Spark's trees fit that
-    step at even odds, but add up to half the log odds, so the same move takes half the step size.
-    """
-    leaf_depth = math.ceil(math.log2(leaves)) if leaves else MAX_DEPTH
-    return GBTClassifier(
-        maxIter=rounds,
-        stepSize=rate / 2,
-        minInfoGain=min_gain / train.size,
-        subsamplingRate=row_share,
-        featureSubsetStrategy="all" if feature_share >= 1 else str(feature_share),
-        seed=seed,
-        **_tree_shape(min(max_depth or MAX_DEPTH, leaf_depth), min_leaf),
-    )
-
-
-def _tree_shape(max_depth: int | None, min_leaf: int) -> dict[str, Any]:
-    depth = min(max_depth or MAX_DEPTH, MAX_DEPTH)
-    return {
-        "maxDepth": depth,
-        "minInstancesPerNode": min_leaf,
-        # Otherwise the trees grown so far travel with every task of every level.
-        "cacheNodeIds": depth > 10,
-    }
+    def effective(self) -> dict[str, Any]:
+        """The settings, with ``None`` for those that cannot affect the model."""
+        settings, idle = self.settings, []
+        if self.family == "logistic":
+            idle = {"none": ["c", "l1_share"], "mixed": []}.get(settings["penalty"], ["l1_share"])
+        elif settings.get("leaves") and settings["max_depth"] and settings["leaves"] >= 2 ** settings["max_depth"]:
+            idle = ["leaves"]
+        return {**settings, **dict.fromkeys(idle)}
+
+    def identity(self, width: int) -> Hashable:
+        """Equal for learners that give the same model on so many features."""
+        settings = self.effective()
+        if self.family == "forest":
+            settings["feature_subset"] = FEATURE_SUBSETS[settings["feature_subset"]](width)
+        return self.family, *settings.items()
+
+    def most_nodes(self, rows: int) -> float:
+        """A bound on the tree nodes of a fit on so many rows."""
+        settings = self.settings
+        if not (trees := sum(settings.get(name, 0) for name in SIZES)):
+            return 0
+        by_depth = 2 ** settings["max_depth"] if settings["max_depth"] else math.inf
+        return 2 * trees * min(by_depth, settings.get("leaves") or math.inf, max(1, rows / settings["min_leaf"]))
+
+    def orders(self, train: TrainingSet) -> dict[str, Order]:
+        return {self.family: Order(self, train)}
+
+    def combine(self, train: TrainingSet, fitted: Mapping[str, Forecaster]) -> Forecaster:
+        return fitted[self.family]

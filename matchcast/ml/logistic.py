@@ -1,58 +1,143 @@
-"""Logistic regression on strongly correlated features.
+"""Logistic regression for a whole path of penalties at once, by proximal Newton steps with a line search.
 
-Matchup features are nearly or exactly collinear: differences stand next to both of their terms.
-Spark's solver then needs hundreds of passes over the data. An L2 penalty does not change when the
-features are rotated, so the same model is fitted on their principal axes, in about ten passes.
-An absolute penalty does change, and is left to :mod:`.sparse_logistic`.
+Matchup features are nearly or exactly collinear: differences stand next to both of their terms. First-order
+solvers then stop short or take a thousand passes. Here a pass sums the loss, its gradient and its curvature at
+one point per penalty. They define a quadratic problem in as many unknowns as there are features, which is solved
+exactly. The sums do not depend on the penalty, so each fit carries on from the best point that any of them tried.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import functions as F
-
-from matchcast.ml.forecasters import Linear
-from matchcast.ml.sparse_logistic import fit_sparse
-from matchcast.ml.training_set import TrainingSet
-
-
-def fit_logistic(
-    train: TrainingSet,
-    c: float,
-    penalty: str = "l2",
-    l1_share: float = 0.5,
-    balanced: bool = False,
-    intercept: bool = True,
-) -> Linear:
-    """Minimise ``c`` times the summed log loss plus the penalty. All zeros unless both labels occur.
-
-    Without an ``intercept``, the features must have mean 0.
+
+from matchcast.ml.forecasters import sigmoid
+from matchcast.ml.passes import Fit, Notes, Shard
+
+# A fit has converged when no entry of the shortest subgradient of its mean objective exceeds this.
+TOLERANCE = 1e-9
+MAX_PASSES = 100
+
+# Exactly collinear features leave the curvature singular. Damping shortens steps but does not move the optimum.
+_DAMPING = 1e-11
+# Objectives closer than this differ by rounding alone, and the smaller gradient tells which point is better.
+_SAME_LOSS = 1e-14
+
+
+@dataclass(frozen=True)
+class _Point:
+    """Coefficients, the intercept last, with the mean weighted log loss there and its derivatives."""
+
+    at: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+class _Descent:
+    """The search for the optimum under one pair of penalties, given per coefficient."""
+
+    def __init__(self, l1: np.ndarray, l2: np.ndarray):
+        self.l1, self.l2 = l1, l2
+        self.best = self.trial = np.zeros(len(l1))
+        self.objective = self.gradient_norm = np.inf
+
+    def learn(self, points: Sequence[_Point]) -> None:
+        """Take a Newton step from the best of the points, or halve the last step if none is an improvement."""
+        improved = None
+        for point in points:
+            objective, norm = self._judge(point)
+            ties = objective <= self.objective + _SAME_LOSS and norm < self.gradient_norm
+            if objective < self.objective - _SAME_LOSS or ties:
+                improved, self.best, self.objective, self.gradient_norm = point, point.at, objective, norm
+        if improved is None:
+            self.trial = (self.trial + self.best) / 2
+        elif self.gradient_norm > TOLERANCE:
+            curvature = improved.curvature + np.diag(self.l2 + _DAMPING)
+            slope = curvature @ self.best - improved.gradient - self.l2 * self.best
+            self.trial = _minimise(curvature, slope, self.l1, self.best)
+
+    def _judge(self, point: _Point) -> tuple[float, float]:
+        smooth = point.gradient + self.l2 * point.at
+        shortest = smooth + np.where(point.at == 0, -smooth.clip(-self.l1, self.l1), self.l1 * np.sign(point.at))
+        return point.loss + self.l1 @ np.abs(point.at) + self.l2 @ point.at**2 / 2, np.abs(shortest).max()
+
+
+class LogisticPath(Fit):
+    """Minimises the log loss of some folds, weighted by label, plus each pair of L1 and L2 ``penalties``."""
+
+    def __init__(
+        self,
+        folds: Sequence[int],
+        width: int,
+        label_weights: Sequence[float],
+        penalties: Sequence[tuple[float, float]],
+        intercept: bool,
+    ):
+        self.folds, self.label_weights, self.intercept = folds, np.array(label_weights), intercept
+        penalised = np.append(np.ones(width), 0.0)
+        self.descents = [_Descent(l1 * penalised, l2 * penalised) for l1, l2 in penalties]
+        self.trials, self.passes = np.zeros((1, width + 1)), 0
+        self.effort = len(penalties) * width * 10
+
+    @property
+    def wanted(self) -> int:
+        return self.trials.size * (self.trials.shape[1] + 2)
+
+    def sums(self, shard: Shard, notes: Notes) -> np.ndarray:
+        """Per trial point, a matrix with the loss in its first row, the gradient in its second, then the curvature."""
+        if not notes:
+            rows = shard.rows_in(self.folds)
+            inputs = np.vstack([shard.values[:, rows], np.full(len(rows), float(self.intercept))])
+            notes.update(inputs=inputs, labels=shard.labels[rows])
+        inputs, labels, weights = notes["inputs"], notes["labels"], self.label_weights[notes["labels"]]
+        sums = np.empty((len(self.trials), len(inputs) + 2, len(inputs)))
+        for own, trial in zip(sums, self.trials):
+            log_odds = trial @ inputs
+            chances = sigmoid(log_odds)
+            own[0] = weights @ np.logaddexp(0, (1 - 2 * labels) * log_odds)
+            own[1] = inputs @ (weights * (chances - labels))
+            scaled = inputs * np.sqrt(weights * chances * (1 - chances))
+            own[2:] = scaled @ scaled.T
+        return sums
+
+    def advance(self, decision: np.ndarray) -> None:
+        points = [_Point(trial, sums[0, 0], sums[1], sums[2:]) for trial, sums in zip(self.trials, decision)]
+        for descent in self._unfinished():
+            descent.learn(points)
+        self.passes += 1
+        self.trials = np.reshape([descent.trial for descent in self._unfinished()], (-1, self.trials.shape[1]))
+
+    def outcome(self) -> list[tuple[list[float], float, float, float]]:
+        """The coefficients, intercept, objective and gradient norm under each penalty."""
+        return [
+            (each.best[:-1].tolist(), float(each.best[-1]), float(each.objective), float(each.gradient_norm))
+            for each in self.descents
+        ]
+
+    def _unfinished(self) -> list[_Descent]:
+        return [each for each in self.descents if each.gradient_norm > TOLERANCE and self.passes < MAX_PASSES]
+
+
+def _minimise(curvature: np.ndarray, slope: np.ndarray, costs: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The minimum of ``x @ curvature @ x / 2 - slope @ x + costs @ abs(x)``, by an active-set search from ``x``.
+
+    With the signs of the non-zero entries fixed, the minimum solves a linear system. An entry that would
+    change its sign on the way there is set to zero; otherwise the zero that is pulled hardest is released.
     """
-    width = len(train.scaler.features)
-    if not train.has_both_labels:
-        return Linear([0.0] * width, 0.0)
-    class_rows = {0: train.size - train.positives, 1: train.positives}
-    weights = {label: train.size / 2 / rows if balanced else 1.0 for label, rows in class_rows.items()}
-    # Spark weighs the penalty against the mean loss.
-    strength = 0.0 if penalty == "none" else 1.0 / (c * train.size)
-    if penalty in ("l1", "mixed"):
-        l1 = strength if penalty == "l1" else strength * l1_share
-        *coefficients, offset = fit_sparse(train, list(weights.values()), l1, strength - l1, intercept).tolist()
-        return Linear(coefficients, offset)
-
-    rows = train.rows.withColumn("weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0]))
-    solver = LogisticRegression(
-        regParam=strength, fitIntercept=intercept, weightCol="weight", standardization=False, maxIter=1000, tol=1e-7
-    )
-    rotation = train.axes.rotation()
-    varying = np.flatnonzero(rotation.explainedVariance.toArray() > 1e-12).tolist()
-    if not varying:
-        base_odds = weights[1] * class_rows[1] / (weights[0] * class_rows[0])
-        return Linear([0.0] * width, math.log(base_odds) if intercept else 0.0)
-    rotated = VectorSlicer(inputCol="rotated", outputCol="axes", indices=varying).transform(rotation.transform(rows))
-    model = solver.setFeaturesCol("axes").fit(rotated)
-    return Linear((rotation.pc.toArray()[:, varying] @ model.coefficients.toArray()).tolist(), model.intercept)
+    signs, free = np.sign(x), (x != 0) | (costs == 0)
+    for _ in range(100 * len(x)):
+        aim = np.zeros(len(x))
+        aim[free] = np.linalg.solve(curvature[np.ix_(free, free)], (slope - costs * signs)[free])
+        if len(crossing := np.flatnonzero(costs * signs * aim < 0)):
+            shares = x[crossing] / (x - aim)[crossing]
+            x, free[crossing[shares.argmin()]] = x + shares.min() * (aim - x), False
+            continue
+        x, pull = aim, slope - curvature @ aim
+        excess = np.where(free, 0, np.abs(pull) - costs)
+        if excess.max() < 1e-12:
+            break
+        free[excess.argmax()], signs[excess.argmax()] = True, np.sign(pull[excess.argmax()])
+    return x

@@ -1,54 +1,141 @@
-"""Feed-forward networks with early stopping.
+"""Feed-forward networks with a penalty on their weights.
 
-Spark's networks have no penalty on their weights. Left to run for hundreds of passes they learn
-the training games by heart and forecast worse than a coin, so a trial run without a tenth of the
-games tells when to stop. The network is then trained on all games for that long.
+A pass sums the loss and its gradient over all rows, and the optimiser takes one step from the totals. No step
+depends on how the rows are split or ordered. Training ends when the objective stalls or the passes run out,
+and the best weights that were seen count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame
-
-from matchcast.ml.forecasters import Classifier, score
-from matchcast.ml.training_set import TrainingSet
-from matchcast.operators import metrics, splits
-
-PASSES_PER_CHECK = 20
-CHECK_SHARE = 0.1
-
-_MIN_GAIN = 1e-4
-
-
-def fit_network(train: TrainingSet, hidden_layers: Sequence[int], passes: int, seed: int) -> Classifier:
-    """Train on all rows, for as many of ``passes`` passes as kept lowering the log loss on unseen games."""
-    layers = [len(train.scaler.features), *hidden_layers, 2]
-    legs = [min(PASSES_PER_CHECK, passes - done) for done in range(0, passes, PASSES_PER_CHECK)]
-    *_, network = _after_each_leg(train.rows, layers, legs[: _useful_legs(train, layers, legs, seed)], seed)
-    return network
-
-
-def _useful_legs(train: TrainingSet, layers: list[int], legs: list[int], seed: int) -> int:
-    """The first leg always counts, and each further one if it is seen to help."""
-    # A seed of its own keeps this split independent of a random holdout that was drawn before.
-    fitting, unseen = splits.split(train.rows, splits.in_random_share(CHECK_SHARE, seed + 1))
-    if len(legs) == 1 or fitting.isEmpty() or unseen.isEmpty():
-        return 1
-    best_loss = math.inf
-    for done, network in enumerate(_after_each_leg(fitting, layers, legs, seed)):
-        loss = metrics.evaluate(score(unseen, {"pred": network}), [], ["log_loss"]).first().log_loss
-        if loss > best_loss - _MIN_GAIN:
-            return done
-        best_loss = loss
-    return len(legs)
-
-
-def _after_each_leg(rows: DataFrame, layers: list[int], legs: list[int], seed: int) -> Iterator[Classifier]:
-    estimator = MultilayerPerceptronClassifier(layers=layers, seed=seed)
-    for passes in legs:
-        model = estimator.setMaxIter(passes).fit(rows)
-        estimator.setInitialWeights(model.weights)
-        yield Classifier(model)
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+
+from matchcast.ml.forecasters import ACTIVATIONS, sigmoid
+from matchcast.ml.passes import Fit, Notes, Shard
+
+# Each optimiser's rate, unless one is given: Adam (Kingma and Ba, 2015), and descent with Nesterov's momentum.
+OPTIMISERS = {"adam": 0.003, "sgd": 0.1}
+# At a stall, a constant rate ends the training. An adaptive one is first divided by five, this many times.
+SCHEDULES = {"constant": 0, "adaptive": 3}
+
+# The objective stalls when so many passes in a row have not lowered it by so much in all. Momentum alone
+# can hold it up for a dozen.
+STALL_PASSES = 25
+STALL_GAIN = 1e-4
+
+# ``alpha`` weighs the penalty against the summed loss of this many rows, or of all if there are fewer.
+PENALTY_ROWS = 200
+
+_MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.999
+_ROWS_IN_CACHE = 512
+
+
+def weight_penalty(layers: Sequence[np.ndarray], alpha: float, rows: int) -> float:
+    """What the objective adds to the mean log loss. Biases are free."""
+    return alpha * sum(float(np.square(layer[:-1]).sum()) for layer in layers) / (2 * min(PENALTY_ROWS, rows))
+
+
+def loss_and_gradients(
+    layers: Sequence[np.ndarray], activation: str, inputs: np.ndarray, labels: np.ndarray
+) -> tuple[float, list[np.ndarray]]:
+    """The summed log loss of some rows, and its gradient for each layer, by back-propagation."""
+    activate, slope = ACTIVATIONS[activation]
+    units = [inputs]
+    for layer in layers[:-1]:
+        entering = units[-1] @ layer[:-1]
+        entering += layer[-1]
+        units.append(activate(entering))
+    log_odds = units[-1] @ layers[-1][:-1, 0] + layers[-1][-1, 0]
+    errors, gradients = (sigmoid(log_odds) - labels)[:, None], []
+    for layer, below in zip(reversed(layers), reversed(units)):
+        gradients.append(np.vstack([below.T @ errors, np.ones(len(errors), errors.dtype) @ errors]))
+        if below is not inputs:
+            errors = np.dot(errors, layer[:-1].T)
+            errors *= slope(below)
+    return np.logaddexp(0, (1 - 2 * labels) * log_odds).sum(dtype=float), gradients[::-1]
+
+
+class Backpropagation(Fit):
+    """Trains one network on the ``rows`` rows of some folds."""
+
+    def __init__(
+        self,
+        folds: Sequence[int],
+        rows: int,
+        width: int,
+        hidden_layers: Sequence[int],
+        activation: str,
+        alpha: float,
+        optimiser: str,
+        rate: float | None,
+        schedule: str,
+        passes: int,
+        seed: int,
+    ):
+        self.folds, self.rows, self.activation, self.alpha = folds, rows, activation, alpha
+        self.optimiser, self.rate, self.cuts_left = optimiser, rate or OPTIMISERS[optimiser], SCHEDULES[schedule]
+        self.passes, self.max_passes = 0, passes
+        self.shapes = [(inputs + 1, units) for inputs, units in pairwise([width, *hidden_layers, 1])]
+        # Weights start within the bounds of Glorot and Bengio (2010).
+        draw = np.random.default_rng(seed)
+        self.weights = _flat([draw.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in self.shapes])
+        self.penalised = _flat([np.indices(shape)[0] < shape[0] - 1 for shape in self.shapes])
+        self.mean = self.mean_square = np.zeros(len(self.weights))
+        self.best, self.lowest = self.weights, math.inf
+        self.mark, self.marked_at = math.inf, 0
+        self.effort = passes * len(self.weights) / 100
+
+    @property
+    def wanted(self) -> int:
+        return 1 + len(self.weights) if self.passes < self.max_passes and self.cuts_left >= 0 else 0
+
+    def sums(self, shard: Shard, notes: Notes) -> np.ndarray:
+        """The loss, then the gradient. Blocks of rows are worked in single precision and added in double."""
+        if not notes:
+            rows = shard.rows_in(self.folds)
+            inputs = np.ascontiguousarray(shard.values[:, rows].T, np.float32)
+            notes.update(inputs=inputs, labels=shard.labels[rows].astype(np.float32))
+        layers, sums = self._layers(self.weights.astype(np.float32)), np.zeros(1 + len(self.weights))
+        for first in range(0, len(notes["labels"]), _ROWS_IN_CACHE):
+            block = slice(first, first + _ROWS_IN_CACHE)
+            loss, slopes = loss_and_gradients(layers, self.activation, notes["inputs"][block], notes["labels"][block])
+            sums[0] += loss
+            sums[1:] += _flat(slopes)
+        return sums
+
+    def advance(self, decision: np.ndarray) -> None:
+        self.passes += 1
+        objective = decision[0] / self.rows + weight_penalty(self._layers(self.weights), self.alpha, self.rows)
+        if objective < self.lowest:
+            self.best, self.lowest = self.weights, objective
+        if objective < self.mark - STALL_GAIN:
+            self.mark, self.marked_at = objective, self.passes
+        elif self.passes - self.marked_at >= STALL_PASSES:
+            self.rate, self.cuts_left, self.marked_at = self.rate / 5, self.cuts_left - 1, self.passes
+        pull = self.alpha / min(PENALTY_ROWS, self.rows) * self.penalised * self.weights
+        moved = self.weights - self.rate * self._direction(decision[1:] / self.rows + pull)
+        # The weights of idle units dwindle into subnormal numbers, on which processors are very slow.
+        self.weights = np.where(np.abs(moved) < 1e-9, 0.0, moved)
+
+    def outcome(self) -> list[tuple[list[np.ndarray], str, int]]:
+        return [(self._layers(self.best), self.activation, self.passes)]
+
+    def _direction(self, gradient: np.ndarray) -> np.ndarray:
+        if self.optimiser == "sgd":
+            self.mean = _MOMENTUM * self.mean + gradient
+            return _MOMENTUM * self.mean + gradient
+        self.mean = _MOMENTUM * self.mean + (1 - _MOMENTUM) * gradient
+        self.mean_square = _SQUARE_MOMENTUM * self.mean_square + (1 - _SQUARE_MOMENTUM) * gradient**2
+        spread = np.sqrt(self.mean_square / (1 - _SQUARE_MOMENTUM**self.passes)) + 1e-8
+        return self.mean / (1 - _MOMENTUM**self.passes) / spread
+
+    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes]).tolist()
+        return [weights[end - math.prod(shape) : end].reshape(shape) for shape, end in zip(self.shapes, ends)]
+
+
+def _flat(layers: Sequence[np.ndarray]) -> np.ndarray:
+    return np.concatenate([layer.ravel() for layer in layers])

@@ -46,7 +46,7 @@ SUITE_GRIDS = {
     "boosted": _SUITE_BOOSTING,
     "boosted_sampled": {**_SUITE_BOOSTING, "feature_share": _SHARES},
     "boosted_leafy": {**_SUITE_BOOSTING, "max_depth": [3, 5, 8, None], "leaves": _LEAVES},
-    "boosted_smooth": {**_SUITE_BOOSTING, "min_leaf": [10, 30, 50, 100]},
+    "boosted_smooth": {**_SUITE_BOOSTING, "l2": [1, 3, 5, 10]},
 }
 
 # Grids of the model comparison, searched by Brier score.
@@ -71,7 +71,7 @@ EXPERIMENT_GRIDS = {
     "boosted": {**_EXPERIMENT_BOOSTING, "min_leaf": [1, 2, 4]},
     "boosted_sampled": {
         **_EXPERIMENT_BOOSTING,
-        "min_leaf": [1, 3, 5],
+        "min_leaf_weight": [1, 3, 5],
         "min_gain": [0, 0.1, 0.2],
         "feature_share": _SHARES,
     },
@@ -82,7 +82,13 @@ EXPERIMENT_GRIDS = {
         "min_leaf": [20, 40, 60],
         "feature_share": _SHARES,
     },
-    "neural": {"hidden_layers": [(50,), (100,), (50, 50), (100, 50)]},
+    "neural": {
+        "hidden_layers": [(50,), (100,), (50, 50), (100, 50)],
+        "activation": ["relu", "tanh", "logistic"],
+        "alpha": [0.0001, 0.001, 0.01],
+        "schedule": ["constant", "adaptive"],
+        "optimiser": ["adam", "sgd"],
+    },
 }
 
 # Search spaces of a single model on career features, by tuning method. All are searched by accuracy.
@@ -99,7 +105,7 @@ SINGLE_MODEL_SPACES = {
     "grid": {
         "forest": {**EXPERIMENT_GRIDS["forest"], "max_depth": [10, 20, 30]},
         "boosted": _GRID_BOOSTING,
-        "boosted_sampled": {**_GRID_BOOSTING, "min_leaf": [1, 3, 5], "feature_share": _SHARES},
+        "boosted_sampled": {**_GRID_BOOSTING, "min_leaf_weight": [1, 3, 5], "feature_share": _SHARES},
         "boosted_leafy": {**_GRID_BOOSTING, "max_depth": [3, 5, 7, None], "leaves": _LEAVES, "feature_share": _SHARES},
     },
     "random": {
@@ -112,7 +118,7 @@ SINGLE_MODEL_SPACES = {
         "boosted": {**_WIDE_BOOSTING, "rounds": range(100, 500, 50), "max_depth": range(3, 10)},
         "boosted_sampled": {
             **_WIDE_BOOSTING,
-            "min_leaf": range(1, 10),
+            "min_leaf_weight": range(1, 10),
             "min_gain": [0, 0.2, 0.4, 0.6, 0.8, 1.0],
             "feature_share": _WIDE_SHARES,
         },
@@ -129,7 +135,7 @@ SINGLE_MODEL_SPACES = {
         "boosted_sampled": {
             **_RANGE_BOOSTING,
             "max_depth": (3, 10),
-            "min_leaf": (1, 10),
+            "min_leaf_weight": (1, 10),
             "min_gain": (0.0, 1.0),
             "feature_share": (0.7, 1.0),
         },
@@ -145,9 +151,16 @@ _ADAPTIVE_BOOSTING = {
     "row_share": (0.6, 1.0),
     "feature_share": (0.6, 1.0),
 }
+_LEAF_PENALTIES = {"l1": (0.0, 10.0), "l2": (0.0, 10.0)}
 ADAPTIVE_RANGES = {
-    "boosted_sampled": {**_ADAPTIVE_BOOSTING, "min_leaf": (1, 10), "min_gain": (0.0, 1.0)},
-    "boosted_leafy": {**_ADAPTIVE_BOOSTING, "max_depth": (3, 15), "leaves": (15, 255), "min_leaf": (5, 100)},
+    "boosted_sampled": {**_ADAPTIVE_BOOSTING, "min_leaf_weight": (1, 10), "min_gain": (0.0, 1.0), **_LEAF_PENALTIES},
+    "boosted_leafy": {
+        **_ADAPTIVE_BOOSTING,
+        "max_depth": [*range(1, 16), None],
+        "leaves": (15, 255),
+        "min_leaf": (5, 100),
+        **_LEAF_PENALTIES,
+    },
     "boosted_smooth": _ADAPTIVE_BOOSTING,
 }
 

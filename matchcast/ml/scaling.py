@@ -70,10 +70,10 @@ class Scaler:
         return Scaler(list(features), [self.means[at] for at in places], [self.scales[at] for at in places])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the standardised vector ``features``. Columns are matched by name; an absent one counts as 0."""
+        """Add the standardised array ``features``. Columns are matched by name; an absent one counts as 0."""
         present = set(rows.columns)
         values = [
             f"({name if name in present else 0} - {double(mean)}) * {double(1 / scale)}"
             for name, mean, scale in zip(self.features, self.means, self.scales)
         ]
-        return with_vector(rows, values)
+        return rows.withColumn("features", F.expr(f"array({', '.join(values)})"))

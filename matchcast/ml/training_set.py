@@ -3,38 +3,78 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.ml.feature import VectorSlicer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.ml.axes import PrincipalAxes
+from matchcast.ml.forecasters import Forecaster, feature_matrix, with_chances
+from matchcast.ml.passes import Shard, Shards
 from matchcast.ml.scaling import Scaler
+from matchcast.ml.trees import BINS, binned, thresholds_of
 from matchcast.operators.splits import FOLDS, RANDOM_SEED, fold_sizes, with_folds
 from matchcast.runtime import materialize, run_concurrently
 
-# A fit passes over its data hundreds of times, so a partition should be worth a task and still fit in memory.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 500_000
-# Beyond this many partitions they grow instead, since every pass ends by merging their results.
-PREFERRED_PARTITIONS = 256
+# The session setting for the rows of a shard. The default is worth a task, and takes 1 MB per feature.
+SHARD_ROWS_SETTING = "spark.matchcast.shardRows"
+SHARD_ROWS = 1 << 17
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+@dataclass(eq=False)
+class Store:
+    """Rows in ``count`` partitions of about ``shard_rows`` each, and the forms of them that fits pass over."""
+
+    rows: DataFrame
+    count: int
+    shard_rows: int
+
+    @classmethod
+    def write(cls, rows: DataFrame, size: int) -> Store:
+        """Store so many rows. Their layout depends only on the games, so fits are the same on any cluster."""
+        count = max(1, math.ceil(size / int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(SHARD_ROWS)))))
+        stored = materialize(rows.repartition(count, "game_id").sortWithinPartitions("game_id"))
+        return cls(stored, count, math.ceil(size / count))
+
+    @cached_property
+    def values(self) -> Shards:
+        """Shards with the features as they are."""
+        return self._shards(None)
+
+    @cached_property
+    def bins(self) -> Shards:
+        """Shards with a byte per feature: its bin by :attr:`thresholds`."""
+        return self._shards(self.thresholds)
+
+    @cached_property
+    def thresholds(self) -> np.ndarray:
+        """Where trees may split each feature. No label enters this.
+
+        Every shard is a random part of the rows and proposes its own quantiles; the middle proposal counts.
+        """
+        proposals = self.rows.select("features").mapInArrow(_propose, "place long, threshold double")
+        middle = proposals.groupBy("place").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY threshold)"))
+        return middle.toArrow().sort_by("place")[1].to_numpy().reshape(-1, BINS - 1)
+
+    def _shards(self, thresholds: np.ndarray | None) -> Shards:
+        numbered = self.rows.withColumn("number", F.spark_partition_id())
+        return Shards(numbered.mapInArrow(partial(_pack, thresholds), "number int, shard binary"), self.count)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``game_id``, ``label``, ``fold`` and the standardised vector ``features``.
+    """Rows with ``game_id``, ``label``, ``fold`` and the standardised array ``features``.
 
-    ``fold_labels`` holds each fold's numbers of label-0 and label-1 rows, so no fit has to count.
+    ``fold_labels`` names the folds of the store that belong to the set, with their numbers of label-0 and
+    label-1 rows, so no fit has to count. Sets that differ only in their folds share their store.
     """
 
-    rows: DataFrame
+    store: Store
     scaler: Scaler
     fold_labels: dict[int, tuple[int, int]]
-    axes: PrincipalAxes
 
     @classmethod
     def build(
@@ -45,25 +85,24 @@ class TrainingSet:
         seed: int = RANDOM_SEED,
         standardize: bool = True,
     ) -> TrainingSet:
-        """Scale, deal into stratified folds and store. ``examples`` is read several times, so materialize it.
-
-        The stored layout depends only on the games, which makes seeded fits repeatable.
-        """
+        """Scale, deal into stratified folds and store. ``examples`` is read several times, so materialize it."""
         scaler, labels = run_concurrently(
             examples.sparkSession,
             lambda: Scaler.fit(examples, features) if standardize else Scaler.identity(features),
             examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
         )
-        vectors = scaler.transform(examples).select("game_id", "label", "features")
-        dealt = with_folds(vectors, folds, seed) if folds > 1 else vectors.withColumn("fold", F.lit(0))
-        spread = dealt.repartition(partitions_for(sum(labels)), "game_id")
-        rows = materialize(spread.sortWithinPartitions("game_id")).withMetadata("label", _TWO_CLASSES)
+        scaled = scaler.transform(examples).select("game_id", "label", "features")
+        dealt = with_folds(scaled, folds, seed) if folds > 1 else scaled.withColumn("fold", F.lit(0))
         fold_labels = dict(enumerate(zip(*(fold_sizes(count, folds) for count in labels))))
-        return cls(rows, scaler, fold_labels, PrincipalAxes(rows, len(features)))
+        return cls(Store.write(dealt, sum(labels)), scaler, fold_labels)
 
     @property
     def spark(self) -> SparkSession:
-        return self.rows.sparkSession
+        return self.store.rows.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.store.rows.where(F.col("fold").isin(self.folds))
 
     @property
     def folds(self) -> list[int]:
@@ -77,6 +116,10 @@ class TrainingSet:
     def size(self) -> int:
         return sum(self.fold_rows)
 
+    @property
+    def width(self) -> int:
+        return len(self.scaler.features)
+
     @property
     def positives(self) -> int:
         return sum(positives for _, positives in self.fold_labels.values())
@@ -85,23 +128,46 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return 0 < self.positives < self.size
 
-    def fold(self, fold: int) -> DataFrame:
-        """The rows of one fold."""
-        return self.rows.where(f"fold = {fold}")
+    def only(self, fold: int) -> TrainingSet:
+        """The set made of one fold."""
+        return replace(self, fold_labels={fold: self.fold_labels[fold]})
 
     def without(self, fold: int) -> TrainingSet:
-        """The training set made of the other folds."""
-        others = {other: labels for other, labels in self.fold_labels.items() if other != fold}
-        return replace(self, rows=self.rows.where(f"fold != {fold}"), fold_labels=others)
+        """The set made of the other folds."""
+        return replace(self, fold_labels={other: labels for other, labels in self.fold_labels.items() if other != fold})
 
     def select(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with only some of the features."""
-        places = [self.scaler.features.index(name) for name in features]
-        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=places)
-        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
-        return TrainingSet(rows, self.scaler.select(features), self.fold_labels, PrincipalAxes(rows, len(features)))
-
-
-def partitions_for(rows: int) -> int:
-    """The partitions of an iterative fit. Random draws follow them, so they must not depend on the cluster."""
-    return max(1, min(PREFERRED_PARTITIONS, math.ceil(rows / MIN_PARTITION_ROWS)), math.ceil(rows / MAX_PARTITION_ROWS))
+        chosen = ", ".join(f"features[{self.scaler.features.index(name)}]" for name in features)
+        rows = self.store.rows.withColumn("features", F.expr(f"array({chosen})"))
+        return TrainingSet(replace(self.store, rows=rows), self.scaler.select(features), self.fold_labels)
+
+    def through(self, forecasters: Mapping[str, Forecaster]) -> TrainingSet:
+        """The same rows with the forecasters' chances as their features."""
+        rows = with_chances(self.store.rows, list(forecasters.values()), "features")
+        return TrainingSet(replace(self.store, rows=rows), Scaler.identity(list(forecasters)), self.fold_labels)
+
+    def with_columns(self, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
+        """The same games and folds, given again as ``rows``, with some of their columns as unscaled features."""
+        scaler = Scaler.identity(features)
+        store = Store.write(scaler.transform(rows).select("game_id", "label", "fold", "features"), self.size)
+        return TrainingSet(store, scaler, self.fold_labels)
+
+
+def _propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if partition := list(batches):
+        found = np.concatenate([thresholds_of(row) for row in feature_matrix(pa.concat_batches(partition)["features"])])
+        yield pa.record_batch({"place": np.arange(len(found)), "threshold": found})
+
+
+def _pack(thresholds: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if partition := list(batches):
+        rows = pa.concat_batches(partition)
+        values = feature_matrix(rows["features"])
+        shard = Shard(
+            rows["game_id"].to_numpy(),
+            rows["label"].to_numpy().astype(np.int8),
+            rows["fold"].to_numpy(),
+            values if thresholds is None else binned(values, thresholds),
+        )
+        yield pa.record_batch({"number": rows["number"][:1], "shard": [shard.pack()]})

@@ -1,21 +1,23 @@
 """Cross-validation and out-of-fold forecasts.
 
-All fits are submitted side by side, and those of each fold are then measured by one aggregation.
+The fits of all recipes and folds share their passes, and one aggregation measures them all.
 """
 
 from __future__ import annotations
 
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from matchcast.ml.fitting import Key, fit_each
 from matchcast.ml.forecasters import Forecaster, score
-from matchcast.ml.learners import Learner, Recipe
+from matchcast.ml.learners import Recipe
+from matchcast.ml.scoring import score_each
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators.metrics import evaluate
-from matchcast.runtime import map_concurrently, map_values, union_all
+from matchcast.runtime import union_all
 
 FoldModels = dict[int, Forecaster]
 
@@ -48,25 +50,32 @@ class Validation:
     train: dict[str, FoldScores]
 
 
-def fit_all(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, Forecaster]:
-    """Fit every recipe on all rows."""
-    return map_values(train.spark, lambda recipe: recipe.fit(train), recipes)
+def fit_folds(requests: Mapping[Key, tuple[Recipe, TrainingSet]]) -> dict[Key, FoldModels]:
+    """Fit each recipe once per fold of its training set, on the other folds."""
+    fitted = fit_each(
+        {
+            (key, fold): (recipe, others)
+            for key, (recipe, train) in requests.items()
+            for fold, others in leave_one_out(train).items()
+        }
+    )
+    return {key: {fold: fitted[key, fold] for fold in train.folds} for key, (_, train) in requests.items()}
 
 
-def fit_folds(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, FoldModels]:
-    """Fit every recipe once per fold, on the other folds."""
-    _require_folds(train)
-    fitted = map_concurrently(train.spark, lambda fold: fit_all(train.without(fold), recipes), train.folds)
-    return _by_recipe(train, fitted)
+def leave_one_out(train: TrainingSet) -> dict[int, TrainingSet]:
+    """For each fold, the set made of the others."""
+    if len(train.folds) < 2:
+        raise ValueError("Cross-validation needs a training set with at least two folds")
+    return {fold: train.without(fold) for fold in train.folds}
 
 
 def out_of_fold(train: TrainingSet, fold_models: Mapping[str, FoldModels]) -> DataFrame:
     """Every training row with a column per member: the chance from its fit that never saw the row."""
 
     def scored_fold(fold: int) -> DataFrame:
-        return score(train.fold(fold), {name: models[fold] for name, models in fold_models.items()})
+        return score(train.only(fold).rows, {name: models[fold] for name, models in fold_models.items()})
 
-    return union_all(map_concurrently(train.spark, scored_fold, train.folds)).drop("features")
+    return union_all(map(scored_fold, train.folds)).drop("features")
 
 
 def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str] = ("label",)) -> DataFrame:
@@ -74,44 +83,37 @@ def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str] = ("l
     return scored.unpivot(list(keep), list(models), "model_name", "pred")
 
 
-def cross_validate(
-    train: TrainingSet, recipes: Mapping[str, Recipe], metrics: Sequence[str], train_scores: bool = False
-) -> dict[str, Validation]:
-    """Validate every recipe on the same folds. With ``train_scores``, measure each fit on its own rows too."""
-    _require_folds(train)
-
-    def fit_and_measure(fold: int) -> tuple[dict[str, Forecaster], dict[tuple[str, bool], dict]]:
-        models = _fit_candidates(train.without(fold), recipes)
-        rows = (train.rows if train_scores else train.fold(fold)).selectExpr("*", f"fold = {fold} AS is_test")
-        scored = by_model(score(rows, models), list(models), ["label", "is_test"])
-        summary = evaluate(scored, ["model_name", "is_test"], metrics).collect()
-        return models, {(row.model_name, row.is_test): row.asDict() for row in summary}
-
-    fitted, measured = zip(*map_concurrently(train.spark, fit_and_measure, train.folds))
-
-    def scores(name: str, is_test: bool) -> dict[str, FoldScores]:
-        folds = [summary.get((name, is_test), {}) for summary in measured]
+def measure(pairs: Mapping[Key, tuple[Forecaster, TrainingSet]], metrics: Sequence[str]) -> dict[Key, dict]:
+    """Each model's metrics on the rows that it is paired with; ``None`` where they are undefined."""
+    found = {row.pair: row.asDict() for row in evaluate(score_each(pairs.values()), ["pair"], metrics).collect()}
+    return {key: {name: found.get(number, {}).get(name) for name in metrics} for number, key in enumerate(pairs)}
+
+
+def validate(
+    fitted: Mapping[Key, tuple[FoldModels, TrainingSet]], metrics: Sequence[str], train_scores: bool = False
+) -> dict[Key, Validation]:
+    """Measure fold models on the folds that they never saw, and with ``train_scores`` on their own rows too."""
+    parts = {"test": TrainingSet.only} | ({"train": TrainingSet.without} if train_scores else {})
+    measured = measure(
+        {
+            (key, fold, part): (model, rows_of(train, fold))
+            for key, (models, train) in fitted.items()
+            for fold, model in models.items()
+            for part, rows_of in parts.items()
+        },
+        metrics,
+    )
+
+    def scores(key: Hashable, part: str) -> dict[str, FoldScores]:
+        folds = [measured.get((key, fold, part), {}) for fold in fitted[key][0]]
         return {metric: FoldScores([fold.get(metric) for fold in folds]) for metric in metrics}
 
-    fold_models = _by_recipe(train, fitted)
-    return {name: Validation(fold_models[name], scores(name, True), scores(name, False)) for name in recipes}
-
-
-def _fit_candidates(train: TrainingSet, recipes: Mapping[str, Recipe]) -> dict[str, Forecaster]:
-    """Like :func:`fit_all`, but of boosters that differ only in their rounds, the shorter are cut from the longest."""
-    learners = {name: recipe for name, recipe in recipes.items() if isinstance(recipe, Learner)}
-    rounds = {name: learner.settings["rounds"] for name, learner in learners.items() if "rounds" in learner.settings}
-    kinds = {name: repr(learners[name].using(rounds=0)) for name in sorted(rounds, key=rounds.get)}
-    longest = {kind: name for name, kind in kinds.items()}
-    cut_from = {name: longest[kind] for name, kind in kinds.items() if longest[kind] != name and train.has_both_labels}
-    fitted = fit_all(train, {name: recipe for name, recipe in recipes.items() if name not in cut_from})
-    return fitted | {name: fitted[whole].after_rounds(rounds[name]) for name, whole in cut_from.items()}
+    return {key: Validation(models, scores(key, "test"), scores(key, "train")) for key, (models, _) in fitted.items()}
 
 
-def _require_folds(train: TrainingSet) -> None:
-    if len(train.folds) < 2:
-        raise ValueError("Cross-validation needs a training set with at least two folds")
-
-
-def _by_recipe(train: TrainingSet, fitted: Sequence[Mapping[str, Forecaster]]) -> dict[str, FoldModels]:
-    return {name: {fold: models[name] for fold, models in zip(train.folds, fitted)} for name in fitted[0]}
+def cross_validate(
+    train: TrainingSet, recipes: Mapping[Key, Recipe], metrics: Sequence[str], train_scores: bool = False
+) -> dict[Key, Validation]:
+    """Fit and :func:`validate` every recipe on the same folds."""
+    fitted = fit_folds({key: (recipe, train) for key, recipe in recipes.items()})
+    return validate({key: (models, train) for key, models in fitted.items()}, metrics, train_scores)

@@ -53,22 +53,32 @@ def with_head_to_head(pairs: DataFrame, results: DataFrame, chronological: bool
 
     The last meeting is the one played latest within its season, or with ``chronological`` the most recent.
     """
+    totals = {name: f"{kind}({term})" for name, (kind, term) in meeting_totals(chronological).items()}
+    history = summarise_meetings(canonical_matchups(results).groupBy(*PAIR).agg(*named(**totals)), chronological)
+    return pairs.join(history, PAIR, "left").fillna(NEVER_MET).select(*pairs.columns, *NEVER_MET)
+
+
+def meeting_totals(chronological: bool = False) -> dict[str, tuple[str, str]]:
+    """The aggregate and the term of each total that :func:`summarise_meetings` needs of a pair's labelled games."""
     major, minor = ("season", "day_num") if chronological else ("day_num", "season")
     # Both make up one number, which lets Spark aggregate by hashing instead of sorting all games.
     moment = f"shiftleft(bigint({major}), 32) + ({minor} + {2**31})"
+    return {
+        "h2h_games": ("sum", "1"),
+        "wins": ("sum", "label"),
+        "lead": ("sum", "(2 * label - 1) * (bigint(w_score) - l_score)"),
+        "last": ("max", moment),
+        "last_lost": ("max", f"if(label = 0, {moment}, NULL)"),
+    }
+
+
+def summarise_meetings(totals: DataFrame, chronological: bool = False) -> DataFrame:
+    """Add the other ``h2h_*`` columns to the :func:`meeting_totals` of pairs that have met."""
     last_day = f"(last & {2**32 - 1}) - {2**31}" if chronological else "shiftright(last, 32)"
-    meetings = canonical_matchups(results).groupBy(*PAIR)
-    history = meetings.agg(
-        *named(
-            h2h_games="count(*)",
-            h2h_win_pct="avg(label)",
-            h2h_margin="avg((2 * label - 1) * (bigint(w_score) - l_score))",
-            last=f"max({moment})",
-            last_lost=f"max(if(label = 0, {moment}, NULL))",
-        )
-    ).selectExpr(
+    return totals.selectExpr(
         "*",
+        "wins / h2h_games AS h2h_win_pct",
+        "lead / h2h_games AS h2h_margin",
         f"{LAST_REGULAR_DAY} - int({last_day}) AS h2h_day_gap",
         "if(last_lost = last, -1, 1) AS h2h_last_winner",
     )
-    return pairs.join(history, PAIR, "left").fillna(NEVER_MET).select(*pairs.columns, *NEVER_MET)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.ml.scaling import moments, standardize
-from matchcast.operators import conferences, features, pairs, seeds, splits
+from matchcast.operators import as_of, conferences, features, pairs, seeds, splits
 from matchcast.operators.features import SEED_FEATURES
 from matchcast.operators.games import PAIR, canonical_matchups, league_seasons, with_is_men
 from matchcast.operators.profiles import in_newest_season
@@ -69,6 +69,12 @@ def conference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("league_id", *PAIR, *conferences.CONFERENCE_FEATURES)
 
 
+def asof_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head and conference features of every tournament game as they stood before it, safe to train on."""
+    tables = read_tables(spark, data_dir, "tourney_results", "regular_results", "team_conferences")
+    return as_of.history_examples(*tables).select(*features.EXAMPLE_KEYS, *as_of.HISTORY_FEATURES)
+
+
 def scoring_features(spark: SparkSession, data_dir: str, year: int = pairs.FORECAST_YEAR) -> DataFrame:
     """Everything known about every possible pair: advanced, conference and head-to-head features."""
     results, seeding, teams, team_conferences = read_tables(

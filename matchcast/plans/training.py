@@ -10,18 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.ml import presets, validation
-from matchcast.ml.bundle import ModelSet
+from matchcast.ml import boosting, presets, tuning, validation
+from matchcast.ml.bundle import Bundle, ModelSet
 from matchcast.ml.calibration import CrossCalibration
 from matchcast.ml.ensembles import Stacking
+from matchcast.ml.fitting import fit, fit_all, fit_each
 from matchcast.ml.learners import Learner, Recipe
+from matchcast.ml.network import weight_penalty
 from matchcast.ml.reports import importance_table
 from matchcast.ml.training_set import TrainingSet
 from matchcast.operators import metrics, splits
 from matchcast.operators.features import BASIC_FEATURES
-from matchcast.operators.splits import FOLDS, HOLDOUT_SEASONS
+from matchcast.operators.games import seasons_of
+from matchcast.operators.splits import FOLDS, HOLDOUT_SEASONS, RANDOM_SEED
 from matchcast.plans.matchups import basic_features
-from matchcast.runtime import map_concurrently, materialize, output_folder, small_frame
+from matchcast.runtime import map_concurrently, materialize, output_folder, run_concurrently, small_frame
 from matchcast.sources import sinks
 
 BOOSTED_VARIANTS = ("boosted", "boosted_sampled", "boosted_leafy")
@@ -42,7 +45,13 @@ def basic_holdout(
 
 
 def _forecast_holdout(train: TrainingSet, holdout: DataFrame, recipes: Mapping[str, Recipe]) -> DataFrame:
-    return ModelSet(train.scaler, validation.fit_all(train, recipes)).score(holdout)
+    return ModelSet(train.scaler, fit_all(train, recipes)).score(holdout)
+
+
+def _holdout_briers(models: ModelSet, holdout: DataFrame) -> dict[str, float]:
+    """Each model's Brier score, if any game is held out."""
+    scored = validation.by_model(models.score(holdout), list(models.models))
+    return dict(metrics.evaluate(scored, metrics=["brier"]).drop("games").collect())
 
 
 def fit_logistic(
@@ -65,6 +74,34 @@ def fit_logistic(
     return forecasts.where(F.lit(train.has_both_labels)).select(*_GAME, "pred")
 
 
+def logistic_path(spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS) -> DataFrame:
+    """Fit every distinct logistic model of the comparison's grid, to show what penalties and class weights do.
+
+    ``objective`` is ``c`` times the weighted summed log loss plus the penalty, at its minimum. ``gradient_norm``
+    proves that: it is the largest entry of the shortest subgradient there, per unit of ``c`` and row. A fit that
+    does not get it down to 1e-6 raises an error. There are no rows unless both labels occur in training.
+    """
+    schema = (
+        "penalty string, c string, balanced boolean, train_rows bigint, intercept double, "
+        "coefficients array<double>, objective double, gradient_norm double, brier double"
+    )
+    train, holdout = basic_holdout(spark, data_dir, holdout_seasons, folds=1)
+    if not train.has_both_labels:
+        return small_frame(spark, [], schema)
+    grid = tuning.combinations(Learner("logistic"), presets.EXPERIMENT_GRIDS["logistic"], train.width)
+    learners = {f"model_{number}": learner for number, learner in enumerate(grid)}
+    models = fit_all(train, learners)
+    briers = _holdout_briers(ModelSet(train.scaler, models), holdout)
+
+    def describe(name: str) -> tuple:
+        settings, model = learners[name].effective(), models[name]
+        objective = model.loss * train.size * (settings["c"] or 1)
+        key = settings["penalty"], str(settings["c"]).lower(), settings["balanced"]
+        return *key, train.size, model.intercept, model.coefficients, objective, model.gradient_norm, briers.get(name)
+
+    return small_frame(spark, map(describe, models), schema)
+
+
 def fit_forest(
     spark: SparkSession, data_dir: str, holdout_seasons: Sequence[int] = HOLDOUT_SEASONS, trees: int | None = None
 ) -> DataFrame:
@@ -85,6 +122,50 @@ def fit_boosted(
     )
 
 
+def leafwise_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    holdout_seasons: Sequence[int] = HOLDOUT_SEASONS,
+    rounds: int = 200,
+    rate: float = 0.1,
+    leaves: int = 31,
+    max_depth: int | None = None,
+    min_leaf: int = 20,
+    min_gain: float = 0.0,
+    l1: float = 1.0,
+    l2: float = 1.0,
+    row_share: float = 1.0,
+    feature_share: float = 0.8,
+    seed: int = RANDOM_SEED,
+) -> DataFrame:
+    """Fit a booster whose trees always split their most promising leaf next, and list its trees node by node.
+
+    A row goes left if its ``feature`` is at most the ``threshold``. Features keep their own units, rounded to nine
+    decimals, so that thresholds can be read and applied elsewhere. ``l1`` shrinks a leaf's gradient sum and ``l2``
+    adds to its curvature. The model goes to ``models``, and its quality on the held-out games to ``holdout_scores``.
+    """
+    shape = {"leaves": leaves, "max_depth": max_depth, "min_leaf": min_leaf, "min_gain": min_gain, "l1": l1, "l2": l2}
+    draws = {"row_share": row_share, "feature_share": feature_share, "seed": seed}
+    learner = Learner("boosted_leafy", rounds=rounds, rate=rate, **shape, **draws)
+    examples = basic_features(spark, data_dir).withColumns({name: F.round(name, 9) for name in BASIC_FEATURES})
+    training, holdout = splits.split(materialize(examples), splits.in_seasons(holdout_seasons))
+    train = TrainingSet.build(training, BASIC_FEATURES, folds=1, standardize=False)
+    if not train.has_both_labels:
+        return small_frame(spark, [], boosting.NODE_TABLE)
+
+    model, folder = fit(train, learner), output_folder(spark, "leafwise", output_dir)
+    models = ModelSet(train.scaler, {learner.family: model})
+    scored = validation.by_model(models.score(holdout), [learner.family])
+    nodes, *_ = run_concurrently(
+        spark,
+        lambda: boosting.node_table(model, train, boosting.booster_rules(learner.settings, train.width)),
+        lambda: Bundle({"all": models}, {learner.family: learner.settings}).save(spark, f"{folder}/models"),
+        lambda: sinks.write_summary(metrics.evaluate(scored), f"{folder}/holdout_scores"),
+    )
+    return nodes
+
+
 def fit_neural_net(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +179,52 @@ def fit_neural_net(
     return forecasts.select(*_GAME, F.lit(list(hidden_layers)).alias("hidden_layers"), "pred")
 
 
+def penalised_networks(
+    spark: SparkSession,
+    data_dir: str,
+    holdout_seasons: Sequence[int] = HOLDOUT_SEASONS,
+    hidden_layers: Sequence[int] = (100,),
+    optimiser: str = "adam",
+    schedule: str = "constant",
+    passes: int = 1000,
+    seed: int = RANDOM_SEED,
+) -> DataFrame:
+    """Train a network for each activation and weight penalty, and publish their weights and held-out Brier scores.
+
+    ``optimiser`` is ``adam`` or ``sgd``, and the ``schedule`` of its rate ``constant`` or ``adaptive``. The hidden
+    weights come layer by layer and input by input. ``objective`` is the mean log loss on the training games plus
+    the penalty. There are no rows unless both labels occur in training.
+    """
+    schema = (
+        "activation string, alpha double, train_rows bigint, hidden_weights array<double>, "
+        "hidden_biases array<double>, output_weights array<double>, output_bias double, "
+        "train_loss double, objective double, brier double"
+    )
+    training = {"optimiser": optimiser, "schedule": schedule, "passes": passes, "seed": seed}
+    base = Learner("neural", hidden_layers=hidden_layers, **training)
+    train, holdout = basic_holdout(spark, data_dir, holdout_seasons, folds=1)
+    if not train.has_both_labels:
+        return small_frame(spark, [], schema)
+    grid = {name: presets.EXPERIMENT_GRIDS["neural"][name] for name in ("activation", "alpha")}
+    learners = {f"network_{at}": learner for at, learner in enumerate(tuning.combinations(base, grid, train.width))}
+    networks = fit_all(train, learners)
+    own_scores, briers = run_concurrently(
+        spark,
+        lambda: validation.measure({name: (network, train) for name, network in networks.items()}, ["log_loss"]),
+        lambda: _holdout_briers(ModelSet(train.scaler, networks), holdout),
+    )
+
+    def describe(name: str) -> tuple:
+        network, alpha, loss = networks[name], learners[name].settings["alpha"], own_scores[name]["log_loss"]
+        *hidden, output = network.layers
+        weights = [weight for layer in hidden for weight in layer[:-1].ravel().tolist()]
+        biases = [bias for layer in hidden for bias in layer[-1].tolist()]
+        scores = loss, loss + weight_penalty(network.layers, alpha, train.size), briers.get(name)
+        return network.activation, alpha, train.size, weights, biases, output[:-1, 0].tolist(), output[-1, 0], *scores
+
+    return small_frame(spark, map(describe, networks), schema)
+
+
 def cross_validate(spark: SparkSession, data_dir: str, family: str = "logistic", trees: int | None = None) -> DataFrame:
     """Estimate a model's accuracy, Brier score, log loss and AUC by five-fold stratified cross-validation."""
     recipes = {family: Learner(family).with_trees(trees)}
@@ -120,7 +247,8 @@ def out_of_fold(
     """
     train = basic_training_set(spark, data_dir)
     members = presets.with_trees(presets.STACK_MEMBERS, trees)
-    chances = materialize(validation.out_of_fold(train, validation.fit_folds(train, members)))
+    fold_models = validation.fit_folds({name: (member, train) for name, member in members.items()})
+    chances = materialize(validation.out_of_fold(train, fold_models))
     forecasts = validation.by_model(chances, list(members), ["game_id", "label", "fold"])
     scores = metrics.evaluate(forecasts, metrics=["brier", "log_loss"])
     sinks.write_summary(scores, f"{output_folder(spark, 'out-of-fold', output_dir)}/out_of_fold_scores")
@@ -137,7 +265,7 @@ def calibrate_cv(
     """Calibrate a model of any family by five-fold isotonic calibration and forecast the held-out games."""
     recipe = CrossCalibration(Learner(family).with_trees(trees))
     train, holdout = basic_holdout(spark, data_dir, holdout_seasons)
-    calibrated = recipe.fit(train)
+    calibrated = fit(train, recipe)
     forecasts = ModelSet(train.scaler, {**calibrated.members, "pred": calibrated}).score(holdout)
     return forecasts.select(*_GAME, F.array(*calibrated.members).alias("fold_preds"), "pred")
 
@@ -154,7 +282,7 @@ def stack_models(
     The members, ranked by their absolute meta-coefficient, go to ``member_ranking``.
     """
     train, holdout = basic_holdout(spark, data_dir, holdout_seasons)
-    stack = Stacking(presets.with_trees(presets.STACK_MEMBERS, trees)).fit(train)
+    stack = fit(train, Stacking(presets.with_trees(presets.STACK_MEMBERS, trees)))
     ranking = importance_table(spark, ModelSet(train.scaler, {"stack": stack}))
     sinks.write_summary(ranking, f"{output_folder(spark, 'stack', output_dir)}/member_ranking")
     models = {**{f"{name}_pred": member for name, member in stack.members.items()}, "pred": stack}
@@ -168,13 +296,16 @@ def walk_forward_backtest(
     learner = Learner(family).with_trees(trees)
     examples = materialize(basic_features(spark, data_dir))
 
-    def backtest(season: int) -> tuple | None:
-        train = TrainingSet.build(examples.where(f"season < {season}"), BASIC_FEATURES, folds=1)
-        if not train.has_both_labels:
-            return None
-        forecasts = _forecast_holdout(train, examples.where(f"season = {season}"), {"pred": learner})
-        return season, train.size, *metrics.evaluate(forecasts, [], ["brier", "log_loss"]).first()
+    def earlier_than(season: int) -> TrainingSet:
+        return TrainingSet.build(examples.where(f"season < {season}"), BASIC_FEATURES, folds=1)
+
+    seasons = seasons_of(examples)[1:]
+    sets = dict(zip(seasons, map_concurrently(spark, earlier_than, seasons)))
+    models = fit_each({season: (learner, train) for season, train in sets.items() if train.has_both_labels})
+
+    def backtest(season: int) -> tuple:
+        forecasts = ModelSet(sets[season].scaler, {"pred": models[season]}).score(examples.where(f"season = {season}"))
+        return season, sets[season].size, *metrics.evaluate(forecasts, [], ["brier", "log_loss"]).first()
 
-    seasons = sorted(row.season for row in examples.select("season").distinct().collect())
-    rows = filter(None, map_concurrently(spark, backtest, seasons[1:]))
+    rows = map_concurrently(spark, backtest, models)
     return small_frame(spark, rows, "season int, train_rows bigint, games bigint, brier double, log_loss double")

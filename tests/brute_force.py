@@ -85,3 +85,25 @@ def slot_winners(sides: Mapping[str, tuple], beats: Callable[[int, int], float])
             chance *= 0.5 if None in teams else beats(winner, loser)
         chances.update({entry: chance for entry in winners.items() if entry[1] is not None})
     return chances
+
+
+def best_first_tree(values, thresholds, grad, hess, leaves, min_leaf, l1, l2) -> dict[str, tuple]:
+    """Split one leaf at a time, trying every threshold on its rows. Gives each path's rows, and splits' gains too."""
+
+    def worth(rows):
+        return max(abs(grad[rows].sum()) - l1, 0) ** 2 / (hess[rows].sum() + l2)
+
+    def best_split(rows):
+        lefts = [rows & (column <= cut) for column, own in zip(values.T, thresholds) for cut in own]
+        halves = [(left, rows & ~left) for left in lefts if min_leaf <= left.sum() <= rows.sum() - min_leaf]
+        offers = [(worth(left) + worth(right) - worth(rows), left, right) for left, right in halves]
+        return max(offers, key=lambda offer: offer[0], default=(0.0, None, None))
+
+    tree = {"T": (np.ones(len(grad), bool), None)}
+    offers = {"T": best_split(tree["T"][0])}
+    while len(offers) < leaves and offers[path := max(offers, key=lambda path: offers[path][0])][0] > 1e-10:
+        gain, *halves = offers.pop(path)
+        tree[path] = tree[path][0], gain
+        for letter, rows in zip("LR", halves):
+            tree[path + letter], offers[path + letter] = (rows, None), best_split(rows)
+    return tree

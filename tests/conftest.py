@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from matchcast.ml import passes
 from matchcast.runtime import build_session
 from tests import awkward_rows
 from tests.tables import write_tables
@@ -52,6 +53,24 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def forbid_training(monkeypatch):
+    """After a call of this, any fit fails."""
+    return lambda: monkeypatch.delattr(passes, "run")
+
+
+@pytest.fixture
+def count_jobs(spark):
+    """Runs a function, and returns the number of Spark jobs that it took and its result."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def count(work):
+        before, result = scheduler.numTotalJobs(), work()
+        return scheduler.numTotalJobs() - before, result
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> Path:
     """Three leagues with about 250 tournament games."""

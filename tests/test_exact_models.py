@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from matchcast.ml import clusters
-from matchcast.ml.learners import Learner
 from matchcast.operators.features import BASIC_FEATURES
 from matchcast.operators.games import PAIR
 from matchcast.operators.splits import HOLDOUT_SEASONS
@@ -15,6 +14,8 @@ from tests import brute_force
 from tests.comparison import run_sql
 from tests.tables import csv_rows, game, stored, to_pandas, write_tables
 
+PENALTY_SHARES = {"l1": (1, 0), "l2": (0, 1), "mixed": (0.5, 0.5), "none": (0, 0)}
+
 
 def by_sql(data_dir, name, *keys):
     return run_sql(data_dir, statement(name)).to_pandas().set_index(list(keys)).sort_index()
@@ -25,6 +26,14 @@ def examples(awkward_dir):
     return by_sql(awkward_dir, "basic_features", "game_id")
 
 
+@pytest.fixture(scope="module")
+def standardised(examples):
+    """Inputs and labels of the training games and of the held-out ones."""
+    parts = [own for _, own in examples.groupby(examples.season.isin(HOLDOUT_SEASONS))]
+    mean, scale = parts[0][BASIC_FEATURES].mean(), parts[0][BASIC_FEATURES].std(ddof=0).replace(0.0, 1.0)
+    return [(((own[BASIC_FEATURES] - mean) / scale).to_numpy(), own.label.to_numpy()) for own in parts]
+
+
 @pytest.fixture(scope="module")
 def valid_forecasts(awkward_dir):
     return pd.DataFrame(stored(awkward_dir, "game_forecasts")).query("0 <= pred <= 1")
@@ -46,6 +55,40 @@ def test_logistic_forecasts_of_the_held_out_games(spark, awkward_dir, examples):
     assert found.pred.to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
+def test_every_model_of_the_logistic_path_is_optimal(spark, awkward_dir, standardised):
+    (inputs, labels), (unseen, outcomes) = standardised
+    found = to_pandas(training.logistic_path(spark, str(awkward_dir)), "penalty", "c", "balanced")
+    assert len(found) == 38 and len(found.loc["none", "none"]) == 2
+    for (penalty, c, balanced), row in found.iterrows():
+        c, (l1, l2) = float(c.replace("none", "1")), PENALTY_SHARES[penalty]
+        weights = len(labels) / 2 / np.bincount(labels)[labels] if balanced else np.ones(len(labels))
+        slopes, chances = row.coefficients, brute_force.sigmoid(inputs @ row.coefficients + row.intercept)
+        errors, losses = c * weights * (chances - labels), -c * weights * np.log(np.abs(1 - labels - chances))
+        pull = errors @ inputs + l2 * slopes
+        shortest = np.where(slopes == 0, np.maximum(np.abs(pull) - l1, 0), pull + l1 * np.sign(slopes))
+        norm = np.abs([*shortest, errors.sum()]).max() / (c * len(labels))
+        assert row.gradient_norm == pytest.approx(norm, abs=1e-11) and norm < 1e-8
+        assert row.objective == pytest.approx(losses.sum() + l1 * np.abs(slopes).sum() + l2 * slopes @ slopes / 2)
+        misses = brute_force.sigmoid(unseen @ slopes + row.intercept) - outcomes
+        assert row.brier == pytest.approx(np.mean(misses**2))
+    expected = brute_force.logistic_coefficients(inputs, labels, 10.0)[:-1]
+    assert found.coefficients["l2", "10", False] == pytest.approx(expected, abs=1e-5)
+
+
+def test_published_networks_give_their_published_scores(spark, awkward_dir, standardised):
+    (inputs, labels), (unseen, outcomes) = standardised
+    found = to_pandas(training.penalised_networks(spark, str(awkward_dir)), "activation", "alpha")
+    assert len(found) == 9 and found.train_loss.max() < 0.6
+    for (activation, alpha), row in found.iterrows():
+        activate = {"relu": lambda values: values.clip(0), "tanh": np.tanh, "logistic": brute_force.sigmoid}[activation]
+        units = [activate(rows @ row.hidden_weights.reshape(17, 100) + row.hidden_biases) for rows in (inputs, unseen)]
+        own, held_out = (brute_force.sigmoid(hidden @ row.output_weights + row.output_bias) for hidden in units)
+        squares = (row.hidden_weights**2).sum() + (row.output_weights**2).sum()
+        assert row.train_loss == pytest.approx(-np.log(np.abs(1 - labels - own)).mean())
+        assert row.objective == pytest.approx(row.train_loss + alpha * squares / (2 * min(200, len(labels))))
+        assert row.brier == pytest.approx(np.mean((held_out - outcomes) ** 2))
+
+
 def test_walking_forward_uses_earlier_seasons_only(spark, awkward_dir, examples):
     found = to_pandas(training.walk_forward_backtest(spark, str(awkward_dir)), "season")
     assert list(found.index) == sorted(set(examples.season))[1:]
@@ -56,14 +99,14 @@ def test_walking_forward_uses_earlier_seasons_only(spark, awkward_dir, examples)
         assert row.brier == pytest.approx(brute_force.brier(scored), abs=1e-6)
 
 
-def test_saved_models_forecast_without_training(spark, awkward_dir, examples, tmp_path, monkeypatch):
+def test_saved_models_forecast_without_training(spark, awkward_dir, examples, tmp_path, forbid_training):
     found = to_pandas(forecasts.forecast_from_saved_models(spark, str(awkward_dir), str(tmp_path)), "segment", *PAIR)
     pairs = by_sql(awkward_dir, "basic_pair_features", *PAIR)
     for segment, own in {"all": "is_men >= 0", "men": "is_men == 1", "women": "is_men == 0"}.items():
         expected = brute_force.logistic_forecast(examples.query(own), pairs.query(own), BASIC_FEATURES)
         assert found.pred[segment].to_numpy() == pytest.approx(expected, abs=1e-6)
 
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     restarted = forecasts.forecast_from_saved_models(spark, str(awkward_dir), model_dir=str(tmp_path / "models"))
     assert to_pandas(restarted, "segment", *PAIR).equals(found)
 
@@ -98,6 +141,8 @@ def test_isotonic_correction_of_outside_models(spark, awkward_dir, valid_forecas
     "job",
     [
         *[training.fit_logistic, training.walk_forward_backtest, forecasts.forecast_from_saved_models],
+        *[training.logistic_path, training.leafwise_trees, training.penalised_networks],
+        forecasts.forecast_from_raw_files,
         *[blending.blend_logistic, blending.calibrate_holdout, styles.cluster_teams, styles.project_teams],
     ],
 )

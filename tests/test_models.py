@@ -4,19 +4,19 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
 
 from matchcast import trial_runs
-from matchcast.ml import learners, presets, suites, tuning
+from matchcast.ml import fitting, learners, presets, suites, tuning
 from matchcast.ml.bundle import Bundle, ModelSet
-from matchcast.ml.calibration import CrossCalibration, fit_isotonic, win_rates
+from matchcast.ml.calibration import CrossCalibration, fit_maps
 from matchcast.ml.ensembles import Stacking, Voting, blend_coefficients
+from matchcast.ml.fitting import fit, fit_all
 from matchcast.ml.forecasters import Constant, Linear
 from matchcast.ml.learners import Learner
 from matchcast.ml.scaling import Scaler
 from matchcast.ml.training_set import TrainingSet
-from matchcast.ml.validation import cross_validate, fit_all, out_of_fold
+from matchcast.ml.trees import QUANTUM
+from matchcast.ml.validation import cross_validate, out_of_fold
 from tests import brute_force
 from tests.tables import to_pandas
 
@@ -48,11 +48,11 @@ def train(examples):
 
 
 def chances(train, recipe, examples):
-    return to_pandas(ModelSet(train.scaler, {"pred": recipe.fit(train)}).score(examples), "game_id").pred.to_numpy()
+    return to_pandas(ModelSet(train.scaler, {"pred": fit(train, recipe)}).score(examples), "game_id").pred.to_numpy()
 
 
 def test_training_rows_are_standardised_by_the_population_deviation(train, table):
-    rows = to_pandas(train.rows.withColumn("features", vector_to_array("features")), "game_id")
+    rows = to_pandas(train.rows, "game_id")
     values = np.stack(rows.features)
     assert values.mean(axis=0) == pytest.approx(0, abs=1e-9)
     assert values.std(axis=0) == pytest.approx([1, 1, 1, 1, 0])
@@ -88,7 +88,7 @@ def test_a_selection_of_features_trains_like_a_set_built_from_them(train, exampl
 
 @pytest.mark.parametrize("penalty", ["l1", "mixed"])
 def test_an_absolute_penalty_drops_a_useless_feature(train, penalty):
-    weights = Learner("logistic", c=0.02, penalty=penalty).fit(train).weights(FEATURES)
+    weights = fit(train, Learner("logistic", c=0.02, penalty=penalty)).weights(FEATURES)
     assert weights["noise"] == 0 < weights["gap"]
 
 
@@ -110,40 +110,29 @@ def test_many_rows_change_neither_leaf_sizes_nor_the_fit_on_another_cluster(spar
     def nodes(cores, min_leaf):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         large = TrainingSet.build(rows, rows.columns[2:], folds=1, standardize=False)
-        return Learner("forest", trees=1, max_depth=15, min_leaf=min_leaf).fit(large).model.totalNumNodes
+        return len(fit(large, Learner("forest", trees=1, max_depth=15, min_leaf=min_leaf)).nodes)
 
     assert nodes(cores=2, min_leaf=1) == nodes(cores=8, min_leaf=1) != nodes(cores=8, min_leaf=2)
 
 
 def test_a_round_of_boosting_takes_its_rate_of_a_newton_step(spark):
-    # Of 100 games at home, 55 are won; of 100 away, 45. The first tree gives the home games log odds of 0.2.
+    # Of 100 games at home, 55 are won; of 100 away, 45. A whole step from even odds is 0.05 / 0.25.
     games = spark.range(200).selectExpr("id AS game_id", "int(id < 100) AS home", "int(id < 55 OR id >= 155) AS label")
-    booster = Learner("boosted", rounds=2, rate=0.1, max_depth=1, row_share=1.0)
+    booster = Learner("boosted", rounds=2, rate=0.1, max_depth=1, row_share=1.0, l2=0.0)
     at_home = chances(TrainingSet.build(games, ["home"], folds=1), booster, games)[0]
-    gradient, curvature_at_even_odds = 0.55 - brute_force.sigmoid(0.2), 0.25
-    assert at_home == pytest.approx(brute_force.sigmoid(0.2 + 0.1 * gradient / curvature_at_even_odds), abs=1e-12)
+    first = brute_force.sigmoid(0.1 * 0.2)
+    second_step = (0.55 - first) / (first * (1 - first))
+    assert at_home == pytest.approx(brute_force.sigmoid(0.1 * 0.2 + 0.1 * second_step), abs=QUANTUM)
 
 
-@pytest.mark.parametrize("size", [120, 403])
-def test_a_network_is_checked_on_some_rows_and_then_fitted_on_all(examples, monkeypatch, size):
-    fit, fits = MultilayerPerceptronClassifier.fit, []
-
-    def fit_and_note(estimator, rows):
-        fits.append((rows.count(), estimator.getMaxIter()))
-        return fit(estimator, rows)
-
-    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", fit_and_note)
-    some = TrainingSet.build(examples.where(f"game_id < {size}"), FEATURES, folds=1)
-    Learner("neural", hidden_layers=(3,), passes=39).fit(some)
-    assert [passes for rows, passes in fits if rows < size] == [20, 19] and fits[-1][0] == size
-
-
-def test_calibrated_and_stacked_chances_have_not_seen_their_own_labels(spark, table):
-    raw = table[["game_id", "label"]].assign(fold=table.game_id % 3, member=brute_force.sigmoid(table.gap / 9))
-    reversed_ = raw.assign(label=raw.label.where(raw.fold != 0, 1 - raw.label))
+def test_calibrated_and_stacked_chances_have_not_seen_their_own_labels(spark, train, table):
+    folds = to_pandas(train.rows, "game_id").fold
+    raw = table[["game_id", "label"]].assign(fold=folds, member=brute_force.sigmoid(table.gap / 9))
+    tables = {"real": raw, "reversed": raw.assign(label=raw.label.where(raw.fold != 0, 1 - raw.label))}
+    sets = {name: train.with_columns(spark.createDataFrame(rows), ["member"]) for name, rows in tables.items()}
+    stacks = suites.fit_fold_stacks(sets)
     first, second = (
-        to_pandas(suites.calibrate_and_stack(spark.createDataFrame(rows), ["member"], 0)[1], "game_id")
-        for rows in (raw, reversed_)
+        to_pandas(suites.stacked_out_of_fold(sets[name], stacks[name]).where("fold = 0"), "game_id") for name in sets
     )
     assert list(first.label) == list(1 - second.label)
     np.testing.assert_allclose(first[["member", "stack"]], second[["member", "stack"]], atol=1e-12)
@@ -171,19 +160,25 @@ def test_sizes_change_only_on_request_and_stay_distinct():
     assert presets.up_to_trees(grid, 30) == {**grid, "trees": [10, 20, 30]}
 
 
-def test_trial_grids_are_scaled_subsets_of_the_real_ones():
+def test_trial_grids_are_subsets_of_the_real_ones():
     for family, grid in trial_runs.SUITE_GRIDS.items():
-        real = presets.up_to_trees(presets.SUITE_GRIDS[family], 10)
+        real = presets.SUITE_GRIDS[family]
         assert all(set(values) <= set(real[name]) for name, values in grid.items())
 
 
-@pytest.mark.parametrize("decimals", [0, 2, 12])
-def test_isotonic_map_fitted_in_parts_is_the_exact_one(spark, table, decimals):
-    scored = table[["label"]].assign(pred=brute_force.sigmoid(table.gap / 9).round(decimals))
-    isotonic = fit_isotonic(win_rates(spark.createDataFrame(scored)).repartition(5))
-    probes = [*np.linspace(0, 1, 201), *scored.pred]
-    mapped = spark.createDataFrame(pd.DataFrame({"pred": probes})).selectExpr(f"{isotonic.of('pred')} AS mapped")
-    assert to_pandas(mapped).mapped.to_numpy() == pytest.approx(brute_force.isotonic(scored, probes), abs=1e-9)
+def test_isotonic_maps_fitted_together_in_parts_are_the_exact_ones(spark, table, configure, many_partitions, count_jobs):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    chances = brute_force.sigmoid(table.gap / 9)
+    forecasts = [chances.round(0), chances.round(2), chances, 1 - chances, chances * 0]
+    scored = pd.concat(table[["label"]].assign(model=model, pred=own) for model, own in enumerate(forecasts))
+    rows = spark.createDataFrame(scored)
+    jobs, maps = count_jobs(lambda: fit_maps(rows, "model"))
+    assert count_jobs(lambda: fit_maps(rows.where("model = 2"), "model")) == (jobs, {2: maps[2]})
+    for model, own in scored.groupby("model"):
+        probes = np.array([*np.linspace(0, 1, 201), *own.pred])
+        in_sql = spark.createDataFrame(pd.DataFrame({"pred": probes})).selectExpr(f"{maps[model].of('pred')} AS mapped")
+        for mapped in (to_pandas(in_sql).mapped.to_numpy(), maps[model].at(probes)):
+            assert mapped == pytest.approx(brute_force.isotonic(own, probes), abs=1e-9)
 
 
 @pytest.mark.parametrize("labels", [[0, 1], [1]])
@@ -240,7 +235,10 @@ def test_a_grid_read_from_json_may_hold_lists(train):
 
 def test_guided_trials_move_towards_good_settings(train, monkeypatch):
     # With the rate as a constant forecast, the best rate is known: the share of wins.
-    monkeypatch.setattr(Learner, "fit", lambda learner, _: Constant(learner.settings["rate"]))
+    def constants(orders):
+        return {key: Constant(order.learner.settings["rate"]) for key, order in orders.items()}
+
+    monkeypatch.setattr(fitting, "fit_orders", constants)
     search = tuning.adaptive_search(train, Learner("boosted"), {"rate": (0.0, 1.0)}, "brier", trials=9, random_trials=5)
     trials = to_pandas(search.report(), "trial_no")
     misses = (trials.rate - train.positives / train.size).abs().groupby(trials.guided).mean()
@@ -253,7 +251,7 @@ def test_a_loaded_bundle_scores_exactly_like_the_saved_one(spark, train, example
         "vote": Voting(SMALL_MODELS),
         "stack": Stacking(SMALL_MODELS),
         "calibrated": CrossCalibration(SMALL_MODELS["forest"]),
-        "network": Learner("neural", hidden_layers=(3, 2), passes=20),
+        "network": Learner("neural", hidden_layers=(3, 2), activation="tanh", rate=0.1, passes=20),
     }
     saved = Bundle({"all": ModelSet(train.scaler, fit_all(train, recipes))}, {"year": 2025})
     saved.save(spark, str(tmp_path / "models"))

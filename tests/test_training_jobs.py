@@ -1,20 +1,23 @@
 """The training, tuning and forecasting jobs from end to end, judged on games that their models never saw."""
 
 import json
+import math
 
 import numpy as np
 import pytest
 
 from matchcast import trial_runs
-from matchcast.ml import presets, tuning
+from matchcast.ml import presets, suites, tuning
 from matchcast.ml.bundle import MANIFEST, Bundle
 from matchcast.ml.learners import Learner
+from matchcast.operators.as_of import HISTORY_FEATURES
 from matchcast.operators.brackets import STAGES
 from matchcast.operators.features import ADVANCED_FEATURES, CAREER_FEATURES, SEASON_FEATURE_SETS
 from matchcast.operators.games import PAIR
 from matchcast.operators.splits import HOLDOUT_SEASONS
-from matchcast.plans import career_models, experiments, forecasts, training
+from matchcast.plans import career_models, experiments, forecasts, matchups, training
 from matchcast.plans.sql import statement
+from matchcast.sources import delivered_leagues
 from matchcast.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.comparison import run_sql
@@ -64,6 +67,14 @@ def saved(output_dir):
     return json.loads((output_dir / "models" / MANIFEST).read_text())["bundle"]
 
 
+def tree_counts(spark, output_dir):
+    """The sizes of all saved forests and boosters, those of calibration folds included."""
+    segments = Bundle.load(spark, str(output_dir / "models")).segments.values()
+    models = [model for segment in segments for name, model in segment.models.items() if name != "logistic"]
+    fits = [[fold.base for fold in each.members.values()] if hasattr(each, "members") else [each] for each in models]
+    return [len(trees) for own in fits for trees in own]
+
+
 def with_outcomes_reversed(data_dir, seasons, folder):
     tables = {name: stored(data_dir, name) for name in SCHEMAS}
     for game in tables["tourney_results"]:
@@ -91,6 +102,30 @@ def test_boosted_variants(spark, data, held_out):
     assert found.pred.groupby("variant").sum().nunique() == 3 and set(found.rounds) == {10}
 
 
+def test_leafwise_trees_can_be_replayed_from_their_table(spark, data, examples, held_out, tmp_path):
+    nodes = to_pandas(training.leafwise_trees(spark, data, str(tmp_path)), "tree_no", "path")
+    games = examples.drop(held_out.index).round(9)
+    log_odds = np.full(len(games), np.log(games.label.mean() / (1 - games.label.mean())))
+    for tree_no in range(1, 201):
+        tree, chances, rows = nodes.loc[tree_no], brute_force.sigmoid(log_odds), {"T": np.ones(len(games), bool)}
+        amounts = np.array([np.ones(len(games)), chances - games.label, chances * (1 - chances)])
+        for path, feature, threshold, value in tree[["feature", "threshold", "value"]].itertuples():
+            if feature is None:
+                log_odds[rows[path]] += value
+            else:
+                left = games[feature].to_numpy() <= threshold
+                rows[path + "L"], rows[path + "R"] = rows[path] & left, rows[path] & ~left
+        expected = [amounts @ rows[path] for path in tree.index]
+        np.testing.assert_allclose(tree[["node_rows", "grad", "hess"]], expected, atol=1e-7)
+        assert sorted(tree.split_no.dropna()) == list(range(1, 31)) and tree.feature.nunique() <= 14
+    assert nodes.node_rows.min() >= 20 and nodes.index.get_level_values("path").str.len().max() > 1 + 5
+
+    loaded = Bundle.load(spark, str(tmp_path / "models")).segments["all"].score(spark.createDataFrame(games))
+    assert to_pandas(loaded).boosted_leafy.to_numpy() == pytest.approx(brute_force.sigmoid(log_odds), abs=1e-9)
+    (scores,) = csv_rows(tmp_path / "holdout_scores")
+    assert float(scores["brier"]) < GOOD_BRIER and float(scores["auc"]) > 0.7
+
+
 @pytest.mark.parametrize("passes", [15, 1000])
 def test_neural_net(spark, data, held_out, passes):
     assert_forecasts_well(to_pandas(training.fit_neural_net(spark, data, passes=passes), "game_id"), held_out)
@@ -164,6 +199,21 @@ def test_adaptive_search(spark, data):
     assert list(found.index[found.is_best]) == [found.cv_brier.idxmin()] and found.cv_brier.min() < GOOD_BRIER
 
 
+def test_pruned_search_ignores_the_held_out_seasons(spark, small_dir, tmp_path):
+    real, reversed_ = (
+        to_pandas(experiments.pruned_search(spark, str(folder), str(tmp_path), trials=4, folds=2), "trial_no")
+        for folder in (small_dir, with_outcomes_reversed(small_dir, HOLDOUT_SEASONS, tmp_path / "in"))
+    )
+    assert np.concatenate(list(real.scores)) == pytest.approx(np.concatenate(list(reversed_.scores)))
+    assert list(real.batch) == [1, 1, 1, 2] and real.pruned.any() and real.rounds.between(100, 1000).all()
+    best = real.scores[~real.pruned].str[-1].idxmin()
+    assert list(real.index[real.is_best]) == list(real.holdout_brier.dropna().index) == [best]
+    assert real.holdout_brier[best] < reversed_.holdout_brier[best]
+    assert json.loads((tmp_path / "best_settings.json").read_text())["rounds"] == real.rounds[best]
+    with pytest.raises(ValueError, match="Unknown boosted family"):
+        experiments.pruned_search(spark, str(small_dir), family="forest")
+
+
 def test_feature_importance(spark, data, tmp_path):
     found = to_pandas(experiments.feature_importance(spark, data, str(tmp_path), trees=12), "model_name", "place")
     for model in ("logistic", "forest"):
@@ -182,7 +232,7 @@ def test_feature_selection(spark, data, tmp_path):
     assert (tmp_path / "best_features.txt").read_text().splitlines() == list(found.features[found.brier.idxmin()])
 
 
-def test_model_comparison_and_the_effects_of_its_settings(spark, data, held_out, tmp_path, monkeypatch):
+def test_model_comparison_and_the_effects_of_its_settings(spark, data, held_out, tmp_path, forbid_training):
     found = to_pandas(experiments.compare_models(spark, data, str(tmp_path), draws=2, trees=6, passes=15), "place")
     families = set(presets.EXPERIMENT_GRIDS)
     assert set(found.family) == set(saved(tmp_path)["segments"]["all"]["models"]) == families
@@ -196,7 +246,7 @@ def test_model_comparison_and_the_effects_of_its_settings(spark, data, held_out,
     assert (metadata["winner"], metadata["candidates"]) == (found.family[1], dict.fromkeys(families, 2))
     assert metadata["budget"] == {"draws": 2, "trees": 6, "passes": 15}
 
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     effects = to_pandas(experiments.tuning_effects(spark, data, experiment_dir=str(tmp_path)))
     assert effects.groupby("family").best_brier.min().to_dict() == dict(zip(found.family, found.cv_brier))
     searched = {family: set(grid) for family, grid in presets.EXPERIMENT_GRIDS.items()}
@@ -209,11 +259,11 @@ def test_model_comparison_and_the_effects_of_its_settings(spark, data, held_out,
 def test_model_comparison_by_grid(spark, small_dir):
     options = {"families": ["neural"], "search": "grid", "folds": 2, "passes": 3}
     (found,) = experiments.compare_models(spark, str(small_dir), **options).collect()
-    assert found.candidates == len(presets.EXPERIMENT_GRIDS["neural"]["hidden_layers"])
+    assert found.candidates == math.prod(map(len, presets.EXPERIMENT_GRIDS["neural"].values())) == 144
 
 
 def test_forecast_of_all_pairs(spark, data, pairs, tmp_path):
-    found = to_pandas(forecasts.forecast_all_pairs(spark, data, str(tmp_path), trees=10), *PAIR)
+    found = to_pandas(forecasts.forecast_all_pairs(spark, data, str(tmp_path)), *PAIR)
     assert_favours_stronger_teams(found.pred, pairs)
     assert list(found.pred) == pytest.approx(list(found.blend**1.5 / (found.blend**1.5 + (1 - found.blend) ** 1.5)))
     for gender, own in found.groupby("gender"):
@@ -222,9 +272,42 @@ def test_forecast_of_all_pairs(spark, data, pairs, tmp_path):
     segments = saved(tmp_path)["segments"]
     sizes = {name: (len(own["models"]), len(own["scaler"]["features"])) for name, own in segments.items()}
     assert sizes == {"all": (5, 17), "men": (5, 16), "women": (5, 16)}
-
-
-def test_an_as_of_forecast_ignores_later_games_and_restarts(spark, small_dir, tmp_path, small_panel, monkeypatch):
+    assert tree_counts(spark, tmp_path) == [300] * 3 * (5 + 5 + 1 + 1)
+
+
+def test_forecast_from_raw_files(spark, medium_dir, tmp_path):
+    key = ["drop_id", "gender", *PAIR]
+    found = to_pandas(forecasts.forecast_from_raw_files(spark, str(medium_dir), str(tmp_path)), *key)
+    expected = run_sql(medium_dir, statement("delivered_pairs")).to_pandas().set_index(key).sort_index()
+    assert found.index.equals(expected.index) and found.train_rows.equals(expected.train_rows)
+    assert list(found.margin_lead) == pytest.approx(list(expected.margin_lead))
+    members = np.stack(found.member_preds)
+    assert members.shape[1] == 10 and list(found.blend) == pytest.approx(members.sum(1) / (members > 0).sum(1))
+    assert found.pred.rank().corr(found.margin_lead.rank()) > 0.5 and set(tree_counts(spark, tmp_path)) == {300}
+    for (drop_id, gender), own in found.groupby(["drop_id", "gender"]):
+        written = csv_rows(tmp_path / "submissions" / f"drop_id={drop_id}" / f"gender={gender}")
+        assert {row["ID"]: float(row["Pred"]) for row in written} == dict(zip(own.matchup_id, own.pred))
+    skipped = {int(row["drop_id"]) for row in csv_rows(tmp_path / "skipped_drops")}
+    assert skipped == {line["drop_id"] for line in stored(medium_dir, "raw_lines")} - set(found.index.levels[0])
+    assert csv_rows(tmp_path / "skipped_lines")
+
+
+def test_a_folder_of_files_needs_all_eight_and_enough_games_for_models(spark, tmp_path):
+    # Made up for the test. Both leagues number their teams alike.
+    games = "Season,DayNum,WTeamID,WScore,LTeamID,LScore,WLoc\n2024,1,1,70,2,60,H\n2024,2,2,64,1,60,N\n2024,3,2,,1,9,N"
+    contents = [games, games, "Season,Seed,TeamID\n2024,W01,1\n2024,W09,1", "TeamID,TeamName\n1,A\n2,B\n2,C"]
+    for family, content in zip(delivered_leagues.FAMILIES, contents):
+        for gender in "M" if family == "Teams" else "MW":
+            (tmp_path / f"{gender}{family}.csv").write_text(content)
+    with pytest.raises(FileNotFoundError, match="no readable WTeams.csv"):
+        forecasts.forecast_from_raw_files(spark, str(tmp_path))
+    (tmp_path / "WTeams.csv").write_text(contents[-1])
+    assert {row.seed_code for row in delivered_leagues.read_leagues(spark, str(tmp_path)).seeds.collect()} == {"W01"}
+    found = sorted(forecasts.forecast_from_raw_files(spark, str(tmp_path), year=2030).collect())
+    assert found == [(1, gender, 1, 2, "2030_1_2", 4, 6.0, [], 0.5, 0.5) for gender in "MW"]
+
+
+def test_an_as_of_forecast_ignores_later_games_and_restarts(spark, small_dir, tmp_path, small_panel, forbid_training):
     def forecast(folder, **options):
         options.update(as_of_season=2023, trees=2)
         rows = forecasts.forecast_all_pairs(spark, str(folder), str(tmp_path / "out"), **options)
@@ -233,7 +316,7 @@ def test_an_as_of_forecast_ignores_later_games_and_restarts(spark, small_dir, tm
     real = forecast(small_dir)
     later_reversed = with_outcomes_reversed(small_dir, range(2023, 2026), tmp_path / "in")
     assert forecast(later_reversed) == pytest.approx(real, abs=1e-6)
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     assert forecast(small_dir, reuse_models=True) == pytest.approx(real, abs=1e-6)
 
 
@@ -256,7 +339,7 @@ def test_retraining_after_a_release(spark, small_dir, empty_dir, tmp_path, small
     assert again.pred_change.abs().max() < 1e-6
 
 
-def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, monkeypatch):
+def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, forbid_training):
     found = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path), grids=trial_runs.SUITE_GRIDS), *PAIR)
     assert_favours_stronger_teams(found.pred, pairs)
     ((games, brier),) = set(zip(found.holdout_games, found.holdout_brier))
@@ -267,7 +350,7 @@ def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, monkeypa
     for weights in saved(tmp_path)["settings"]["blend_weights"].values():
         assert min(weights.values()) >= 0 and sum(weights.values()) == pytest.approx(1)
 
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     restarted = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path), reuse_models=True), *PAIR)
     assert list(restarted.pred) == pytest.approx(list(found.pred), abs=1e-12)
     assert len(csv_rows(tmp_path / "submission")) == len(pairs)
@@ -275,7 +358,7 @@ def test_holdout_forecast_and_its_restart(spark, data, pairs, tmp_path, monkeypa
 
 def test_held_out_outcomes_do_not_influence_a_suite_with_extra_tuning(spark, small_dir, tmp_path, monkeypatch):
     search, searches = tuning.adaptive_search, []
-    monkeypatch.setattr(tuning, "adaptive_search", lambda *options: searches.append(options) or search(*options))
+    monkeypatch.setattr(tuning, "adaptive_search", lambda *args, **how: searches.append(how) or search(*args, **how))
     options = {"grids": {"boosted_leafy": {"rounds": [1]}}, "extra_tuning": True, "extra_trials": 2, "trees": 1}
     real, reversed_ = (
         to_pandas(forecasts.holdout_forecast(spark, str(folder), feature_set="seed", **options), *PAIR)
@@ -285,7 +368,7 @@ def test_held_out_outcomes_do_not_influence_a_suite_with_extra_tuning(spark, sma
     assert list(real.pred) == pytest.approx(list(reversed_.pred), abs=1e-6)
 
 
-def test_feature_sets_are_compared_and_restart_from_their_bundles(spark, data, held_out, pairs, tmp_path, monkeypatch):
+def test_feature_sets_are_compared_and_restart_from_bundles(spark, data, held_out, pairs, tmp_path, forbid_training):
     found = to_pandas(forecasts.compare_feature_sets(spark, data, str(tmp_path), grids=ONE_LOGISTIC))
     blends = found[found.model_name == "blend"].set_index("feature_set")
     assert blends.features.to_dict() == {"seed": 4, "basic": 17, "advanced": 50} and len(found) == 3 * (3 * 2 + 1)
@@ -293,7 +376,7 @@ def test_feature_sets_are_compared_and_restart_from_their_bundles(spark, data, h
     for _, own in found.sort_values("place").groupby(["feature_set", "segment"]):
         assert own.brier.is_monotonic_increasing
 
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     for name in ("seed", "basic"):
         assert saved(tmp_path / name)["segments"]["all"]["scaler"]["features"] == SEASON_FEATURE_SETS[name]
         restarted = to_pandas(forecasts.holdout_forecast(spark, data, str(tmp_path / name), reuse_models=True), *PAIR)
@@ -301,6 +384,18 @@ def test_feature_sets_are_compared_and_restart_from_their_bundles(spark, data, h
         assert restarted.holdout_brier.max() == pytest.approx(blends.brier[name])
 
 
+def test_the_holdout_job_can_train_on_what_was_known_before_each_game(spark, small_dir, tmp_path):
+    folders = spark, str(small_dir), str(tmp_path)
+    found = to_pandas(forecasts.holdout_forecast(*folders, history=True, grids=ONE_LOGISTIC), *PAIR)
+    suite = Bundle.load(spark, str(tmp_path / "models"))
+    assert suite.segments["all"].scaler.features == SEASON_FEATURE_SETS["advanced"] + HISTORY_FEATURES
+    expected = suite.score(
+        matchups.scoring_features(*folders[:2]),
+        lambda scored, gender, _: suites.with_blend(scored, suite, gender).select(*PAIR, "blend"),
+    )
+    assert suite.settings["history"] and list(found.pred) == pytest.approx(list(to_pandas(expected, *PAIR).blend))
+
+
 def test_unknown_feature_sets_are_rejected(spark, data):
     with pytest.raises(ValueError, match="feature set"):
         forecasts.holdout_forecast(spark, data, feature_set="career")
@@ -324,10 +419,10 @@ def test_single_career_models_can_be_tuned(spark, small_dir, tmp_path, monkeypat
     assert saved(tmp_path)["settings"][model_type] != repr(Learner(model_type).with_trees(1))
 
 
-def test_a_saved_career_stack_forecasts_without_training(spark, small_dir, tmp_path, monkeypatch):
+def test_a_saved_career_stack_forecasts_without_training(spark, small_dir, tmp_path, forbid_training):
     monkeypatch.setattr(presets, "VOTERS", {"forest": Learner("forest", max_depth=2)})
     (trained,) = career_models.train_model(spark, str(small_dir), str(tmp_path), "stacking", trees=3).collect()
-    monkeypatch.delattr(Learner, "fit")
+    forbid_training()
     folders = spark, str(small_dir), str(tmp_path), str(tmp_path / "models")
     found = to_pandas(career_models.score_saved_career_model(*folders, "stacking"), *PAIR)
     assert set(zip(found.model_type, found.features, found.train_rows)) == {("stacking", 19, trained.train_rows)}
