@@ -40,10 +40,10 @@ def running_totals(
         slices = sliced.rdd.getNumPartitions()
         if slices <= 1:
             # The rows are so few that Spark made no cut. Saying so spares the window its shuffle.
-            return _by_window(sliced.drop(slice_by).coalesce(1), keys, order, amounts)
+            return window_totals(sliced.drop(slice_by).coalesce(1), keys, order, amounts)
         placed = sliced.repartitionById(slices, slice_by)
 
-    local = _by_window(placed, [*keys, slice_by], order, amounts)
+    local = window_totals(placed, [*keys, slice_by], order, amounts)
     offsets, place = _offsets(sliced, keys, amounts, slice_by), [*keys, slice_by]
     if sliced is rows:
         joined = join_summary(local, offsets, place, "left")
@@ -61,9 +61,10 @@ def row_numbers(
     return counted.selectExpr(*rows.columns, f"_rows_before + 1 AS {name}")
 
 
-def _by_window(
+def window_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
+    """:func:`running_totals` by a plain window, for groups that are known to fit one task."""
     in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -77,7 +78,7 @@ def _by_window(
 def _offsets(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str], slice_by: str) -> DataFrame:
     """For the slices of the groups that are cut: how much of each amount lies in earlier and in all other slices."""
     totals = sliced.groupBy(*keys, slice_by).agg(*named(_parts="1", **{name: f"sum({name})" for name in amounts}))
-    cut = _by_window(totals, keys, [slice_by], ["_parts", *amounts]).where("_parts_total > 1")
+    cut = window_totals(totals, keys, [slice_by], ["_parts", *amounts]).where("_parts_total > 1")
     return cut.selectExpr(
         *keys,
         slice_by,
