@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this code with the job, so executors need no copy of the package.
@@ -48,6 +49,38 @@ def pregame_ratings(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> I
         yield played
 
 
+def leg_history(games: pa.Table, starts: pa.Table) -> pa.Table:
+    """The games of one leg of a season, by ``turn``, with ``w_elo`` and ``l_elo``."""
+    played, _ = _play_leg(games, starts)
+    return pa.table(played).drop_columns("game_no")
+
+
+def leg_results(games: pa.Table, starts: pa.Table) -> pa.Table:
+    """Each team's standing after one leg, with its ``start`` and the ``survival`` of a small change of that start."""
+    played, standings = _play_leg(games, starts)
+    gap = played["w_elo"].to_numpy() - played["l_elo"].to_numpy()
+    odds = np.float_power(10.0, np.minimum(gap / 400, _MAX_EXPONENT))
+    # A team that enters a game one point higher wins this much less from it, or loses this much more.
+    slope = _change(played["stake"].to_numpy(), gap, odds) * (odds / (1 + odds) * np.log(10) / 400 + 1 / (2200 + gap))
+    start, survival = np.empty(len(standings)), np.ones(len(standings))
+    for side in "wl":
+        teams = pc.index_in(played[f"{side}_team_id"], standings["team_id"]).to_numpy()
+        start[teams] = played[f"{side}_start"].to_numpy()
+        np.multiply.at(survival, teams, np.clip(1 - slope, 0, 1))
+    return pa.table(standings).append_column("start", [start]).append_column("survival", [survival])
+
+
+def _play_leg(games: pa.Table, starts: pa.Table) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Play from each team's ``start``, or if none are given, from the games' own."""
+    games = games.sort_by("turn")
+    columns = {name: games[name].combine_chunks() for name in games.column_names}
+    if len(starts):
+        teams, ratings = starts["team_id"].combine_chunks(), starts["start"].combine_chunks()
+        columns |= {f"{side}_start": ratings.take(pc.index_in(columns[f"{side}_team_id"], teams)) for side in "wl"}
+    played, _, standings = _play(pa.record_batch(columns), ["league_id", "season", "leg"], None)
+    return played, standings
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchcast.cli import jobs
-from matchcast.operators import elo, elo_fold, schedule, skew
+from matchcast.operators import elo, elo_fold, elo_relay, schedule, skew
 from matchcast.operators.games import PAIR, league_seasons
 from matchcast.operators.ordering import running_totals
 from matchcast.operators.pairs import league_pairs
@@ -93,7 +93,7 @@ def test_elo_across_arrow_batches(spark, awkward_dir, configure, monkeypatch, na
 
 
 @pytest.mark.parametrize("rate, name", [(elo.elo_ratings, "stream_elo"), (elo.elo_history, "elo_history")])
-def test_elo_played_day_by_day(spark, tmp_path, configure, many_partitions, rate, name):
+def test_elo_played_in_legs(spark, tmp_path, configure, many_partitions, rate, name):
     configure({LARGE_GROUP_SETTING: "10"})
     draw = random.Random(3)
     games = [game(1, 1, 70, 2, 60, league_id=901), *[game(2, 1, 70, 5, 69)] * 20]
@@ -103,7 +103,22 @@ def test_elo_played_day_by_day(spark, tmp_path, configure, many_partitions, rate
     data_dir = write_tables(tmp_path, {"regular_results": games})
     grouped = league_seasons(read_table(spark, str(data_dir), "regular_results"))
     assert len(grouped.large) == 2
-    assert_matches_sql(rate(grouped, max_task_games=10), name, data_dir)
+    assert_matches_sql(rate(grouped), name, data_dir)
+
+
+def test_sixty_legs_with_one_team_in_a_third_of_the_games_take_few_sweeps(spark, configure, monkeypatch, caplog):
+    games = spark.range(6000).selectExpr(
+        *["1L AS league_id", "2025 AS season", "int(id % 133) AS day_num", "70 AS w_score", "int(id % 70) AS l_score"],
+        "if(id % 6 = 0, 0, 1 + pmod(xxhash64(id), 999)) AS w_team_id",
+        "if(id % 6 = 1, 0, 1 + pmod(w_team_id + pmod(xxhash64(-id), 998), 999)) AS l_team_id",
+    )
+    in_one_task = elo.elo_ratings(league_seasons(games)).toArrow()
+    configure({LARGE_GROUP_SETTING: "1000"})
+    monkeypatch.setattr(elo_relay, "MAX_LEG_GAMES", 100)
+    with caplog.at_level("INFO", elo_relay.__name__):
+        in_legs = elo.elo_ratings(league_seasons(games)).toArrow()
+    assert_same_rows(in_legs, in_one_task, tolerance=1e-12)
+    assert 1 < caplog.text.count("Elo sweep") < 20
 
 
 def test_only_the_games_of_a_busy_team_are_played_one_by_one(monkeypatch):
@@ -121,12 +136,13 @@ def test_only_the_games_of_a_busy_team_are_played_one_by_one(monkeypatch):
 
 
 def test_a_large_season_plays_on_from_earlier_standings(spark, configure):
-    configure({LARGE_GROUP_SETTING: "2"})
     games = frame(spark, "regular_results", [game(5, 1, 70, 2, 60), game(5, 3, 70, 4, 60), game(6, 2, 70, 3, 60)])
     standings = spark.createDataFrame([(900, 2024, 1, 3, 2, 1600.0), (900, 2024, 3, 1, 4, 1450.0)], RATINGS_SCHEMA)
-    in_one_task, day_by_day = (elo.daily_ratings(league_seasons(games), standings, limit) for limit in (9, 2))
-    assert_same_rows(day_by_day.toArrow(), in_one_task.toArrow())
-    assert list(to_pandas(day_by_day, "team_id", "last_day_num").games) == [4, 1, 2, 2, 3, 1]
+    in_one_task = elo.daily_ratings(league_seasons(games), standings)
+    configure({LARGE_GROUP_SETTING: "2"})
+    in_legs = elo.daily_ratings(league_seasons(games), standings)
+    assert_same_rows(in_legs.toArrow(), in_one_task.toArrow())
+    assert list(to_pandas(in_legs, "team_id", "last_day_num").games) == [4, 1, 2, 2, 3, 1]
 
 
 def test_pairs_of_one_large_league_are_spread(spark):
