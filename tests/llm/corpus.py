@@ -13,6 +13,7 @@ from matchcast.runtime import small_frame
 
 # Names that the operators use for columns of their own.
 CLASHING = "text_hash row node size kept count rank lines runs edit place weight host verdict _word _salt a.b".split()
+CLASHING += "word n position copy up depth total branch part said path band high words shard".split()
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(small_frame(spark, padded, "doc_id long, text string, source string"))
 
 
+def conversations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of conversation, turn, role and text, with columns of clashing names."""
+    return with_clashing_columns(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+
+
 def words(seed: int, count: int) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices(string.ascii_lowercase + "éß", k=draw.randint(2, 8))) for _ in range(count)]
