@@ -10,8 +10,8 @@ from itertools import zip_longest
 
 from matchcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, unescape
 
-# A wider cell pushes its neighbours aside instead of widening its column in all rows.
-MAX_COLUMN_WIDTH = 60
+COLUMN_WIDTH = 60
+NESTED_BOXES = 64
 COLUMN_GAP = 2
 
 # Default styles, from the rendering section of the HTML standard.
@@ -33,16 +33,28 @@ _PRESERVED = {"normal": "", "nowrap": "", "pre-line": "\n", "pre": " \n", "pre-w
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# Laying something out yields the work for each child element, which is done before it goes on.
+_Work = Iterator["_Work"]
+_Grid = list[list[tuple[int, int, list[str]]]]
 
-def layout(root: Element) -> str:
-    """The visible text of a tree."""
-    return "\n".join(_Flow().lines_of(root.children)).replace("\xa0", " ").strip("\n")
+
+def layout(root: Element, column_width: int = COLUMN_WIDTH, nested_boxes: int = NESTED_BOXES) -> str:
+    """The visible text of a tree of any depth. The limits are those of :func:`.html_text.extract_text`."""
+    page = _Flow(column_width, nested_boxes)
+    unfinished = [page.fill([root])]
+    while unfinished:
+        if (child := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(child)
+    return "\n".join(page.lines).replace("\xa0", " ").strip("\n")
 
 
 class _Flow:
     """The lines of one box, such as the page, a list item or a cell, and the styles that its text inherits."""
 
-    def __init__(self, visible: bool = True, preserved: str = "", in_item: bool = False):
+    def __init__(self, column_width: int, boxes: int, visible: bool = True, preserved: str = "", in_item: bool = False):
+        self.column_width, self.boxes_left = column_width, boxes
         self.visible, self.preserved, self.in_item = visible, preserved, in_item
         self.lines: list[str] = []
         self.pending: list[str] = []
@@ -50,18 +62,17 @@ class _Flow:
         # In an ordered list, the next item's number and the step to the one after it.
         self.numbering: tuple[int, int] | None = None
 
-    def lines_of(self, children: list[Element | str]) -> list[str]:
-        self._add_all(children)
+    def fill(self, children: list[Element | str]) -> _Work:
+        yield from self._add_all(children)
         self._end_line()
-        return self.lines
 
-    def _box(self, children: list[Element | str], in_item: bool = False) -> list[str]:
-        return _Flow(self.visible, self.preserved, in_item).lines_of(children)
+    def _box(self, visible: bool, in_item: bool = False) -> _Flow:
+        return _Flow(self.column_width, self.boxes_left - 1, visible, self.preserved, in_item)
 
-    def _add_all(self, children: list[Element | str]) -> None:
+    def _add_all(self, children: list[Element | str]) -> _Work:
         for child in children:
             if not isinstance(child, str):
-                self._add_element(child)
+                yield self._add_element(child)
             elif self.visible and self.preserved:
                 # No-break spaces survive the collapsing of white space.
                 *whole, rest = (child.expandtabs().replace(" ", "\xa0") if " " in self.preserved else child).split("\n")
@@ -72,7 +83,7 @@ class _Flow:
             elif self.visible:
                 self.pending.append(child)
 
-    def _add_element(self, element: Element) -> None:
+    def _add_element(self, element: Element) -> _Work:
         if not _is_rendered(element):
             return
         tag, style, inherited = element.tag, element.style, (self.visible, self.preserved)
@@ -84,31 +95,31 @@ class _Flow:
             self._end_line(forced=True)
         elif tag == "input":
             if element.attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
-                self._add_all([" ", unescape(element.attributes.get("value", "")), " "])
+                yield from self._add_all([" ", unescape(element.attributes.get("value", "")), " "])
         elif display.startswith(("inline", "contents")) and tag != "table":
-            self._add_all(element.children)
+            yield from self._add_all(element.children)
         else:
             spaced = tag in _SPACED and not (self.in_item and tag in LISTS)
             self._end_block(spaced)
-            self._add_block(element)
+            yield from self._add_block(element)
             self._end_block(spaced)
         self.visible, self.preserved = inherited
 
-    def _add_block(self, element: Element) -> None:
-        if element.tag == "table":
-            self._add_table(element)
-        elif element.tag in LISTS:
+    def _add_block(self, element: Element) -> _Work:
+        if element.tag in LISTS:
             outer, self.numbering = self.numbering, _numbering(element) if element.tag == "ol" else None
-            self._add_all(element.children)
+            yield from self._add_all(element.children)
             self.numbering = outer
-        elif element.tag == "li":
-            self._add_hanging(self._marker(element), self._box(element.children, in_item=True))
-        elif element.tag in _INDENTED:
-            self._add_hanging("  ", self._box(element.children))
         elif element.tag == "details" and "open" not in element.attributes:
-            self._add_all(_split(element, {"summary"})[0][:1])
+            yield from self._add_all(_split(element, {"summary"})[0][:1])
+        elif self.boxes_left and element.tag == "table":
+            yield from self._add_table(element)
+        elif self.boxes_left and element.tag == "li":
+            yield from self._add_hanging(self._marker(element), element)
+        elif self.boxes_left and element.tag in _INDENTED:
+            yield from self._add_hanging("  ", element)
         else:
-            self._add_all(element.children)
+            yield from self._add_all(element.children)
 
     def _marker(self, item: Element) -> str:
         if self.numbering is None:
@@ -118,36 +129,31 @@ class _Flow:
         self.numbering = number + step, step
         return f"{number}. "
 
-    def _add_table(self, table: Element) -> None:
+    def _add_table(self, table: Element) -> _Work:
         """Place the cells on a grid. Captions and anything else outside a cell come before the table."""
         grid, free_from = [], defaultdict(int)
-        for number, (row, shown) in enumerate(self._rows(table, self.visible)):
-            cells, strays = _split(row, CELLS)
-            self._add_all(strays)
+        for cells, strays, shown in _rows(table, self.visible):
+            yield from self._add_all(strays)
+            if cells is None:
+                continue
             placed, column = [], 0
             for cell in cells:
-                while free_from[column] > number:
+                while free_from[column] > len(grid):
                     column += 1
-                end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN)
+                end, box = column + min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN), self._box(shown)
                 if (height := _number(cell, "rowspan", 1)) > 1:
-                    free_from.update(dict.fromkeys(range(column, end), number + height))
-                placed.append((column, end, _Flow(shown, self.preserved).lines_of([cell])))
+                    free_from.update(dict.fromkeys(range(column, end), len(grid) + height))
+                yield box.fill([cell])
+                placed.append((column, end, box.lines))
                 column = end
             grid.append(placed)
         self._end_line()
-        self._add_lines(_aligned(grid))
-
-    def _rows(self, parent: Element, visible: bool) -> Iterator[tuple[Element, bool]]:
-        """The rows of a table or a group of rows, headers first and footers last, and whether each is visible."""
-        parts, strays = _split(parent, ROW_GROUPS | {"tr"})
-        self._add_all(strays)
-        for part in sorted(parts, key=lambda part: _ROW_GROUP_ORDER.get(part.tag, 0)):
-            shown = _is_visible(part, visible)
-            yield from [(part, shown)] if part.tag == "tr" else self._rows(part, shown)
+        self._add_lines(_aligned(grid, self.column_width))
 
-    def _add_hanging(self, marker: str, lines: list[str]) -> None:
-        indent = " " * len(marker)
-        self._add_lines([marker + line for line in lines[:1]] + [line and indent + line for line in lines[1:]])
+    def _add_hanging(self, marker: str, element: Element) -> _Work:
+        box, indent = self._box(self.visible, in_item=element.tag == "li"), " " * len(marker)
+        yield box.fill(element.children)
+        self._add_lines([marker + line for line in box.lines[:1]] + [line and indent + line for line in box.lines[1:]])
 
     def _add_lines(self, lines: list[str]) -> None:
         if lines:
@@ -167,14 +173,26 @@ class _Flow:
         self.wants_gap |= spaced
 
 
-def _aligned(grid: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+def _rows(parent: Element, visible: bool) -> Iterator[tuple[list[Element] | None, list[Element | str], bool]]:
+    """Each row's cells, its other children and whether it is visible, headers first and footers last.
+
+    The table and its groups of rows appear too, for their other children, with ``None`` for cells.
+    """
+    parts, strays = _split(parent, ROW_GROUPS | {"tr"})
+    yield None, strays, visible
+    for part in sorted(parts, key=lambda part: _ROW_GROUP_ORDER.get(part.tag, 0)):
+        shown = _is_visible(part, visible)
+        yield from [(*_split(part, CELLS), shown)] if part.tag == "tr" else _rows(part, shown)
+
+
+def _aligned(grid: _Grid, column_width: int) -> list[str]:
     """Rows of cells, each with its first column, the column after its last, and its lines, as padded lines."""
     needs = defaultdict(list)
     for row in grid:
         for first, end, lines in row:
             needs.setdefault(first, [])
             if lines:
-                needs[end].append((first, min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP))
+                needs[end].append((first, min(max(map(_width, lines)), column_width) + COLUMN_GAP))
     starts, start = {}, 0
     for column in sorted(needs):
         starts[column] = start = max([start, *(starts[first] + width for first, width in needs[column])])

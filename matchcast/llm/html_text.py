@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.html_layout import layout
+from matchcast.llm.html_layout import COLUMN_WIDTH, NESTED_BOXES, layout
 from matchcast.llm.html_tree import parse
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, column_width: int = COLUMN_WIDTH, nested_boxes: int = NESTED_BOXES) -> DataFrame:
     """Every row with its ``html`` replaced by the ``text`` that a reader would see.
 
     Blocks get lines of their own, and paragraphs, headings, lists and tables a blank line around them. List
@@ -18,12 +18,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Heads, scripts, closed dialogs and details, and whatever an attribute or the page's own styles hide are left
     out (see :mod:`.html_style`); linked style sheets are not fetched. Broken markup is repaired as browsers do.
 
+    Pages may be of any length and depth. Two limits keep padding from outgrowing the text, and change no word and
+    nothing about visibility: a cell beyond ``column_width`` pushes its neighbours aside instead of widening its
+    column, and items, quotations and tables inside ``nested_boxes`` others of their kind become plain blocks.
+
     Null html gives null, and html without visible text an empty text. Every row is treated alone, repeated
-    ones too. Other columns are kept, except one named ``text``.
+    ones too. Other columns are kept, except one named ``text``. No pages give no rows.
     """
-    render = F.arrow_udf(_render, "string")
-    return pages.withColumn("text", render(F.make_valid_utf8(F.col("html").cast("string")))).drop("html")
 
+    def render(sources: pa.Array) -> pa.Array:
+        trees = (parse(source.as_py()) if source.is_valid else None for source in sources)
+        return pa.array((tree and layout(tree, column_width, nested_boxes) for tree in trees), pa.string())
 
-def _render(pages: pa.Array) -> pa.Array:
-    return pa.array((layout(parse(page.as_py())) if page.is_valid else None for page in pages), pa.string())
+    html = F.make_valid_utf8(F.col("html").cast("string"))
+    return pages.withColumn("text", F.arrow_udf(render, "string")(html)).drop("html")

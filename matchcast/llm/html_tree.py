@@ -7,9 +7,6 @@ import re
 
 from matchcast.llm.html_style import StyleSheet
 
-# Elements that open deeper become siblings, as in browsers. No text is lost by it.
-MAX_DEPTH = 128
-
 # Classes of elements, from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -29,7 +26,7 @@ _TABLE_PARTS = {
     **dict.fromkeys(CELLS, ROW_GROUPS | {"table", "tr"}),
 }
 # These frame a page without affecting its text. Whatever a head may hold is invisible by itself.
-_IGNORED = frozenset({"body", "colgroup", "head", "html"})
+_IGNORED = frozenset({"colgroup", "head"})
 
 # An end tag, written or implied, does not reach out of these.
 _SCOPE = CELLS | {"applet", "caption", "marquee", "object", "table", "template"}
@@ -70,7 +67,7 @@ class Element:
 
 
 def parse(source: str) -> Element:
-    """The tree of any string. Comments are dropped, and character references and styles resolved."""
+    """The tree of any string, however deep. Comments are dropped, and character references and styles resolved."""
     source = source.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, sheet, position = _Builder(), StyleSheet(), 0
     while markup := _MARKUP.search(source, position):
@@ -78,6 +75,9 @@ def parse(source: str) -> Element:
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if not tag or tag in _IGNORED:
             continue
+        if tag in tree.frame:
+            tree.frame[tag].attributes = Element(tag, markup["attributes"]).attributes | tree.frame[tag].attributes
+            continue
         if markup["end"]:
             tree.end(tag)
             continue
@@ -86,12 +86,12 @@ def parse(source: str) -> Element:
             text = source[position : _RAW_TEXT_ENDS[tag].search(source, position).start()]
             tree.add_text(unescape(text) if tag == "textarea" else text)
             position += len(text)
-            if tag == "style" and all(element.tag != "template" for element in tree.open):
+            if tag == "style" and "template" not in tree.depths:
                 sheet.add(text, tree.open[-1].attributes.get("media", "").lower() not in ("", "all", "screen"))
     tree.add_text(unescape(source[position:]))
     for element in tree.elements:
         element.style = sheet.style_of(element.tag, element.attributes)
-    return tree.open[0]
+    return tree.frame["html"]
 
 
 def unescape(text: str) -> str:
@@ -103,11 +103,19 @@ class _Builder:
     """The stack of open elements, and what start and end tags do to it."""
 
     def __init__(self):
-        self.open = [Element("body")]
-        self.elements: list[Element] = []
+        # Every page has these two, whether or not it has their tags.
+        self.frame = {tag: Element(tag) for tag in ("html", "body")}
+        self.frame["html"].children.append(self.frame["body"])
+        self.open, self.elements = [self.frame["body"]], list(self.frame.values())
+        # Where each tag is open, so that no search has to walk the stack.
+        self.depths: dict[str, list[int]] = {}
+        # Formatting elements that another tag has ended, to go on with the next text: a list per open scope.
+        self.interrupted: list[list[Element]] = [[]]
 
     def add_text(self, text: str) -> None:
         if text:
+            if not text.isspace():
+                self._reopen()
             self.open[-1].children.append(text)
 
     def start(self, tag: str, attributes: str = "") -> None:
@@ -116,23 +124,21 @@ class _Builder:
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-                self.open.pop()
-        elif tag == "a":
-            self.end(tag)
+                self._pop()
         elif tag in _TABLE_PARTS:
             # A part ends whatever is open in its parent. Outside a table it means nothing.
             if not (parent := self._find(_TABLE_PARTS[tag], _TABLE_SCOPE)):
                 return
-            del self.open[parent + 1 :]
+            self._cut(parent + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
-        element = Element(tag, attributes)
-        self.elements.append(element)
-        del self.open[MAX_DEPTH:]
-        self.open[-1].children.append(element)
-        self.open.append(element)
+        else:
+            if tag == "a":
+                self.end(tag)
+            self._reopen()
+        self._add(Element(tag, attributes))
         if tag in _VOID or (attributes.endswith("/") and self._find({"math", "svg"}, ())):
-            self.open.pop()
+            self._pop()
 
     def end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self._find({"p"}, _SCOPE)):
@@ -143,20 +149,67 @@ class _Builder:
             self._close({tag}, _TABLE_SCOPE)
         elif tag in BLOCKS:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
-        elif depth := self._find({tag}, () if tag == "template" else _SCOPE):
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        else:
+            self._close({tag}, () if tag == "template" else _SCOPE)
+
+    def _end_formatting(self, tag: str) -> None:
+        if waiting := [element for element in self.interrupted[-1] if element.tag == tag]:
+            self.interrupted[-1].remove(waiting[-1])
+        elif depth := self._find({tag}, _SCOPE):
             # Blocks that were left open inside a formatting element go on after it.
-            inner = self.open[depth + 1 :] if tag in _FORMATTING else []
-            self.open[depth:] = [element for element in inner if element.tag in BLOCKS]
+            blocks = [element for element in self.open[depth + 1 :] if element.tag in BLOCKS]
+            self._cut(depth + 1)
+            self._pop()
+            for block in blocks:
+                self._push(block)
+
+    def _reopen(self) -> None:
+        for ended in self.interrupted[-1]:
+            self._add(Element(ended.tag))
+            self.open[-1].attributes = ended.attributes
+        self.interrupted[-1].clear()
 
     def _find(self, tags, shields) -> int:
         """The depth of the innermost open element among ``tags``, or 0 if there is none or a shield comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in shields:
-                break
-        return 0
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and self._innermost(shields) <= depth else 0
+
+    def _innermost(self, tags) -> int:
+        return max((self.depths[tag][-1] for tag in tags if tag in self.depths), default=0)
 
     def _close(self, tags, shields) -> None:
         if depth := self._find(tags, shields):
-            del self.open[depth:]
+            self._cut(depth)
+
+    def _cut(self, depth: int) -> None:
+        """End the elements from this depth on. As in browsers, at most three equal formatting elements go on."""
+        while len(self.open) > depth:
+            ended = self._pop()
+            if ended.tag in _FORMATTING:
+                waiting = self.interrupted[-1]
+                if sum((other.tag, other.attributes) == (ended.tag, ended.attributes) for other in waiting) < 3:
+                    waiting.insert(0, ended)
+
+    def _add(self, element: Element) -> None:
+        self.elements.append(element)
+        self.open[-1].children.append(element)
+        self._push(element)
+
+    def _push(self, element: Element) -> None:
+        self.depths.setdefault(element.tag, []).append(len(self.open))
+        self.open.append(element)
+        if element.tag in _SCOPE:
+            self.interrupted.append([])
+
+    def _pop(self) -> Element:
+        element = self.open.pop()
+        self.depths[element.tag].pop()
+        if not self.depths[element.tag]:
+            del self.depths[element.tag]
+        if element.tag in _SCOPE:
+            self.interrupted.pop()
+        return element

@@ -20,6 +20,12 @@ CASES = {
     "attributes": ("<a title='a>b' href=x>c</a><img alt=\"<p>\">d<p title='", "cd"),
     "hidden": ("<p hidden>a<p>b<span style='color:red; DISPLAY : none'>c</span><template><p>d</template>e", "be"),
     "hidden around a block": ("<video><p>a</video>b<span hidden><div>c</div></span>d", "bd"),
+    "hidden body": ("<body hidden><p>a", ""),
+    "hidden by the root's style": ("<style>html{visibility:hidden} b{visibility:visible}</style>a<b>b", "b"),
+    "body hidden by a sheet": ("<style>body{display:none}</style><body><p>a", ""),
+    "preformatted body": ("<html><body style='white-space:pre'>a  b\nc<body style='display:none'>", "a  b\nc"),
+    "formatting goes on": ("<p><b hidden>a<p>secret</b>c<p><i hidden>d</p></i>e", "c\n\ne"),
+    "formatting stays in its cell": ("<table><td><b hidden>a<td>b</table>c", "b\n\nc"),
     "visibility": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>", "b"),
     "closed": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
@@ -90,6 +96,39 @@ def test_endless_nesting(opening):
     assert layout(parse(f"{opening}x" * 2000)).count("x") == 2000
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>"])
+@pytest.mark.parametrize("case", ["hidden", "visibility", "lists", "spans", "nested table", "formatting goes on"])
+def test_a_page_renders_alike_under_thousands_of_wrappers(case, wrapper):
+    html, text = CASES[case]
+    assert layout(parse(wrapper * 5000 + html)) == text
+
+
+STYLES = ["", "", "display:none", "visibility:hidden", "visibility:visible", "display:block", "display:inline"]
+OPENINGS = st.sampled_from(["div", "span", "b"]), st.sampled_from(STYLES)
+TREES = st.recursive(st.sampled_from(["a", "bc ", " d"]), lambda inner: st.tuples(*OPENINGS, st.lists(inner)))
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(TREES)
+def test_well_formed_trees_match_a_plain_renderer(tree):
+    def markup_and_text(node, visible):
+        if isinstance(node, str):
+            return node, node * visible
+        tag, style, children = node
+        visible = style == "visibility:visible" or (visible and style != "visibility:hidden")
+        markup, text = ("".join(parts) for parts in zip(("", ""), *[markup_and_text(c, visible) for c in children]))
+        edge = "\n" * (style == "display:block" or (tag == "div" and style != "display:inline"))
+        return f"<{tag} style='{style}'>{markup}</{tag}>", "" if style == "display:none" else edge + text + edge
+
+    html, text = markup_and_text(tree, True)
+    assert layout(parse(html)).splitlines() == [" ".join(line.split()) for line in text.splitlines() if line.strip()]
+
+
+def test_the_limits_change_padding_only():
+    page = parse("<ul><li>a<ol><li>b<li hidden>x</ol></ul><table><td>wide cell<td>c<tr><td>d<td>e")
+    assert layout(page, column_width=3, nested_boxes=1) == "- a\n  b\n\nwide cell  c\nd    e"
+
+
 @pytest.mark.parametrize("piece", ["{", "}", "a", "/*", "[", "(", ".a,", "; ", "p{display:block}"])
 def test_endless_style_sheets(piece):
     assert layout(parse(f"<style>{piece * 50_000}{{display:block}}</style><p>a")) == "a"
