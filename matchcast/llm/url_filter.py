@@ -3,7 +3,7 @@
 Rules decide the pages that they fit and seed the hosts of those pages. Trust flows forward along links by
 personalised PageRank: good hosts seldom link to bad ones. Distrust flows backward: a host that links to bad
 ones is suspect. A page without a rule follows its host, which is blocked if distrust outweighs trust by more
-than a threshold. Everything here is DataFrame operations.
+than a threshold, over and above the distrust that ordinary hosts pick up. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ def judge_pages(
     threshold: float = 0.5,
     damping: float = 0.85,
     tolerance: float = 1e-3,
+    background_factor: float = 2.0,
 ) -> DataFrame:
     """Each ``page_id`` with its ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
@@ -49,9 +50,12 @@ def judge_pages(
     ``host`` and ``verdict`` of any size, and last the link graph. A host is seeded with the shares of its
     pages that are allowed and blocked in those two ways, or if it is listed and has no page, with 1.
 
+    Where many hosts are blocked, all others link to some and gather distrust too. The bar for blocking is therefore
+    ``threshold`` plus ``background_factor`` times the distrust that three quarters of the unseeded hosts reach.
+
     A url that is null or lacks ``://`` has an empty host and path, takes no part in the graph and is allowed.
     Null html has no links. Every input row gives one row, repeated rows and null ids included. Other columns
-    are ignored.
+    are ignored, urls and pages may be of any length, and no pages give no rows.
     """
     if any(rule.verdict not in ("allow", "block") or not rule.host for rule in rules):
         raise ValueError("A rule names a host, and its verdict is allow or block.")
@@ -66,9 +70,11 @@ def judge_pages(
         known = ruled.select("host", "verdict").union(listed.join(ruled.select("host").distinct(), "host", "left_anti"))
 
     shares = named(trust="count_if(verdict = 'allow') / count(*)", distrust="count_if(verdict = 'block') / count(*)")
-    scores = propagate(host_links(pages), known.where("host != ''").groupBy("host").agg(*shares), damping, tolerance)
+    seeds = known.where("host != ''").groupBy("host").agg(*shares)
+    scores = propagate(host_links(pages), seeds, damping, tolerance)
     judged = lookup(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    by_links = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
+    bar = threshold + background_factor * _background(seeds, scores)
+    by_links = F.when(F.col("distrust") - F.col("trust") > bar, "block").otherwise("allow")
     verdict = F.coalesce("verdict", by_links).alias("verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
 
@@ -108,6 +114,12 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     return materialize(state.groupBy("host").agg(*kinds))
 
 
+def _background(seeds: DataFrame, scores: DataFrame) -> float:
+    """The lower quartile of distrust among hosts with pages but no seed. Link farms cannot easily raise it."""
+    unseeded = seeds.where("trust + distrust = 0").select("host").join(scores, "host", "left")
+    return unseeded.agg(F.expr("percentile_approx(coalesce(distrust, 0), 0.25)")).first()[0] or 0.0
+
+
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     """The name and verdict of the longest rule that fits the columns ``host`` and ``path``, or null."""
     rulings = [

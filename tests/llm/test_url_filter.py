@@ -92,5 +92,16 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert found["far.test"].distrust == pytest.approx(0.85**2) and found["far.test"].rule is None
 
 
+def test_ordinary_hosts_stay_though_a_fifth_of_the_web_is_blocked(spark):
+    # The hosts and the link farm are made up for the test.
+    draw, hosts = random.Random(2), [f"h{number}.{'test' if number % 5 else 'net'}" for number in range(200)]
+    sites = {host: draw.sample(hosts, 5) for host in hosts} | {"farm.test": hosts[::5]}
+    rows = [(number, f"https://{host}/", linking(*targets)) for number, (host, targets) in enumerate(sites.items())]
+    judged = judge_pages(pages(spark, rows), [Rule("block", "net")], tolerance=20).where("rule IS NULL").collect()
+    assert [row.host for row in judged if row.verdict == "block"] == ["farm.test"]
+    # The threshold alone would have blocked nine in ten.
+    assert sum(row.distrust > 0.5 for row in judged) > 0.9 * len(judged)
+
+
 def test_an_empty_table_and_no_rules(spark):
     assert judge_pages(pages(spark, []), []).collect() == []
