@@ -6,6 +6,9 @@ its bin is at most the node's ``cut``, which is to say that its value is at most
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import iand
+
 import numpy as np
 
 BINS = 32
@@ -64,15 +67,50 @@ class Routes:
         return at
 
 
+class Crowns:
+    """The top five levels of all trees compiled into bit masks, after QuickScorer (Lucchese et al., 2015).
+
+    A tree has 32 ``exits`` from these levels, one per bit. A row that goes right at a node cannot take the exits on
+    its left, whether or not it comes by. One lookup per feature strikes those out, and the first that is left is taken.
+    """
+
+    LEVELS = 5
+
+    def __init__(self, nodes: np.ndarray, width: int):
+        self.exits = roots_of(nodes)[:, None]
+        trees, all_exits = np.arange(len(self.exits))[:, None], np.iinfo(np.uint32).max
+        masks = np.full((width, BINS + 1, len(trees)), all_exits, np.uint32)
+        for level in range(self.LEVELS):
+            tests, span = nodes[self.exits], 1 << (self.LEVELS - level)
+            on_the_left = (2 ** (span // 2) - 1 << span * np.arange(2**level)).astype(np.uint32)
+            first_right = np.minimum(tests["cut"], BINS - 1) + 1
+            np.bitwise_and.at(masks, (tests["feature"], first_right, trees), np.tile(~on_the_left, (len(trees), 1)))
+            left = self.exits + tests["step"]
+            self.exits = np.dstack([left, left + (tests["step"] > 0)]).reshape(len(trees), 2 << level)
+        self._masks = np.bitwise_and.accumulate(masks, axis=1)
+
+    def taken(self, bins: np.ndarray) -> np.ndarray:
+        """The number of the exit that each row takes, tree by tree."""
+        taken = np.empty((len(self.exits), bins.shape[1]), np.uint8)
+        together = 1 + 4 * _WALKERS // max(len(self.exits), 1)
+        for first in range(0, bins.shape[1], together):
+            some = slice(first, first + together)
+            remaining = reduce(iand, (masks.take(own, axis=0) for masks, own in zip(self._masks, bins[:, some])))
+            taken[:, some] = np.bitwise_count(~remaining & (remaining - np.uint32(1))).T
+        return taken
+
+
 def leaf_sums(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of the values of its leaves in all trees."""
     rows, totals = np.arange(bins.shape[1]), np.zeros(bins.shape[1])
-    routes, values, roots = Routes(nodes, bins), nodes["value"].copy(), roots_of(nodes)
-    depths = np.maximum.reduceat(nodes["depth"], roots)
+    crowns, routes, values = Crowns(nodes, len(bins)), Routes(nodes, bins), nodes["value"].copy()
+    taken, depths = crowns.taken(bins), np.maximum.reduceat(nodes["depth"], roots_of(nodes)).tolist()
+    first_exits = np.arange(0, crowns.exits.size, crowns.exits.shape[1])[:, None]
     together = 1 + _WALKERS // max(len(rows), 1)
-    for first in range(0, len(roots), together):
+    for first in range(0, len(depths), together):
         some = slice(first, first + together)
-        totals += values.take(routes.descend(roots[some, None], rows, depths[some].max()), mode="wrap").sum(axis=0)
+        at = crowns.exits.take(first_exits[some] + taken[some], mode="wrap")
+        totals += values.take(routes.descend(at, rows, max(depths[some]) - Crowns.LEVELS), mode="wrap").sum(axis=0)
     return totals
 
 

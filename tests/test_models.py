@@ -166,7 +166,7 @@ def test_trial_grids_are_subsets_of_the_real_ones():
         assert all(set(values) <= set(real[name]) for name, values in grid.items())
 
 
-def test_isotonic_maps_fitted_together_in_parts_are_the_exact_ones(spark, table, configure, many_partitions, count_jobs):
+def test_isotonic_maps_fitted_together_in_parts_are_exact(spark, table, configure, many_partitions, count_jobs):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     chances = brute_force.sigmoid(table.gap / 9)
     forecasts = [chances.round(0), chances.round(2), chances, 1 - chances, chances * 0]

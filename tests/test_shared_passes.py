@@ -9,7 +9,7 @@ from matchcast.ml.fitting import fit, fit_all, fit_orders
 from matchcast.ml.forecasters import ACTIVATIONS, Batch, score
 from matchcast.ml.learners import Learner, Order
 from matchcast.ml.training_set import SHARD_ROWS_SETTING, TrainingSet
-from matchcast.ml.trees import binned, thresholds_of
+from matchcast.ml.trees import binned, roots_of, thresholds_of
 from matchcast.ml.validation import fit_folds
 from tests import brute_force
 from tests.tables import to_pandas
@@ -85,6 +85,19 @@ def test_a_forest_without_limits_learns_its_rows_by_heart(train, table):
     assert weights["lead"] > 3 * weights["noise"] and sum(weights.values()) == pytest.approx(1)
 
 
+def test_compiled_trees_score_like_walking_them_node_by_node(train):
+    model = fit(train, Learner("forest", trees=9, max_depth=8, min_leaf=5))
+
+    def leaf_value(node, row):
+        value, step, feature, _, cut = model.nodes[node].item()
+        return leaf_value(node + step + (row[feature] > model.thresholds[feature, cut]), row) if step else value
+
+    # Besides random rows, some that lie right on the thresholds.
+    rows = np.vstack([np.random.default_rng(0).normal(size=(300, 4)) * 2, model.thresholds.T])
+    expected = [0.5 + sum(leaf_value(root, row) for root in roots_of(model.nodes)) / 9 for row in rows]
+    assert list(model.chances(Batch(rows.T))) == expected and model.chances(Batch(rows[:1].T)) == expected[:1]
+
+
 def test_many_shards_give_the_same_models_as_one(examples, train, configure, monkeypatch):
     learners = {
         "leafy": LEAFY.using(leaves=5, row_share=0.8, feature_share=0.75),

@@ -419,7 +419,7 @@ def test_single_career_models_can_be_tuned(spark, small_dir, tmp_path, monkeypat
     assert saved(tmp_path)["settings"][model_type] != repr(Learner(model_type).with_trees(1))
 
 
-def test_a_saved_career_stack_forecasts_without_training(spark, small_dir, tmp_path, forbid_training):
+def test_a_saved_career_stack_forecasts_without_training(spark, small_dir, tmp_path, monkeypatch, forbid_training):
     monkeypatch.setattr(presets, "VOTERS", {"forest": Learner("forest", max_depth=2)})
     (trained,) = career_models.train_model(spark, str(small_dir), str(tmp_path), "stacking", trees=3).collect()
     forbid_training()
