@@ -1,10 +1,17 @@
-"""The Levenshtein distance of two strings."""
+"""The Levenshtein distance of two strings, and of many pairs at once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 
 _ANCHOR_CHARS = 16
+# Pairs are computed side by side if they are many and not very long. Their state should fit the processor's cache.
+_MIN_BATCH_PAIRS = 24
+_MAX_BATCHED_CHARS = 4096
+_BATCH_CHARS = 1 << 18
 
 
 def allowed_edits(length: int, threshold: float) -> int:
@@ -42,6 +49,74 @@ def edit_distance(a: str, b: str) -> int:
     return len(short) + rises.bit_count() - falls.bit_count()
 
 
+def within_distances(pairs: Sequence[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """:func:`within_distance` for each of many pairs, which are batched by length."""
+    lengths = np.array([max(map(len, pair)) for pair in pairs], np.int64)
+    within, waiting = np.zeros(len(pairs), bool), lengths.argsort()[::-1]
+    while len(waiting):
+        longest = lengths[waiting[0]]
+        chosen = waiting[: 1 + _BATCH_CHARS // max(longest, 64)]
+        chosen = chosen[3 * lengths[chosen] + 64 >= 2 * longest]
+        if len(chosen) >= _MIN_BATCH_PAIRS and longest <= _MAX_BATCHED_CHARS:
+            within[chosen] = edit_distances([pairs[at] for at in chosen]) <= limits[chosen]
+        else:
+            within[chosen] = [within_distance(*pairs[at], int(limits[at])) for at in chosen]
+        waiting = waiting[len(chosen) :]
+    return within
+
+
+def edit_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+    """:func:`edit_distance` for one or more pairs side by side, on a matrix of 64-bit words with a column per pair.
+
+    Each row of words runs one character behind the row above, so all rows advance at once and get their carries.
+    """
+    shorts, longs = zip(*(sorted(pair, key=len) for pair in pairs))
+    steps = max(1, *map(len, longs))
+    words = -(-steps // 64)
+    lookups = _match_lookups(_padded(shorts, 64 * words), _padded(longs, steps)[::-1])
+    cells = 64 * np.arange(words * len(pairs)).reshape(words, -1)
+    falls, grew_above, shrank_above = np.zeros((3, words + 1, len(pairs)), np.uint64)
+    rises, grew_above[0] = ~falls, 1
+    for step in range(steps + words - 1):
+        first, end = max(0, step - steps + 1), min(words, step + 1)
+        rows, below = slice(first, end), slice(first + 1, end + 1)
+        chars = slice(steps - 1 - step + first, steps - 1 - step + end)
+        equal = reduce(np.bitwise_and, [table.take(cells[rows] + digits[chars]) for table, digits in lookups])
+        rising, falling, carried = rises[rows], falls[rows], equal | shrank_above[rows]
+        across, down = (((carried & rising) + rising) ^ rising) | carried, equal | falling
+        grew, shrank = falling | ~(across | rising), rising & across
+        growing, shrinking = grew << 1 | grew_above[rows], shrank << 1 | shrank_above[rows]
+        grew_above[below], shrank_above[below] = grew >> 63, shrank >> 63
+        rises[rows], falls[rows] = shrinking | ~(down | growing), growing & down
+    # The same padding after both strings changes no distance. The shorter one's further padding is shifted out.
+    heights = steps - np.array([len(long) - len(short) for short, long in zip(shorts, longs)])
+    unused = (64 * np.arange(1, words + 2)[:, None] - heights).clip(0, 64).astype(np.uint64)
+    risen, fallen = (np.bitwise_count(bits << unused).sum(axis=0, dtype=np.int64) for bits in (rises, falls))
+    return steps + risen - fallen
+
+
+def _padded(strings: Sequence[str], length: int) -> np.ndarray:
+    """A column of code points for each string."""
+    return _code_points("".join(string.ljust(length) for string in strings)).reshape(-1, length).T.copy()
+
+
+def _match_lookups(patterns: np.ndarray, texts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each base-64 digit of the characters' numbers: where each word of a pattern has it, and the texts' digits.
+
+    A table per digit stays small even for an alphabet of thousands.
+    """
+    used = np.zeros(1 + max(patterns.max(), texts.max()), bool)
+    used[patterns] = used[texts] = True
+    numbers, (length, count) = np.cumsum(used) - 1, patterns.shape
+    cells = 64 * (np.arange(length)[:, None] // 64 * count + np.arange(count))
+    bits, lookups = np.repeat(1 << np.arange(length, dtype=np.uint64) % 64, count), []
+    for shift in range(0, max(1, int(numbers[-1]).bit_length()), 6):
+        table, digits = np.zeros(patterns.size, np.uint64), numbers >> shift & 63
+        np.add.at(table, (cells + digits[patterns]).ravel(), bits)
+        lookups.append((table, digits[texts]))
+    return lookups
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of one alignment, found by halving at common substrings. Close strings take nearly linear time."""
     a, b = _trimmed(a, b)

@@ -1,23 +1,19 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are normalised, and equal ones enter as one. Each gets a SimHash of several 32-bit blocks. By the
-pigeonhole principle, SimHashes that differ in fewer bits than they have blocks agree in a block, and many
-that differ in more do too. Lines that share a block are verified by edit similarity, and of each connected
-group only the first occurrence stays.
+Lines are normalised, and equal ones count as one. Each gets the pigeonhole blocks of its SimHashes (:mod:`.simhash`)
+and six :mod:`.gapped_blocks`. Lines that share a block are verified by edit similarity (:mod:`.line_links`), and of
+each connected group only the first occurrence stays.
 
-SimHash tolerates edits all over a line, but is a sieve: even one typo spoils every block of about half of all
-lines. Six :mod:`.gapped_blocks` therefore enter the same join, so that normalised lines that are equal or one
-edit apart are always found. Large groups are found nearly whole, since one link connects a line.
-
-Lines with scattered edits often share no block. :mod:`.edit_join` adds every link that is still missing, so the
-groups are those that comparing all pairs of lines would give, at any threshold.
+Lines that are equal or one edit apart are always found, and no pair is linked that fails the exact test. Of other
+pairs, those are missed that keep none of their chosen stretches intact: mostly lines of a few words with several
+edits, and lines with typos in most words. The exhaustive :mod:`.edit_join` finds these too, on request.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,110 +22,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm import documents
-from matchcast.llm.arrays import (
-    digests,
-    from_bytes,
-    offsets_of,
-    positions_in,
-    text_slices,
-    to_bytes,
-    to_lists,
-    translate,
-)
+from matchcast.llm.arrays import digests, from_bytes, offsets_of, positions_in, text_slices, to_bytes, translate
 from matchcast.llm.documents import KEY
-from matchcast.llm.edit_distance import allowed_edits, within_distance
 from matchcast.llm.edit_join import completed_groups
-from matchcast.llm.gapped_blocks import gapped_blocks
-from matchcast.llm.groups import lookup, with_group_totals
-from matchcast.llm.matching import SLICE_ITEMS, matching_groups
+from matchcast.llm.groups import with_group_totals
+from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, sketches
 from matchcast.llm.shared_buckets import shared_buckets
-from matchcast.llm.simhash import LONG_BITS, SHORT_BITS, simhashes
-from matchcast.runtime import materialize
-
-# SimHashes that differ in more bits per block are taken to share a block by chance.
-MAX_BITS_PER_BLOCK = 8
-# Buckets up to this size are screened by Hamming distance before any text is fetched, and larger ones after.
-SCREENED_BUCKET_LINES = 16
+from matchcast.runtime import early_shuffle_cleanup, materialize
 
 _BLANKS = (string.punctuation + string.whitespace).encode()
 _BLANKED = bytes.maketrans(_BLANKS, b" " * len(_BLANKS))
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_LINE_SCHEMA = (
-    "doc_id long, text_hash int, line_no int, node long, length int, "
-    "short array<int>, long array<int>, gapped array<long>"
-)
-_SIMHASH_BLOCKS = np.array([SHORT_BITS, LONG_BITS]) // 32
-# The low byte of a bucket tells which block of which SimHash it stands for, or has this value for a gapped block.
-_GAPPED = 255
-
-
-@dataclass(frozen=True)
-class EditSimilarity:
-    """Normalised lines match if 1 less their edit distance over the longer length reaches ``threshold``."""
-
-    threshold: float
-
-    def sketches(self, items: Sequence[bytes]) -> np.ndarray:
-        """Each line's short and long SimHash and its gapped blocks, side by side. What it does not have is zero."""
-        lines, kinds = pa.array(items, pa.large_string()), []
-        for present, blocks in simhashes(lines):
-            kinds.append(np.zeros((len(items), blocks.shape[1]), np.uint32))
-            kinds[-1][present] = blocks.view(np.uint32)
-        return np.hstack([*kinds, gapped_blocks(lines).astype(np.uint32)])
-
-    def may_match(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether either kind of SimHash is close, or a gapped block is equal."""
-        starts, end = [0, _SIMHASH_BLOCKS[0]], _SIMHASH_BLOCKS.sum()
-        differing = np.bitwise_count(others ^ sketch)
-        distances = np.add.reduceat(differing[:, :end], starts, axis=1, dtype=np.int32)
-        close = (distances <= MAX_BITS_PER_BLOCK * _SIMHASH_BLOCKS) & np.logical_or.reduceat(sketch[:end], starts)
-        return close.any(axis=1) | ~differing[:, end + np.flatnonzero(sketch[end:])].all(axis=1)
-
-    def matches(self, first: bytes, second: bytes) -> bool:
-        """The exact test, on code points."""
-        a, b = first.decode(), second.decode()
-        return within_distance(a, b, allowed_edits(max(len(a), len(b)), self.threshold))
-
-
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = SLICE_ITEMS) -> DataFrame:
+_PLACE = [*KEY, "line_no"]
+# A task looks for repeats among the lines of this many slices of text before it shuffles them.
+_RUN_SLICES = 64
+
+
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, exhaustive: bool = False, part_lines: int = PART_LINES
+) -> DataFrame:
     """Every row without its repeated lines, with their numbers from 0 as ``removed_lines`` and ``n_removed``.
 
     Lines end at line feeds. Normalising lower-cases them, turns digits into 0, and makes runs of ASCII
     punctuation and white space one space; a line of which that leaves nothing is never removed. The first
     occurrence is that with the smallest id, and then the earliest; repeats within a document count too.
-    Null texts and rows without an id are unchanged, and repeated rows all get the same result; see
-    :mod:`.documents`.
+    Null texts and rows without an id are unchanged, repeated rows all get the same result, and an empty table
+    gives no rows; see :mod:`.documents`.
+
+    ``exhaustive`` gives the groups of comparing all pairs of lines, for work that grows with their number squared.
+    ``part_lines`` sizes the tasks and has no effect on the result.
     """
-    rows = documents.annotated(docs, repeated_lines(docs, threshold, slice_items))
+    with early_shuffle_cleanup(docs.sparkSession):
+        repeats = repeated_lines(docs, threshold, exhaustive, part_lines)
+    rows = documents.annotated(docs, repeats)
     text = F.when(F.col("lines").isNotNull(), documents.text_of("row.text"))
     lines = F.coalesce("lines", F.array().cast("array<int>"))
     edited = F.coalesce(F.arrow_udf(_without_lines, "string")(text, "lines"), "row.text")
     return documents.unwrapped(rows, text=edited, removed_lines=lines, n_removed=F.size(lines))
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, slice_items: int = SLICE_ITEMS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, exhaustive: bool = False, part_lines: int = PART_LINES
+) -> DataFrame:
     """The key of each document that has lines to remove, with their sorted numbers as ``lines``."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1.")
-    lines = materialize(documents.texts(docs).mapInArrow(_fingerprint, _LINE_SCHEMA))
-    place = F.struct(*KEY, "line_no")
-    buckets = _candidates(lines)
-
-    involved = materialize(buckets.selectExpr("explode(array(node, pivot)) AS node").distinct())
-    marked = with_group_totals(lines.select("node", *KEY, "line_no"), ["node"], first=F.min(place))
-    marked = materialize(marked.select("node", *KEY, "line_no", (place == F.col("first")).alias("is_first")))
-    firsts = materialize(lookup(marked.where("is_first"), involved, ["node"]).distinct())
-    wanted = firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines"))
-    texts = documents.texts_of(docs, materialize(wanted)).select("text", "lines")
-    items = texts.mapInArrow(_contents, "node long, content binary")
-    groups = matching_groups(buckets, items, EditSimilarity(threshold), slice_items)
-    contents = documents.texts(docs).mapInArrow(_all_contents, "node long, length int, content string")
-    groups = completed_groups(contents, materialize(lines.select("node", "length").distinct()), groups, threshold)
-
-    members = materialize(lookup(marked.where("is_first"), groups, ["node"]))
-    grouped = with_group_totals(members, ["component"], first=F.min(place))
-    near, exact = grouped.where(place != F.col("first")), marked.where("NOT is_first")
-    removed = near.select(*KEY, "line_no").union(exact.select(*KEY, "line_no"))
+    texts = documents.texts(docs)
+    n_lines = texts.selectExpr(r"sum(1 + octet_length(text) - octet_length(replace(text, '\n')))").first()[0] or 0
+    buckets = materialize(shared_buckets(texts.select("text"), _blocks, n_lines * BLOCKS_PER_LINE))
+    marked = materialize(_marked_occurrences(texts, buckets.select("node").distinct()))
+
+    firsts = marked.where("is_first").distinct()
+    wanted = materialize(firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines")))
+    sources = documents.texts_of(docs, wanted).select("text", "lines")
+    groups = linked_groups(buckets, sources.mapInArrow(_contents, "node long, content string"), threshold, part_lines)
+    if exhaustive:
+        everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
+        groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
+
+    place = F.struct(*_PLACE)
+    grouped = with_group_totals(materialize(firsts.join(groups, "node")), ["component"], first=F.min(place))
+    removed = grouped.where(place != F.col("first")).select(_PLACE).union(marked.where("NOT is_first").select(_PLACE))
     return materialize(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
 
 
@@ -146,73 +99,63 @@ def normalised(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim(spaced.view(pa.large_string()), " ")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """The buckets of distinct lines that share a block."""
-    distinct = lines.select("node", "short", "long", "gapped").distinct()
-    sketches = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
-    total = sketches.selectExpr("coalesce(sum(size(short) + size(long) + size(gapped)), 0)").first()[0]
-    entries = materialize(shared_buckets(sketches.drop("node"), _buckets, total))
-    concerned, _ = documents.split_by_ids(sketches.drop("gapped"), entries, "row")
-    # Gapped blocks are too wide to agree by chance, so they need no SimHash to screen them.
-    simhash = f"CASE WHEN bucket & 1 = 0 THEN short WHEN bucket & {_GAPPED} != {_GAPPED} THEN long END AS simhash"
-    entries = materialize(entries.join(concerned, "row").selectExpr("bucket", "node", simhash))
-    shared = materialize(with_group_totals(entries, ["bucket"], size=F.count("*"), pivot=F.min("node")))
-
-    needs_screening = F.expr(f"size <= {SCREENED_BUCKET_LINES} AND simhash IS NOT NULL")
-    mates = F.collect_list(F.struct("node", "simhash")).over(Window.partitionBy("bucket"))
-    differing = "zip_with(simhash, mate.simhash, (a, b) -> bit_count((a ^ b) & 4294967295))"
-    close = f"aggregate({differing}, 0, (total, bits) -> total + bits) <= {MAX_BITS_PER_BLOCK} * size(simhash)"
-    screened = (
-        shared.where(needs_screening)
-        .withColumn("mates", mates)
-        .selectExpr("bucket", "node", f"filter(mates, mate -> {close}).node AS close")
-        .where("size(close) > 1")
-        .selectExpr("bucket", "node", "array_min(close) AS pivot")
-    )
-    return materialize(screened.unionByName(shared.where(~needs_screening).drop("size", "simhash")))
-
-
-def _buckets(sketches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every block, and the position of the line that has it."""
-    buckets, owners = [], []
-    for kind, name in enumerate(("short", "long", "gapped")):
-        blocks, counts = sketches[name].flatten().to_numpy().astype(np.int64), sketches[name].value_lengths().to_numpy()
-        buckets.append(blocks | _GAPPED if name == "gapped" else (blocks << 8) + 2 * positions_in(counts) + kind)
-        owners.append(np.repeat(np.arange(len(sketches)), counts))
-    return np.concatenate(buckets), np.concatenate(owners)
-
-
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        split = pc.split_pattern(batch["text"], "\n")
-        counts, lines = np.diff(split.offsets.to_numpy()), normalised(split.values)
-        filled = pc.binary_length(lines).to_numpy() > 0
-        lines = lines.filter(filled)
-        rows = batch.select(KEY).take(np.repeat(np.arange(len(batch)), counts)[filled])
-        rows = rows.append_column("line_no", pa.array(positions_in(counts)[filled], pa.int32()))
-        rows = rows.append_column("node", pa.array(digests(lines).view(np.int64)))
-        rows = rows.append_column("length", pc.utf8_length(lines).cast(pa.int32()))
-        for name, (present, blocks) in zip(("short", "long"), simhashes(lines)):
-            rows = rows.append_column(name, to_lists(blocks.ravel(), present * blocks.shape[1]))
-        gapped = gapped_blocks(lines)
-        yield rows.append_column("gapped", to_lists(gapped[gapped != 0].view(np.int64), (gapped != 0).sum(axis=1)))
+def _marked_occurrences(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every occurrence of a line but its first, and for the nodes in ``candidates`` the one that ``is_first`` too."""
+    occurrences = texts.mapInArrow(_occurrences, "node long, doc_id long, text_hash int, line_no int, salt long")
+    # A candidate's own row has no place, so it comes last.
+    in_order = Window.partitionBy("node", "salt").orderBy(*map(F.asc_nulls_last, _PLACE))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = (F.col("salt") == 0) & (F.rank().over(in_order) == 1)
+    both = occurrences.unionByName(candidates.selectExpr("node", "0L AS salt"), allowMissingColumns=True)
+    marked = both.select("node", *_PLACE, is_first.alias("is_first"), F.last("doc_id").over(whole).alias("last_id"))
+    return marked.where("doc_id IS NOT NULL AND (last_id IS NULL OR NOT is_first)").drop("last_id")
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of every line. Those that this task knows to be repeats get a ``salt``, which spreads a common line."""
+    places = map(_places, text_slices(batches))
+    while run := list(islice(places, _RUN_SLICES)):
+        distinct = pa.Table.from_batches(run).group_by(["node", *_PLACE], use_threads=False).aggregate([])
+        rows = distinct.sort_by([(name, "ascending") for name in ("node", *_PLACE)])
+        nodes = rows["node"].to_numpy()
+        is_repeat = np.diff(nodes, prepend=nodes[:1] - 1) == 0
+        yield from rows.append_column("salt", pa.array(np.arange(len(rows)) * is_repeat)).to_batches()
+
+
+def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
+    split = pc.split_pattern(batch["text"], "\n")
+    counts, lines = np.diff(split.offsets.to_numpy()), normalised(split.values)
+    rows = batch.select(KEY).take(np.repeat(np.arange(len(batch)), counts))
+    rows = rows.append_column("line_no", pa.array(positions_in(counts), pa.int32()))
+    rows = rows.append_column("node", pa.array(digests(lines).view(np.int64)))
+    return rows.filter(pc.binary_length(lines).to_numpy() > 0)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for lines in map(_distinct_lines, text_slices(batches)):
+        _, blocks = sketches(lines)
+        yield blocks[blocks != 0], np.repeat(digests(lines).view(np.int64), np.count_nonzero(blocks, axis=1))
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         split = pc.split_pattern(batch["text"], "\n")
         lines = normalised(split.values.take(_flat_positions(split, batch["lines"])))
-        yield pa.record_batch({"node": digests(lines).view(np.int64), "content": lines.cast(pa.binary())})
+        yield pa.record_batch({"node": digests(lines).view(np.int64), "content": lines.cast(pa.string())})
 
 
 def _all_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        lines = normalised(pc.split_pattern(batch["text"], "\n").values).unique()
-        lines = lines.filter(pc.binary_length(lines).to_numpy() > 0).cast(pa.string())
+        lines = _distinct_lines(batch).cast(pa.string())
         nodes = digests(lines).view(np.int64)
         yield pa.record_batch({"node": nodes, "length": pc.utf8_length(lines), "content": lines})
 
 
+def _distinct_lines(batch: pa.RecordBatch) -> pa.Array:
+    lines = normalised(pc.split_pattern(batch["text"], "\n").values).unique()
+    return lines.filter(pc.binary_length(lines).to_numpy() > 0)
+
+
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
     split = pc.split_pattern(texts, "\n")
     stays = np.ones(len(split.values), bool)

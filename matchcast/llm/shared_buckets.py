@@ -1,8 +1,8 @@
-"""Finding the few buckets that rows share, among the many that each has alone.
+"""Finding the few buckets that nodes share, among the many that each has alone.
 
-Bucket entries are shuffled in packed lists, at ten bytes each, to shards of bounded size. A bucket that repeats
-within a batch is known to be shared: one of its entries goes to the bucket's shard, to tell those of other
-batches, and all of them go together to a shard drawn for that batch. A crowded bucket thus fills no shard.
+Bucket entries are shuffled in packed lists, at sixteen bytes each, to shards of bounded size. A bucket with several
+nodes in one run of batches is known to be shared: the smallest goes to the bucket's shard, to tell those of other
+runs, and all of them go together to a shard drawn for that run. A crowded bucket thus fills no shard.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +20,52 @@ from pyspark.sql import DataFrame
 from matchcast.llm.arrays import scramble, to_lists
 from matchcast.runtime import task_count
 
-SHARD_ENTRIES = 1 << 18
+SHARD_ENTRIES = 1 << 19
 
-# The entries of one list share all but this many bits of their row numbers.
-_LOW_BITS = 15
-_LIST_SCHEMA = "shard long, high long, lows array<short>, buckets array<long>"
+_RUN_BATCHES = 8
+_LIST_SCHEMA = "shard long, buckets array<long>, nodes array<long>"
 
-# For a batch: all of its 64-bit buckets, and for each the position of the row that has it.
-Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# From a task's rows: batches of 64-bit buckets, and for each bucket the node that has it.
+Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def shared_buckets(rows: DataFrame, entries: Entries, total: int, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
-    """Each distinct ``bucket`` and ``row`` whose bucket occurs more than once among about ``total`` entries.
+    """Every ``bucket`` and ``node``, among about ``total`` entries, whose bucket holds another node too.
 
-    ``rows`` are numbered by the column ``row``, which packs best if its values are consecutive.
+    ``pivot`` is the smallest node that it met there, perhaps itself. A node that went to several shards may have a
+    row from each, so that following pivots always leads to the smallest node of the whole bucket.
     """
-    tasks = task_count(rows.sparkSession)
-    lists = rows.mapInArrow(partial(_deal, entries, max(tasks, math.ceil(total / shard_entries))), _LIST_SCHEMA)
-    return lists.groupBy("shard").applyInArrow(lambda shard: _repeated(shard), "bucket long, row long").distinct()
+    shards = max(task_count(rows.sparkSession), math.ceil(total / shard_entries))
+    lists = rows.mapInArrow(partial(_deal, entries, shards), _LIST_SCHEMA)
+    return lists.groupBy("shard").applyInArrow(lambda shard: _shared(shard), "bucket long, node long, pivot long")
 
 
 def _deal(entries: Entries, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        highs, lows = np.divmod(batch["row"].to_numpy(), 1 << _LOW_BITS)
-        for start, end in pairwise([*np.flatnonzero(np.diff(highs, prepend=highs[:1] - 1)), len(batch)]):
-            buckets, owners = entries(batch.slice(start, end - start))
-            firsts, repeats = _firsts_and_repeats(buckets)
-            salt = batch["row"][start].as_py() + 1
-            shard = np.append(scramble(buckets[firsts]), scramble(buckets[repeats], salt)) % np.uint64(shards)
-            order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
-            sent, shard = np.append(firsts, repeats)[order], shard[order].view(np.int64)
-            edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
-            yield pa.record_batch(
-                {
-                    "shard": shard[edges[:-1]],
-                    "high": np.full(len(edges) - 1, highs[start]),
-                    "lows": to_lists(lows[start:end].astype(np.int16)[owners[sent]], np.diff(edges)),
-                    "buckets": to_lists(buckets[sent], np.diff(edges)),
-                }
-            )
-
-
-def _repeated(shard: pa.Table) -> pa.Table:
-    buckets, lows = (pc.list_flatten(shard[name]).to_numpy() for name in ("buckets", "lows"))
-    highs = np.repeat(shard["high"].to_numpy(), pc.list_value_length(shard["lows"]).to_numpy())
-    _, repeats = _firsts_and_repeats(buckets)
-    return pa.table({"bucket": buckets[repeats], "row": (highs[repeats] << _LOW_BITS) + lows[repeats]})
-
-
-def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct value, and all positions of the values that occur more than once."""
-    order = values.argsort()
-    ordered, fresh = values[order], np.ones(len(values) + 1, bool)
-    fresh[1:-1] = ordered[1:] != ordered[:-1]
-    return order[fresh[:-1]], order[~(fresh[:-1] & fresh[1:])]
+    found = entries(batches)
+    while run := list(islice(found, _RUN_BATCHES)):
+        smallest, shared = _summarise(*map(np.concatenate, zip(*run)))
+        salt = 1 + int(smallest[1].view(np.uint64).sum())
+        shard = np.append(scramble(smallest[0]), scramble(shared[0], salt)) % np.uint64(shards)
+        order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
+        shard = shard[order].view(np.int64)
+        edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+        buckets, nodes = (to_lists(np.append(*both)[order], np.diff(edges)) for both in zip(smallest, shared))
+        yield pa.record_batch({"shard": shard[edges[:-1]], "buckets": buckets, "nodes": nodes})
+
+
+def _shared(shard: pa.Table) -> pa.Table:
+    _, shared = _summarise(*(pc.list_flatten(shard[name]).to_numpy() for name in ("buckets", "nodes")))
+    names = ["bucket", "node", "pivot"]
+    return pa.table(shared, names).group_by(names, use_threads=False).aggregate([])
+
+
+def _summarise(buckets: np.ndarray, nodes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each bucket with its smallest node; and the buckets, nodes and pivots of all entries that are not alone."""
+    order = buckets.argsort()
+    buckets, nodes = buckets[order], nodes[order]
+    starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
+    smallest, sizes = np.minimum.reduceat(nodes, starts), np.diff(starts, append=len(nodes))
+    is_shared = smallest != np.maximum.reduceat(nodes, starts)
+    entries = np.repeat(is_shared, sizes)
+    pivots = np.repeat(smallest[is_shared], sizes[is_shared])
+    return [buckets[starts], smallest], [buckets[entries], nodes[entries], pivots]

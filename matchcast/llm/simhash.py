@@ -1,50 +1,84 @@
 """SimHashes of normalised lines (Charikar, 2002): each bit is the majority vote of the features' hashes.
 
-Two kinds are made. Short lines have too few words to survive a typo, so their features are byte trigrams,
-and they get more bits. Unrelated long lines share many trigrams, so their features are words. The ranges
-overlap, so that lines whose lengths differ by up to a fifth always have a kind in common.
+A line's SimHash is cut into four blocks, so by the pigeonhole principle two that differ in at most three bits
+agree in a block. But every changed word flips bits in all of those blocks. Six more are therefore the SimHashes
+of short stretches of the line, which an edit can spoil only by falling into them. They are the stretches that
+rank lowest by a hash of their own words, so copies choose the same ones wherever their edits have moved them.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from matchcast.llm.arrays import offsets_of, positions_in, scramble, split_words, to_bytes, token_hashes
+from matchcast.llm.arrays import digests, offsets_of, positions_in, scramble, split_words, to_bytes
 
-MAX_SHORT_CHARS = 160
-MIN_LONG_CHARS = 128
-SHORT_BITS = 512
-LONG_BITS = 192
+LINE_BITS = 192
+LINE_BLOCKS = 4
+STRETCHES = 6
+# A stretch is the shortest run of whole words that reaches both sizes.
+STRETCH_BYTES = 24
+STRETCH_WORDS = 3
 
+_SHORT_WORD_BYTES = 4
+_RANK_BITS = 36
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
-def simhashes(lines: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each kind: which of the lines, none of them empty, have it, and their SimHashes as rows of 32-bit blocks."""
-    lengths = pc.utf8_length(lines).to_numpy()
-    short, long = lengths <= MAX_SHORT_CHARS, lengths >= MIN_LONG_CHARS
-    return [
-        (short, vote(*_trigrams(lines.filter(short)), SHORT_BITS)),
-        (long, vote(*_words(lines.filter(long)), LONG_BITS)),
-    ]
-
-
-def _trigrams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the two after it, as far as the line reaches, and each line's number of bytes."""
-    data, bounds = to_bytes(lines)
-    first = data.astype(np.uint64)
-    second = _following(first, bounds)
-    return first << np.uint64(16) | second << np.uint64(8) | _following(second, bounds), np.diff(bounds)
-
+def simhashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For lines, none of them empty: rows of 64-bit words with their SimHashes, and rows of their blocks.
 
-def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One feature per word. Short words are common to all lines, so they count only with the word after them."""
+    A line with too few stretches has zeros in place of their blocks.
+    """
     words, counts = split_words(lines)
-    hashes = token_hashes(words)
-    is_short = pc.binary_length(words).to_numpy() <= 4
-    return hashes + is_short * scramble(_following(hashes, offsets_of(counts))), counts
+    hashes, sizes = _word_hashes(words)
+    word_pairs = hashes + scramble(_following(hashes, offsets_of(counts)))
+    # Short words are common to all lines, so they count only with the word after them.
+    whole = vote(np.where(sizes <= _SHORT_WORD_BYTES, word_pairs, hashes), counts, LINE_BITS)
+    width = LINE_BITS // LINE_BLOCKS // 8
+    cut = np.zeros((len(counts), LINE_BLOCKS, 8), np.uint8)
+    cut[:, :, :width], cut[:, :, -1] = whole.view(np.uint8).reshape(-1, LINE_BLOCKS, width), 1 + np.arange(LINE_BLOCKS)
+    return whole.view(np.uint64), np.hstack([cut.view(np.uint64)[:, :, 0], _stretch_blocks(word_pairs, sizes, counts)])
+
+
+def max_differing_bits(threshold: float) -> int:
+    """How far apart the SimHashes of lines of this edit similarity lie: the mean, plus one standard deviation.
+
+    A changed word spoils its own feature and, half of the time, that of a short word before it.
+    """
+    flips = math.acos(max(0.0, 1 - 1.5 * (1 - threshold))) / math.pi
+    return math.ceil(LINE_BITS * flips + math.sqrt(LINE_BITS * flips * (1 - flips)))
+
+
+def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash and number of bytes. Nearly all fit two integers, once the bytes beyond are shifted out."""
+    data, bounds = to_bytes(words)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    from_each_byte = np.ndarray(len(data) + 8, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
+    head, tail = (from_each_byte[starts + at] << (8 * (at + 8 - sizes).clip(0)).view(np.uint64) for at in (0, 8))
+    hashes, is_long = scramble(head + scramble(tail)), sizes > 16
+    hashes[is_long] = digests(words.filter(is_long))
+    return hashes, sizes
+
+
+def _stretch_blocks(word_pairs: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The SimHashes, voted by their pairs of words, of each line's distinct stretches of lowest rank."""
+    offsets, owners = offsets_of(sizes + 1), np.repeat(np.arange(len(counts)), counts)
+    lasts = np.maximum(offsets.searchsorted(offsets[:-1] + STRETCH_BYTES), np.arange(len(sizes)) + STRETCH_WORDS) - 1
+    starts = np.flatnonzero(lasts < np.repeat(np.cumsum(counts), counts))
+    totals = np.append(np.uint64(0), word_pairs.cumsum())
+    ranks = (totals[lasts[starts]] - totals[starts]) >> np.uint64(64 - _RANK_BITS)
+    starts = starts[np.unique(owners[starts] << _RANK_BITS | ranks.view(np.int64), return_index=True)[1]]
+    places = positions_in(np.bincount(owners[starts]))
+    starts, places = starts[places < STRETCHES], places[places < STRETCHES]
+
+    voters = lasts[starts] - starts
+    votes = vote(word_pairs[np.repeat(starts, voters) + positions_in(voters)], voters, 64)
+    blocks = np.zeros((len(counts), STRETCHES), np.uint64)
+    blocks[owners[starts], places] = votes.view(np.uint64)[:, 0]
+    return blocks
 
 
 def _following(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 
 from matchcast.llm import simhash
 from matchcast.llm.arrays import scramble
-from matchcast.llm.edit_distance import allowed_edits, edit_distance, within_distance
+from matchcast.llm.edit_distance import allowed_edits, edit_distance, edit_distances, within_distance, within_distances
 from matchcast.llm.edit_filter import close_pairs
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.gapped_blocks import gapped_blocks
-from matchcast.llm.line_dedup import MAX_BITS_PER_BLOCK, EditSimilarity, normalised, remove_repeated_lines
+from matchcast.llm.line_dedup import normalised, remove_repeated_lines
+from matchcast.llm.line_links import Lines, linked_groups, sketches
 from matchcast.runtime import small_frame
 from tests.llm.corpus import documents, prose, smallest_linked
 
@@ -43,6 +44,17 @@ def test_edit_distance_equals_the_textbook_one(a, b, shared):
     assert within_distance(a, b, distance) and not within_distance(a, b, distance - 1)
 
 
+@pytest.mark.parametrize("alphabet", ["ab ", [chr(0x4E00 + number) for number in range(5000)]])
+def test_many_pairs_at_once_get_the_same_distances(alphabet):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(alphabet, k=length)) for length in range(260)]
+    pairs = [(text, "".join(draw.choice([char] * 6 + ["", char * 2, "a"]) for char in text)) for text in texts]
+    pairs += [(text, draw.choice(texts)) for text in texts]
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert list(edit_distances(pairs)) == list(distances)
+    assert within_distances(pairs, distances).all() and not within_distances(pairs, distances - 1).any()
+
+
 def test_normalising():
     lines = ["  Hello,\tWÖRLD!! 2024-03-01\r", "", "---", " a", "你好ok"]
     assert normalised(pa.array(lines)).to_pylist() == ["hello wörld 0000 00 00", "", "", "a", "你 好 ok"]
@@ -68,22 +80,38 @@ def test_every_pair_that_shares_a_block_is_linked_and_only_similar_ones(spark):
         for (a, first), (b, second) in combinations(enumerate(lines), 2)
         if set(first.split()) & set(second.split()) and 5 * edit_distance(first, second) <= max(len(first), len(second))
     }
-    sure = set()
-    for present, blocks in simhash.simhashes(pa.array(lines)):
-        for (a, first), (b, second) in combinations(zip(np.flatnonzero(present), blocks.view(np.uint32)), 2):
-            if (first == second).any() and np.bitwise_count(first ^ second).mean() <= MAX_BITS_PER_BLOCK:
-                sure.add((a, b))
+    hashes, blocks = simhash.simhashes(pa.array(lines))
+    sure = {
+        (a, b)
+        for a, b in combinations(range(len(lines)), 2)
+        if set(blocks[a]) & set(blocks[b]) - {0}
+        and np.bitwise_count(hashes[a] ^ hashes[b]).sum() <= simhash.max_differing_bits(0.8)
+    }
     at_least, at_most = (
         {line for line, first in smallest_linked(range(len(lines)), links).items() if line != first}
         for links in (sure & similar, similar)
     )
 
     rows = [(first // 5, "\n".join(lines[first : first + 5])) for first in range(0, len(lines), 5)]
-    found = remove_repeated_lines(documents(spark, rows), slice_items=4).collect()
+    found = remove_repeated_lines(documents(spark, rows), part_lines=4).collect()
     assert at_least <= {5 * row.doc_id + number for row in found for number in row.removed_lines} <= at_most
     assert sure - similar and len(at_least) > 0.7 * len(at_most)
 
 
+def test_tiles_alone_find_every_match_of_crowded_buckets(spark):
+    # All lines end alike. The first 60 are one group, and the others are linked in twos at most.
+    draw, ending = random.Random(8), prose(0, 20)
+    lines = [f"{with_typo(draw, prose(seed, 20))} {ending}" for seed in [1] * 60 + [*range(2, 30), *range(2, 20)]]
+    lines = sorted(set(lines))
+    _, blocks = sketches(pa.array(lines))
+    entries = [(int(block), node, node) for node, own in enumerate(blocks) for block in set(own) - {0}]
+    buckets = small_frame(spark, entries, "bucket long, node long, pivot long")
+    contents = small_frame(spark, enumerate(lines), "node long, content string")
+    found = dict(linked_groups(buckets, contents, 0.8, part_lines=7).collect())
+    expected = groups_of_all_pairs(lines, 0.8)
+    assert {node: found.get(node, node) for node in expected} == expected and len(set(expected.values())) == 29
+
+
 def single_edits(line):
     for at in range(len(line) + 1):
         yield from (line[:at] + "語" + line[at:], line[:at] + "語" + line[at + 1 :], line[:at] + line[at + 1 :])
@@ -106,9 +134,8 @@ def test_lines_that_differ_in_more_than_a_fifth_share_no_gapped_block():
 
 def test_tiles_verify_a_single_edit_even_if_it_changes_the_whole_simhash():
     word, unrelated = (prose(seed, 60).replace(" ", "") for seed in (1, 2))
-    similarity = EditSimilarity(0.8)
-    sketches = similarity.sketches([line.encode() for line in (word, word[:70] + word[71:], unrelated)])
-    assert list(similarity.may_match(sketches[0], sketches[1:])) == [True, False]
+    lines = Lines(pa.array([word, word[:70] + word[71:], unrelated[: len(word)]]), 0.8)
+    assert list(lines.plausible(np.array([0, 0]), np.array([1, 2]))[1]) == [1]
 
 
 def test_every_isolated_typo_is_removed(spark):
@@ -144,14 +171,24 @@ def groups_of_all_pairs(lines, threshold):
     return smallest_linked(range(len(lines)), links)
 
 
-def test_lines_with_scattered_edits_go_exactly_as_by_comparing_all_pairs(spark):
+def test_nine_in_ten_lines_with_words_changed_all_over_are_found(spark):
+    # The lines and their corrupted copies are made up for the test.
+    draw, bases = random.Random(6), [prose(seed, 12 + seed % 90) for seed in range(600)]
+    copies = [with_other_words(draw, base, draw.uniform(0.03, 0.25)) for base in bases]
+    due = {at for at, pair in enumerate(zip(bases, copies)) if 5 * edit_distance(*pair) <= max(map(len, pair))}
+    docs = documents(spark, [(1, "\n".join(bases)), (2, "\n".join(copies))])
+    removed = {row.doc_id: set(row.removed_lines) for row in remove_repeated_lines(docs).collect()}
+    assert not removed[1] and removed[2] <= due and 0.9 * len(due) < len(removed[2]) and 400 < len(due) < 600
+
+
+def test_the_exhaustive_search_equals_comparing_all_pairs(spark):
     # The lines and their corrupted copies are made up for the test.
     draw, bases = random.Random(4), [prose(seed, 8 + seed) for seed in range(60)]
     lines = bases + [with_other_words(draw, base, draw.uniform(0.1, 0.25)) for base in bases[::2]]
     lines += [draw.choice(list(with_spread_edits(base, len(base) // 5))) for base in bases[1::2]]
     groups = groups_of_all_pairs(normalised(pa.array(lines)).to_pylist(), 0.8)
     expected = {line for line, first in groups.items() if line != first}
-    found = remove_repeated_lines(documents(spark, enumerate(lines))).collect()
+    found = remove_repeated_lines(documents(spark, enumerate(lines)), exhaustive=True).collect()
     assert {row.doc_id for row in found if row.n_removed} == expected and 45 < len(expected) < 60
 
 

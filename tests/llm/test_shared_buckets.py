@@ -1,23 +1,30 @@
 """The search for shared buckets against a plain count."""
 
 import random
-from collections import Counter
+from collections import defaultdict
 
 from matchcast.llm.shared_buckets import shared_buckets
 from matchcast.runtime import small_frame
 
 
-def test_exactly_the_entries_of_repeated_buckets_are_returned(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+def test_exactly_the_entries_of_shared_buckets_are_returned(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     draw = random.Random(1)
-    numbers = [*range(32_500, 33_000), *range(2**33, 2**33 + 100)]
-    rows = [(row, [*draw.sample(range(-2000, 2000), row % 4), *[2**62] * (row % 3 == 0)]) for row in numbers]
-    counts = Counter(bucket for _, buckets in rows for bucket in buckets)
+    nodes = [*range(-250, 250), *range(2**62, 2**62 + 100)]
+    rows = [(node, [*draw.sample(range(-2000, 2000), node % 4), *[2**62] * (node % 3 == 0)]) for node in nodes]
+    members = defaultdict(set)
+    for node, buckets in rows:
+        for bucket in buckets:
+            members[bucket].add(node)
 
-    def entries(batch):
-        buckets = batch["buckets"]
-        return buckets.flatten().to_numpy(), buckets.value_parent_indices().to_numpy()
+    def entries(batches):
+        for batch in batches:
+            buckets = batch["buckets"]
+            yield buckets.flatten().to_numpy(), batch["node"].take(buckets.value_parent_indices()).to_numpy()
 
-    table = small_frame(spark, [*rows, (7, [])], "row long, buckets array<long>")
-    found = shared_buckets(table, entries, counts.total(), shard_entries=40).collect()
-    assert sorted(found) == sorted((bucket, row) for row, buckets in rows for bucket in buckets if counts[bucket] > 1)
+    table = small_frame(spark, [*rows, (7000, []), *rows[:90]], "node long, buckets array<long>")
+    found = shared_buckets(table, entries, 1200, shard_entries=40).collect()
+    pivots = {(bucket, node): pivot for bucket, node, pivot in sorted(found, reverse=True)}
+    assert pivots.keys() == {(bucket, node) for bucket, own in members.items() if len(own) > 1 for node in own}
+    for (bucket, node), pivot in pivots.items():
+        assert pivot in members[bucket] and (pivot < node or node == min(members[bucket]))
