@@ -1 +1 @@
-"""Reading and writing: Parquet tables, delivered CSV files, published outputs and versioned tables."""
+"""Reading and writing: Parquet tables, delivered CSV files, published outputs and tables that change."""

@@ -44,6 +44,19 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isFile())
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders directly in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing ones above it."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that is not in use."""
     system, origin = _locate(spark, source)

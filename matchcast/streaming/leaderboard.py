@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchcast.functions import named
 from matchcast.operators.games import canonical_matchups
 from matchcast.operators.metrics import scored_forecasts
-from matchcast.sources.versioned import VersionedTable
+from matchcast.sources.season_folders import SeasonTable
 from matchcast.streaming.live_table import LiveTable
 
 SCHEMA = (
@@ -27,7 +27,7 @@ class LiveLeaderboard(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame):
         super().__init__(spark, folder)
         self.forecasts = forecasts
-        self.leaderboard = VersionedTable(spark, f"{folder}/leaderboard", SCHEMA)
+        self.leaderboard = SeasonTable(spark, f"{folder}/leaderboard", SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         days = scored_forecasts(self.forecasts, canonical_matchups(stream)).groupBy("model_name", "season", "day_num")
@@ -41,7 +41,7 @@ class LiveLeaderboard(LiveTable):
             f"sum(games) OVER ({so_far}) AS games_to_date",
             f"sum(squared_error) OVER ({so_far}) / sum(games) OVER ({so_far}) AS brier_to_date",
         )
-        self.leaderboard.replace(to_date.selectExpr("*", f"row_number() OVER ({that_day}) AS place"), batch_id)
+        self.leaderboard.replace(to_date.selectExpr("*", f"row_number() OVER ({that_day}) AS place"))
 
     def read(self) -> DataFrame:
         return self.leaderboard.read()

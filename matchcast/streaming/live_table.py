@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matchcast.runtime import default_settings
+
 # Used for whatever the session leaves unset. Counting the keys would cost an extra lookup for every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,14 +52,8 @@ class LiveTable(ABC):
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query takes a copy of the settings when it starts, so the session gets its own back at once.
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, STATE_SETTINGS[name])
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input so far and return the table."""

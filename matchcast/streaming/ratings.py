@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.operators.elo import daily_ratings
 from matchcast.operators.games import LEAGUE_SEASON, TEAM_SEASON, league_seasons, seasons_of
 from matchcast.operators.skew import join_summary
 from matchcast.runtime import materialize
-from matchcast.sources.versioned import KeyedTable, VersionedTable
+from matchcast.sources.season_folders import BatchArchive, SeasonTable
 from matchcast.streaming.live_table import LiveTable
 
 GAMES_SCHEMA = "league_id bigint, season int, day_num int, w_team_id bigint, l_team_id bigint, w_score int, l_score int"
@@ -29,21 +28,19 @@ class LiveRatings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.games = VersionedTable(spark, f"{folder}/games", GAMES_SCHEMA, partition_by=["season"])
-        self.days = KeyedTable(spark, f"{folder}/days", RATINGS_SCHEMA, _TEAM_DAY, partition_by=["season"])
-        self.ratings = KeyedTable(spark, f"{folder}/ratings", RATINGS_SCHEMA, TEAM_SEASON)
+        self.games = BatchArchive(spark, f"{folder}/games", GAMES_SCHEMA)
+        self.days = SeasonTable(spark, f"{folder}/days", RATINGS_SCHEMA)
+        self.ratings = SeasonTable(spark, f"{folder}/ratings", RATINGS_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.games.append(batch, batch_id)
+        self.games.add(batch, batch_id)
         touched = materialize(batch.groupBy(*LEAGUE_SEASON).agg(*named(first_new_day="min(day_num)")))
-        in_years = F.col("season").isin(seasons_of(touched))
-        games, days = (
-            join_summary(table.read().where(in_years), touched, LEAGUE_SEASON) for table in (self.games, self.days)
-        )
+        seasons = seasons_of(touched)
+        games, days = (join_summary(table.read(seasons), touched, LEAGUE_SEASON) for table in (self.games, self.days))
         before = materialize(_last_day(days.where("last_day_num < first_new_day")))
         replayed = materialize(daily_ratings(league_seasons(games.where("day_num >= first_new_day")), before))
-        self.days.upsert(replayed, batch_id)
-        self.ratings.upsert(_last_day(replayed), batch_id)
+        self.days.upsert(replayed, _TEAM_DAY)
+        self.ratings.upsert(_last_day(replayed), TEAM_SEASON)
 
     def read(self) -> DataFrame:
         return self.ratings.read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchcast.functions import named
 from matchcast.operators.games import GAME_ORDER, LEAGUE_SEASON, TEAM_SEASON, both_sides, with_points
 from matchcast.operators.records import record_totals
-from matchcast.sources.versioned import KeyedTable
+from matchcast.sources.season_folders import SeasonTable
 from matchcast.streaming.live_table import LiveTable
 
 # Reports that agree in these are one game.
@@ -23,13 +23,13 @@ SCHEMA = (
 
 
 class LiveStandings(LiveTable):
-    """Each team's season totals over distinct games. A batch costs only as much as the reports in it."""
+    """Each team's season totals over distinct games. A batch reads no earlier report again."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.standings = KeyedTable(spark, f"{folder}/standings", SCHEMA, TEAM_SEASON)
+        self.standings = SeasonTable(spark, f"{folder}/standings", SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # Only a game's first report counts towards the totals, but every copy can move the time of the last report.
@@ -40,7 +40,7 @@ class LiveStandings(LiveTable):
         return sides.groupBy(*TEAM_SEASON).agg(*totals).selectExpr("*", "wins / games AS win_pct")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.standings.upsert(batch, batch_id)
+        self.standings.upsert(batch, TEAM_SEASON)
 
     def read(self) -> DataFrame:
         return self.standings.read()

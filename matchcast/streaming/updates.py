@@ -17,7 +17,7 @@ class LiveUpdates(LiveTable):
         self.log = UpdateLog(spark, folder)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.record(batch, batch_id)
+        self.log.record(batch)
 
     def read(self) -> DataFrame:
         return self.log.decisions.read().selectExpr(

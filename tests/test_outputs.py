@@ -1,4 +1,4 @@
-"""Published files and versioned tables: round trips, reruns and failures halfway."""
+"""Published files and tables that change: round trips, reruns and failures halfway."""
 
 import json
 from types import SimpleNamespace
@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchcast.plans import blending, submissions
-from matchcast.runtime import output_folder, shared_folder
+from matchcast.runtime import output_folder, shared_folder, small_frame
 from matchcast.sources import sinks
-from matchcast.sources.versioned import KeyedTable, VersionedTable
+from matchcast.sources.season_folders import BatchArchive, SeasonTable
 from tests.tables import arrow_table, csv_rows, game, stored, to_pandas, write_tables
 
 
@@ -47,40 +47,37 @@ def test_a_failed_rerun_leaves_the_output_whole(spark, tmp_path):
     assert len(csv_rows(tmp_path / "table")) == 3
 
 
-def test_a_stopped_write_of_a_version_is_invisible(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    assert not table.exists() and ids(table.read()) == []
-    table.append(spark.range(2))
-    with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(failing(spark))
-    assert ids(table.read()) == [0, 1]
-    table.replace(spark.range(7, 9))
-    assert ids(table.read()) == [7, 8] and ids(table.read_version(0)) == [0, 1]
-
-
-def test_writing_a_version_again_adds_no_row_twice(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
-    for version in (0, 1, 1):
-        table.append(spark.range(version, version + 1), version)
-    assert ids(table.read()) == [0, 1]
+def in_seasons(rows):
+    return rows.selectExpr("id", "int(2020 + id % 2) AS season")
 
 
-def test_a_compacting_version_can_be_written_again(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint", compact_every=2)
-    for version in (0, 1, 2, 2):
-        table.append(spark.range(version, version + 1), version)
-    assert ids(table.read()) == [0, 1, 2]
-    assert all("version=2" in path for path in table.read().inputFiles())
-
-
-def test_upserts_deletes_and_compaction(spark, tmp_path):
-    schema = "id bigint, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], deleted_when="value = 0", compact_every=2)
-    expected = {}
-    for changes in [{1: 10, 2: 20}, {2: 0, 3: 30}, {1: 11}, {2: 22}, {3: 0}]:
-        table.upsert(spark.createDataFrame(changes.items(), schema))
+def test_a_stopped_write_of_a_table_is_invisible(spark, tmp_path):
+    table = SeasonTable(spark, str(tmp_path), "id bigint, season int")
+    assert not table.exists() and ids(table.read()) == []
+    table.replace(in_seasons(spark.range(2)))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.replace(in_seasons(failing(spark)), [2020, 2021])
+    earlier = table.read()
+    assert ids(earlier) == [0, 1]
+    table.replace(in_seasons(spark.range(7, 8)))
+    assert ids(table.read()) == [0, 7] and ids(earlier) == [0, 1]
+    assert ids(spark.read.parquet(*table.superseded())) == [1]
+
+
+def test_storing_a_batch_again_adds_no_row_twice(spark, tmp_path):
+    for batch_id in (0, 1, 2, 2):
+        archive = BatchArchive(spark, str(tmp_path), "id bigint, season int")
+        archive.add(in_seasons(spark.range(batch_id, batch_id + 1)), batch_id)
+    assert ids(archive.read()) == [0, 1, 2] and ids(archive.read([2020])) == [0, 2]
+
+
+def test_upserts_and_deletes_are_merged_when_they_are_written(spark, tmp_path):
+    table, expected = SeasonTable(spark, str(tmp_path), "id bigint, value bigint, season int"), {}
+    for changes in [{1: 10, 2: 20, 4: 0}, {2: 0, 3: 30}, {1: 11}, {2: 22}, {3: 0}]:
+        rows = small_frame(spark, [(key, value, 2020 + key % 2) for key, value in changes.items()], table.schema)
+        table.upsert(rows, ["id"], deleted_when="value = 0")
         expected = {key: value for key, value in {**expected, **changes}.items() if value}
-        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert sorted(spark.read.parquet(*table.read().inputFiles()).collect()) == sorted(expected.items())
 
 
 def test_outputs_default_to_new_folders_in_the_shared_one(spark):
