@@ -87,6 +87,8 @@ def neighbours(words: DataFrame) -> DataFrame:
 
 def _rotations(words: DataFrame) -> DataFrame:
     """Each rotation under its two prefixes: itself, as a head, and itself without its last letter."""
+    is_long = F.length("word") > MAX_SPELT_LETTERS
+    has_long = not words.where(is_long).isEmpty()
     words = words.select("word", "rank").repartition(task_count(words.sparkSession), "rank")
     turned = (
         words.where(f"length(word) <= {MAX_SPELT_LETTERS + 1}")
@@ -101,7 +103,7 @@ def _rotations(words: DataFrame) -> DataFrame:
         "skipped = 0 AS is_head",
         "skipped = 1 AND (turn = 1 OR substr(word, turn, 1) != substr(word, turn - 1, 1)) AS opens_run",
     )
-    return spelt.unionByName(words.where(f"length(word) > {MAX_SPELT_LETTERS}").mapInArrow(_digested, _ENTRY_SCHEMA))
+    return spelt.unionByName(words.where(is_long).mapInArrow(_digested, _ENTRY_SCHEMA)) if has_long else spelt
 
 
 def _digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
