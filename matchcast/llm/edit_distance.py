@@ -11,7 +11,7 @@ _ANCHOR_CHARS = 16
 # Pairs are computed side by side if they are many and not very long. Their state should fit the processor's cache.
 _MIN_BATCH_PAIRS = 24
 _MAX_BATCHED_CHARS = 4096
-_BATCH_CHARS = 1 << 18
+_BATCH_CHARS = 1 << 19
 
 
 def allowed_edits(length: int, threshold: float) -> int:
@@ -58,17 +58,18 @@ def within_distances(pairs: Sequence[tuple[str, str]], limits: np.ndarray) -> np
         chosen = waiting[: 1 + _BATCH_CHARS // max(longest, 64)]
         chosen = chosen[3 * lengths[chosen] + 64 >= 2 * longest]
         if len(chosen) >= _MIN_BATCH_PAIRS and longest <= _MAX_BATCHED_CHARS:
-            within[chosen] = edit_distances([pairs[at] for at in chosen]) <= limits[chosen]
+            within[chosen] = edit_distances([pairs[at] for at in chosen], int(limits[chosen].max())) <= limits[chosen]
         else:
             within[chosen] = [within_distance(*pairs[at], int(limits[at])) for at in chosen]
         waiting = waiting[len(chosen) :]
     return within
 
 
-def edit_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+def edit_distances(pairs: Sequence[tuple[str, str]], limit: int | None = None) -> np.ndarray:
     """:func:`edit_distance` for one or more pairs side by side, on a matrix of 64-bit words with a column per pair.
 
     Each row of words runs one character behind the row above, so all rows advance at once and get their carries.
+    With a ``limit``, a row runs only near the diagonal (Ukkonen, 1985), and distances beyond it may be overstated.
     """
     shorts, longs = zip(*(sorted(pair, key=len) for pair in pairs))
     steps = max(1, *map(len, longs))
@@ -77,8 +78,9 @@ def edit_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
     cells = 64 * np.arange(words * len(pairs)).reshape(words, -1)
     falls, grew_above, shrank_above = np.zeros((3, words + 1, len(pairs)), np.uint64)
     rises, grew_above[0] = ~falls, 1
+    reach = 2 + (steps if limit is None else max(0, limit))
     for step in range(steps + words - 1):
-        first, end = max(0, step - steps + 1), min(words, step + 1)
+        first, end = max(0, step - steps + 1, (step - reach) // 65), min(words, step + 1, (step + reach // 2) // 65 + 1)
         rows, below = slice(first, end), slice(first + 1, end + 1)
         chars = slice(steps - 1 - step + first, steps - 1 - step + end)
         equal = reduce(np.bitwise_and, [table.take(cells[rows] + digits[chars]) for table, digits in lookups])
@@ -87,6 +89,7 @@ def edit_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
         grew, shrank = falling | ~(across | rising), rising & across
         growing, shrinking = grew << 1 | grew_above[rows], shrank << 1 | shrank_above[rows]
         grew_above[below], shrank_above[below] = grew >> 63, shrank >> 63
+        grew_above[first], shrank_above[first] = 1, 0
         rises[rows], falls[rows] = shrinking | ~(down | growing), growing & down
     # The same padding after both strings changes no distance. The shorter one's further padding is shifted out.
     heights = steps - np.array([len(long) - len(short) for short, long in zip(shorts, longs)])

@@ -26,7 +26,7 @@ from matchcast.llm.arrays import digests, from_bytes, offsets_of, positions_in,
 from matchcast.llm.documents import KEY
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.groups import with_group_totals
-from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, sketches
+from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, packed_sketches, sketches
 from matchcast.llm.shared_buckets import shared_buckets
 from matchcast.runtime import early_shuffle_cleanup, materialize
 
@@ -75,7 +75,8 @@ def repeated_lines(
     firsts = marked.where("is_first").distinct()
     wanted = materialize(firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines")))
     sources = documents.texts_of(docs, wanted).select("text", "lines")
-    groups = linked_groups(buckets, sources.mapInArrow(_contents, "node long, content string"), threshold, part_lines)
+    contents = sources.mapInArrow(_contents, "node long, content string, sketch binary")
+    groups = linked_groups(buckets, contents, threshold, part_lines)
     if exhaustive:
         everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
         groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
@@ -141,7 +142,8 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         split = pc.split_pattern(batch["text"], "\n")
         lines = normalised(split.values.take(_flat_positions(split, batch["lines"])))
-        yield pa.record_batch({"node": digests(lines).view(np.int64), "content": lines.cast(pa.string())})
+        nodes = digests(lines).view(np.int64)
+        yield pa.record_batch({"node": nodes, "content": lines.cast(pa.string()), "sketch": packed_sketches(lines)})
 
 
 def _all_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

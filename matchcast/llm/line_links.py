@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import named
 from matchcast.llm import gapped_blocks, simhash
-from matchcast.llm.arrays import positions_in
+from matchcast.llm.arrays import from_bytes, positions_in, to_bytes
 from matchcast.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from matchcast.llm.edit_distance import allowed_edits, within_distances
 from matchcast.llm.groups import lookup
@@ -33,8 +34,10 @@ PART_LINES = 512
 
 # In sizing parts and tasks, a longer line counts as several.
 _LINE_BYTES = 1024
-_TASK_LINES = 8192
+_TASK_LINES = 16384
 _PAIRS_AT_ONCE = 1 << 17
+# Few pairs pass the screen, and verifying costs least when there are many.
+_POOLED_BATCHES = 16
 _TILE = ["bucket", "low", "high"]
 
 
@@ -44,25 +47,30 @@ def sketches(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.hstack([gapped_blocks.gapped_blocks(lines), blocks]).view(np.int64)
 
 
+def packed_sketches(lines: pa.Array) -> pa.Array:
+    """Both :func:`sketches` of each line as one binary value, which travels with the line."""
+    rows = np.hstack([part.view(np.int64) for part in sketches(lines)])
+    return from_bytes(rows.tobytes(), 8 * rows.shape[1] * np.arange(len(rows) + 1)).cast(pa.binary())
+
+
 class Lines:
-    """Normalised lines, with tests on the pairs that two arrays of positions name."""
+    """One or more normalised lines and their packed sketches, with tests on pairs given as two arrays of positions."""
 
-    def __init__(self, contents: pa.Array, threshold: float):
-        coded = contents.dictionary_encode()
-        numbers = coded.indices.to_numpy()
-        self.hashes, self.blocks = (rows[numbers] for rows in sketches(coded.dictionary))
-        self.texts = coded.dictionary.to_numpy(zero_copy_only=False)[numbers]
+    def __init__(self, contents: pa.Array, packed: pa.Array, threshold: float):
+        rows = to_bytes(packed)[0].view(np.int64).reshape(len(packed), -1)
+        hashes, self.blocks = np.hsplit(rows, [simhash.LINE_BITS // 64])
+        self.hashes, self.max_bits = hashes.T.astype(np.uint64, order="C"), simhash.max_differing_bits(threshold)
+        self.texts = contents.to_numpy(zero_copy_only=False)
         self.lengths = np.array([len(text) for text in self.texts])
         self.limits = np.array([allowed_edits(len(text), threshold) for text in self.texts])
-        self.max_bits = simhash.max_differing_bits(threshold)
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of fitting lengths whose SimHashes are close, or that agree in a gapped block."""
         fits = abs(self.lengths[a] - self.lengths[b]) <= np.maximum(self.limits[a], self.limits[b])
         a, b, gapped = a[fits], b[fits], self.blocks[:, : 2 * gapped_blocks.BLOCKS]
-        close = np.bitwise_count(self.hashes[a] ^ self.hashes[b]).sum(axis=1) <= self.max_bits
-        own = gapped[a]
-        close |= ((own == gapped[b]) & (own != 0)).any(axis=1)
+        close = sum(np.bitwise_count(words[a] ^ words[b]).astype(int) for words in self.hashes) <= self.max_bits
+        own = gapped[a[~close]]
+        close[~close] = ((own == gapped[b[~close]]) & (own != 0)).any(axis=1)
         return a[close], b[close]
 
     def first_meeting_in(self, a: np.ndarray, b: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +91,13 @@ def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, par
     """Every ``node`` that matches another in one of its buckets, with the smallest it reaches as ``component``.
 
     ``buckets`` is a stored result of :func:`.shared_buckets.shared_buckets`, and ``contents`` has one row for each
-    of its nodes, with the normalised line as ``content``.
+    of its nodes, with the normalised line as ``content`` and its packed ``sketch``.
     """
     pivots = named(anchor="min(pivot)", drawn="min_by(pivot, if(pivot != node, xxhash64(node, pivot), NULL))")
     items = materialize(contents.join(buckets.groupBy("node").agg(*pivots), "node"))
-    tries = items.selectExpr("node", "content", "explode(array_distinct(array(anchor, drawn))) AS pivot")
-    pairs = lookup(tries.where("pivot != node"), items.selectExpr("node AS pivot", "content AS other"), ["pivot"])
+    tries = items.selectExpr("node", "content", "sketch", "explode(array_distinct(array(anchor, drawn))) AS pivot")
+    others = items.selectExpr("node AS pivot", "content AS other_content", "sketch AS other_sketch")
+    pairs = lookup(tries.where("pivot != node"), others, ["pivot"])
     groups = connected_components(pairs.mapInArrow(partial(_link_pivots, threshold), LINK_SCHEMA))
 
     loads = items.select("node", *named(load=f"ceil(octet_length(content) / {_LINE_BYTES})"))
@@ -97,7 +106,7 @@ def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, par
     if not load:
         return groups
     tasks = max(task_count(buckets.sparkSession), math.ceil(load / _TASK_LINES))
-    tiles = members.join(items.select("node", "content"), "node").repartition(tasks, *_TILE)
+    tiles = members.join(items.select("node", "content", "sketch"), "node").repartition(tasks, *_TILE)
     links = tiles.mapInArrow(partial(_link_tiles, threshold), LINK_SCHEMA)
     return connected_components(links.union(groups.select("node", "component")))
 
@@ -124,7 +133,8 @@ def _open_tiles(labelled: DataFrame, part_lines: int) -> tuple[DataFrame, int |
 
 def _link_pivots(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, rows = Lines(pa.concat_arrays([batch["content"], batch["other"]]), threshold), np.arange(len(batch))
+        both = [pa.concat_arrays([batch[name], batch[f"other_{name}"]]) for name in ("content", "sketch")]
+        lines, rows = Lines(*both, threshold), np.arange(len(batch))
         linked, _ = lines.matching(*lines.plausible(rows, rows + len(batch)))
         yield pa.record_batch({"a": batch["pivot"], "b": batch["node"]}).take(linked)
 
@@ -134,12 +144,18 @@ def _link_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator
     if not (batches := list(batches)):
         return
     rows = pa.concat_batches(batches).sort_by([(name, "ascending") for name in (*_TILE, "part")])
-    lines, nodes, buckets = Lines(rows["content"], threshold), rows["node"].to_numpy(), rows["bucket"].to_numpy()
+    lines = Lines(rows["content"], rows["sketch"], threshold)
+    nodes, buckets = rows["node"].to_numpy(), rows["bucket"].to_numpy()
     labels = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
-    for a, b in _pairs_of_tiles(rows):
+
+    def screened(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         apart = labels[a] != labels[b]
         a, b = lines.plausible(a[apart], b[apart])
-        a, b = lines.first_meeting_in(a, b, buckets[a])
+        return lines.first_meeting_in(a, b, buckets[a])
+
+    candidates = starmap(screened, _pairs_of_tiles(rows))
+    while run := list(islice(candidates, _POOLED_BATCHES)):
+        a, b = map(np.concatenate, zip(*run))
         # Each group tries a few of its pairs first, since one match makes most of the others needless.
         tries = 4
         while len(a):

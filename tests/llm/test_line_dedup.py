@@ -16,7 +16,7 @@ from matchcast.llm.edit_filter import close_pairs
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.line_dedup import normalised, remove_repeated_lines
-from matchcast.llm.line_links import Lines, linked_groups, sketches
+from matchcast.llm.line_links import Lines, linked_groups, packed_sketches, sketches
 from matchcast.runtime import small_frame
 from tests.llm.corpus import documents, prose, smallest_linked
 
@@ -49,9 +49,12 @@ def test_many_pairs_at_once_get_the_same_distances(alphabet):
     draw = random.Random(7)
     texts = ["".join(draw.choices(alphabet, k=length)) for length in range(260)]
     pairs = [(text, "".join(draw.choice([char] * 6 + ["", char * 2, "a"]) for char in text)) for text in texts]
-    pairs += [(text, draw.choice(texts)) for text in texts]
+    pairs += [(text, other) for text in texts for other in (draw.choice(texts), text[40:], text[20:] + "x" * 20)]
+    pairs += [pair[::-1] for pair in pairs[-90:]]
     distances = np.array([edit_distance(*pair) for pair in pairs])
     assert list(edit_distances(pairs)) == list(distances)
+    for limit in (0, 9, 40):
+        assert list(edit_distances(pairs, limit).clip(max=limit + 1)) == list(distances.clip(max=limit + 1))
     assert within_distances(pairs, distances).all() and not within_distances(pairs, distances - 1).any()
 
 
@@ -106,7 +109,8 @@ def test_tiles_alone_find_every_match_of_crowded_buckets(spark):
     _, blocks = sketches(pa.array(lines))
     entries = [(int(block), node, node) for node, own in enumerate(blocks) for block in set(own) - {0}]
     buckets = small_frame(spark, entries, "bucket long, node long, pivot long")
-    contents = small_frame(spark, enumerate(lines), "node long, content string")
+    rows = zip(range(len(lines)), lines, packed_sketches(pa.array(lines)).to_pylist())
+    contents = small_frame(spark, rows, "node long, content string, sketch binary")
     found = dict(linked_groups(buckets, contents, 0.8, part_lines=7).collect())
     expected = groups_of_all_pairs(lines, 0.8)
     assert {node: found.get(node, node) for node in expected} == expected and len(set(expected.values())) == 29
@@ -134,7 +138,8 @@ def test_lines_that_differ_in_more_than_a_fifth_share_no_gapped_block():
 
 def test_tiles_verify_a_single_edit_even_if_it_changes_the_whole_simhash():
     word, unrelated = (prose(seed, 60).replace(" ", "") for seed in (1, 2))
-    lines = Lines(pa.array([word, word[:70] + word[71:], unrelated[: len(word)]]), 0.8)
+    contents = pa.array([word, word[:70] + word[71:], unrelated[: len(word)]])
+    lines = Lines(contents, packed_sketches(contents), 0.8)
     assert list(lines.plausible(np.array([0, 0]), np.array([1, 2]))[1]) == [1]
 
 
