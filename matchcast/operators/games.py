@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.skew import Groups, join_summary
+from matchcast.operators.skew import Groups, fetch_if_small
 
 LEAGUE_SEASON = ["league_id", "season"]
 TEAM_SEASON = [*LEAGUE_SEASON, "team_id"]
@@ -78,8 +78,12 @@ def seasons_of(rows: DataFrame) -> list[int]:
 
 def in_league_seasons(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of the league seasons that occur in ``wanted``. The years are literals, so scans can skip files."""
-    in_years = rows.where(F.col("season").isin(seasons_of(wanted)))
-    matching = join_summary(in_years, wanted.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi")
+    listed = wanted.select(*LEAGUE_SEASON).distinct()
+    if (fetched := fetch_if_small(listed)) is None:
+        matching = league_seasons(rows.where(F.col("season").isin(seasons_of(wanted)))).lookup(listed, "left_semi")
+    else:
+        years = sorted({row.season for row in fetched.collect()})
+        matching = rows.where(F.col("season").isin(years)).join(F.broadcast(fetched), LEAGUE_SEASON, "left_semi")
     return matching.select(*rows.columns)
 
 

@@ -104,11 +104,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Spark cannot foresee that a summary of a huge table is tiny, and would start by shuffling the rows.
     """
+    if (fetched := fetch_if_small(summary)) is None:
+        return Groups.measure(rows, keys).lookup(summary, how)
+    return rows.join(F.broadcast(fetched), list(keys), how)
+
+
+def fetch_if_small(summary: DataFrame) -> DataFrame | None:
+    """A copy of the rows that is part of the plan and costs no job, or nothing if they are too many to broadcast."""
     # An oversized row is blanked where it is, so that what is fetched is bounded in bytes too.
     row = F.struct("*")
     slim = summary.select(F.when(F.octet_length(F.to_json(row)) <= MAX_BROADCAST_ROW_BYTES, row).alias("row"))
     head = slim.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES or head["row"].null_count:
-        return Groups.measure(rows, keys).lookup(summary, how)
-    fetched = rows.sparkSession.createDataFrame(head, slim.schema).select("row.*")
-    return rows.join(F.broadcast(fetched), list(keys), how)
+        return None
+    return summary.sparkSession.createDataFrame(head, slim.schema).select("row.*")
