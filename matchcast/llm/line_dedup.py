@@ -80,6 +80,7 @@ def repeated_lines(
     if exhaustive:
         everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
         groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
+        firsts = _marked_occurrences(texts, groups).where("is_first").distinct()
 
     place = F.struct(*_PLACE)
     grouped = with_group_totals(materialize(firsts.join(groups, "node")), ["component"], first=F.min(place))
