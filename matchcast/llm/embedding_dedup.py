@@ -59,7 +59,8 @@ def similar_vectors(
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite component, links with nothing,
     and vectors of different lengths never link. Rows that share an id are one vector, the greatest of them.
-    Rows without an id are left out, and other columns are ignored.
+    Rows without an id are left out, and other columns are ignored. Vectors of any length are compared whole, a
+    cosine right at the threshold links, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("The threshold and the recall must lie above 0 and at most at 1.")
@@ -74,7 +75,8 @@ def similar_vectors(
         log.info("%d vectors visit %d of %d x %d cells each", count, visits, len(index.first), len(index.second))
         place = partial(_place, index, visits, balls, threshold)
         placed = materialize(alike.mapInArrow(place, "node long, weight long, ball long, cells array<long>"))
-        found += [_links_in_balls(placed), _links_in_cells(placed, alike, threshold, slice_rows)]
+        link = partial(_link_tile, index, visits, threshold)
+        found += [_links_in_balls(placed), compare_tiles(_cell_tiles(placed, slice_rows), alike, link, _FOUND_SCHEMA)]
     found = materialize(union_all(found))
 
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
@@ -153,7 +155,8 @@ def _links_in_balls(placed: DataFrame) -> DataFrame:
     return totals.selectExpr("node", "root", "total - weight AS links")
 
 
-def _links_in_cells(placed: DataFrame, points: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+def _cell_tiles(placed: DataFrame, slice_rows: int) -> DataFrame:
+    """The members of the tiles in which a slice of a cell's visitors meets a slice of its residents."""
     party = ["cell", "resident", "ball"]
     visits = placed.selectExpr("node", "ball", "posexplode(cells) AS (n, cell)").selectExpr("*", "n = 0 AS resident")
     parties = materialize(visits.groupBy(*party).agg(F.ceil(F.count("*") / slice_rows).alias("parts")))
@@ -165,9 +168,7 @@ def _links_in_cells(placed: DataFrame, points: DataFrame, threshold: float, slic
         .join(listed.where("resident").select("cell", named.alias("right")), "cell")
         .where(f"left.ball != right.ball OR left.ball = {_NO_BALL}")
     )
-    items = points.join(placed.select("node", "cells"), "node")
-    members = _members(tiles, slices.select("node", named.alias("slice")))
-    return compare_tiles(members, items, partial(_link_tile, threshold), _FOUND_SCHEMA)
+    return _members(tiles, slices.select("node", named.alias("slice")))
 
 
 def _members(tiles: DataFrame, slices: DataFrame) -> DataFrame:
@@ -205,14 +206,17 @@ def _close_pairs(tile: pa.Table, threshold: float) -> np.ndarray:
     return np.stack([left[a], right[b]])
 
 
-def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
+def _link_tile(index: MultiIndex, visits: int, threshold: float, tile: pa.Table) -> pa.Table:
     """Each linked node with its root and its number of links.
 
     Two nodes that visit each other's cells meet twice, and count where the smaller one is the visitor.
+    Only linked nodes need their lists of cells for that, so these are worked out again instead of being shuffled.
     """
     nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1) * len(nodes)
     visitors, residents = pairs = _close_pairs(tile, threshold)
+    linked, cells = np.bincount(pairs.ravel(), minlength=len(nodes)) > 0, np.zeros((len(nodes), visits), np.int64)
+    if linked.any():
+        cells[linked] = index.nearest_cells(unit(_matrix(tile["vector"].filter(linked))), visits) * len(nodes)
     returned = np.isin(cells[visitors, 0] + residents, cells + np.arange(len(nodes))[:, None])
     a, b = pairs[:, (nodes[visitors] < nodes[residents]) | ~returned]
     links = (np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))).astype(np.int64)

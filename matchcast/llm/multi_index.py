@@ -78,7 +78,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Squared distances, less each vector's own squared length, which changes no order."""
+    """Squared distances, less each vector's own squared length, which changes no order.
+
+    With components rounded to 25 bits, every sum is exact, so a vector gets the same cells in any batch or task.
+    """
+    vectors, centroids = (np.round(rows * 2**25) / 2**25 for rows in (vectors, centroids))
     return (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T
 
 

@@ -1,9 +1,12 @@
 """The multi-index search against a comparison of all vectors."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchcast.llm import queries
 from matchcast.llm.embedding_dedup import measure_recall, similar_vectors
 from matchcast.llm.multi_index import MultiIndex, unit
 from matchcast.runtime import small_frame
@@ -56,6 +59,22 @@ def test_a_fine_grid_reaches_its_recall_and_invents_no_link(spark, vectors, link
     assert recall == pytest.approx(found[::2].sum() / true_links[::2].sum(), abs=1e-12)
 
 
+def test_the_production_settings_find_nine_in_ten_links_among_50_000_vectors(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    base, aims = unit(draw.normal(size=(2, 25_000, 64)))
+    across, cosines = unit(aims - (aims * base).sum(axis=1, keepdims=True) * base), draw.uniform(0.9, 0.92, (25_000, 1))
+    planted = draw.permutation(np.vstack([base, cosines * base + np.sqrt(1 - cosines**2) * across]))
+    pq.write_table(pa.table({"vec_id": range(50_000), "embedding": list(planted)}), tmp_path / "embeddings.parquet")
+    found = to_pandas(queries.embedding_groups(spark, str(tmp_path)), "vec_id").n_links.to_numpy()[::50]
+    true_links = np.concatenate([(block @ planted.T >= 0.9).sum(axis=1) - 1 for block in np.split(planted[::50], 10)])
+    assert (found <= true_links).all() and found.sum() >= 0.9 * true_links.sum() >= 900
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    found = similar_vectors(table(spark, enumerate([[1, 0], [3, 4], [3, -4.000001]])), threshold=0.6, recall=1)
+    assert list(to_pandas(found, "vec_id").n_links) == [1, 1, 0]
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, None], [np.nan, 1], [np.inf, 1], [np.inf, 1]]
     usable = {20: [1, 1], 21: [1e300, 1e300], 22: [1e-300, 1e-300], 23: [-1, -1], 24: [1, 1, 0], 25: [2], 26: [3]}
