@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from matchcast.llm import documents, exact_dedup, quality
 from matchcast.llm.documents import KEY
 from matchcast.llm.embedding_dedup import similar_vectors
+from matchcast.llm.groups import lookup
 from matchcast.llm.html_text import extract_text
 from matchcast.llm.jaccard_join import similar_documents
 from matchcast.llm.line_dedup import remove_repeated_lines
 from matchcast.llm.mixing import mixing_plan
-from matchcast.llm.packing import pack
+from matchcast.llm.packing import pack, sequences
 from matchcast.llm.substring_dedup import remove_repeated_passages
 from matchcast.llm.tokens import token_pieces
 from matchcast.llm.url_filter import Rule, judge_pages
@@ -79,7 +80,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Tokenize and pack documents, with a checksum in place of each piece's ids."""
-    return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_checksummed_pieces(docs).drop("ids"))
+
+
+def laid_out_sequences(docs: DataFrame, layout: DataFrame) -> DataFrame:
+    """The sequences that the :func:`packing_layout` of these documents describes, with their token ids.
+
+    The ids are several times the size of the stored texts, so they are made again rather than kept while packing.
+    """
+    piece = ["doc_id", "piece", "ids_crc32"]
+    ids = _checksummed_pieces(docs).select(F.struct(*piece).alias("key"), "ids").dropDuplicates(["key"])
+    return sequences(lookup(layout.withColumn("key", F.struct(*piece)), ids, ["key"]))
+
+
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
