@@ -7,10 +7,14 @@ stage. Odd rows are treated as :mod:`matchcast.llm.documents` describes, and no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.llm import exact_dedup, jaccard_join, mixing, quality, queries
 from matchcast.runtime import output_folder
+from matchcast.sources import files, sinks
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +52,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's result is kept in a new folder under ``output_dir``."""
+    """Apply all stages to the folder's documents, and return where each piece stands in which sequence.
+
+    Each stage's result is kept under ``output_dir``, by default a new folder, and so are the ``sequences`` with
+    their token ids. A rerun into the same folder takes the input to be the same and skips what is complete.
+    """
     folder = output_folder(spark, "corpus", output_dir)
-    docs = queries.read(spark, sf_dir, "documents")
+    results = [queries.read(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        results.append(_stored(spark, f"{folder}/{name}", partial(stage, spark, results[-1], sf_dir)))
+    *_, mixed, layout = results
+    _stored(spark, f"{folder}/sequences", partial(queries.laid_out_sequences, mixed, layout))
+    return layout
+
+
+def _stored(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        sinks.publish(spark, path, compute().write.parquet)
+    return spark.read.parquet(path)
