@@ -5,6 +5,7 @@ Operators read the columns ``doc_id`` and ``text`` and agree on odd rows:
 - A null text is an empty text. Texts of any length are read whole.
 - A document is a distinct pair of id and text, named by ``KEY``. Repeated rows are one document.
 - A row without an id cannot be named, so it is not judged. Filters and rewrites let it through unchanged.
+- An empty table gives no rows.
 - Other columns may have any name. Where rows are returned, only a column that the result adds is replaced.
 
 Decisions are made on narrow tables. Texts are shuffled only if a decision may concern them.

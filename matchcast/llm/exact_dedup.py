@@ -38,7 +38,8 @@ def exact_copies(
 
     The document with the most code points in its original text stays, and of those the smallest id. Null,
     empty and blank texts form one group. Repeated rows count and appear once, and rows without an id not at
-    all; see :mod:`.documents`. The result does not depend on ``chunk_bytes`` or ``modulus``.
+    all; see :mod:`.documents`. An empty table gives no rows.
+    The result does not depend on ``chunk_bytes`` or ``modulus``.
     """
     best = F.min(F.struct((-F.col("code_points")).alias("brevity"), *KEY))
     pending = materialize(fingerprints(docs, normalise, chunk_bytes, modulus))

@@ -97,7 +97,7 @@ def similar_documents(
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
     shingle. A null or blank text has none and links with nothing. Two documents link if their similarity is
     at least ``threshold``, a tie included. ``kept`` marks one document per component, that with the smallest
-    id. Repeated rows give one row and rows without an id none; see :mod:`.documents`.
+    id. Repeated rows give one row, and rows without an id or an empty table none; see :mod:`.documents`.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie above 0 and at most at 1.")

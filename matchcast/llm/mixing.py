@@ -36,7 +36,7 @@ def mixing_plan(
 
     Null is a source of its own, the last. A null or blank text has size 0 and gets no copy. Ties in size are
     ordered by a hash of the id, so reruns agree. Repeated rows count and appear once, and rows without an id
-    not at all.
+    not at all. An empty table gives no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, total_share, max_epochs) < 0:

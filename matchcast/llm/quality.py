@@ -61,7 +61,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int | None = None, seed
     Without ``k``, as many are drawn as reach ``MIN_MEAN_LOG_RATIO``, which makes the sample a filter that
     spares clean text. A null or blank text has a null weight and is never drawn. The noise is a hash of the
     key, so reruns agree, and ties go to the smaller id. Repeated rows appear once and rows without an id not
-    at all; see :mod:`.documents`.
+    at all, and an empty table gives no rows; see :mod:`.documents`.
     """
     schema = "doc_id long, text_hash int, features long, log_weight double"
     weights = materialize(documents.texts(docs).mapInArrow(partial(_weigh, log_ratios), schema).distinct())

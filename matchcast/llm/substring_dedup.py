@@ -47,8 +47,8 @@ def remove_repeated_passages(
     phrase repeats itself, so even of its first occurrence only the ends stay.
 
     The first occurrence is that with the smallest id, and then the earliest; repeats within a document count
-    too. Null texts and rows without an id are unchanged, and repeated rows all get the same result; see
-    :mod:`.documents`.
+    too. Null texts and rows without an id are unchanged, and repeated rows all get the same result.
+    An empty table gives no rows; see :mod:`.documents`.
     """
     cut = F.arrow_udf(_cut_out, f"struct<text: string, spans: {_SPANS}>")
     rows = documents.annotated(docs, repeated_runs(docs, min_run_bytes, chunk_bytes))

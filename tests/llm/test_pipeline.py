@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchcast.llm import tokens
@@ -42,6 +44,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for piece in packed[packed.doc_id == 0].itertuples():
         assert piece.ids_crc32 == zlib.crc32(encoded[piece.start : piece.start + piece.length])
 
+    sequences = {row["sequence_id"]: row["ids"] for row in pq.read_table(tmp_path / "out" / "sequences").to_pylist()}
+    assert sum(map(len, sequences.values())) == tokens.ID_TYPE.itemsize * packed.length.sum()
+    for piece in packed.itertuples():
+        ids = np.frombuffer(sequences[piece.sequence_id], tokens.ID_TYPE)
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.offset : piece.offset + piece.length])
+
+
+def test_a_rerun_resumes_at_the_stage_that_was_stopped(spark, tmp_path, monkeypatch):
+    data_dir, output_dir, calls = write_corpus(spark, tmp_path, [(1, "one"), (None, None)], []), tmp_path / "out", []
+
+    def stops_once(spark, docs, sf_dir):
+        calls.append(docs)
+        return docs.withColumn("text", F.raise_error("stopped on purpose").cast("string")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stops_once), ("b", stops_once), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, data_dir, str(output_dir))
+    assert corpus_pipeline.run(spark, data_dir, str(output_dir)).count() == 2 and len(calls) == 3
+    assert [set(ids) for ids in pq.read_table(output_dir / "sequences")["doc_ids"].to_pylist()] == [{1, None}]
+
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

@@ -1,9 +1,13 @@
 """Importance resampling: accuracy on held-out labels, and the law by which documents are drawn."""
 
+import re
+
 import numpy as np
 import pytest
+import xxhash
 
 from matchcast.llm import quality, queries
+from matchcast.llm.arrays import scramble
 from tests.llm.corpus import by_id, documents, prose
 from tests.tables import to_pandas
 
@@ -25,6 +29,23 @@ def test_weights_are_the_ratios_of_both_models_and_decide_the_draw(spark):
     assert found.kept[::2].sum() == pytest.approx(800, abs=45)
 
 
+def hashed_ngrams(text, buckets):
+    tokens = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+", text.encode())
+    singles = [0 if own == before else xxhash.xxh3_64_intdigest(own) for before, own in zip([None, *tokens], tokens)]
+    pairs = [first ^ second for first, second in zip(scramble(np.array(singles, np.uint64)).tolist(), singles[1:])]
+    return np.bincount([value % buckets for value in singles + pairs], minlength=buckets)
+
+
+def test_weights_equal_those_of_counting_each_text_alone(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PRIOR_FEATURES", 0)
+    texts = [f"{prose(seed % 9, 20 + seed)}, A1?! so so so\n{prose(seed, seed % 4)}" for seed in range(60)]
+    counts = np.array([hashed_ngrams(text, 32) for text in texts])
+    raw, target = counts.sum(axis=0) + 1, counts[:25].sum(axis=0)
+    docs = documents(spark, enumerate(texts))
+    found = to_pandas(quality.resample(docs, quality.fit_log_ratios(docs, docs.where("doc_id < 25"), 32)), "doc_id")
+    assert list(found.log_weight) == pytest.approx(counts @ np.log(target / target.sum() / (raw / raw.sum())))
+
+
 def test_odd_rows_and_reruns(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, prose(1, 50_000)), (5, "same"), (6, "same"), (6, "same"), (None, "x")]
     docs = documents(spark, rows)

@@ -1,5 +1,8 @@
 """Content-defined chunking against a byte-by-byte version, and the removal of planted passages."""
 
+import random
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,14 +20,15 @@ def cuts_of(*texts, chunk_bytes=32):
 @pytest.mark.parametrize("chunk_bytes", [2, 22, 32])
 @pytest.mark.parametrize("length", [0, 1, 15, 32, 33, 49, 3000])
 def test_cuts_are_the_local_minima_of_the_rolling_hash(chunk_bytes, length):
-    data, radius, rolled, hashes = prose(1, 600).encode()[:length], chunk_bytes // 2, 0, []
+    data = f"{prose(1, 100)}{' again' * 30} {prose(2, 500)}".encode()[:length]
+    radius, rolled, hashes = chunk_bytes // 2, 0, []
     for byte in data:
         rolled = (2 * rolled + int(substring_dedup.GEAR[byte])) % 2**16
         hashes.append(rolled)
     minima = [
         at
         for at in range(16 + radius, length - radius)
-        if hashes[at] < min(hashes[at - radius : at] + hashes[at + 1 : at + radius + 1])
+        if hashes[at] <= min(hashes[at - radius : at] + hashes[at + 1 : at + radius + 1])
     ]
     assert cuts_of(data, chunk_bytes=chunk_bytes) == sorted({0, *minima, length})
 
@@ -36,6 +40,22 @@ def test_cuts_depend_neither_on_an_insertion_nor_on_other_texts():
     assert cuts_of(data, b"", data) == cuts + [len(data) + cut for cut in cuts[1:]]
 
 
+def test_runs_equal_those_of_remembering_every_chunk(spark):
+    draw, passages = random.Random(3), [*(prose(seed, 5 + 2 * seed) for seed in range(30)), "ha " * 90, "ha " * 50]
+    texts = [" ".join(draw.choices(passages, k=draw.randint(0, 5))) for _ in range(80)]
+    seen, expected = set(), {}
+    for doc_id, data in enumerate(map(str.encode, texts)):
+        starts = {}
+        for start, end in pairwise(cuts_of(data)):
+            if data[start:end] in seen:
+                starts[end] = starts.pop(start, start)
+            seen.add(data[start:end])
+        if runs := [(start, end) for end, start in starts.items() if end - start >= substring_dedup.MIN_RUN_BYTES]:
+            expected[doc_id] = runs
+    found = substring_dedup.repeated_runs(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.runs for row in found} == expected and len(expected) > 30
+
+
 def test_planted_passages_go_and_everything_else_stays(spark):
     passages, sentence = [prose(seed, 51) for seed in range(30)], prose(99, 14)
     parts = {n: (prose(1000 + n, 60), passages[n % 30], prose(2000 + n, 45)) for n in range(90)}
