@@ -11,10 +11,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from matchcast.llm.arrays import digests, from_bytes, scramble, to_bytes
+from matchcast.llm.arrays import scramble, to_bytes
 
 BLOCKS = 6
 
+# Stretches are hashed as polynomials modulo 2**64. A collision only adds a candidate, which is then verified.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
+_PAGE_BYTES = 1 << 13
+
 
 def _covered(length: int | np.ndarray) -> int | np.ndarray:
     """The most characters that a block may hold if the gaps are to cover a line of this length."""
@@ -49,22 +54,36 @@ def gapped_blocks(lines: pa.Array) -> np.ndarray:
     starts, ends = char_bounds[:-1], char_bounds[1:]
     own, longer = BAND_STARTS.searchsorted([ends - starts, ends - starts + 1], side="right") - 1
 
-    rows = np.zeros((len(lines), 2, BLOCKS), np.uint64)
+    rows, stretches = np.zeros((len(lines), 2, BLOCKS), np.uint64), _Stretches(data)
     for chosen, bands in ((np.arange(len(lines)), own), (np.flatnonzero(longer > own), longer)):
         if len(chosen):
             covered = _covered(BAND_STARTS[bands[chosen], None])
             cuts = covered * np.arange(BLOCKS) // (BLOCKS - 1)
-            heads = _running_hashes(data, in_bytes(starts[chosen, None] + cuts))
-            tails = _running_hashes(data, in_bytes(ends[chosen, None] - covered + cuts))
-            around_gaps = heads + tails[:, -1:] - tails
-            rows[chosen, bands[chosen] % 2] = scramble(around_gaps + np.arange(BLOCKS, dtype=np.uint64))
+            first, end = starts[chosen, None], ends[chosen, None]
+            heads = stretches.hashes(in_bytes(first), in_bytes(first + cuts))
+            tails = stretches.hashes(in_bytes(end - covered + cuts), in_bytes(end))
+            kinds = scramble(covered * BLOCKS + np.arange(BLOCKS))
+            rows[chosen, bands[chosen] % 2] = scramble(scramble(heads + kinds) + tails)
     return rows.reshape(-1, 2 * BLOCKS)
 
 
-def _running_hashes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """For rows of ascending byte offsets: the sum of the hashes of the row's stretches before each offset."""
-    stretches = digests(from_bytes(data, np.append(cuts[0, 0], cuts))).reshape(cuts.shape)
-    hashes = scramble(stretches + np.arange(BLOCKS, dtype=np.uint64))
-    # The first stretch of a row lies between it and the row before.
-    hashes[:, 0] = 0
-    return hashes.cumsum(axis=1)
+class _Stretches:
+    """Running sums of bytes times powers of the base, from which any stretch is hashed in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        pages = len(data) // _PAGE_BYTES + 1
+        self._sums = np.multiply.outer(*_powers(_BASE, pages)).ravel()[: len(data) + 1]
+        self._sums[1:] *= data
+        self._sums.cumsum(out=self._sums)
+        self._page_shifts, self._shifts = _powers(_INVERSE_BASE, pages)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Equal for equal bytes, wherever they stand."""
+        pages, places = np.divmod(starts, _PAGE_BYTES)
+        return (self._sums[ends] - self._sums[starts]) * self._page_shifts[pages] * self._shifts[places]
+
+
+def _powers(base: int, pages: int) -> tuple[np.ndarray, np.ndarray]:
+    """A factor for each page and for each place in a page, whose products are consecutive powers of the base."""
+    per_page = pow(base, _PAGE_BYTES, 2**64)
+    return np.full(pages, per_page, np.uint64).cumprod(), np.full(_PAGE_BYTES, base, np.uint64).cumprod()

@@ -14,16 +14,16 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from matchcast.llm.arrays import scramble, to_lists
+from matchcast.llm.arrays import from_bytes, scramble, to_bytes
 from matchcast.runtime import task_count
 
 SHARD_ENTRIES = 1 << 19
 
-_RUN_BATCHES = 8
-_LIST_SCHEMA = "shard long, buckets array<long>, nodes array<long>"
+_RUN_BATCHES = 32
+# Spark copies a binary value as a whole, but would convert a list number by number.
+_LIST_SCHEMA = "shard long, buckets binary, nodes binary"
 
 # From a task's rows: batches of 64-bit buckets, and for each bucket the node that has it.
 Entries = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -49,23 +49,38 @@ def _deal(entries: Entries, shards: int, batches: Iterator[pa.RecordBatch]) -> I
         order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
         shard = shard[order].view(np.int64)
         edges = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
-        buckets, nodes = (to_lists(np.append(*both)[order], np.diff(edges)) for both in zip(smallest, shared))
+        buckets, nodes = (_packed(np.append(*both)[order], edges) for both in zip(smallest, shared))
         yield pa.record_batch({"shard": shard[edges[:-1]], "buckets": buckets, "nodes": nodes})
 
 
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return from_bytes(values.view(np.uint8), 8 * edges).cast(pa.binary())
+
+
 def _shared(shard: pa.Table) -> pa.Table:
-    _, shared = _summarise(*(pc.list_flatten(shard[name]).to_numpy() for name in ("buckets", "nodes")))
+    _, shared = _summarise(*(to_bytes(shard[name].combine_chunks())[0].view(np.int64) for name in ("buckets", "nodes")))
     names = ["bucket", "node", "pivot"]
     return pa.table(shared, names).group_by(names, use_threads=False).aggregate([])
 
 
 def _summarise(buckets: np.ndarray, nodes: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Each bucket with its smallest node; and the buckets, nodes and pivots of all entries that are not alone."""
-    order = buckets.argsort()
+    may_repeat = _may_repeat(buckets)
+    alone, order = [buckets[~may_repeat], nodes[~may_repeat]], np.flatnonzero(may_repeat)
+    order = order[buckets[order].argsort()]
     buckets, nodes = buckets[order], nodes[order]
     starts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
     smallest, sizes = np.minimum.reduceat(nodes, starts), np.diff(starts, append=len(nodes))
     is_shared = smallest != np.maximum.reduceat(nodes, starts)
     entries = np.repeat(is_shared, sizes)
     pivots = np.repeat(smallest[is_shared], sizes[is_shared])
-    return [buckets[starts], smallest], [buckets[entries], nodes[entries], pivots]
+    return list(map(np.append, alone, [buckets[starts], smallest])), [buckets[entries], nodes[entries], pivots]
+
+
+def _may_repeat(buckets: np.ndarray) -> np.ndarray:
+    """Marks every bucket that occurs twice, and a few others. Short tags sort far faster than the entries do."""
+    tags = (buckets ^ buckets >> 32).astype(np.uint32)
+    ordered, slots = np.sort(tags), 2 << len(tags).bit_length()
+    repeated = np.zeros(slots, bool)
+    repeated[ordered[1:][ordered[1:] == ordered[:-1]] & slots - 1] = True
+    return repeated.take(tags & slots - 1)

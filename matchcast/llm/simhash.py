@@ -13,7 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from matchcast.llm.arrays import digests, offsets_of, positions_in, scramble, split_words, to_bytes
+from matchcast.llm.arrays import digests, from_bytes, offsets_of, positions_in, scramble, to_bytes
 
 LINE_BITS = 192
 LINE_BLOCKS = 4
@@ -25,15 +25,19 @@ STRETCH_WORDS = 3
 _SHORT_WORD_BYTES = 4
 _RANK_BITS = 36
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+# By a word's size, the bits of an integer that it leaves over.
+_UNUSED_BITS = np.arange(64, -1, -8).astype(np.uint64)
+_NO_TAIL = scramble(np.zeros(1, np.uint64))[0]
 
 
 def simhashes(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For lines, none of them empty: rows of 64-bit words with their SimHashes, and rows of their blocks.
+    """For normalised lines, none of them empty: rows of 64-bit words with their SimHashes, and rows of their blocks.
 
     A line with too few stretches has zeros in place of their blocks.
     """
-    words, counts = split_words(lines)
-    hashes, sizes = _word_hashes(words)
+    data, bounds = to_bytes(lines)
+    starts, sizes, counts = _words(data, bounds)
+    hashes = _word_hashes(data, starts, sizes)
     word_pairs = hashes + scramble(_following(hashes, offsets_of(counts)))
     # Short words are common to all lines, so they count only with the word after them.
     whole = vote(np.where(sizes <= _SHORT_WORD_BYTES, word_pairs, hashes), counts, LINE_BITS)
@@ -52,32 +56,64 @@ def max_differing_bits(threshold: float) -> int:
     return math.ceil(LINE_BITS * flips + math.sqrt(LINE_BITS * flips * (1 - flips)))
 
 
-def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash and number of bytes. Nearly all fit two integers, once the bytes beyond are shifted out."""
-    data, bounds = to_bytes(words)
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    from_each_byte = np.ndarray(len(data) + 8, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=1)
-    head, tail = (from_each_byte[starts + at] << (8 * (at + 8 - sizes).clip(0)).view(np.uint64) for at in (0, 8))
-    hashes, is_long = scramble(head + scramble(tail)), sizes > 16
-    hashes[is_long] = digests(words.filter(is_long))
-    return hashes, sizes
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first byte and size, and each line's number of words. Single spaces lie between the words."""
+    begins = np.append(True, data == ord(" "))
+    begins[bounds] = True
+    starts = np.flatnonzero(begins)
+    sizes, firsts = np.diff(starts) - 1, starts.searchsorted(bounds)
+    sizes[firsts[1:] - 1] += 1
+    return starts[:-1], sizes, np.diff(firsts)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Most words fit one integer and nearly all fit two, once the bytes beyond are shifted out."""
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    packed = from_each_byte[starts] << _UNUSED_BITS.take(sizes, mode="clip")
+    longer, tails = np.flatnonzero(sizes > 8), np.full(len(sizes), _NO_TAIL)
+    tails[longer] = scramble(from_each_byte[starts[longer] + 8] << _UNUSED_BITS.take(sizes[longer] - 8, mode="clip"))
+    hashes = scramble(packed + tails)
+    if len(longest := longer[sizes[longer] > 16]):
+        edges = np.column_stack([starts[longest], starts[longest] + sizes[longest]])
+        hashes[longest] = digests(from_bytes(data, edges.ravel()))[::2]
+    return hashes
+
+
+def _stretch_lengths(sizes: np.ndarray) -> np.ndarray:
+    """How many words the stretch from each word on takes, if its line does not end first."""
+    spans = np.append(np.minimum(sizes + 1, STRETCH_BYTES).astype(np.uint8), np.zeros(STRETCH_BYTES, np.uint8))
+    filled, lengths = np.zeros((2, len(sizes)), np.uint8)
+    # With its space, a word takes at least two bytes.
+    for ahead in range(math.ceil(STRETCH_BYTES / 2)):
+        is_open = (filled < STRETCH_BYTES).view(np.uint8)
+        lengths += is_open
+        filled += spans[ahead : ahead + len(sizes)] * is_open
+    return np.maximum(lengths, STRETCH_WORDS)
 
 
 def _stretch_blocks(word_pairs: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The SimHashes, voted by their pairs of words, of each line's distinct stretches of lowest rank."""
-    offsets, owners = offsets_of(sizes + 1), np.repeat(np.arange(len(counts)), counts)
-    lasts = np.maximum(offsets.searchsorted(offsets[:-1] + STRETCH_BYTES), np.arange(len(sizes)) + STRETCH_WORDS) - 1
-    starts = np.flatnonzero(lasts < np.repeat(np.cumsum(counts), counts))
+    lasts = np.arange(-1, len(sizes) - 1) + _stretch_lengths(sizes)
     totals = np.append(np.uint64(0), word_pairs.cumsum())
-    ranks = (totals[lasts[starts]] - totals[starts]) >> np.uint64(64 - _RANK_BITS)
-    starts = starts[np.unique(owners[starts] << _RANK_BITS | ranks.view(np.int64), return_index=True)[1]]
-    places = positions_in(np.bincount(owners[starts]))
-    starts, places = starts[places < STRETCHES], places[places < STRETCHES]
+    ranks = ((totals.take(lasts, mode="clip") - totals[:-1]) >> np.uint64(64 - _RANK_BITS)).view(np.int64)
+    is_whole = lasts < np.repeat(np.cumsum(counts), counts)
+    ranks[~is_whole] = 2**_RANK_BITS - 1
+    line_keys = np.arange(len(counts) + 1) << _RANK_BITS
+    keys = np.repeat(line_keys[:-1], counts) | ranks
+
+    # Sorting values is several times faster than sorting positions, so that comes first and sets each line's bar.
+    ordered = np.sort(keys)
+    ordered = ordered[np.diff(ordered, prepend=-1) != 0]
+    firsts = ordered.searchsorted(line_keys)
+    bars = ordered[np.minimum(firsts[:-1] + STRETCHES, firsts[1:]) - 1]
+    starts = np.flatnonzero((keys <= np.repeat(bars, counts)) & is_whole)
+    starts = starts[np.unique(keys[starts], return_index=True)[1]]
+    owners = keys[starts] >> _RANK_BITS
 
     voters = lasts[starts] - starts
     votes = vote(word_pairs[np.repeat(starts, voters) + positions_in(voters)], voters, 64)
     blocks = np.zeros((len(counts), STRETCHES), np.uint64)
-    blocks[owners[starts], places] = votes.view(np.uint64)[:, 0]
+    blocks[owners, positions_in(np.bincount(owners))] = votes.view(np.uint64)[:, 0]
     return blocks
 
 
@@ -91,19 +127,24 @@ def vote(features: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
     """Let each line's distinct features vote. Eight bits are counted at a time, in the bytes of one integer."""
     if not len(counts):
         return np.empty((0, bits // 32), np.int32)
-    owners = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    tagged = np.sort(owners << np.uint64(32) | features & np.uint64(0xFFFFFFFF))
-    fresh = np.append(True, tagged[1:] != tagged[:-1])
-    voters, sizes = tagged[fresh] & np.uint64(0xFFFFFFFF), np.add.reduceat(fresh, offsets_of(counts)[:-1])
+    tagged = np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | features.astype(np.uint32)
+    tagged.sort()
+    repeats = np.flatnonzero(tagged[1:] == tagged[:-1])
+    sizes = counts - np.bincount((tagged[repeats] >> np.uint64(32)).view(np.int64), minlength=len(counts))
+    voters = np.delete(tagged, repeats) & np.uint64(0xFFFFFFFF)
     # A byte holds 255 votes, so longer lines are counted in several runs.
     runs = -(-sizes // 255)
     starts = np.repeat(offsets_of(sizes)[:-1], runs) + 255 * positions_in(runs)
-    tallies = np.empty((len(starts), bits // 8), np.uint64)
+    tallies, ballots = np.empty((bits // 8, len(starts)), np.uint64), np.empty_like(voters)
     for word in range(bits // 64):
         hashes = scramble(voters, word)
-        for bit in range(8):
-            tallies[:, 8 * word + bit] = np.add.reduceat(hashes >> np.uint64(bit) & _LOW_BIT_OF_EACH_BYTE, starts)
-    votes = tallies.view(np.uint8)[offsets_of(runs)[:-1]].astype(np.int32)
-    later = positions_in(runs) > 0
-    np.add.at(votes, np.repeat(np.arange(len(runs)), runs)[later], tallies.view(np.uint8)[later])
-    return np.packbits(votes > (sizes // 2).astype(np.int32)[:, None], axis=1).view(np.int32)
+        for tally in tallies[8 * word : 8 * word + 8]:
+            np.add.reduceat(np.bitwise_and(hashes, _LOW_BIT_OF_EACH_BYTE, out=ballots), starts, out=tally)
+            hashes >>= np.uint64(1)
+    votes = tallies.T.copy().view(np.uint8)
+    wins = votes > np.repeat(sizes // 2, runs).astype(np.uint8)[:, None]
+    found = np.packbits(wins).reshape(len(wins), -1).take(offsets_of(runs)[:-1], axis=0)
+    if (is_long := runs > 1).any():
+        totals = np.add.reduceat(votes[np.repeat(is_long, runs)], offsets_of(runs[is_long])[:-1], dtype=np.int64)
+        found[is_long] = np.packbits(totals > sizes[is_long, None] // 2, axis=1)
+    return found.view(np.int32)
