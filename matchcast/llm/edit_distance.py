@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 
-_ANCHOR_CHARS = 16
+_ANCHOR_CHARS = 12
+# The band of a single pair moves on after this many characters.
+_BAND_STEP = 128
 # Pairs are computed side by side if they are many and not very long. Their state should fit the processor's cache.
-_MIN_BATCH_PAIRS = 24
+_MIN_BATCH_PAIRS = 64
 _MAX_BATCHED_CHARS = 4096
 _BATCH_CHARS = 1 << 19
 
@@ -23,44 +25,56 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(a) - len(b)) > limit:
         return False
-    if _upper_bound(a, b) <= limit:
-        return True
-    # Dropping equally long tails never raises the distance, and unrelated strings exceed the limit early.
-    cut = max(len(a), len(b)) - 7 * limit // 4
-    return (cut <= 0 or edit_distance(a[:-cut], b[:-cut]) <= limit) and edit_distance(a, b) <= limit
+    return _surely_within(a, b, limit) or edit_distance(a, b, limit) <= limit
 
 
-def edit_distance(a: str, b: str) -> int:
-    """The exact distance, by Myers' bit-parallel algorithm (1999) on integers as wide as the longer string."""
+def edit_distance(a: str, b: str, limit: int | None = None) -> int:
+    """The exact distance, by Myers' bit-parallel algorithm (1999) on integers with a bit per character.
+
+    With a ``limit``, only a band around the diagonal is computed, and any result beyond it just means "more".
+    """
     short, long = sorted(_trimmed(a, b), key=len)
+    distance = surplus = len(long) - len(short)
     if not short:
-        return len(long)
-    points = _code_points(long)
-    packed = {char: np.packbits(points == ord(char), bitorder="little") for char in set(short)}
-    places = {char: int.from_bytes(bits, "little") for char, bits in packed.items()}
-    # Bit n tells whether the distance rises or falls from the prefix of n characters of `long` to the next.
-    rises = everywhere = (1 << len(long)) - 1
-    falls = 0
-    for char in short:
-        equal = places[char] | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grew, shrank = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (shrank | ~(level | grew)) & everywhere, grew & level & everywhere
-    return len(short) + rises.bit_count() - falls.bit_count()
+        return distance
+    limit = len(long) if limit is None else limit
+    points, reach = _code_points(long), max(0, limit - surplus) // 2 + 1
+    packed = {char: np.packbits(points == ord(char), bitorder="little").tobytes() for char in set(short)}
+    # Bit n tells whether the distance rises or falls from the prefix of `top` + n characters of `long` to the next.
+    rises = falls = band = top = at_top = 0
+    for start in range(0, len(short), _BAND_STEP):
+        chars = short[start : start + _BAND_STEP]
+        diagonal, passed = start + len(chars) + surplus, max(0, start - reach) // 8 * 8 - top
+        top, at_top = top + passed, at_top + _net_rise(rises, falls, passed) + len(chars)
+        known, band = band >> passed, (1 << diagonal + reach - top) - 1
+        rises, falls = rises >> passed | band ^ known, falls >> passed
+        window = slice(top // 8, (diagonal + reach + 7) // 8)
+        places = {char: int.from_bytes(packed[char][window], "little") & band for char in set(chars)}
+        for char in chars:
+            equal = places[char] | falls
+            level = (((equal & rises) + rises) ^ rises | equal) & band
+            grew = (falls | band ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | band ^ (level | grew)) & band, grew & level
+        # Along the diagonal that ends in the result, the distance never falls.
+        if (distance := at_top + _net_rise(rises, falls, diagonal - top)) > limit:
+            break
+    return distance
 
 
 def within_distances(pairs: Sequence[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
-    """:func:`within_distance` for each of many pairs, which are batched by length."""
-    lengths = np.array([max(map(len, pair)) for pair in pairs], np.int64)
-    within, waiting = np.zeros(len(pairs), bool), lengths.argsort()[::-1]
+    """:func:`within_distance` for each of many pairs. Those that are not plainly close are batched by length."""
+    within = np.array([_surely_within(*pair, limit) for pair, limit in zip(pairs, limits.tolist())], bool)
+    lengths, waiting = np.array([max(map(len, pair)) for pair in pairs], np.int64), np.flatnonzero(~within)
+    waiting = waiting[lengths[waiting].argsort()[::-1]]
     while len(waiting):
         longest = lengths[waiting[0]]
         chosen = waiting[: 1 + _BATCH_CHARS // max(longest, 64)]
-        chosen = chosen[3 * lengths[chosen] + 64 >= 2 * longest]
+        chosen = chosen[2 * lengths[chosen] + 64 >= longest]
         if len(chosen) >= _MIN_BATCH_PAIRS and longest <= _MAX_BATCHED_CHARS:
             within[chosen] = edit_distances([pairs[at] for at in chosen], int(limits[chosen].max())) <= limits[chosen]
         else:
-            within[chosen] = [within_distance(*pairs[at], int(limits[at])) for at in chosen]
+            chosen = chosen[:1]
+            within[chosen] = edit_distance(*pairs[chosen[0]], int(limits[chosen[0]])) <= limits[chosen]
         waiting = waiting[len(chosen) :]
     return within
 
@@ -77,7 +91,7 @@ def edit_distances(pairs: Sequence[tuple[str, str]], limit: int | None = None) -
     lookups = _match_lookups(_padded(shorts, 64 * words), _padded(longs, steps)[::-1])
     cells = 64 * np.arange(words * len(pairs)).reshape(words, -1)
     falls, grew_above, shrank_above = np.zeros((3, words + 1, len(pairs)), np.uint64)
-    rises, grew_above[0] = ~falls, 1
+    rises, grew_above[0], top_bit = ~falls, 1, np.array(63, np.uint64)
     reach = 2 + (steps if limit is None else max(0, limit))
     for step in range(steps + words - 1):
         first, end = max(0, step - steps + 1, (step - reach) // 65), min(words, step + 1, (step + reach // 2) // 65 + 1)
@@ -87,8 +101,9 @@ def edit_distances(pairs: Sequence[tuple[str, str]], limit: int | None = None) -
         rising, falling, carried = rises[rows], falls[rows], equal | shrank_above[rows]
         across, down = (((carried & rising) + rising) ^ rising) | carried, equal | falling
         grew, shrank = falling | ~(across | rising), rising & across
-        growing, shrinking = grew << 1 | grew_above[rows], shrank << 1 | shrank_above[rows]
-        grew_above[below], shrank_above[below] = grew >> 63, shrank >> 63
+        growing, shrinking = grew + grew | grew_above[rows], shrank + shrank | shrank_above[rows]
+        np.right_shift(grew, top_bit, out=grew_above[below])
+        np.right_shift(shrank, top_bit, out=shrank_above[below])
         grew_above[first], shrank_above[first] = 1, 0
         rises[rows], falls[rows] = shrinking | ~(down | growing), growing & down
     # The same padding after both strings changes no distance. The shorter one's further padding is shifted out.
@@ -120,28 +135,47 @@ def _match_lookups(patterns: np.ndarray, texts: np.ndarray) -> list[tuple[np.nda
     return lookups
 
 
-def _upper_bound(a: str, b: str) -> int:
-    """The cost of one alignment, found by halving at common substrings. Close strings take nearly linear time."""
-    a, b = _trimmed(a, b)
-    if len(a) >= 4 * _ANCHOR_CHARS:
-        for middle in (len(a) // 2, len(a) // 3, 2 * len(a) // 3):
-            match = b.find(a[middle : middle + _ANCHOR_CHARS])
-            if match >= 0:
-                return _upper_bound(a[:middle], b[:match]) + _upper_bound(a[middle:], b[match:])
-    return max(len(a), len(b))
+def _net_rise(rises: int, falls: int, rows: int) -> int:
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _surely_within(a: str, b: str, limit: int) -> bool:
+    """Whether one quickly found alignment keeps to the limit. It settles most close copies in linear time."""
+    gaps = list(_gaps(a, b, limit))
+    cost = sum([max(len(own), len(other)) for own, other in gaps])
+    # Trimming seldom takes more than an anchor's length off either end of a gap.
+    if limit < cost <= limit + 2 * _ANCHOR_CHARS * len(gaps):
+        cost = sum(max(map(len, _trimmed(*gap))) for gap in gaps)
+    return cost <= limit
+
+
+def _gaps(a: str, b: str, limit: int) -> Iterator[tuple[str, str]]:
+    """What lies between the anchors of ``a`` that ``b`` has in the same order. A gap beyond the limit is the last."""
+    done_a = done_b = 0
+    for at in range(0, len(a) - _ANCHOR_CHARS + 1, _ANCHOR_CHARS):
+        # The search widens with every miss, so that a chance match far ahead cannot skip much.
+        match = b.find(a[at : at + _ANCHOR_CHARS], done_b, done_b + 4 * (at - done_a + _ANCHOR_CHARS))
+        if match >= 0:
+            if at > done_a or match > done_b:
+                yield a[done_a:at], b[done_b:match]
+            done_a, done_b = at + _ANCHOR_CHARS, match + _ANCHOR_CHARS
+        elif at - done_a > limit:
+            break
+    yield a[done_a:], b[done_b:]
 
 
 def _trimmed(a: str, b: str) -> tuple[str, str]:
     """Both strings without their common prefix and suffix, which changes no distance."""
-    first, second = _code_points(a), _code_points(b)
-    start = _equal_run(first, second)
-    end = _equal_run(first[start:][::-1], second[start:][::-1])
+    start = _equal_run(a, b)
+    end = _equal_run(a[start:][::-1], b[start:][::-1])
     return a[start : len(a) - end], b[start : len(b) - end]
 
 
-def _equal_run(a: np.ndarray, b: np.ndarray) -> int:
-    differs = a[: len(b)] != b[: len(a)]
-    return int(differs.argmax()) if differs.any() else len(differs)
+def _equal_run(a: str, b: str) -> int:
+    first, second = a[: len(b)].encode("utf-32-be"), b[: len(a)].encode("utf-32-be")
+    differing_bits = (int.from_bytes(first, "big") ^ int.from_bytes(second, "big")).bit_length()
+    return (8 * len(first) - differing_bits) // 32
 
 
 def _code_points(text: str) -> np.ndarray:
