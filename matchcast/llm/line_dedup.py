@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -26,6 +27,7 @@ from matchcast.llm.arrays import digests, from_bytes, offsets_of, positions_in,
 from matchcast.llm.documents import KEY
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.groups import with_group_totals
+from matchcast.llm.hash_filter import HashFilter
 from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, packed_sketches, sketches
 from matchcast.llm.shared_buckets import shared_buckets
 from matchcast.runtime import early_shuffle_cleanup, materialize
@@ -34,8 +36,13 @@ _BLANKS = (string.punctuation + string.whitespace).encode()
 _BLANKED = bytes.maketrans(_BLANKS, b" " * len(_BLANKS))
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _PLACE = [*KEY, "line_no"]
+_OCCURRENCE_SCHEMA = "doc_id long, text_hash int, line_no int, node long, content string, salt long"
 # A task looks for repeats among the lines of this many slices of text before it shuffles them.
-_RUN_SLICES = 64
+_RUN_SLICES = 16
+# Sketching takes dozens of steps over a slice's words, which should stay in the processor's cache.
+_SKETCH_BYTES = 1 << 19
+# The number of shards, which has no effect on the result, is estimated from this share of the documents.
+_SIZING_SHARE = 1 / 16
 
 
 def remove_repeated_lines(
@@ -68,22 +75,20 @@ def repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1.")
     texts = documents.texts(docs)
-    n_lines = texts.selectExpr(r"sum(1 + octet_length(text) - octet_length(replace(text, '\n')))").first()[0] or 0
-    buckets = materialize(shared_buckets(texts.select("text"), _blocks, n_lines * BLOCKS_PER_LINE))
-    marked = materialize(_marked_occurrences(texts, buckets.select("node").distinct()))
-
-    firsts = marked.where("is_first").distinct()
-    wanted = materialize(firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias("lines")))
-    sources = documents.texts_of(docs, wanted).select("text", "lines")
-    contents = sources.mapInArrow(_contents, "node long, content string, sketch binary")
+    buckets = materialize(shared_buckets(texts.select("text"), _blocks, _estimated_lines(docs) * BLOCKS_PER_LINE))
+    marked = materialize(_marked_occurrences(texts, buckets.select("node")))
+
+    firsts = marked.where("is_first")
+    contents = firsts.select("node", "content").mapInArrow(_sketched, "node long, content string, sketch binary")
     groups = linked_groups(buckets, contents, threshold, part_lines)
     if exhaustive:
         everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
         groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
-        firsts = _marked_occurrences(texts, groups).where("is_first").distinct()
+        firsts = _marked_occurrences(texts, groups).where("is_first")
 
     place = F.struct(*_PLACE)
-    grouped = with_group_totals(materialize(firsts.join(groups, "node")), ["component"], first=F.min(place))
+    linked = materialize(firsts.drop("content").join(groups, "node"))
+    grouped = with_group_totals(linked, ["component"], first=F.min(place))
     removed = grouped.where(place != F.col("first")).select(_PLACE).union(marked.where("NOT is_first").select(_PLACE))
     return materialize(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
 
@@ -101,50 +106,64 @@ def normalised(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim(spaced.view(pa.large_string()), " ")
 
 
+def _estimated_lines(docs: DataFrame) -> int:
+    sample = documents.texts(docs.sample(fraction=_SIZING_SHARE, seed=0))
+    counted = sample.selectExpr(r"sum(1 + octet_length(text) - octet_length(replace(text, '\n')))").first()[0]
+    return round((counted or 0) / _SIZING_SHARE)
+
+
 def _marked_occurrences(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every occurrence of a line but its first, and for the nodes in ``candidates`` the one that ``is_first`` too."""
-    occurrences = texts.mapInArrow(_occurrences, "node long, doc_id long, text_hash int, line_no int, salt long")
+    """Every occurrence of a line but its first, and for the nodes in ``candidates`` the one that ``is_first`` too.
+
+    Those firsts have one row each, with the normalised line as ``content``. Other lines travel as digests, as far
+    as a filter of bounded size can tell them apart.
+    """
+    find = partial(_occurrences, HashFilter.of(candidates, "node"))
     # A candidate's own row has no place, so it comes last.
+    own_rows = candidates.selectExpr("node", "0L AS salt").distinct()
+    both = texts.mapInArrow(find, _OCCURRENCE_SCHEMA).unionByName(own_rows, allowMissingColumns=True)
     in_order = Window.partitionBy("node", "salt").orderBy(*map(F.asc_nulls_last, _PLACE))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_first = (F.col("salt") == 0) & (F.rank().over(in_order) == 1)
-    both = occurrences.unionByName(candidates.selectExpr("node", "0L AS salt"), allowMissingColumns=True)
-    marked = both.select("node", *_PLACE, is_first.alias("is_first"), F.last("doc_id").over(whole).alias("last_id"))
-    return marked.where("doc_id IS NOT NULL AND (last_id IS NULL OR NOT is_first)").drop("last_id")
+    is_wanted = F.last("doc_id").over(whole).isNull() & (F.row_number().over(in_order) == 1)
+    marked = both.withColumns({"is_first": is_first, "content": F.when(is_wanted, F.col("content"))}).drop("salt")
+    return marked.where("doc_id IS NOT NULL AND (content IS NOT NULL OR NOT is_first)")
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(wanted: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place of every line. Those that this task knows to be repeats get a ``salt``, which spreads a common line."""
-    places = map(_places, text_slices(batches))
+    places = map(partial(_places, wanted), text_slices(batches))
     while run := list(islice(places, _RUN_SLICES)):
-        distinct = pa.Table.from_batches(run).group_by(["node", *_PLACE], use_threads=False).aggregate([])
-        rows = distinct.sort_by([(name, "ascending") for name in ("node", *_PLACE)])
-        nodes = rows["node"].to_numpy()
-        is_repeat = np.diff(nodes, prepend=nodes[:1] - 1) == 0
-        yield from rows.append_column("salt", pa.array(np.arange(len(rows)) * is_repeat)).to_batches()
+        rows = pa.concat_batches(run).sort_by([(name, "ascending") for name in ("node", *_PLACE)])
+        columns = (rows[name].to_numpy() for name in ("node", *_PLACE))
+        as_before = np.array([np.diff(values, prepend=values[:1] - 1) == 0 for values in columns])
+        numbers, is_repeat = np.arange(len(rows)), as_before[0]
+        contents = rows["content"].take(pa.array(numbers, mask=is_repeat))
+        rows = rows.drop_columns("content").append_column("content", contents)
+        yield rows.append_column("salt", pa.array(numbers * is_repeat)).filter(~as_before.all(axis=0))
 
 
-def _places(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _places(wanted: HashFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
     split = pc.split_pattern(batch["text"], "\n")
     counts, lines = np.diff(split.offsets.to_numpy()), normalised(split.values)
+    nodes = digests(lines).view(np.int64)
+    contents = lines.take(pa.array(np.arange(len(lines)), mask=~wanted.passes(nodes)))
     rows = batch.select(KEY).take(np.repeat(np.arange(len(batch)), counts))
     rows = rows.append_column("line_no", pa.array(positions_in(counts), pa.int32()))
-    rows = rows.append_column("node", pa.array(digests(lines).view(np.int64)))
+    rows = rows.append_column("node", pa.array(nodes)).append_column("content", contents.cast(pa.string()))
     return rows.filter(pc.binary_length(lines).to_numpy() > 0)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for lines in map(_distinct_lines, text_slices(batches)):
+    for lines in map(_distinct_lines, text_slices(batches, _SKETCH_BYTES)):
         _, blocks = sketches(lines)
         yield blocks[blocks != 0], np.repeat(digests(lines).view(np.int64), np.count_nonzero(blocks, axis=1))
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        split = pc.split_pattern(batch["text"], "\n")
-        lines = normalised(split.values.take(_flat_positions(split, batch["lines"])))
-        nodes = digests(lines).view(np.int64)
-        yield pa.record_batch({"node": nodes, "content": lines.cast(pa.string()), "sketch": packed_sketches(lines)})
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices((batch.rename_columns(["node", "text"]) for batch in batches), _SKETCH_BYTES):
+        nodes, lines = batch.columns
+        yield pa.record_batch({"node": nodes, "content": lines, "sketch": packed_sketches(lines)})
 
 
 def _all_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

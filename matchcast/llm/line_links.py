@@ -18,6 +18,7 @@ from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,17 +61,22 @@ class Lines:
         rows = to_bytes(packed)[0].view(np.int64).reshape(len(packed), -1)
         hashes, self.blocks = np.hsplit(rows, [simhash.LINE_BITS // 64])
         self.hashes, self.max_bits = hashes.T.astype(np.uint64, order="C"), simhash.max_differing_bits(threshold)
-        self.texts = contents.to_numpy(zero_copy_only=False)
-        self.lengths = np.array([len(text) for text in self.texts])
-        self.limits = np.array([allowed_edits(len(text), threshold) for text in self.texts])
+        self.contents, self.lengths = contents, pc.utf8_length(contents).to_numpy()
+        distinct, numbers = np.unique(self.lengths, return_inverse=True)
+        self.limits = np.array([allowed_edits(length, threshold) for length in distinct.tolist()], np.int32)[numbers]
+        self.gapped = self.blocks[:, : 2 * gapped_blocks.BLOCKS]
+        self.tags = [_low_bytes(self.gapped, absent) for absent in (0, 255)]
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of fitting lengths whose SimHashes are close, or that agree in a gapped block."""
-        fits = abs(self.lengths[a] - self.lengths[b]) <= np.maximum(self.limits[a], self.limits[b])
-        a, b, gapped = a[fits], b[fits], self.blocks[:, : 2 * gapped_blocks.BLOCKS]
-        close = sum(np.bitwise_count(words[a] ^ words[b]).astype(int) for words in self.hashes) <= self.max_bits
-        own = gapped[a[~close]]
-        close[~close] = ((own == gapped[b[~close]]) & (own != 0)).any(axis=1)
+        fits = np.flatnonzero(abs(self.lengths[a] - self.lengths[b]) <= np.maximum(self.limits[a], self.limits[b]))
+        a, b = a[fits], b[fits]
+        close = sum(np.bitwise_count(words[a] ^ words[b]).astype(np.int16) for words in self.hashes) <= self.max_bits
+        # Blocks can agree only where their low bytes do, and eight of those are compared at a time.
+        agree = sum((ones[a].view(np.uint8) == others[b].view(np.uint8)).view("u8") for ones, others in zip(*self.tags))
+        unsure = np.flatnonzero((agree != 0) & ~close)
+        own = self.gapped[a[unsure]]
+        close[unsure] = ((own == self.gapped[b[unsure]]) & (own != 0)).any(axis=1)
         return a[close], b[close]
 
     def first_meeting_in(self, a: np.ndarray, b: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +89,18 @@ class Lines:
 
     def matching(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs for which 1 less the edit distance over the longer length reaches the threshold."""
-        within = within_distances(list(zip(self.texts[a], self.texts[b])), np.maximum(self.limits[a], self.limits[b]))
+        pairs = list(zip(*(self.contents.take(side).to_numpy(zero_copy_only=False) for side in (a, b))))
+        within = within_distances(pairs, np.maximum(self.limits[a], self.limits[b]))
         return a[within], b[within]
 
 
+def _low_bytes(blocks: np.ndarray, absent: int) -> np.ndarray:
+    """The low bytes of each line's blocks, in rows of 64-bit words with a column per line."""
+    tags = np.full((len(blocks), 8 * math.ceil(blocks.shape[1] / 8)), absent, np.uint8)
+    np.copyto(tags[:, : blocks.shape[1]], blocks.astype(np.uint8), where=blocks != 0)
+    return tags.view(np.uint64).T.copy()
+
+
 def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, part_lines: int = PART_LINES) -> DataFrame:
     """Every ``node`` that matches another in one of its buckets, with the smallest it reaches as ``component``.
 
@@ -94,9 +108,10 @@ def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, par
     of its nodes, with the normalised line as ``content`` and its packed ``sketch``.
     """
     pivots = named(anchor="min(pivot)", drawn="min_by(pivot, if(pivot != node, xxhash64(node, pivot), NULL))")
-    items = materialize(contents.join(buckets.groupBy("node").agg(*pivots), "node"))
+    roles = buckets.groupBy("node").agg(*pivots, *named(is_pivot="bool_or(pivot = node)"))
+    items = materialize(contents.join(roles, "node"))
     tries = items.selectExpr("node", "content", "sketch", "explode(array_distinct(array(anchor, drawn))) AS pivot")
-    others = items.selectExpr("node AS pivot", "content AS other_content", "sketch AS other_sketch")
+    others = items.where("is_pivot").selectExpr("node AS pivot", "content AS other_content", "sketch AS other_sketch")
     pairs = lookup(tries.where("pivot != node"), others, ["pivot"])
     groups = connected_components(pairs.mapInArrow(partial(_link_pivots, threshold), LINK_SCHEMA))
 

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against a comparison of all lines."""
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -15,6 +16,7 @@ from matchcast.llm.edit_distance import allowed_edits, edit_distance, edit_dista
 from matchcast.llm.edit_filter import close_pairs
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.gapped_blocks import gapped_blocks
+from matchcast.llm.hash_filter import HashFilter
 from matchcast.llm.line_dedup import normalised, remove_repeated_lines
 from matchcast.llm.line_links import Lines, linked_groups, packed_sketches, sketches
 from matchcast.runtime import small_frame
@@ -58,6 +60,25 @@ def test_many_pairs_at_once_get_the_same_distances(alphabet):
     assert within_distances(pairs, distances).all() and not within_distances(pairs, distances - 1).any()
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefghé語 "])
+def test_a_moving_band_decides_long_pairs_right_at_their_distance(alphabet):
+    draw = random.Random(9)
+    for _ in range(12):
+        a = "".join(draw.choices(alphabet, k=draw.randint(130, 600)))
+        b = "".join(draw.choice([char] * 20 + ["", char * 2, "a"]) for char in a[draw.choice([0, 45]) :])
+        b += "x" * draw.choice([0, 45])
+        distance = levenshtein(a, b)
+        assert edit_distance(a, b) == edit_distance(a, b, distance) == edit_distance(b, a, distance + 7) == distance
+        assert not any(within_distance(a, b, limit) for limit in (distance - 1, distance // 2, 0))
+
+
+def test_a_line_has_the_same_sketch_wherever_it_stands():
+    lines = ["a", "é" * 9, "x " * 40 + "x", f"{'w' * 30} {'v' * 17} {'u' * 16} tail", prose(1, 3000), prose(2, 30)]
+    alone = [packed_sketches(pa.array([line]))[0].as_py() for line in lines]
+    assert packed_sketches(pa.array(lines + lines[::-1])).to_pylist() == alone + alone[::-1]
+    assert len(set(alone)) == len(lines) and len(packed_sketches(pa.array([], pa.string()))) == 0
+
+
 def test_normalising():
     lines = ["  Hello,\tWÖRLD!! 2024-03-01\r", "", "---", " a", "你好ok"]
     assert normalised(pa.array(lines)).to_pylist() == ["hello wörld 0000 00 00", "", "", "a", "你 好 ok"]
@@ -151,6 +172,21 @@ def test_every_isolated_typo_is_removed(spark):
     assert {row.doc_id: row.text for row in found} == {1: original, 2: ""}
 
 
+def test_a_hash_filter_passes_its_own_hashes_and_few_others(spark):
+    own, others = np.split(scramble(np.arange(4000)).view(np.int64), 2)
+    found = HashFilter.of(small_frame(spark, zip(own.tolist()), "node long"), "node")
+    assert found.passes(own).all() and found.passes(others).mean() < 0.01
+
+
+def test_a_full_hash_filter_changes_no_result(spark, monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    monkeypatch.setattr(HashFilter, "of", partial(HashFilter.of, size=1))
+    draw, lines = random.Random(3), [prose(seed, 15) for seed in range(600)]
+    original, copy = "\n".join(lines), "\n".join(with_typo(draw, line) for line in lines[::2])
+    found = remove_repeated_lines(documents(spark, [(1, original), (2, copy)] * 2)).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == [(1, original)] * 2 + [(2, "")] * 2
+
+
 def with_other_words(draw, line, share):
     words = line.split()
     for at in draw.sample(range(len(words)), max(2, int(share * len(words)))):
@@ -247,5 +283,10 @@ def test_odd_rows(spark):
     assert all(row.text == texts[row.doc_id][1] and row.lines == "theirs" for row in found)
 
 
+def test_a_table_without_a_single_line_to_compare(spark):
+    found = remove_repeated_lines(documents(spark, [(1, ""), (2, "--\n--"), (3, None)])).collect()
+    assert {row.doc_id: row.text for row in found} == {1: "", 2: "--\n--", 3: None}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
