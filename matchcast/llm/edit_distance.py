@@ -151,7 +151,7 @@ def _surely_within(a: str, b: str, limit: int) -> bool:
 
 
 def _gaps(a: str, b: str, limit: int) -> Iterator[tuple[str, str]]:
-    """What lies between the anchors of ``a`` that ``b`` has in the same order. A gap beyond the limit is the last."""
+    """What lies between the anchors of ``a`` that ``b`` has in the same order. Past the limit, the rest is one gap."""
     done_a = done_b = 0
     for at in range(0, len(a) - _ANCHOR_CHARS + 1, _ANCHOR_CHARS):
         # The search widens with every miss, so that a chance match far ahead cannot skip much.
@@ -159,6 +159,7 @@ def _gaps(a: str, b: str, limit: int) -> Iterator[tuple[str, str]]:
         if match >= 0:
             if at > done_a or match > done_b:
                 yield a[done_a:at], b[done_b:match]
+                limit -= max(0, at - done_a - _ANCHOR_CHARS)
             done_a, done_b = at + _ANCHOR_CHARS, match + _ANCHOR_CHARS
         elif at - done_a > limit:
             break

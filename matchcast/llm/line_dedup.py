@@ -28,7 +28,7 @@ from matchcast.llm.documents import KEY
 from matchcast.llm.edit_join import completed_groups
 from matchcast.llm.groups import with_group_totals
 from matchcast.llm.hash_filter import HashFilter
-from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, packed_sketches, sketches
+from matchcast.llm.line_links import BLOCKS_PER_LINE, PART_LINES, linked_groups, packed_sketches, pivot_roles, sketches
 from matchcast.llm.shared_buckets import shared_buckets
 from matchcast.runtime import early_shuffle_cleanup, materialize
 
@@ -76,11 +76,12 @@ def repeated_lines(
         raise ValueError("The threshold must lie above 0 and at most at 1.")
     texts = documents.texts(docs)
     buckets = materialize(shared_buckets(texts.select("text"), _blocks, _estimated_lines(docs) * BLOCKS_PER_LINE))
-    marked = materialize(_marked_occurrences(texts, buckets.select("node")))
+    roles = pivot_roles(buckets)
+    marked = materialize(_marked_occurrences(texts, roles))
 
     firsts = marked.where("is_first")
     contents = firsts.select("node", "content").mapInArrow(_sketched, "node long, content string, sketch binary")
-    groups = linked_groups(buckets, contents, threshold, part_lines)
+    groups = linked_groups(buckets, contents, threshold, part_lines, roles)
     if exhaustive:
         everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
         groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
@@ -115,12 +116,12 @@ def _estimated_lines(docs: DataFrame) -> int:
 def _marked_occurrences(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every occurrence of a line but its first, and for the nodes in ``candidates`` the one that ``is_first`` too.
 
-    Those firsts have one row each, with the normalised line as ``content``. Other lines travel as digests, as far
-    as a filter of bounded size can tell them apart.
+    Like the candidates, those firsts have one row each, with the normalised line as ``content``. Other lines travel
+    as digests, as far as a filter of bounded size can tell them apart.
     """
     find = partial(_occurrences, HashFilter.of(candidates, "node"))
     # A candidate's own row has no place, so it comes last.
-    own_rows = candidates.selectExpr("node", "0L AS salt").distinct()
+    own_rows = candidates.selectExpr("node", "0L AS salt")
     both = texts.mapInArrow(find, _OCCURRENCE_SCHEMA).unionByName(own_rows, allowMissingColumns=True)
     in_order = Window.partitionBy("node", "salt").orderBy(*map(F.asc_nulls_last, _PLACE))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import islice, starmap
 
@@ -27,7 +28,7 @@ from matchcast.llm import gapped_blocks, simhash
 from matchcast.llm.arrays import from_bytes, positions_in, to_bytes
 from matchcast.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from matchcast.llm.edit_distance import allowed_edits, within_distances
-from matchcast.llm.groups import lookup
+from matchcast.llm.groups import crowded_groups, lookup
 from matchcast.runtime import materialize, task_count
 
 BLOCKS_PER_LINE = simhash.LINE_BLOCKS + simhash.STRETCHES + gapped_blocks.BLOCKS
@@ -101,18 +102,35 @@ def _low_bytes(blocks: np.ndarray, absent: int) -> np.ndarray:
     return tags.view(np.uint64).T.copy()
 
 
-def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, part_lines: int = PART_LINES) -> DataFrame:
+def pivot_roles(buckets: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` of the buckets, with the ``pivots`` that it tries and whether it ``is_pivot``."""
+    drawn = "min_by(pivot, if(pivot != node, xxhash64(node, pivot), NULL))"
+    roles = named(pivots=f"array_distinct(array(min(pivot), {drawn}))", is_pivot="bool_or(pivot = node)")
+    return materialize(buckets.groupBy("node").agg(*roles))
+
+
+def linked_groups(
+    buckets: DataFrame,
+    contents: DataFrame,
+    threshold: float,
+    part_lines: int = PART_LINES,
+    roles: DataFrame | None = None,
+) -> DataFrame:
     """Every ``node`` that matches another in one of its buckets, with the smallest it reaches as ``component``.
 
     ``buckets`` is a stored result of :func:`.shared_buckets.shared_buckets`, and ``contents`` has one row for each
-    of its nodes, with the normalised line as ``content`` and its packed ``sketch``.
+    of its nodes, with the normalised line as ``content`` and its packed ``sketch``. ``roles`` are the buckets'
+    :func:`pivot_roles`, if they are at hand.
     """
-    pivots = named(anchor="min(pivot)", drawn="min_by(pivot, if(pivot != node, xxhash64(node, pivot), NULL))")
-    roles = buckets.groupBy("node").agg(*pivots, *named(is_pivot="bool_or(pivot = node)"))
+
+    def tries(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("pivot", F.explode("pivots")).where("pivot != node").drop("pivots", "is_pivot")
+
+    roles = pivot_roles(buckets) if roles is None else roles
     items = materialize(contents.join(roles, "node"))
-    tries = items.selectExpr("node", "content", "sketch", "explode(array_distinct(array(anchor, drawn))) AS pivot")
     others = items.where("is_pivot").selectExpr("node AS pivot", "content AS other_content", "sketch AS other_sketch")
-    pairs = lookup(tries.where("pivot != node"), others, ["pivot"])
+    # Crowded pivots are measured on the narrow table.
+    pairs = replace(crowded_groups(tries(roles), ["pivot"]), rows=tries(items)).lookup(others)
     groups = connected_components(pairs.mapInArrow(partial(_link_pivots, threshold), LINK_SCHEMA))
 
     loads = items.select("node", *named(load=f"ceil(octet_length(content) / {_LINE_BYTES})"))

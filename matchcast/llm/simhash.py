@@ -24,7 +24,8 @@ STRETCH_WORDS = 3
 
 _SHORT_WORD_BYTES = 4
 _RANK_BITS = 36
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_LOW_BIT_OF_EACH_NIBBLE = np.uint64(0x1111111111111111)
+_LOW_NIBBLES = np.uint64(0x0F0F0F0F0F0F0F0F)
 # By a word's size, the bits of an integer that it leaves over.
 _UNUSED_BITS = np.arange(64, -1, -8).astype(np.uint64)
 _NO_TAIL = scramble(np.zeros(1, np.uint64))[0]
@@ -124,7 +125,7 @@ def _following(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def vote(features: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """Let each line's distinct features vote. Eight bits are counted at a time, in the bytes of one integer."""
+    """Let each line's distinct features vote. Sixteen bits are counted at a time, in the nibbles of one integer."""
     if not len(counts):
         return np.empty((0, bits // 32), np.int32)
     tagged = np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | features.astype(np.uint32)
@@ -132,15 +133,19 @@ def vote(features: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
     repeats = np.flatnonzero(tagged[1:] == tagged[:-1])
     sizes = counts - np.bincount((tagged[repeats] >> np.uint64(32)).view(np.int64), minlength=len(counts))
     voters = np.delete(tagged, repeats) & np.uint64(0xFFFFFFFF)
-    # A byte holds 255 votes, so longer lines are counted in several runs.
-    runs = -(-sizes // 255)
-    starts = np.repeat(offsets_of(sizes)[:-1], runs) + 255 * positions_in(runs)
-    tallies, ballots = np.empty((bits // 8, len(starts)), np.uint64), np.empty_like(voters)
+    # A nibble holds 15 votes and a byte 17 times as many, so longer lines are counted in several runs.
+    packs, runs = -(-sizes // 15), -(-sizes // 255)
+    pack_starts = np.repeat(offsets_of(sizes)[:-1], packs) + 15 * positions_in(packs)
+    run_starts = np.repeat(offsets_of(packs)[:-1], runs) + 17 * positions_in(runs)
+    tallies, ballots = np.empty((bits // 8, len(pack_starts)), np.uint64), np.empty_like(voters)
     for word in range(bits // 64):
         hashes = scramble(voters, word)
-        for tally in tallies[8 * word : 8 * word + 8]:
-            np.add.reduceat(np.bitwise_and(hashes, _LOW_BIT_OF_EACH_BYTE, out=ballots), starts, out=tally)
+        for bit in range(8 * word, 8 * word + 4):
+            nibbles = np.add.reduceat(np.bitwise_and(hashes, _LOW_BIT_OF_EACH_NIBBLE, out=ballots), pack_starts)
+            tallies[bit], tallies[bit + 4] = nibbles & _LOW_NIBBLES, nibbles >> np.uint64(4) & _LOW_NIBBLES
             hashes >>= np.uint64(1)
+    if len(run_starts) < len(pack_starts):
+        tallies = np.add.reduceat(tallies, run_starts, axis=1)
     votes = tallies.T.copy().view(np.uint8)
     wins = votes > np.repeat(sizes // 2, runs).astype(np.uint8)[:, None]
     found = np.packbits(wins).reshape(len(wins), -1).take(offsets_of(runs)[:-1], axis=0)
