@@ -44,7 +44,7 @@ class Batch:
         self.values = values
         self._known: dict[int, np.ndarray] = {}
 
-    def once(self, part: np.ndarray, compute: Callable[[], np.ndarray]) -> np.ndarray:
+    def once(self, part: object, compute: Callable[[], np.ndarray]) -> np.ndarray:
         """What a part that models may share makes of these rows."""
         if id(part) not in self._known:
             self._known[id(part)] = compute()
@@ -129,10 +129,20 @@ class Trees(Forecaster):
     def __len__(self) -> int:
         return len(self.gains)
 
+    def bins(self, batch: Batch) -> np.ndarray:
+        """The rows' bins, with one row per feature."""
+        return batch.once(self.thresholds, lambda: binned(batch.values, self.thresholds))
+
     def leaf_sums(self, batch: Batch) -> np.ndarray:
         """Each row's sum of leaf values."""
-        bins = batch.once(self.thresholds, lambda: binned(batch.values, self.thresholds))
-        return batch.once(self.nodes, lambda: leaf_sums(self.nodes, bins))
+        return batch.once(self.nodes, lambda: leaf_sums(self.nodes, self.bins(batch)))
+
+    def chances(self, batch: Batch) -> np.ndarray:
+        return self.chances_from(self.leaf_sums(batch), len(self))
+
+    @abstractmethod
+    def chances_from(self, sums: np.ndarray, trees: int) -> np.ndarray:
+        """The chances for sums of leaf values over so many first trees."""
 
     def weights(self, features: Sequence[str]) -> dict[str, float]:
         return dict(zip(features, (self.gains.sum(axis=0) / (self.gains.sum() or 1.0)).tolist()))
@@ -142,8 +152,8 @@ class Trees(Forecaster):
 class Forest(Trees):
     """Trees that vote. A leaf holds its share of wins less one half."""
 
-    def chances(self, batch: Batch) -> np.ndarray:
-        return 0.5 + self.leaf_sums(batch) / len(self)
+    def chances_from(self, sums: np.ndarray, trees: int) -> np.ndarray:
+        return 0.5 + sums / trees
 
 
 @dataclass(eq=False)
@@ -152,8 +162,8 @@ class Booster(Trees):
 
     base: float
 
-    def chances(self, batch: Batch) -> np.ndarray:
-        return sigmoid(self.base + self.leaf_sums(batch))
+    def chances_from(self, sums: np.ndarray, trees: int) -> np.ndarray:
+        return sigmoid(self.base + sums)
 
     def after_rounds(self, rounds: int) -> Booster:
         """The model as it stood after at most so many rounds."""

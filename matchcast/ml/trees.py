@@ -49,6 +49,18 @@ def roots_of(nodes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(nodes["depth"] == 0)
 
 
+def cut_back(nodes: np.ndarray, depth: float) -> np.ndarray:
+    """The trees with their nodes at some depth turned into leaves, and without those below."""
+    if (is_kept := nodes["depth"] <= depth).all():
+        return nodes
+    kept, places = np.flatnonzero(is_kept), np.cumsum(is_kept) - 1
+    tops = nodes.take(kept)
+    tops["step"] = places[kept + tops["step"]] - places[kept]
+    for name, value in {"step": 0, "feature": 0, "cut": LEAF_CUT}.items():
+        tops[name][tops["depth"] == depth] = value
+    return tops
+
+
 class Routes:
     """Nodes compiled into two lookup tables, by which whole arrays of rows go down a level without a branch."""
 
