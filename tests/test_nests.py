@@ -59,7 +59,8 @@ def test_a_nest_is_never_larger_than_its_largest_candidate():
 
 def test_other_settings_and_families_stay_apart():
     forest, booster = Learner("forest"), Learner("boosted")
-    learners = [forest, forest.using(seed=1), booster, booster.using(max_depth=2), Learner("logistic"), Learner("neural")]
+    others = [Learner("logistic"), Learner("neural")]
+    learners = [forest, forest.using(seed=1), booster, booster.using(max_depth=2), *others]
     assert nests(learners, 17) == [[at] for at in range(6)] and nests([], 17) == []
 
 
