@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions import named
+from matchcast.functions import doubles, named
 from matchcast.ml.forecasters import Average, Calibrated, Forecaster, Isotonic
 from matchcast.ml.learners import Learner, Order
 from matchcast.ml.scoring import score_each
@@ -69,8 +69,34 @@ def calibrate_forecasts(forecasts: DataFrame, validation: DataFrame) -> DataFram
     """
     names = member_names(validation)
     maps = fit_maps(validation, "model_name")
-    own = [F.when(F.col("model_name") == name, F.expr(maps[name].of("pred"))) for name in names]
-    return forecasts.withColumn("calibrated", F.coalesce(*own, "pred"))
+    return apply_maps(forecasts, {name: maps[name] for name in names}, "model_name", "calibrated")
+
+
+def apply_maps(rows: DataFrame, maps: Mapping[Hashable, Isotonic], by: str, name: str) -> DataFrame:
+    """Add ``pred`` as it leaves the map for the row's value of ``by``; unchanged if it is null or has no map.
+
+    The knots of all maps lie end to end in one constant array. A row finds the last of its own map's that is at or
+    below its chance by a binary search with one projection per step, all of which Spark fuses into generated code.
+    """
+    if not maps:
+        return rows.withColumn(name, F.col("pred"))
+    sizes = np.array([len(each.knots) for each in maps.values()])
+    knots = np.concatenate([each.knots for each in maps.values()])
+    rates = np.concatenate([each.rates for each in maps.values()])
+    widths, rises, lasts = np.diff(knots, append=0.0), np.diff(rates, append=0.0), sizes.cumsum() - 1
+    widths[lasts], rises[lasts] = 1.0, 0.0
+    knots, rates, widths, rises = map(doubles, (knots, rates, widths, rises))
+
+    def of_own_map(places: np.ndarray) -> Column:
+        return F.coalesce(*[F.when(F.col(by) == key, place) for key, place in zip(maps, places.tolist())])
+
+    searched = rows.withColumns({"_knot": of_own_map(lasts + 1 - sizes), "_last_knot": of_own_map(lasts)})
+    for power in reversed(range(int(sizes.max() - 1).bit_length())):
+        ahead = f"least(_knot + {2**power}, _last_knot)"
+        searched = searched.withColumn("_knot", F.expr(f"if({knots}[{ahead}] <= pred, {ahead}, _knot)"))
+    between = f"{rates}[_knot] + greatest(pred - {knots}[_knot], 0D) / {widths}[_knot] * {rises}[_knot]"
+    mapped = F.expr(f"if(_knot IS NULL OR pred IS NULL, pred, least({between}, 1D))")
+    return searched.withColumn(name, mapped).drop("_knot", "_last_knot")
 
 
 def _pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

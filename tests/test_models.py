@@ -8,7 +8,7 @@ from pyspark import SparkContext
 from matchcast import trial_runs
 from matchcast.ml import fitting, learners, presets, suites, tuning
 from matchcast.ml.bundle import Bundle, ModelSet
-from matchcast.ml.calibration import CrossCalibration, fit_maps
+from matchcast.ml.calibration import CrossCalibration, apply_maps, fit_maps
 from matchcast.ml.ensembles import Stacking, Voting, blend_coefficients
 from matchcast.ml.fitting import fit, fit_all
 from matchcast.ml.forecasters import Constant, Linear
@@ -176,7 +176,8 @@ def test_isotonic_maps_fitted_together_in_parts_are_exact(spark, table, configur
     assert count_jobs(lambda: fit_maps(rows.where("model = 2"), "model")) == (jobs, {2: maps[2]})
     for model, own in scored.groupby("model"):
         probes = np.array([*np.linspace(0, 1, 201), *own.pred])
-        in_sql = spark.createDataFrame(pd.DataFrame({"pred": probes})).selectExpr(f"{maps[model].of('pred')} AS mapped")
+        asked = spark.createDataFrame(pd.DataFrame({"model": model, "pred": probes}))
+        in_sql = apply_maps(asked, maps, "model", "mapped").select("mapped")
         for mapped in (to_pandas(in_sql).mapped.to_numpy(), maps[model].at(probes)):
             assert mapped == pytest.approx(brute_force.isotonic(own, probes), abs=1e-9)
 
