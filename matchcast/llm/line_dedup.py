@@ -76,19 +76,18 @@ def repeated_lines(
         raise ValueError("The threshold must lie above 0 and at most at 1.")
     texts = documents.texts(docs)
     buckets = materialize(shared_buckets(texts.select("text"), _blocks, _estimated_lines(docs) * BLOCKS_PER_LINE))
-    roles = pivot_roles(buckets)
-    marked = materialize(_marked_occurrences(texts, roles))
+    sketch = F.arrow_udf(_sketches, "binary")("content")
+    marked = materialize(_marked_occurrences(texts, pivot_roles(buckets)).withColumn("sketch", sketch))
 
     firsts = marked.where("is_first")
-    contents = firsts.select("node", "content").mapInArrow(_sketched, "node long, content string, sketch binary")
-    groups = linked_groups(buckets, contents, threshold, part_lines, roles)
+    groups = linked_groups(buckets, firsts.drop(*_PLACE, "is_first"), threshold, part_lines)
     if exhaustive:
         everything = texts.mapInArrow(_all_contents, "node long, length int, content string")
         groups = completed_groups(everything, materialize(everything.drop("content").distinct()), groups, threshold)
-        firsts = _marked_occurrences(texts, groups).where("is_first")
+        firsts = _marked_occurrences(texts, groups.select("node")).where("is_first")
 
     place = F.struct(*_PLACE)
-    linked = materialize(firsts.drop("content").join(groups, "node"))
+    linked = materialize(firsts.select("node", *_PLACE).join(groups, "node"))
     grouped = with_group_totals(linked, ["component"], first=F.min(place))
     removed = grouped.where(place != F.col("first")).select(_PLACE).union(marked.where("NOT is_first").select(_PLACE))
     return materialize(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines")))
@@ -116,18 +115,20 @@ def _estimated_lines(docs: DataFrame) -> int:
 def _marked_occurrences(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every occurrence of a line but its first, and for the nodes in ``candidates`` the one that ``is_first`` too.
 
-    Like the candidates, those firsts have one row each, with the normalised line as ``content``. Other lines travel
-    as digests, as far as a filter of bounded size can tell them apart.
+    Like the candidates, those firsts have one row each, with the normalised line as ``content`` and the
+    candidate's other columns. Other lines travel as digests, as far as a filter of bounded size can tell them apart.
     """
     find = partial(_occurrences, HashFilter.of(candidates, "node"))
     # A candidate's own row has no place, so it comes last.
-    own_rows = candidates.selectExpr("node", "0L AS salt")
+    own_rows = candidates.selectExpr("*", "0L AS salt")
     both = texts.mapInArrow(find, _OCCURRENCE_SCHEMA).unionByName(own_rows, allowMissingColumns=True)
     in_order = Window.partitionBy("node", "salt").orderBy(*map(F.asc_nulls_last, _PLACE))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_first = (F.col("salt") == 0) & (F.rank().over(in_order) == 1)
     is_wanted = F.last("doc_id").over(whole).isNull() & (F.row_number().over(in_order) == 1)
-    marked = both.withColumns({"is_first": is_first, "content": F.when(is_wanted, F.col("content"))}).drop("salt")
+    carried = {name: F.last(name).over(whole) for name in candidates.columns if name != "node"}
+    kept = {name: F.when(is_wanted, value) for name, value in {"content": F.col("content"), **carried}.items()}
+    marked = both.withColumns({"is_first": is_first, **kept}).drop("salt")
     return marked.where("doc_id IS NOT NULL AND (content IS NOT NULL OR NOT is_first)")
 
 
@@ -161,10 +162,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield blocks[blocks != 0], np.repeat(digests(lines).view(np.int64), np.count_nonzero(blocks, axis=1))
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices((batch.rename_columns(["node", "text"]) for batch in batches), _SKETCH_BYTES):
-        nodes, lines = batch.columns
-        yield pa.record_batch({"node": nodes, "content": lines, "sketch": packed_sketches(lines)})
+def _sketches(lines: pa.Array) -> pa.Array:
+    """The packed sketch of each line that is not null."""
+    slices = text_slices([pa.record_batch({"text": lines.drop_null()})], _SKETCH_BYTES)
+    packed = pa.concat_arrays([pa.array([], pa.binary()), *(packed_sketches(some["text"]) for some in slices)])
+    absent = lines.is_null().to_numpy(zero_copy_only=False)
+    return packed.take(pa.array(np.cumsum(~absent) - 1, mask=absent))
 
 
 def _all_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@
    parts of its largest group need not meet each other, so that group may be as large as it likes. A task screens
    the pairs of many tiles at once, and verifies a pair only in the first bucket that its lines share.
 
+Tiles repeat their lines, the more so the larger the corpus. They are therefore shuffled in waves, none of which is
+larger than one copy of all lines.
+
 No candidate pair is skipped unless its lines are already connected, so neither step's layout changes the groups.
 """
 
@@ -13,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 from itertools import islice, starmap
 
@@ -29,7 +31,7 @@ from matchcast.llm.arrays import from_bytes, positions_in, to_bytes
 from matchcast.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from matchcast.llm.edit_distance import allowed_edits, within_distances
 from matchcast.llm.groups import crowded_groups, lookup
-from matchcast.runtime import materialize, task_count
+from matchcast.runtime import materialize, task_count, union_all
 
 BLOCKS_PER_LINE = simhash.LINE_BLOCKS + simhash.STRETCHES + gapped_blocks.BLOCKS
 PART_LINES = 512
@@ -109,28 +111,20 @@ def pivot_roles(buckets: DataFrame) -> DataFrame:
     return materialize(buckets.groupBy("node").agg(*roles))
 
 
-def linked_groups(
-    buckets: DataFrame,
-    contents: DataFrame,
-    threshold: float,
-    part_lines: int = PART_LINES,
-    roles: DataFrame | None = None,
-) -> DataFrame:
+def linked_groups(buckets: DataFrame, contents: DataFrame, threshold: float, part_lines: int = PART_LINES) -> DataFrame:
     """Every ``node`` that matches another in one of its buckets, with the smallest it reaches as ``component``.
 
     ``buckets`` is a stored result of :func:`.shared_buckets.shared_buckets`, and ``contents`` has one row for each
-    of its nodes, with the normalised line as ``content`` and its packed ``sketch``. ``roles`` are the buckets'
-    :func:`pivot_roles`, if they are at hand.
+    of its nodes, with the normalised line as ``content`` and its packed ``sketch``. If it has the columns of
+    :func:`pivot_roles` too, it must be stored, and no further copy of the lines is made.
     """
 
     def tries(nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("pivot", F.explode("pivots")).where("pivot != node").drop("pivots", "is_pivot")
 
-    roles = pivot_roles(buckets) if roles is None else roles
-    items = materialize(contents.join(roles, "node"))
+    items = contents if "pivots" in contents.columns else materialize(contents.join(pivot_roles(buckets), "node"))
     others = items.where("is_pivot").selectExpr("node AS pivot", "content AS other_content", "sketch AS other_sketch")
-    # Crowded pivots are measured on the narrow table.
-    pairs = replace(crowded_groups(tries(roles), ["pivot"]), rows=tries(items)).lookup(others)
+    pairs = lookup(tries(items), others, ["pivot"])
     groups = connected_components(pairs.mapInArrow(partial(_link_pivots, threshold), LINK_SCHEMA))
 
     loads = items.select("node", *named(load=f"ceil(octet_length(content) / {_LINE_BYTES})"))
@@ -138,10 +132,16 @@ def linked_groups(
     members, load = _open_tiles(materialize(buckets.drop("pivot").join(labels, "node").distinct()), part_lines)
     if not load:
         return groups
-    tasks = max(task_count(buckets.sparkSession), math.ceil(load / _TASK_LINES))
-    tiles = members.join(items.select("node", "content", "sketch"), "node").repartition(tasks, *_TILE)
-    links = tiles.mapInArrow(partial(_link_tiles, threshold), LINK_SCHEMA)
-    return connected_components(links.union(groups.select("node", "component")))
+    spark, lines = buckets.sparkSession, items.select("node", "content", "sketch")
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(load / max(loads.agg(F.sum("load")).first()[0], cores * _TASK_LINES))
+    tasks = max(task_count(spark), math.ceil(load / waves / _TASK_LINES))
+
+    def links_in(wave: int) -> DataFrame:
+        tiles = members.where(F.pmod(F.xxhash64(*_TILE), waves) == wave).join(lines, "node").repartition(tasks, *_TILE)
+        return materialize(tiles.mapInArrow(partial(_link_tiles, threshold), LINK_SCHEMA))
+
+    return connected_components(union_all(map(links_in, range(waves))).union(groups.select("node", "component")))
 
 
 def _open_tiles(labelled: DataFrame, part_lines: int) -> tuple[DataFrame, int | None]:

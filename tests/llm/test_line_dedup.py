@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchcast.llm import simhash
+from matchcast.llm import line_dedup, line_links, simhash
 from matchcast.llm.arrays import scramble
 from matchcast.llm.edit_distance import allowed_edits, edit_distance, edit_distances, within_distance, within_distances
 from matchcast.llm.edit_filter import close_pairs
@@ -19,8 +19,8 @@ from matchcast.llm.gapped_blocks import gapped_blocks
 from matchcast.llm.hash_filter import HashFilter
 from matchcast.llm.line_dedup import normalised, remove_repeated_lines
 from matchcast.llm.line_links import Lines, linked_groups, packed_sketches, sketches
-from matchcast.runtime import small_frame
-from tests.llm.corpus import documents, prose, smallest_linked
+from matchcast.runtime import materialize, small_frame
+from tests.llm.corpus import by_id, documents, prose, smallest_linked
 
 
 def levenshtein(a, b):
@@ -290,3 +290,21 @@ def test_a_table_without_a_single_line_to_compare(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_tiles_go_in_waves_and_lines_are_stored_once(spark, monkeypatch):
+    stored = []
+
+    def store_and_note(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    # A common start fills buckets with lines that do not match; each line also has one near copy.
+    lines = [f"{prose(0, 14)} {prose(seed, 14)}" for seed in range(1, 25)]
+    docs = documents(spark, enumerate([*lines, *(f"{line} x" for line in lines)]))
+    for module in (line_dedup, line_links):
+        monkeypatch.setattr(module, "materialize", store_and_note)
+    monkeypatch.setattr(line_links, "_TASK_LINES", max(1, 96 // spark.sparkContext.defaultParallelism))
+    found = by_id(remove_repeated_lines(docs))
+    assert [found[number].n_removed for number in range(48)] == [0] * 24 + [1] * 24
+    assert stored.count(["a", "b"]) > 1 and sum("content" in columns for columns in stored) == 1
