@@ -27,3 +27,11 @@ def test_seasons_are_dealt_to_tasks_by_their_number_of_games(spark, small_dir, c
     games = spark.read.parquet(f"{small_dir}/regular_results.parquet").count()
     configure({"spark.matchcast.taskRows": str(games // 40), LARGE_GROUP_SETTING: str(games)})
     assert 30 < tasks_for_seasons(JOBS[name](spark, str(small_dir)), capsys) < 50
+
+
+@pytest.mark.parametrize("name", ["conference_strength", "seed_matchups", "seed_matrix"])
+def test_tables_of_teams_are_not_broadcast(spark, small_dir, capsys, name):
+    rows = JOBS[name](spark, str(small_dir))
+    assert rows.collect()
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
