@@ -35,3 +35,10 @@ def test_tables_of_teams_are_not_broadcast(spark, small_dir, capsys, name):
     assert rows.collect()
     rows.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_daily_ratings_come_in_parts_of_bounded_size(spark, small_dir, configure, capsys):
+    games = spark.read.parquet(f"{small_dir}/regular_results.parquet")
+    configure({"spark.matchcast.taskRows": str(games.count() // 40), LARGE_GROUP_SETTING: str(games.count())})
+    elo.daily_ratings(league_seasons(games), small_frame(spark, [], RATINGS_SCHEMA)).explain()
+    assert 30 < int(re.search(r"hashpartitioning\(.*?, team_id#\w+, (\d+)\)", capsys.readouterr().out)[1]) < 50
