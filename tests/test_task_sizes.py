@@ -42,3 +42,19 @@ def test_daily_ratings_come_in_parts_of_bounded_size(spark, small_dir, configure
     configure({"spark.matchcast.taskRows": str(games.count() // 40), LARGE_GROUP_SETTING: str(games.count())})
     elo.daily_ratings(league_seasons(games), small_frame(spark, [], RATINGS_SCHEMA)).explain()
     assert 30 < int(re.search(r"hashpartitioning\(.*?, team_id#\w+, (\d+)\)", capsys.readouterr().out)[1]) < 50
+
+
+def test_playing_many_games_takes_little_memory():
+    def batches():
+        for games in np.arange(300_000).reshape(30, -1):
+            teams = {"w_team_id": games % 400, "l_team_id": 400 + games % 401}
+            days = {"season": games // 10_000, "day_num": games % 10_000 // 100}
+            yield pa.record_batch({**days, **teams, "stake": np.full(len(games), 20.0)})
+
+    tracemalloc.start()
+    try:
+        played = sum(map(len, elo_fold.pregame_ratings(batches(), ["season"])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert played == 300_000 and peak < 40e6
