@@ -37,6 +37,13 @@ def test_tables_of_teams_are_not_broadcast(spark, small_dir, capsys, name):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_pairs_are_not_shuffled_with_their_features(spark, small_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    JOBS["scoring_features"](spark, str(small_dir)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("team1_elo" in columns and "team2_elo" in columns for columns in shuffled)
+
+
 def test_daily_ratings_come_in_parts_of_bounded_size(spark, small_dir, configure, capsys):
     games = spark.read.parquet(f"{small_dir}/regular_results.parquet")
     configure({"spark.matchcast.taskRows": str(games.count() // 40), LARGE_GROUP_SETTING: str(games.count())})
