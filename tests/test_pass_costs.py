@@ -56,3 +56,12 @@ def test_features_that_are_counted_jointly_get_their_own_histograms():
     grove = Grove(np.zeros(1, np.uint64), Rules(5, 5))
     found = grove.histograms(bins, Sample(np.zeros(rows, int), np.arange(rows), grad, hess))
     assert np.array_equal(found[:, 0], [[np.bincount(own, amounts) for own in bins] for amounts in (None, grad, hess)])
+
+
+def test_networks_pass_over_rows_in_the_form_that_they_work_in(sharded, monkeypatch):
+    run, planned = passes.run, []
+    monkeypatch.setattr(passes, "run", lambda fits: planned.extend(fits) or run(fits))
+    fit(sharded, Learner("neural", hidden_layers=(2,), passes=1))
+    ((shards, _),) = planned
+    found, exact = (passes.Shard.unpack(each.table.first().shard).values for each in (shards, sharded.store.values))
+    assert found.dtype == np.float32 and found.T.flags.c_contiguous and np.array_equal(found, exact.astype(np.float32))
