@@ -10,6 +10,7 @@ import pytest
 from matchcast.cli import jobs
 from matchcast.operators import elo, elo_fold
 from matchcast.operators.games import league_seasons
+from matchcast.operators.profiles import for_listed_teams
 from matchcast.operators.skew import LARGE_GROUP_SETTING
 from matchcast.runtime import small_frame
 from matchcast.streaming.ratings import RATINGS_SCHEMA
@@ -65,3 +66,13 @@ def test_playing_many_games_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert played == 300_000 and peak < 40e6
+
+
+def test_the_grid_of_teams_and_seasons_needs_no_broadcast(spark, capsys):
+    teams = spark.range(40).selectExpr("id % 4 AS league_id", "id AS team_id")
+    stats = teams.selectExpr("*", "explode(array(2024, 2025)) AS season", "1D AS elo").hint("merge")
+    results = spark.range(8).selectExpr("id % 4 AS league_id", "int(2024 + id DIV 4) AS season")
+    grid = for_listed_teams(stats, results, teams)
+    assert len(grid.collect()) == 80
+    grid.explain()
+    assert "Broadcast" not in capsys.readouterr().out
